@@ -1,0 +1,223 @@
+"""Networks of features: connected components, and reach along a flow.
+
+Both work on blocks of bounded size that follow a space-filling curve. A task solves its block
+completely, so only the few links between blocks are left for the next pass, however long the
+chains are.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from terralap import layer
+from terralap.functions import st
+from terralap.layer import GEOMETRY
+from terralap.operators.groups import union_all, with_group_totals
+from terralap.operators.join import self_join
+from terralap.operators.layout import place
+from terralap.session import checkpoint
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_ROWS = 1_000_000
+_UNREACHED = 2**31 - 1
+
+
+def shared_end_links(lines: DataFrame, key: str) -> DataFrame:
+    """Link lines that end at exactly the same position, each to the least ``key`` ending there."""
+    ends = layer.usable(lines).select(F.col(key).alias("a"), F.inline(st.line_ends(GEOMETRY)))
+    linked = with_group_totals(ends, ["x", "y"], "a", F.min("a").alias("b"))
+    return linked.select("a", "b", st.z_order("x", "y").alias("place"))
+
+
+def touching_links(shapes: DataFrame, key: str) -> DataFrame:
+    """Link shapes that share a point. Copies are linked to one of them, not to each other."""
+    named = layer.select(
+        layer.usable(shapes), F.col(key).alias("id"), layer.digest(GEOMETRY).alias("shape")
+    )
+    copies = checkpoint(with_group_totals(named, ["shape"], "id", F.min("id").alias("first_id")))
+    originals = layer.select(copies.where("id = first_id"), "id").distinct()
+    return copies.select(
+        F.col("id").alias("a"), F.col("first_id").alias("b"), place().alias("place")
+    ).union(self_join(originals, "id").select("id_a", "id_b", place()))
+
+
+def connected_components(
+    nodes: DataFrame, links: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Group the ids in ``nodes``, a frame of one bigint column, by chains of links.
+
+    ``links`` has the ids ``a`` and ``b`` and a ``place`` that is similar for nearby links. Returns
+    each distinct id with its ``component``, the smallest id in it, and the ``component_size``.
+    """
+    (key,) = nodes.columns
+    labels = _labels(links.where("a <> b"), block_rows, depth=0).withColumnRenamed("node", key)
+    labelled = (
+        nodes.distinct().join(labels, key, "left").select(key, F.coalesce("label", key).alias("label"))
+    )
+    return with_group_totals(
+        labelled, ["label"], key, F.min(key).alias("component"), F.count("*").alias("component_size")
+    ).drop("label")
+
+
+def _labels(links: DataFrame, block_rows: int, depth: int) -> DataFrame:
+    """Give all linked nodes of a component one label, by contracting blocks until none differ."""
+    blocks, count = _into_blocks(checkpoint(links), block_rows, "place", "a", "b")
+    local = blocks.select("a", "b").mapInArrow(
+        lambda batches: _label_block(batches, seed=depth), "node bigint, label bigint"
+    )
+    if count == 1:
+        return checkpoint(local)
+    nodes = checkpoint(
+        local.groupBy("node").agg(F.min("label").alias("label"), F.collect_set("label").alias("all"))
+    )
+    # Placing a link at both its ends brings each node together with all its neighbours.
+    between_blocks = (
+        nodes.select(F.col("label").alias("a"), F.explode("all").alias("b"))
+        .where("a <> b")
+        .distinct()
+        .withColumn("place", F.explode(F.array("a", "b")))
+    )
+    merged = _labels(between_blocks, block_rows, depth + 1).toDF("label", "merged")
+    return checkpoint(
+        nodes.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
+    )
+
+
+def _label_block(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Hook trees together and flatten them until every link lies within one tree.
+
+    Roots are chosen in a scrambled order that all blocks share. A fixed share of the labels then
+    vanishes in every pass, even on a chain whose ids ascend.
+    """
+    block = _columns(batches)
+    if not block:
+        return
+    nodes, ends = np.unique(np.concatenate([block["a"], block["b"]]), return_inverse=True)
+    order = np.argsort(_scramble(nodes, seed))
+    nodes, (a, b) = nodes[order], np.split(np.argsort(order)[ends], 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "label": nodes[root]})
+
+
+def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
+    mixed = ids.astype(np.uint64) + np.uint64(seed)
+    for _ in range(2):
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def trace_downstream(
+    lines: DataFrame, key: str, origins: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Follow the flow from the lines whose unique bigint ``key`` is listed, once, in ``origins``.
+
+    A line flows into those that start exactly where it ends. Returns each line that is reached, with
+    the fewest ``hops`` from any origin, and the smallest ``origin_id`` at that distance.
+    """
+    open_lines = (
+        layer.usable(lines)
+        .select(key, layer.once(st.line_ends(GEOMETRY)).alias("ends"))
+        .join(origins.select(key, F.lit(0).alias("hops")), key, "left")
+        .select(
+            F.col(key).alias("id"),
+            *[F.expr(f"element_at(ends, 1).{axis} AS from_{axis}") for axis in "xy"],
+            *[F.expr(f"element_at(ends, -1).{axis} AS to_{axis}") for axis in "xy"],
+            F.coalesce("hops", F.lit(_UNREACHED)).alias("hops"),
+            F.col(key).alias("origin_id"),
+        )
+    )
+    open_lines = checkpoint(open_lines)
+    finished = []
+    while open_lines is not None:
+        done, open_lines = _trace_pass(open_lines, block_rows)
+        finished.append(done.select(F.col("id").alias(key), "hops", "origin_id"))
+    return union_all(finished).where(F.col("hops") < _UNREACHED)
+
+
+def _trace_pass(lines: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Solve each block. Return the final lines, and those that another block may still improve."""
+    blocks, count = _into_blocks(lines, block_rows, st.z_order("from_x", "from_y"), "id")
+    if count == 1:
+        return _spread(blocks.withColumn("open", F.lit(False))), None
+    blocks = checkpoint(blocks.withColumn("block", F.spark_partition_id()))
+    fed_by = _at_outlets(blocks, F.min("block").alias("least"), F.max("block").alias("greatest"))
+    with_inlets = blocks.join(fed_by, ["from_x", "from_y"], "left").select(
+        *blocks.columns, F.expr("(least <> block OR greatest <> block) IS TRUE AS open")
+    )
+    spread = checkpoint(_spread(with_inlets.repartitionById(count, "block")))
+
+    reached = spread.where(F.col("hops") < _UNREACHED)
+    offers = _at_outlets(reached, F.expr("min(struct(hops + 1 AS hops, origin_id)) AS offer"))
+    offered = checkpoint(spread.where("open").join(offers, ["from_x", "from_y"], "left"))
+    if offered.where("offer < struct(hops, origin_id)").isEmpty():
+        return spread, None
+    best = F.expr("least(offer, struct(hops, origin_id))")
+    improved = offered.withColumns({"hops": best.hops, "origin_id": best.origin_id})
+    return spread.where("NOT open"), improved.select(lines.columns)
+
+
+def _at_outlets(lines: DataFrame, *totals: Column) -> DataFrame:
+    return lines.groupBy(F.col("to_x").alias("from_x"), F.col("to_y").alias("from_y")).agg(*totals)
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    return blocks.mapInArrow(_spread_in_block, blocks.schema.toNullable())
+
+
+def _spread_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass labels downstream, nearest first, and mark all lines below an inlet as ``open``."""
+    block = _columns(batches)
+    if not block:
+        return
+    outlet = list(zip(block["to_x"].tolist(), block["to_y"].tolist()))
+    leaving: dict[tuple[float, float], list[int]] = {}
+    for line, start in enumerate(zip(block["from_x"].tolist(), block["from_y"].tolist())):
+        leaving.setdefault(start, []).append(line)
+    label = list(zip(block["hops"].tolist(), block["origin_id"].tolist()))
+
+    unvisited = dict(leaving)
+    queue = sorted((known, line) for line, known in enumerate(label) if known[0] < _UNREACHED)
+    while queue:
+        (hops, origin), line = heapq.heappop(queue)
+        for below in unvisited.pop(outlet[line], ()):
+            if (hops + 1, origin) < label[below]:
+                label[below] = (hops + 1, origin)
+                heapq.heappush(queue, (label[below], below))
+    block["hops"][:], block["origin_id"][:] = zip(*label)
+
+    pending = np.flatnonzero(block["open"]).tolist()
+    while pending:
+        line = pending.pop()
+        block["open"][line] = label[line][0] > 0
+        if block["open"][line]:
+            pending.extend(leaving.pop(outlet[line], ()))
+    yield pa.record_batch(block)
+
+
+def _into_blocks(rows: DataFrame, block_rows: int, *order: Column | str) -> tuple[DataFrame, int]:
+    """Range-partition into blocks of about ``block_rows`` at most, and fewer to keep cores busy."""
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = max(1, math.ceil(total / block_rows), min(cores, total // (BLOCK_ROWS // 40)))
+    return rows.repartitionByRange(count, *order), count
+
+
+def _columns(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    block = [batch for batch in batches if batch.num_rows]
+    names = block[0].schema.names if block else []
+    return {name: np.concatenate([np.asarray(batch[name]) for batch in block]) for name in names}
