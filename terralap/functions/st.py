@@ -56,6 +56,16 @@ def nest_rings(shape: ColumnOrName) -> Column:
     return F.call_function("st_nest_rings", shape)
 
 
+def reused(digest: ColumnOrName, shape: Column) -> Column:
+    """The shape, without evaluating it if this task has lately seen its digest, which may be null.
+
+    Spark copies a binary value each time it takes it from a row. For a huge shape with many
+    partners, that costs far more than the geometry.
+    """
+    recalled = F.call_function("st_recall", digest)
+    return F.coalesce(recalled, F.call_function("st_remember", digest, shape), shape)
+
+
 def makeenvelope(*corners: Column | float) -> Column:
     """The rectangle with the given xmin, ymin, xmax and ymax."""
     return F.call_function("st_makeenvelope", *map(F.lit, corners))

@@ -102,7 +102,7 @@ def select(layer: DataFrame, *columns: Column | str) -> DataFrame:
 
 def usable(layer: DataFrame) -> DataFrame:
     """Keep the rows whose shape can take part in an overlay."""
-    return layer.where(F.isnull(PROBLEM))
+    return layer.where(f"{PROBLEM} IS NULL")
 
 
 def if_usable(measure: Column) -> Column:
@@ -127,7 +127,7 @@ def visible_columns(layer: DataFrame) -> list[str]:
 
 def without_helpers(layer: DataFrame) -> DataFrame:
     """Return the attributes and the shape, as they are handed to a user."""
-    return layer.select(*map(named, visible_columns(layer)))
+    return layer.selectExpr(*map(quoted, visible_columns(layer)))
 
 
 def attributes(layer: DataFrame) -> DataFrame:
@@ -135,9 +135,14 @@ def attributes(layer: DataFrame) -> DataFrame:
     return without_helpers(layer).drop(geometry_column(layer))
 
 
+def quoted(name: str) -> str:
+    """Spell a column name for SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """Refer to a column whose name may hold dots or other special characters."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def digest(value: Column | str) -> Column:

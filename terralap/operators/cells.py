@@ -2,54 +2,54 @@
 
 A cell of level ``n`` is ``4 ** n`` metres wide. A shape's own level is the finest one at which it
 covers at most three cells each way. The top level is a single cell that holds everything.
+
+The functions take and return SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 TOP_LEVEL = 15
 
 
-def cell_size(level: Column) -> Column:
+def cell_size(level: str | int) -> str:
     """The width of a cell in metres."""
-    return F.when(level < TOP_LEVEL, F.pow(F.lit(4.0), level)).when(
-        level == TOP_LEVEL, float("inf")
-    )
+    return f"if({level} = {TOP_LEVEL}, double('inf'), pow(4D, {level}))"
 
 
-def own_level(box: str) -> Column:
+def own_level(box: str) -> str:
     """The finest level at which a bounding box is at most two cells wide."""
     extent = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin, 2D)"
-    return F.expr(f"int(least(ceil(log2({extent} / 2) / 2), {TOP_LEVEL}))")
+    return f"int(least(ceil(log2({extent} / 2D) / 2D), {TOP_LEVEL}L))"
 
 
-def grown(box: str, metres: float) -> Column:
+def grown(box: str, metres: float) -> str:
     """A bounding box grown on all sides, and by a hair more so that no partner is lost."""
     if metres == 0:
-        return F.col(box)
-    margin = f"{metres * (1 + 1e-9) + 1e-6!r}D"
-    return F.expr(
+        return box
+    margin = f"{metres * (1 + 1e-9) + 1e-6}D"
+    return (
         f"struct({box}.xmin - {margin} AS xmin, {box}.ymin - {margin} AS ymin,"
         f" {box}.xmax + {margin} AS xmax, {box}.ymax + {margin} AS ymax)"
     )
 
 
-def boxes_meet(a: str, b: str) -> Column:
+def boxes_meet(a: str, b: str) -> str:
     """Whether two bounding boxes share a point."""
-    return F.expr(
+    return (
         f"{a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax"
         f" AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax"
     )
 
 
-def explode_cells(rows: DataFrame, box: str, size: str, x: str, y: str) -> DataFrame:
-    """Repeat each row for every cell that its box covers, adding the cell's ``x`` and ``y``.
+def covered(box: str, axis: str, size: str) -> str:
+    """The array of the columns (axis 'x') or rows ('y') of cells that a box covers."""
+    return f"sequence(floor({box}.{axis}min / {size}), floor({box}.{axis}max / {size}))"
 
-    A row whose ``size`` is null stays, once, with a null cell.
-    """
+
+def explode_cells(rows: DataFrame, box: str, size: str, x: str, y: str) -> DataFrame:
+    """Repeat each row for every cell that its box covers, adding the cell's ``x`` and ``y``."""
     for axis, name in (("x", x), ("y", y)):
-        span = f"sequence(floor({box}.{axis}min / {size}), floor({box}.{axis}max / {size}))"
-        rows = rows.selectExpr("*", f"explode_outer({span}) AS {name}")
+        rows = rows.selectExpr("*", f"explode({covered(box, axis, size)}) AS {name}")
     return rows

@@ -8,8 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from terralap import layer
@@ -23,6 +22,60 @@ CROWDED_PAIRS = 250_000
 # The census lists this many of the most crowded cells per level, which bounds its size.
 LISTED_CELLS = 1000
 
+_SIDE_COUNTS = """
+    sum(if({on}, weight, 0)) AS {side}_rows,
+    sum(if({on} AND own >= probed - 1, weight, 0)) AS {side}_large,
+    sum(if({on} AND own < probed, weight, 0)) AS {side}_finer,
+    struct(sum(if({on}, bytes, 0L)) AS bytes,
+           max(if({on}, bytes, 0L)) AS longest,
+           bit_or(if({on}, shiftleft(1L, task), 0L)) AS tasks) AS {side}_size
+"""
+
+# Every row is counted under its own level, with no cell. Probes are also counted in all their cells
+# of that and every coarser level. The result has the totals of both, and the most crowded cells.
+_COUNTS = f"""
+    WITH levelled AS (
+        SELECT *, {cells.own_level("box")} AS own, spark_partition_id() AS task,
+               rand(0) * {ROWS_PER_PROBE}D < 1D AS is_probe
+        FROM {{boxes}}
+    ), per_cell AS (
+        SELECT coalesce(probed, own) AS level, x, y,
+               {_SIDE_COUNTS.format(side="left", on="is_left")},
+               {_SIDE_COUNTS.format(side="right", on="NOT is_left")}
+        FROM (
+            SELECT *, if(probed IS NULL, 1, {ROWS_PER_PROBE}) AS weight,
+                   {cells.cell_size("probed")} AS size
+            FROM levelled
+            LATERAL VIEW OUTER
+                explode(if(is_probe, array_append(sequence(own, {cells.TOP_LEVEL}), NULL), NULL))
+                AS probed
+        )
+        LATERAL VIEW OUTER explode({cells.covered("box", "x", "size")}) AS x
+        LATERAL VIEW OUTER explode({cells.covered("box", "y", "size")}) AS y
+        GROUP BY ALL
+    ), totals AS (
+        SELECT kind, level, if(kind = 'cell', x, 0L) AS x, if(kind = 'cell', y, 0L) AS y,
+               sum(left_rows) AS left_rows, sum(right_rows) AS right_rows,
+               sum(left_large) AS left_large, sum(right_large) AS right_large,
+               first(left_size) AS left_size, first(right_size) AS right_size,
+               sum(pairs) AS pairs, sum(pairs - double(left_finer) * right_finer) AS close_pairs
+        FROM (SELECT *, double(left_rows) * right_rows AS pairs FROM per_cell)
+        LATERAL VIEW explode(CASE
+            WHEN x IS NULL THEN array('size')
+            WHEN left_rows + right_rows > {CROWDED_ROWS} OR pairs > {CROWDED_PAIRS}
+                THEN array('level', 'cell')
+            ELSE array('level')
+        END) AS kind
+        GROUP BY ALL
+    ), ranked AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY kind, level ORDER BY left_rows + right_rows + sqrt(pairs) DESC, x, y
+        ) AS rank
+        FROM totals
+    )
+    SELECT * FROM ranked WHERE rank <= {LISTED_CELLS}
+"""
+
 
 class Crowd(NamedTuple):
     """One layer's rows in a cell; ``large`` ones are at most one level finer than the cell."""
@@ -42,11 +95,16 @@ class CrowdedCell(NamedTuple):
 
 
 class LayerSize(NamedTuple):
-    """A layer's usable rows, their bytes, and the own levels that occur among their shapes."""
+    """A layer's usable rows and their bytes, and the own levels that occur among their shapes.
+
+    ``longest`` is the bytes of the longest row. ``tasks`` counts, up to 64, those that read any.
+    """
 
     rows: int
     bytes: int
     levels: tuple[int, ...]
+    longest: int = 0
+    tasks: int = 64
 
 
 @dataclass(frozen=True)
@@ -68,28 +126,30 @@ class Census:
         """The usable rows of both layers."""
         return self.left.rows + self.right.rows
 
+    @property
+    def all_close_pairs(self) -> float:
+        """The pairs that are close for the size of their shapes, and so may well meet."""
+        return sum(self.close_pairs.values())
+
     @property
     def has_stacks(self) -> bool:
         """Whether both layers pile many shapes on the same ground, as copies do."""
-        return sum(self.close_pairs.values()) > 16 * self.rows + 10_000
+        return self.all_close_pairs > 16 * self.rows + 10_000
 
 
 def take_census(left: DataFrame, right: DataFrame | None = None, within: float = 0.0) -> Census:
-    """Count two layers in one Spark job; without ``right``, count one layer against itself.
+    """Count two layers in one pass; without ``right``, count one layer against itself.
 
     ``within`` grows the right layer's shapes, for a join by distance.
     """
     if right is None:
-        boxes = _boxes(left, within).withColumn("is_left", F.explode(F.lit([True, False])))
+        boxes = _boxes(left, within, is_left="explode(array(true, false))")
     else:
-        boxes = (
-            _boxes(left, 0.0)
-            .withColumn("is_left", F.lit(True))
-            .union(_boxes(right, within).withColumn("is_left", F.lit(False)))
-        )
-    counts = _summarise(_count_cells(boxes)).collect()
-    sizes = [row for row in counts if row.kind == "size"]
-    levels = [row for row in counts if row.kind == "level"]
+        boxes = _boxes(left, 0.0, is_left="true").union(_boxes(right, within, is_left="false"))
+    counts = left.sparkSession.sql(_COUNTS, boxes=boxes).collect()
+    sizes, levels, crowded = (
+        [row for row in counts if row.kind == kind] for kind in ("size", "level", "cell")
+    )
     return Census(
         left=_layer_size(sizes, "left"),
         right=_layer_size(sizes, "right"),
@@ -103,85 +163,32 @@ def take_census(left: DataFrame, right: DataFrame | None = None, within: float =
                 Crowd(row.left_rows, row.left_large),
                 Crowd(row.right_rows, row.right_large),
             )
-            for row in counts
-            if row.kind == "cell"
+            for row in crowded
         ],
     )
 
 
-def _boxes(shapes: DataFrame, margin: float) -> DataFrame:
-    return layer.usable(shapes).select(
-        cells.grown(layer.BBOX, margin).alias("box"), _row_bytes(shapes).alias("bytes")
-    )
-
-
-def _row_bytes(shapes: DataFrame) -> Column:
-    size = F.lit(64 + 16 * len(shapes.columns)).cast("bigint")
-    for field in shapes.drop(*layer.HELPERS).schema:
-        value = layer.named(field.name)
+def _boxes(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
+    sizes = [f"{64 + 16 * len(shapes.columns)}L"]
+    for field in shapes.schema:
+        value = layer.quoted(field.name)
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(value), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += 8 * F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
-    return size
-
-
-def _count_cells(boxes: DataFrame) -> DataFrame:
-    """Count every row under its own level with a null cell, and probes in all their cells."""
-    probed_levels = f"array_append(sequence(own, {cells.TOP_LEVEL}), NULL)"
-    entries = (
-        boxes.select("*", cells.own_level("box").alias("own"), F.rand(seed=0).alias("lot"))
-        .selectExpr(
-            "*", f"explode_outer(if(lot * {ROWS_PER_PROBE} < 1, {probed_levels}, NULL)) AS probed"
-        )
-        .withColumn("size", cells.cell_size(F.col("probed")))
-    )
-    weight = f"if(probed IS NULL, 1, {ROWS_PER_PROBE})"
-    totals = {
-        "rows": ("true", weight),
-        "large": ("own >= probed - 1", weight),
-        "finer": ("own < probed", weight),
-        "bytes": ("probed IS NULL", "bytes"),
-    }
-    return (
-        cells.explode_cells(entries, "box", "size", "x", "y")
-        .groupBy(F.coalesce("probed", "own").alias("level"), "x", "y")
-        .agg(
-            *[
-                F.expr(f"sum(if({on_side} AND {counts}, {value}, 0)) AS {side}_{name}")
-                for side, on_side in (("left", "is_left"), ("right", "NOT is_left"))
-                for name, (counts, value) in totals.items()
-            ]
-        )
-    )
-
-
-def _summarise(counts: DataFrame) -> DataFrame:
-    """Reduce the cells to a row of totals per level, and the most crowded cells of each."""
-    crowded = f"left_rows + right_rows > {CROWDED_ROWS} OR pairs > {CROWDED_PAIRS}"
-    entries = counts.selectExpr("*", "double(left_rows) * right_rows AS pairs").selectExpr(
-        "*",
-        "pairs - double(left_finer) * right_finer AS close_pairs",
-        f"""explode(CASE WHEN x IS NULL THEN array('size')
-                         WHEN {crowded} THEN array('level', 'cell')
-                         ELSE array('level') END) AS kind""",
-    )
-    cell = [F.expr(f"if(kind = 'cell', {axis}, NULL) AS {axis}") for axis in "xy"]
-    measures = entries.drop("kind", "level", "x", "y").columns
-    by_work = Window.partitionBy("kind", "level").orderBy(
-        F.expr("left_rows + right_rows + sqrt(pairs)").desc(), "x", "y"
-    )
-    return (
-        entries.groupBy("kind", "level", *cell)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in measures])
-        .withColumn("rank", F.row_number().over(by_work))
-        .where(f"rank <= {LISTED_CELLS}")
+            sizes.append(f"coalesce(octet_length({value}), 0)")
+        elif not isinstance(field.dataType, AtomicType) and field.name != layer.BBOX:
+            sizes.append(f"8L * coalesce(octet_length(string({value})), 0)")
+    return layer.usable(shapes).selectExpr(
+        f"{cells.grown(layer.BBOX, margin)} AS box",
+        f"{' + '.join(sizes)} AS bytes",
+        f"{is_left} AS is_left",
     )
 
 
 def _layer_size(sizes: list[Row], side: str) -> LayerSize:
+    found = {row.level: row[f"{side}_size"] for row in sizes if row[f"{side}_rows"]}
     return LayerSize(
         rows=sum(row[f"{side}_rows"] for row in sizes),
-        bytes=sum(row[f"{side}_bytes"] for row in sizes),
-        levels=tuple(sorted(row.level for row in sizes if row[f"{side}_rows"])) or (0,),
+        bytes=sum(size.bytes for size in found.values()),
+        levels=tuple(sorted(found)) or (0,),
+        longest=max((size.longest for size in found.values()), default=0),
+        tasks=sum(any(size.tasks >> bit & 1 for size in found.values()) for bit in range(64)),
     )

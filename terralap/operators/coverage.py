@@ -21,6 +21,8 @@ from terralap.operators.census import take_census
 from terralap.operators.groups import union_all
 from terralap.operators.tiling import TILE, Tiling
 
+_LIGHT_ZONE_BYTES = 2048
+
 
 def footprint(
     polygons: DataFrame, keys: Sequence[str] = (), tiling: Tiling | None = None
@@ -58,7 +60,7 @@ def flatten(
         footprint(polygons, [rank], tiling)
         .groupBy(*TILE)
         .agg(sheets.alias("_sheets"))
-        .select(*TILE, F.col("_sheets")[rank].alias("_ranks"), F.col("_sheets")[GEOMETRY].alias(GEOMETRY))
+        .select(*TILE, F.col("_sheets")[rank].alias("_ranks"), f"_sheets.{GEOMETRY}")
         .select(*TILE, "_ranks", F.inline(st.stack(GEOMETRY)))
         .select(
             *TILE,
@@ -84,7 +86,7 @@ def zonal_cover(
         st.intersection_area(GEOMETRY, "exposed")
     )
     return (
-        _overlay(tiling.cut(zones), pieces)
+        _overlay(zones, pieces, tiling)
         .where("covered_m2 > 0")
         .groupBy(key, rank)
         .agg(F.sum("covered_m2").alias("covered_m2"), F.sum(added).alias("added_m2"))
@@ -131,7 +133,7 @@ def zonal_area(
         *TILE, *groups, F.explode(st.polygons(GEOMETRY)).alias("polygon")
     )
     return (
-        _overlay(tiling.cut(zones), pieces)
+        _overlay(zones, pieces, tiling)
         .groupBy(key, *groups)
         .agg(F.sum("covered_m2").alias("covered_m2"))
     )
@@ -164,13 +166,13 @@ def erase(zones: DataFrame, key: str, covers: DataFrame, tiling: Tiling | None =
     """
     tiling = _common_tiling(layer.select(zones), layer.select(covers), tiling)
     cover = footprint(covers, tiling=tiling).withColumnRenamed(GEOMETRY, "_cover")
-    others = zones.drop(key, GEOMETRY, *layer.HELPERS).columns
+    others = [F.first(name).alias(name) for name in layer.attributes(zones).drop(key).columns]
     remains = (
         tiling.cut(zones)
         .join(cover.hint("merge"), TILE, "left")
-        .select(key, *others, F.coalesce(st.erase(GEOMETRY, "_cover"), GEOMETRY).alias(GEOMETRY))
+        .withColumn(GEOMETRY, F.coalesce(st.erase(GEOMETRY, "_cover"), GEOMETRY))
         .groupBy(key)
-        .agg(*[F.first(name).alias(name) for name in others], st.union_agg(GEOMETRY).alias(GEOMETRY))
+        .agg(*others, st.union_agg(GEOMETRY).alias(GEOMETRY))
     )
     return layer.from_shapes(remains, layer.srid_of(zones))
 
@@ -191,11 +193,15 @@ def _common_tiling(zones: DataFrame, covers: DataFrame, tiling: Tiling | None) -
     return tiling or Tiling.fit(take_census(zones, covers))
 
 
-def _overlay(zone_pieces: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Pair zones with each nearby ``polygon`` in their tile, adding the ``covered_m2``."""
+def _overlay(zones: DataFrame, pieces: DataFrame, tiling: Tiling) -> DataFrame:
+    """Pair zones with each nearby ``polygon`` in their tile, adding the ``covered_m2``.
+
+    The polygons end at the tile's border, so a zone is cut only if that saves shuffling.
+    """
     boxed = pieces.withColumn("_polygon_box", st.bounds("polygon"))
     return (
-        zone_pieces.join(boxed.hint("merge"), TILE)
+        tiling.cut(zones, whole_below=_LIGHT_ZONE_BYTES)
+        .join(boxed.hint("merge"), TILE)
         .where(cells.boxes_meet(BBOX, "_polygon_box"))
         .withColumn("covered_m2", layer.once(st.intersection_area(GEOMETRY, "polygon")))
     )

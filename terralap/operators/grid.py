@@ -8,6 +8,7 @@ and the other layer's rows come to it. Cells that would hold up a stage are spli
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -23,6 +24,11 @@ Side = Literal["left", "right"]
 PARTNERS_PER_ROW = 32
 # Adaptive execution divides buckets further if this many are still too large.
 MAX_BUCKETS = 1024
+HEAVY_BYTES = 32 << 10
+
+# Enough work to be worth a task of its own, if a layer is read by too few.
+_BYTES_PER_TASK = 1 << 20
+_PAIRS_PER_TASK = 10_000
 
 
 class Tier(NamedTuple):
@@ -45,20 +51,31 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class Grid:
-    """How to join two layers. Any two shapes share exactly one tier."""
+    """How to join two layers. Any two shapes share exactly one tier.
+
+    If one side is broadcast, ``spread_over`` may name a number of tasks for the other. ``heavy``
+    lists the sides that have shapes longer than ``HEAVY_BYTES``.
+    """
 
-    tiers: list[Tier]
-    splits: list[Split]
-    broadcast: Side | None
+    tiers: Sequence[Tier]
+    splits: Sequence[Split] = ()
+    broadcast: Side | None = None
+    spread_over: int | None = None
+    heavy: Sequence[Side] = ()
 
 
 def fit_grid(spark: SparkSession, census: Census) -> Grid:
     """Choose a grid. A layer is broadcast only if its measured size is within Spark's threshold."""
+    sizes: dict[Side, LayerSize] = {"right": census.right, "left": census.left}
     tiers = tiers_above(_base_level(census), census.left.levels, census.right.levels)
-    smaller: Side = "left" if census.left.bytes < census.right.bytes else "right"
-    if getattr(census, smaller).bytes <= _broadcast_limit(spark):
-        return Grid(tiers, [], smaller)
-    return Grid(tiers, _splits(census, tiers, shuffle_partitions(spark)), None)
+    heavy = [side for side, size in sizes.items() if size.longest > HEAVY_BYTES]
+    smaller, larger = sorted(sizes, key=lambda side: sizes[side].bytes)
+    if sizes[smaller].bytes > _broadcast_limit(spark):
+        return Grid(tiers, _splits(census, tiers, shuffle_partitions(spark)), heavy=heavy)
+    work = sizes[larger].bytes / _BYTES_PER_TASK + census.all_close_pairs / _PAIRS_PER_TASK
+    tasks = min(int(work), spark.sparkContext.defaultParallelism)
+    too_few = 3 * sizes[larger].tasks <= min(tasks, 64)
+    return Grid(tiers, broadcast=smaller, spread_over=tasks if too_few else None, heavy=heavy)
 
 
 def fit_stream_grid(fixed: DataFrame, within: float = 0.0) -> Grid:
@@ -104,7 +121,7 @@ def _base_level(census: Census) -> int:
 
 def _splits(census: Census, tiers: list[Tier], partitions: int) -> list[Split]:
     """Give each crowded cell buckets in proportion to its share of all the work."""
-    all_work = 2 * census.rows + sum(census.close_pairs.values()) / PARTNERS_PER_ROW
+    all_work = 2 * census.rows + census.all_close_pairs / PARTNERS_PER_ROW
     splits = []
     for number, tier in enumerate(tiers):
         for cell in census.crowded:

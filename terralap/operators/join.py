@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from terralap import layer
 from terralap.functions import st
-from terralap.layer import BBOX, GEOMETRY, PROBLEM
+from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
 from terralap.operators.census import Census, take_census
-from terralap.operators.grid import Grid, Side, fit_grid, fit_stream_grid
+from terralap.operators.grid import HEAVY_BYTES, Grid, Side, fit_grid, fit_stream_grid
 from terralap.session import small_table
 
 RIGHT_GEOMETRY = "right_geometry"
@@ -39,36 +39,27 @@ def spatial_join(
     """
     grid = _checked_grid(left, right, within, grid)
     keys = [*_CELL, "_bucket"] if grid.splits else _CELL
-    left_cells = _on_grid(layer.usable(left), grid, "left")
-    right_cells = _on_grid(
-        layer.usable(right).withColumn(BBOX, cells.grown(BBOX, within)), grid, "right"
-    )
-    right_cells = right_cells.drop(PROBLEM, "_size").withColumnsRenamed(
-        {GEOMETRY: RIGHT_GEOMETRY, BBOX: "_reach", **{key: f"_right{key}" for key in keys}}
-    )
-    if grid.broadcast == "left":
-        left_cells = F.broadcast(left_cells)
-    else:
-        right_cells = right_cells.hint("broadcast" if grid.broadcast else "merge")
-
-    same_cell = F.expr(" AND ".join(f"{key} = _right{key}" for key in keys))
-    reporting_cell = F.expr(
-        f"floor(greatest({BBOX}.xmin, _reach.xmin) / _size) = _cell_x"
-        f" AND floor(greatest({BBOX}.ymin, _reach.ymin) / _size) = _cell_y"
-    )
-    exact = (
-        st.dwithin(GEOMETRY, RIGHT_GEOMETRY, within)
-        if within
-        else st.intersects(GEOMETRY, RIGHT_GEOMETRY)
+    reaching = right.withColumn(BBOX, F.expr(cells.grown(BBOX, within))) if within else right
+    right_cells = _on_grid(reaching, grid, "right").withColumnsRenamed(
+        {name: f"right_{name}" for name in (GEOMETRY, *layer.HELPERS, *keys, "_size", "_digest")}
     )
+    conditions = [
+        *[f"{key} = right_{key}" for key in keys],
+        cells.boxes_meet(BBOX, f"right_{BBOX}"),
+        f"floor(greatest({BBOX}.xmin, right_{BBOX}.xmin) / _size) = _cell_x",
+        f"floor(greatest({BBOX}.ymin, right_{BBOX}.ymin) / _size) = _cell_y",
+    ]
+    candidates = _on_grid(left, grid, "left").join(right_cells, F.expr(" AND ".join(conditions)))
+    if "left" in grid.heavy:
+        candidates = _unwrapped(candidates, "", layer.srid_of(left))
+    if "right" in grid.heavy:
+        candidates = _unwrapped(candidates, "right_", layer.srid_of(right))
+    shapes = GEOMETRY, RIGHT_GEOMETRY
+    exact = st.dwithin(*shapes, within) if within else st.intersects(*shapes)
     return (
-        left_cells.join(right_cells, same_cell & cells.boxes_meet(BBOX, "_reach") & reporting_cell)
-        .select(
-            *map(layer.named, [*left.columns, *_attribute_names(right), RIGHT_GEOMETRY]),
-            layer.once(exact).alias("_partners"),
-        )
+        candidates.select("*", layer.once(exact).alias("_partners"))
         .where("_partners")
-        .drop("_partners")
+        .selectExpr(*map(layer.quoted, [*left.columns, *_attribute_names(right), RIGHT_GEOMETRY]))
     )
 
 
@@ -152,9 +143,8 @@ def _attribute_names(shapes: DataFrame) -> list[str]:
 
 
 def _count_copies(shapes: DataFrame, name: str) -> DataFrame:
-    return (
-        layer.usable(shapes).groupBy(*map(layer.named, shapes.columns)).agg(F.count("*").alias(name))
-    )
+    copies = layer.usable(shapes).groupBy(*map(layer.named, shapes.columns))
+    return copies.agg(F.count("*").alias(name))
 
 
 def _filter_by_partners(left: DataFrame, right: DataFrame, within: float, how: str) -> DataFrame:
@@ -165,21 +155,43 @@ def _filter_by_partners(left: DataFrame, right: DataFrame, within: float, how: s
 
 
 def _on_grid(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:
-    """Repeat each row for every cell of every tier that its own level belongs to."""
-    tiers = ", ".join(
-        "struct({} AS _tier, {} AS _level, {} AS _from, {} AS _to)".format(
-            number, tier.level, *getattr(tier, side)
-        )
-        for number, tier in enumerate(grid.tiers)
-    )
-    on_tiers = (
-        shapes.select("*", F.expr(f"inline(array({tiers}))"))
-        .where(cells.own_level(BBOX).between(F.col("_from"), F.col("_to")))
-        .withColumn("_size", cells.cell_size(F.col("_level")))
-        .drop("_level", "_from", "_to")
+    """Repeat each usable row for every cell of every tier that its own level belongs to."""
+    rows = layer.usable(shapes)
+    if grid.spread_over and side != grid.broadcast:
+        rows = rows.repartition(grid.spread_over)
+    if side in grid.heavy:
+        rows = _wrapped(rows)
+    rows = cells.explode_cells(_on_tiers(rows, grid, side), BBOX, "_size", "_cell_x", "_cell_y")
+    if grid.splits:
+        rows = _in_buckets(rows, grid, side)
+    if grid.broadcast is None:
+        return rows.hint("merge")
+    return F.broadcast(rows) if side == grid.broadcast else rows
+
+
+def _on_tiers(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:
+    tiers = []
+    for number, tier in enumerate(grid.tiers):
+        finest, coarsest = getattr(tier, side)
+        size = cells.cell_size(tier.level)
+        tiers.append(f"struct({number} _tier, {size} _size, {finest} _finest, {coarsest} _coarsest)")
+    return (
+        shapes.selectExpr("*", f"inline(array({', '.join(tiers)}))")
+        .where(f"{cells.own_level(BBOX)} BETWEEN _finest AND _coarsest")
+        .drop("_finest", "_coarsest")
     )
-    in_cells = cells.explode_cells(on_tiers, BBOX, "_size", "_cell_x", "_cell_y")
-    return _in_buckets(in_cells, grid, side) if grid.splits else in_cells
+
+
+def _wrapped(shapes: DataFrame) -> DataFrame:
+    """Put each shape in an array, which the join passes on without copying it for every partner."""
+    digest = F.when(F.expr(f"length({GEOMETRY}) > {HEAVY_BYTES}"), layer.digest(GEOMETRY))
+    return shapes.withColumns({"_digest": digest, GEOMETRY: F.array(GEOMETRY)})
+
+
+def _unwrapped(pairs: DataFrame, prefix: str, srid: int) -> DataFrame:
+    name = prefix + GEOMETRY
+    shape = st.reused(f"{prefix}_digest", F.expr(f"{name}[0]"))
+    return pairs.withColumn(name, layer.as_geometry(shape, srid, name))
 
 
 def _in_buckets(in_cells: DataFrame, grid: Grid, side: Side) -> DataFrame:

@@ -29,7 +29,7 @@ def clustered(features: DataFrame) -> DataFrame:
     input partition breaks ties, so that copies of one shape can be spread over several files.
     """
     keys = {
-        "_size_class": F.greatest(cells.own_level(BBOX), F.lit(_ORDINARY_LEVEL)),
+        "_size_class": F.expr(f"greatest({cells.own_level(BBOX)}, {_ORDINARY_LEVEL})"),
         "_place": place(),
         "_origin": F.spark_partition_id(),
     }

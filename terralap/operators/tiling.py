@@ -59,19 +59,18 @@ class Tiling:
             tiled = _divide(tiled, self.size / 4**step, tiles)
         return tiled
 
-    def cut(self, polygons: DataFrame) -> DataFrame:
+    def cut(self, polygons: DataFrame, whole_below: int = 0) -> DataFrame:
         """Cut a polygon layer along the tile borders.
 
         Returns the attributes, the tile, and the ``geometry`` inside it, with a ``_bbox`` that
-        still bounds the whole shape.
+        still bounds the whole shape. Shapes of fewer bytes than ``whole_below`` stay uncut.
         """
-        in_one_tile = F.expr(
-            " AND ".join(
-                f"floor({BBOX}.{axis}min / _tile_size) = floor({BBOX}.{axis}max / _tile_size)"
-                for axis in "xy"
-            )
+        in_one_tile = " AND ".join(
+            f"floor({BBOX}.{axis}min / _tile_size) = floor({BBOX}.{axis}max / _tile_size)"
+            for axis in "xy"
         )
-        piece = F.when(in_one_tile, F.col(GEOMETRY)).otherwise(st.clip(GEOMETRY, tile_window()))
+        uncut = F.expr(f"{in_one_tile} OR length({GEOMETRY}) < {whole_below}")
+        piece = F.when(uncut, F.col(GEOMETRY)).otherwise(st.clip(GEOMETRY, tile_window()))
         return (
             self.assign(polygons)
             .withColumn("_piece", layer.once(piece))

@@ -62,6 +62,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as a table of which a reader can take one part and some columns."""
+    folder = new_folder(frame.sparkSession, "stage")
+    frame.write.parquet(folder, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows, such as a log, into a frame that needs no task to be read."""
     struct = StructType.fromDDL(schema)

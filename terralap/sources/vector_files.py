@@ -15,6 +15,7 @@ import logging
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from terralap import layer
 from terralap.functions import st
 from terralap.functions.registry import register
+from terralap.layer import GEOMETRY
 from terralap.operators.groups import union_all
-from terralap.session import checkpoint
+from terralap.session import checkpoint, stage
 from terralap.sources import file_tasks
 from terralap.sources.file_tasks import GEODATABASE, SHAPEFILE, SOUND
 from terralap.sources.workspace import Workspace
@@ -78,7 +80,8 @@ class VectorPath:
 def read_vector(spark: SparkSession, path: str, keep_z: bool = False) -> DataFrame:
     """Read one layer from a file system. The folders in the path may be patterns."""
     wanted = VectorPath.parse(path)
-    scan = VectorScan.of(list_files(spark, wanted.file_pattern()), [wanted.layer_name], wanted.format)
+    files = list_files(spark, wanted.file_pattern())
+    scan = VectorScan.of(files, [wanted.layer_name], wanted.format)
     scan.warn_of_damage()
     if scan.sound_sources.isEmpty():
         raise ValueError(f"There is no sound source at {path!r}")
@@ -134,6 +137,7 @@ class VectorScan:
         records_per_chunk: int = RECORDS_PER_CHUNK,
     ) -> VectorScan:
         """Scan a table of files, or only its sources of some names or of one format."""
+        register(files.sparkSession)
         sources = _group_into_sources(files, layer_names, file_format)
         return cls(checkpoint(file_tasks.split_sources(sources, records_per_chunk)))
 
@@ -157,26 +161,40 @@ class VectorScan:
         damaged = self.sources.where(F.col("status") != SOUND)
         return damaged.select("source", "layer_name", "format", "status", "detail")
 
-    def layer_names(self) -> list[str]:
-        """List the distinct names of the sound sources."""
-        names = self.sound_sources.select("layer_name").distinct()
-        return sorted(row.layer_name for row in names.collect())
+    @cached_property
+    def _summary(self) -> list[Row]:
+        """A row per distinct layer name, with what its sources declare."""
+        return (
+            self.chunks.groupBy("layer_name")
+            .agg(
+                F.collect_set("fields").alias("schemas"),
+                F.collect_set("srid").alias("srids"),
+                F.expr("max(first_slot) > 0 AS divided"),
+                F.expr(f"count_if(status <> '{SOUND}') AS damaged"),
+                F.expr(f"min(source) FILTER (WHERE status <> '{SOUND}') AS example"),
+            )
+            .collect()
+        )
 
     def warn_of_damage(self) -> None:
-        """Log how many sources are damaged, with an example."""
-        warn_of_damage(self.damaged_sources)
+        """Log how many sources of each name are damaged, with an example."""
+        for row in self._summary:
+            if row.damaged:
+                log.warning("Left out %d damaged sources, such as %s", row.damaged, row.example)
 
     def report_damage(self, workspace: Workspace) -> None:
         """Store the damaged sources in the table ``damaged_sources``, and log a warning."""
-        warn_of_damage(workspace.replace(DAMAGED_SOURCES, self.damaged_sources))
+        workspace.replace(DAMAGED_SOURCES, self.damaged_sources)
+        self.warn_of_damage()
 
-    def records(self, keep_z: bool = False, srid: int = layer.UNKNOWN_SRID) -> DataFrame:
+    def records(self, keep_z: bool = False) -> DataFrame:
         """Decode all sound sources into one layer, with a map of ``attributes`` as text."""
-        spark = register(self.chunks.sparkSession)
         chunks = self.chunks.where(F.col("status") == SOUND)
-        further = chunks.where("first_slot > 0").repartition("source", "layer_name", "first_slot")
-        decoded = file_tasks.decode_chunks(chunks.where("first_slot = 0").union(further))
-        return layer.from_wkb(decoded.withColumn("shape", st.nest_rings("shape")), "shape", srid, keep_z)
+        if any(row.divided for row in self._summary):
+            further = chunks.where("first_slot > 0").repartition("source", "first_slot")
+            chunks = chunks.where("first_slot = 0").union(further)
+        decoded = file_tasks.decode_chunks(chunks).withColumn("shape", st.nest_rings("shape"))
+        return layer.from_wkb(decoded, "shape", keep_z=keep_z)
 
     def to_layer(self, keep_z: bool = False) -> DataFrame:
         """Decode all sound sources into one layer, with the columns that their files declare.
@@ -184,19 +202,18 @@ class VectorScan:
         Fields are matched by name. The helper columns ``_source`` and ``_record_number`` say where
         each row came from. The EPSG code is unknown unless all sources that declare one agree.
         """
-        declared = self.sound_sources.agg(
-            F.collect_set("fields").alias("schemas"), F.collect_set("srid").alias("srids")
-        ).first()
-        srid = declared.srids[0] if len(declared.srids) == 1 else layer.UNKNOWN_SRID
-        return layer.select(
-            self.records(keep_z, srid),
-            F.col("source").alias(SOURCE),
-            F.col("record_number").alias(RECORD_NUMBER),
-            *[
-                _typed(F.col("attributes")[name], kind).alias(name)
-                for name, kind in _merge_schemas(declared.schemas).items()
-            ],
-        )
+        return _with_declared_columns(self.records(keep_z), self._summary)
+
+    def to_layers(self, keep_z: bool = False) -> dict[str, DataFrame]:
+        """Like ``to_layer``, but give one layer per name. All records are decoded now, once."""
+        records = stage(self.records(keep_z), partition_by="layer_name")
+        return {
+            row.layer_name: _with_declared_columns(
+                records.where(F.col("layer_name") == row.layer_name), [row]
+            )
+            for row in self._summary
+            if row.schemas
+        }
 
 
 def list_sources(files: DataFrame, file_format: str | None = None) -> DataFrame:
@@ -267,6 +284,18 @@ def _geodatabase_layers(parts: DataFrame) -> DataFrame:
     )
 
 
+def _with_declared_columns(records: DataFrame, declared: list[Row]) -> DataFrame:
+    srids = {srid for row in declared for srid in row.srids}
+    fields = _merge_schemas([schema for row in declared for schema in row.schemas])
+    return records.select(
+        F.col("source").alias(SOURCE),
+        F.col("record_number").alias(RECORD_NUMBER),
+        *[_typed(F.col("attributes")[name], kind).alias(name) for name, kind in fields.items()],
+        *layer.HELPERS,
+        layer.as_geometry(F.col(GEOMETRY), srids.pop() if len(srids) == 1 else layer.UNKNOWN_SRID),
+    )
+
+
 def _merge_schemas(schemas: list[list[Row]]) -> dict[str, str]:
     """Match fields by name. Differing number types widen, and other conflicts become text."""
     merged: dict[str, str] = {}
@@ -285,10 +314,3 @@ def _typed(text: Column, kind: str) -> Column:
     if kind == "date":
         text = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)$", "$1-$2-$3")
     return F.unhex(text) if kind == "binary" else text.try_cast(kind)
-
-
-def warn_of_damage(damaged: DataFrame) -> None:
-    """Log how many sources a frame lists, if any, with an example."""
-    found = damaged.agg(F.count("*").alias("sources"), F.min("source").alias("example")).first()
-    if found.sources:
-        log.warning("Left out %d damaged sources, such as %s", found.sources, found.example)

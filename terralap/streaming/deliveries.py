@@ -7,6 +7,7 @@ says that it was imported, or why it is still held back.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import checkpoint, run_together
 from terralap.sources.file_tasks import GEODATABASE, SOUND
 from terralap.sources.tables import ParquetTables
-from terralap.sources.vector_files import SOURCE, VectorScan, recognise, warn_of_damage
+from terralap.sources.vector_files import SOURCE, VectorScan, recognise
 from terralap.sources.workspace import Workspace
 from terralap.streaming.batches import BATCH, start_batches
 
@@ -27,6 +28,8 @@ HELD_FILES = "held_files"
 
 _SOURCE_KEYS = ["source", "layer_name"]
 
+log = logging.getLogger(__name__)
+
 
 def start_delivery_import(
     files: DataFrame, workspace: Workspace, every: str | None = None
@@ -41,20 +44,18 @@ def import_arrivals(files: DataFrame, batch: int, workspace: Workspace) -> None:
         return
     arrived = recognise(files).withColumn(BATCH, F.lit(batch))
     scan = _scan_new_sources(arrived, workspace)
-
-    def append_layer(name: str) -> DataFrame:
-        features = checkpoint(scan.where(F.col("layer_name") == name).to_layer(keep_z=True))
-        workspace.append(name, features, batch)
-        return features.groupBy(F.col(SOURCE).alias("source"), F.lit(name).alias("layer_name")).agg(
+    layers = scan.to_layers(keep_z=True)
+    additions = [(HELD_FILES, _still_needed(arrived, scan)), *layers.items()]
+    run_together(
+        workspace.spark, *[partial(workspace.append, name, rows, batch) for name, rows in additions]
+    )
+    counts = [
+        features.groupBy(F.col(SOURCE).alias("source"), F.lit(name).alias("layer_name")).agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(GEOMETRY)).alias("null_geometry_count"),
         )
-
-    _, *counts = run_together(
-        workspace.spark,
-        partial(workspace.append, HELD_FILES, _still_needed(arrived, scan), batch),
-        *[partial(append_layer, name) for name in scan.layer_names()],
-    )
+        for name, features in layers.items()
+    ]
     outcomes = scan.sources.selectExpr(
         *_SOURCE_KEYS, "status", "detail", "0L AS row_count", "0L AS null_geometry_count"
     )
@@ -86,7 +87,8 @@ def stream_import_deliveries(
     store = Workspace(spark, workspace)
     files = ParquetTables(spark, data_dir).stream("vector_files")
     start_delivery_import(files, store).awaitTermination()
-    warn_of_damage(held_back_sources(store))
+    if count := held_back_sources(store).count():
+        log.warning("%d sources stay damaged; see %s/%s", count, store.folder, DELIVERY_LOG)
     imported = store.read(DELIVERY_LOG).where(F.col("status") == SOUND)
     return imported.select(*_SOURCE_KEYS, "row_count", "null_geometry_count")
 
