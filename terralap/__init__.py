@@ -1,0 +1,40 @@
+"""Vector overlay analysis on Spark: load layers, join them by shape, measure and dissolve."""
+
+from terralap import layer
+from terralap.functions import st, units
+from terralap.functions.registry import register
+from terralap.operators.aoi import Aoi, clip_to, search_window, within_distance
+from terralap.operators.dissolve import dissolve, dissolve_to_pieces
+from terralap.operators.join import (
+    spatial_anti_join,
+    spatial_join,
+    spatial_left_join,
+    spatial_semi_join,
+)
+from terralap.operators.nearest import nearest
+from terralap.session import get_session
+from terralap.sources.database import Database
+from terralap.sources.vector_files import read_vector
+from terralap.sources.workspace import Workspace
+
+__all__ = [
+    "Aoi",
+    "Database",
+    "Workspace",
+    "clip_to",
+    "dissolve",
+    "dissolve_to_pieces",
+    "get_session",
+    "layer",
+    "nearest",
+    "read_vector",
+    "register",
+    "search_window",
+    "spatial_anti_join",
+    "spatial_join",
+    "spatial_left_join",
+    "spatial_semi_join",
+    "st",
+    "units",
+    "within_distance",
+]

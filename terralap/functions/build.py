@@ -1,6 +1,6 @@
 """Compiles the Java functions into the jar that ships with the package.
 
-Run ``python -m terralap.functions.build`` after changing a Java file. It needs a JDK 17 or later
+Run ``python -m terralap.functions`` after changing a Java file. It needs a JDK 17 or later
 and nothing else: JTS comes with Spark.
 """
 
@@ -44,7 +44,3 @@ def build_jar(sources: Path = SOURCES, jar: Path = JAR) -> Path:
                 entry = zipfile.ZipInfo(path.relative_to(classes).as_posix())
                 archive.writestr(entry, path.read_bytes(), zipfile.ZIP_DEFLATED)
     return jar
-
-
-if __name__ == "__main__":
-    print(build_jar())

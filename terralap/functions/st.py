@@ -136,6 +136,11 @@ def least_vertex(shape: ColumnOrName) -> Column:
     return F.call_function("st_least_vertex", shape)
 
 
+def anchor(shape: ColumnOrName) -> Column:
+    """A point of the shape, chosen so that shapes which largely overlap tend to get the same."""
+    return F.call_function("st_anchor", shape)
+
+
 def z_order(x: ColumnOrName, y: ColumnOrName) -> Column:
     """A sort key that keeps nearby positions together."""
     return F.call_function("st_z_order", x, y)

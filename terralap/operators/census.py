@@ -95,17 +95,26 @@ class CrowdedCell(NamedTuple):
 
 
 class LayerSize(NamedTuple):
-    """A layer's usable rows and their bytes, and the own levels that occur among their shapes.
+    """A layer's usable rows, and their bytes by the own level of their shapes.
 
     ``longest`` is the bytes of the longest row. ``tasks`` counts, up to 64, those that read any.
     """
 
     rows: int
-    bytes: int
-    levels: tuple[int, ...]
+    bytes_by_level: dict[int, float]
     longest: int = 0
     tasks: int = 64
 
+    @property
+    def bytes(self) -> float:
+        """The bytes of all rows."""
+        return sum(self.bytes_by_level.values())
+
+    @property
+    def levels(self) -> list[int]:
+        """The own levels that occur, in order; at least one."""
+        return sorted(self.bytes_by_level) or [0]
+
 
 @dataclass(frozen=True)
 class Census:
@@ -187,8 +196,7 @@ def _layer_size(sizes: list[Row], side: str) -> LayerSize:
     found = {row.level: row[f"{side}_size"] for row in sizes if row[f"{side}_rows"]}
     return LayerSize(
         rows=sum(row[f"{side}_rows"] for row in sizes),
-        bytes=sum(size.bytes for size in found.values()),
-        levels=tuple(sorted(found)) or (0,),
+        bytes_by_level={level: size.bytes for level, size in found.items()},
         longest=max((size.longest for size in found.values()), default=0),
         tasks=sum(any(size.tasks >> bit & 1 for size in found.values()) for bit in range(64)),
     )

@@ -29,11 +29,8 @@ def footprint(
 ) -> DataFrame:
     """Return each group's union in parts: the keys, the tile and the ``geometry`` inside it."""
     tiling = tiling or Tiling.fit(take_census(layer.select(polygons)))
-    return (
-        tiling.cut(layer.select(polygons, *keys))
-        .groupBy(*TILE, *keys)
-        .agg(st.union_agg(GEOMETRY).alias(GEOMETRY))
-    )
+    pieces = tiling.cut(layer.select(polygons, *keys))
+    return tiling.merge(pieces, keys, geometry=st.union_agg(GEOMETRY))
 
 
 def covered_area(

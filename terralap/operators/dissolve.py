@@ -2,13 +2,11 @@
 
 One group may hold most of a layer, so shapes are first merged per tile. Parts that nothing outside
 their tile can touch are settled. Only the others go on to be merged on coarser tiles, and each step
-leaves about a sixteenth of them. Shapes are never cut, so no vertex is added and nothing is
-snapped.
+leaves about an eighth of them. Shapes are neither cut at the borders nor snapped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +16,14 @@ from terralap import layer
 from terralap.functions import st
 from terralap.functions.units import or_zero
 from terralap.layer import BBOX, GEOMETRY
-from terralap.operators.census import take_census
+from terralap.operators.census import LayerSize, take_census
 from terralap.operators.tiling import TILE, Tiling, tile_window
 
 FEATURE_COUNT = "feature_count"
 
-# After one step on a layer of this many rows, a single task can merge all unsettled parts.
-_ROWS_FOR_ONE_STEP = 100_000
-_GROWTH = 16
+_SETTLED_IN = "_settled_in"
+_BYTES_FOR_ONE_TASK = 4 << 20
+_GROWTH = 8
 
 
 def dissolve(
@@ -41,8 +39,8 @@ def dissolve(
     unions themselves, ``weight`` names the column with their feature counts.
     """
     parts = _merge_on_tiles(shapes, keys, tilings, weight)
-    settled = F.collect_list(F.when(F.col("_settled"), F.col(GEOMETRY)))
-    rest = st.union_agg(F.when(~F.col("_settled"), F.col(GEOMETRY)))
+    settled = F.collect_list(F.when(F.isnotnull(_SETTLED_IN), F.col(GEOMETRY)))
+    rest = st.union_agg(F.when(F.isnull(_SETTLED_IN), F.col(GEOMETRY)))
     groups = parts.groupBy(*keys).agg(
         or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
         F.array_sort(F.array_append(settled, rest)).alias(GEOMETRY),
@@ -57,7 +55,7 @@ def dissolve_to_pieces(
     """Return a layer with the keys and one row for each polygon of each group's union."""
     parts = _merge_on_tiles(polygons, keys, tilings)
     pieces = (
-        parts.groupBy(*keys, _settled_key())
+        parts.groupBy(*keys, _SETTLED_IN)
         .agg(st.union_agg(GEOMETRY).alias(GEOMETRY))
         .select(*keys, F.explode(st.polygons(GEOMETRY)).alias(GEOMETRY))
     )
@@ -79,53 +77,65 @@ def _merge_on_tiles(
     tilings: Sequence[Tiling] | None,
     weight: str | None = None,
 ) -> DataFrame:
+    """Return merged parts. Those that are settled name the tile where it happened."""
     count = (F.col(weight) if weight else F.lit(1)).alias(FEATURE_COUNT)
-    parts = layer.select(shapes, *keys, count, F.lit(False).alias("_settled"))
+    parts = layer.select(shapes, *keys, count, F.expr(f"string(NULL) AS {_SETTLED_IN}"))
     for tiling in tilings or _fit_tilings(layer.select(shapes)):
         parts = _merge_step(parts, keys, tiling)
     return parts
 
 
 def _fit_tilings(shapes: DataFrame) -> list[Tiling]:
+    """Undo the division of crowded tiles in steps, then grow the tiles until little is left."""
     census = take_census(shapes)
     first = Tiling.fit(census)
-    undo_division = [
-        Tiling(first.size, first.divided[:depth]) for depth in range(len(first.divided) - 2, -1, -2)
-    ]
-    steps = math.ceil(math.log(max(census.left.rows / _ROWS_FOR_ONE_STEP, 1), _GROWTH))
-    coarser = [Tiling(first.size * _GROWTH**step) for step in range(1, steps + 1)]
-    return [first, *undo_division, *coarser]
-
-
-def _settled_key() -> Column:
-    """Put each settled row in a group of its own, which passes it through a merge untouched."""
-    return F.when(F.col("_settled"), layer.digest(GEOMETRY)).alias("_alone")
+    tilings = [first]
+    for depth in reversed(range(0, len(first.divided), 2)):
+        tilings.append(Tiling(first.size, first.divided[:depth]))
+    while _unsettled_bytes(census.left, tilings[-1].size) > _BYTES_FOR_ONE_TASK:
+        tilings.append(Tiling(tilings[-1].size * _GROWTH))
+    return tilings
+
+
+def _unsettled_bytes(size: LayerSize, tile_size: float) -> float:
+    """Estimate the bytes of the shapes that cross a tile border."""
+    return sum(
+        total * min(2 * 4**level / tile_size, 1) for level, total in size.bytes_by_level.items()
+    )
 
 
 def _merge_step(parts: DataFrame, keys: Sequence[str], tiling: Tiling) -> DataFrame:
-    """Merge each shape in the tile of its lower left corner; its other tiles get only its box."""
+    """Merge each shape in the tile of its lower left corner; its other tiles get only its box.
+
+    A settled row is a group of its own, and so passes through untouched.
+    """
     at_home = F.expr(
         f"floor({BBOX}.xmin / _tile_size) = _tile_x AND floor({BBOX}.ymin / _tile_size) = _tile_y"
     )
     box = st.makeenvelope(*[F.col(f"{BBOX}.{side}") for side in ("xmin", "ymin", "xmax", "ymax")])
-    merged = (
-        tiling.assign(parts)
-        .where(at_home | ~F.col("_settled"))
-        .groupBy(*TILE, *keys, _settled_key())
-        .agg(
-            F.sum(F.when(at_home, F.col(FEATURE_COUNT))).alias(FEATURE_COUNT),
-            st.union_agg(F.when(at_home, F.col(GEOMETRY))).alias(GEOMETRY),
-            st.union_agg(F.when(~at_home, box)).alias("_reaching_in"),
-        )
+    tiled = tiling.assign(parts).withColumns(
+        {
+            FEATURE_COUNT: F.when(at_home, F.col(FEATURE_COUNT)),
+            GEOMETRY: F.when(at_home, F.col(GEOMETRY)),
+            "_reaching_in": F.when(~at_home, box),
+        }
+    )
+    merged = tiling.merge(
+        tiled,
+        [*keys, _SETTLED_IN],
+        feature_count=F.sum(FEATURE_COUNT),
+        geometry=st.union_agg(GEOMETRY),
+        _reaching_in=st.union_agg("_reaching_in"),
     )
     sides = F.when(
-        F.isnull("_alone"), st.settle(GEOMETRY, tile_window(), "_reaching_in")
+        F.isnull(_SETTLED_IN), st.settle(GEOMETRY, tile_window(), "_reaching_in")
     ).otherwise(F.expr(f"array(struct(true AS settled, {GEOMETRY} AS parts))"))
     return layer.from_shapes(
-        merged.select(*keys, FEATURE_COUNT, F.posexplode(sides).alias("_position", "_side")).select(
-            *keys,
-            F.expr(f"if(_position = 0, {FEATURE_COUNT}, 0) AS {FEATURE_COUNT}"),
-            F.col("_side.settled").alias("_settled"),
-            F.col("_side.parts").alias(GEOMETRY),
+        merged.select("*", F.posexplode(sides).alias("_position", "_side")).selectExpr(
+            *map(layer.quoted, keys),
+            f"if(_position = 0, {FEATURE_COUNT}, 0) AS {FEATURE_COUNT}",
+            f"""coalesce({_SETTLED_IN}, if(_side.settled, concat_ws(' ', {", ".join(TILE)}), NULL))
+                AS {_SETTLED_IN}""",
+            f"_side.parts AS {GEOMETRY}",
         )
     )

@@ -8,6 +8,7 @@ and the other layer's rows come to it. Cells that would hold up a stage are spli
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -82,11 +83,12 @@ def fit_stream_grid(fixed: DataFrame, within: float = 0.0) -> Grid:
     """Choose a grid for a stream on the left, by the fixed layer on the right alone."""
     census = take_census(fixed, within=within)
     base = max(_base_level(census), census.right.levels[0])
-    unseen = LayerSize(census.right.rows, 2**63, (base, min(max(base + 3, 10), TOP_LEVEL)))
+    for_large_shapes = min(max(base + 3, 10), TOP_LEVEL)
+    unseen = LayerSize(census.right.rows, {base: sys.maxsize, for_large_shapes: 0})
     return fit_grid(fixed.sparkSession, replace(census, left=unseen))
 
 
-def tiers_above(base: int, left: tuple[int, ...], right: tuple[int, ...]) -> list[Tier]:
+def tiers_above(base: int, left: Sequence[int], right: Sequence[int]) -> list[Tier]:
     """List the base tier, and the coarser ones that the layers' own levels call for."""
     levels: list[int] = []
     for level in sorted({*left, *right}, reverse=True):
@@ -99,7 +101,7 @@ def tiers_above(base: int, left: tuple[int, ...], right: tuple[int, ...]) -> lis
     return [tier for tier in tiers if tier.left and tier.right]
 
 
-def _span(seen: tuple[int, ...], above: int, up_to: int) -> tuple[int, int] | None:
+def _span(seen: Sequence[int], above: int, up_to: int) -> tuple[int, int] | None:
     """Cover the seen levels in a range. Unseen levels go with a seen one, so that none is lost."""
     inside = [level for level in seen if above < level <= up_to]
     if not inside:
@@ -137,7 +139,7 @@ def _splits(census: Census, tiers: list[Tier], partitions: int) -> list[Split]:
     return splits
 
 
-def _rows_sent(crowd: Crowd, level: int, span: tuple[int, int], seen: tuple[int, ...]) -> int:
+def _rows_sent(crowd: Crowd, level: int, span: tuple[int, int], seen: Sequence[int]) -> int:
     only_large = all(own >= level - 1 for own in seen if own >= span[0])
     return max(crowd.large if only_large else crowd.rows, 1)
 

@@ -104,12 +104,13 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, within: float = 0.0) ->
 
 def spatial_left_join(left: DataFrame, right: DataFrame, within: float = 0.0) -> DataFrame:
     """Like ``spatial_join``, but a left row without a partner appears once, with nulls."""
-    return spatial_join(left, right, within).unionByName(
-        spatial_anti_join(left, right, within), allowMissingColumns=True
-    )
+    census = take_census(left, right, within)
+    pairs = spatial_join(left, right, within, fit_grid(left.sparkSession, census))
+    alone = _filter_by_partners(left, right, within, "left_anti", census)
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
-def self_join(shapes: DataFrame, key: str) -> DataFrame:
+def self_join(shapes: DataFrame, key: str, census: Census | None = None) -> DataFrame:
     """Pair the rows of one layer that meet, each pair once, with the smaller ``key`` first.
 
     The attributes get the suffixes ``_a`` and ``_b``.
@@ -118,7 +119,7 @@ def self_join(shapes: DataFrame, key: str) -> DataFrame:
         shapes.withColumnsRenamed({name: name + suffix for name in _attribute_names(shapes)})
         for suffix in ("_a", "_b")
     )
-    grid = fit_grid(shapes.sparkSession, take_census(shapes))
+    grid = fit_grid(shapes.sparkSession, census or take_census(shapes))
     return spatial_join(first, second, grid=grid).where(
         layer.named(f"{key}_a") < layer.named(f"{key}_b")
     )
@@ -147,9 +148,11 @@ def _count_copies(shapes: DataFrame, name: str) -> DataFrame:
     return copies.agg(F.count("*").alias(name))
 
 
-def _filter_by_partners(left: DataFrame, right: DataFrame, within: float, how: str) -> DataFrame:
+def _filter_by_partners(
+    left: DataFrame, right: DataFrame, within: float, how: str, census: Census | None = None
+) -> DataFrame:
     """Equal shapes have equal partners, so the shape itself identifies a row well enough."""
-    pairs = counted_join(layer.select(left), layer.select(right), within)
+    pairs = counted_join(layer.select(left), layer.select(right), within, census)
     matched = pairs.select(layer.digest(GEOMETRY).alias("_matched")).distinct()
     return left.join(matched, layer.digest(GEOMETRY) == F.col("_matched"), how)
 
@@ -174,7 +177,8 @@ def _on_tiers(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:
     for number, tier in enumerate(grid.tiers):
         finest, coarsest = getattr(tier, side)
         size = cells.cell_size(tier.level)
-        tiers.append(f"struct({number} _tier, {size} _size, {finest} _finest, {coarsest} _coarsest)")
+        own_levels = f"{finest} AS _finest, {coarsest} AS _coarsest"
+        tiers.append(f"struct({number} AS _tier, {size} AS _size, {own_levels})")
     return (
         shapes.selectExpr("*", f"inline(array({', '.join(tiers)}))")
         .where(f"{cells.own_level(BBOX)} BETWEEN _finest AND _coarsest")

@@ -15,8 +15,8 @@ from terralap.session import checkpoint
 
 _EXAMPLES_PER_TASK = 250_000
 _KMEANS_ATTEMPTS = 10
-# Only this many of the commonest values of a category get an indicator of their own.
-_INDICATORS = 32
+# The model tells apart this many values of a category or label: the commonest ones.
+_DISTINCT_VALUES = 32
 
 
 def with_clusters(rows: DataFrame, measures: Sequence[str], groups: int) -> DataFrame:
@@ -65,7 +65,9 @@ def with_predictions(
     inputs = [value.cast("double") for value in [*map(F.col, numbers), *indicators]]
     features = array_to_vector(F.array(*inputs))
     numbered = examples.select(
-        features.alias("features"), (F.array_position(labels, F.col(label)) - 1).alias("label"), "weight"
+        features.alias("features"),
+        (F.array_position(labels, F.col(label)) - 1).alias("label"),
+        "weight",
     )
     tree = DecisionTreeClassifier(
         weightCol="weight", maxDepth=7, minWeightFractionPerNode=0.002, seed=0
@@ -89,7 +91,7 @@ def _kmeans(points: DataFrame, groups: int) -> list[tuple[float, ...]]:
 
 def _commonest(examples: DataFrame, column: str) -> list:
     ranked = examples.groupBy(column).agg(F.sum("weight").alias("weight"))
-    return [row[0] for row in ranked.orderBy(F.desc("weight"), column).head(_INDICATORS)]
+    return [row[0] for row in ranked.orderBy(F.desc("weight"), column).head(_DISTINCT_VALUES)]
 
 
 def _weighted_examples(rows: DataFrame) -> tuple[DataFrame, int]:

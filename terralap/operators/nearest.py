@@ -4,6 +4,9 @@ The targets are summarised in a pyramid of cells, each with the box around its s
 vertex. Every query descends the pyramid through joins. A vertex proves that some target is that
 near, and cells whose box is farther away are dropped. So a query in empty country has as few
 candidates as one in a town, and no search radius has to be guessed.
+
+The targets of a leaf cell are spread over buckets. A query is measured against the first target of
+each, and against the others only if they could still be nearer or win a tie.
 """
 
 from __future__ import annotations
@@ -18,12 +21,19 @@ from terralap.layer import BBOX, GEOMETRY
 from terralap.session import checkpoint
 
 _LEAF_METRES = 512
+_BUCKETS = 256
+_BUCKET = ["x", "y", "bucket"]
 # A cell has eight by eight children.
 _SHIFT = 3
 _FAN_OUT = 64
 # Distances are compared at two decimals, so slightly farther targets may still win a tie.
 _TIE_METRES = 0.011
 
+_COMMON_BOX = """struct(min(box.xmin) AS xmin, min(box.ymin) AS ymin,
+                        max(box.xmax) AS xmax, max(box.ymax) AS ymax) AS box"""
+_BOX_DISTANCE = f"""hypot(greatest(box.xmin - {BBOX}.xmax, {BBOX}.xmin - box.xmax, 0D),
+                          greatest(box.ymin - {BBOX}.ymax, {BBOX}.ymin - box.ymax, 0D))"""
+
 
 def nearest(queries: DataFrame, targets: DataFrame, target_key: str) -> DataFrame:
     """Add to each query row the ``target_key`` of its nearest target, and ``distance_m``.
@@ -38,18 +48,12 @@ def nearest(queries: DataFrame, targets: DataFrame, target_key: str) -> DataFram
         .select(layer.digest(GEOMETRY).alias("_query"), BBOX, GEOMETRY)
         .distinct()
     )
-    best = (
-        _descend(shapes, _pyramid(leaves))
-        .join(leaves.hint("merge"), ["x", "y"])
-        .where(f"{_box_distance('box')} <= bound")
-        .select("_query", target_key, "target")
-        .join(shapes.hint("merge"), "_query")
-        .select("_query", rounded(st.distance(GEOMETRY, "target")).alias("distance_m"), target_key)
-        .groupBy("_query")
-        .agg(F.min(F.struct("distance_m", target_key)).alias("best"))
-        .select("_query", F.col("best")[target_key].alias(target_key), "best.distance_m")
+    candidates = _descend(shapes, _pyramid(leaves)).join(shapes.drop(BBOX).hint("merge"), "_query")
+    return queries.join(
+        _measure(candidates, leaves), layer.digest(GEOMETRY) == F.col("_query"), "left"
+    ).select(
+        *map(layer.named, queries.columns), F.col("_best.key").alias(target_key), "_best.distance_m"
     )
-    return queries.join(best, layer.digest(GEOMETRY) == F.col("_query"), "left").drop("_query")
 
 
 def _leaves(targets: DataFrame, key: str) -> DataFrame:
@@ -57,9 +61,13 @@ def _leaves(targets: DataFrame, key: str) -> DataFrame:
     return (
         layer.usable(targets)
         .groupBy(F.col(GEOMETRY).alias("target"), F.col(BBOX).alias("box"))
-        .agg(F.min(key).alias(key))
+        .agg(F.min(key).alias("key"))
         .withColumn("vertex", layer.once(st.least_vertex("target")))
-        .selectExpr("*", *[f"floor(vertex.{axis} / {_LEAF_METRES}) AS {axis}" for axis in "xy"])
+        .selectExpr(
+            "*",
+            *[f"floor(vertex.{axis} / {_LEAF_METRES}) AS {axis}" for axis in "xy"],
+            f"pmod(hash(box), {_BUCKETS}) AS bucket",
+        )
     )
 
 
@@ -72,12 +80,8 @@ def _pyramid(leaves: DataFrame) -> list[DataFrame]:
 
 
 def _summarise(members: DataFrame, shift: int) -> DataFrame:
-    box = "min(box.xmin) xmin, min(box.ymin) ymin, max(box.xmax) xmax, max(box.ymax) ymax"
-    return checkpoint(
-        members.groupBy(*_parent(shift)).agg(
-            F.expr(f"struct({box}) AS box"), F.min("vertex").alias("vertex")
-        )
-    )
+    any_vertex = "struct(first(vertex.x) AS x, first(vertex.y) AS y) AS vertex"
+    return checkpoint(members.groupBy(*_parent(shift)).agg(F.expr(_COMMON_BOX), F.expr(any_vertex)))
 
 
 def _parent(shift: int) -> list[Column]:
@@ -108,19 +112,50 @@ def _descend(shapes: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 def _open_cells(candidates: DataFrame) -> DataFrame:
     """Replace each cell by those of its ``children`` that are near enough."""
-    proven = "transform(children, c -> hypot(c.vertex.x - start.x, c.vertex.y - start.y))"
+    proven = "array_min(transform(children.vertex, v -> hypot(v.x - start.x, v.y - start.y)))"
     query = ["_query", BBOX, "start", "bound"]
     return (
-        candidates.withColumn("bound", F.expr(f"least(bound, array_min({proven}) + {_TIE_METRES}D)"))
+        candidates.withColumn("bound", F.expr(f"least(bound, {proven} + {_TIE_METRES}D)"))
         .selectExpr(*query, "inline(children)")
-        .selectExpr(*query, "x", "y", f"{_box_distance('box')} AS at_least")
+        .selectExpr(*query, "x", "y", f"{_BOX_DISTANCE} AS at_least")
         .where("at_least <= bound")
     )
 
 
-def _box_distance(box: str) -> str:
-    gaps = [
-        f"greatest({box}.{axis}min - {BBOX}.{axis}max, {BBOX}.{axis}min - {box}.{axis}max, 0D)"
-        for axis in "xy"
-    ]
-    return f"hypot({', '.join(gaps)})"
+def _measure(candidates: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Return each query's ``_best`` distance and key among the targets of its leaf cells."""
+
+    def outcome(metres: Column) -> Column:
+        return F.struct(rounded(metres).alias("distance_m"), "key")
+
+    measured = outcome(st.distance(GEOMETRY, "target"))
+    buckets = leaves.groupBy(*_BUCKET).agg(
+        F.expr(_COMMON_BOX),
+        F.min("key").alias("key"),
+        F.min_by("target", "key").alias("target"),
+        F.expr("count(*) > 1 AS has_more"),
+    )
+    at_best = outcome(F.expr(f"greatest({_BOX_DISTANCE} - 1e-6, 0D)"))
+    probed = (
+        candidates.join(buckets.hint("merge"), ["x", "y"])
+        .where(f"{_BOX_DISTANCE} <= bound")
+        .repartition("_query")
+        .withColumn("_best", F.min(measured).over(Window.partitionBy("_query")))
+        .withColumn("open", F.col("has_more") & (at_best < F.col("_best")))
+        .where("open OR key = _best.key")
+        .select("_query", BBOX, GEOMETRY, "_best", "open", *_BUCKET)
+    )
+    others = leaves.withColumnsRenamed({name: f"other_{name}" for name in _BUCKET}).hint("merge")
+    worth_measuring = " AND ".join(
+        [
+            *[f"{name} = other_{name}" for name in _BUCKET],
+            f"open AND {_BOX_DISTANCE} <= _best.distance_m + {_TIE_METRES}D",
+            "(_best.distance_m > 0 OR key < _best.key)",
+        ]
+    )
+    return (
+        probed.join(others, F.expr(worth_measuring), "left")
+        .select("_query", F.least("_best", F.when(F.isnotnull("target"), measured)).alias("_best"))
+        .groupBy("_query")
+        .agg(F.min("_best").alias("_best"))
+    )

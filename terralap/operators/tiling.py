@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ TILE = ["_tile_x", "_tile_y", "_tile_size"]
 
 # Tiles of about 16 km, so that few features of ordinary size cross a border.
 _USUAL_LEVEL = 7
+_MIN_ROWS_PER_SALT = 64
 
 
 @dataclass(frozen=True)
@@ -24,18 +27,20 @@ class Tiling:
     """Square tiles of ``size`` metres, of which the crowded ones are divided four by four.
 
     ``divided`` has an entry for each such step: the x and y of the tiles to divide, or None to
-    divide all tiles that the step before made.
+    divide all tiles that the step before made. With several ``salts``, a tile's shapes are first
+    merged in that many separate groups.
     """
 
     size: float
     divided: list[set[tuple[int, int]] | None] = field(default_factory=list)
+    salts: int = 1
 
     @classmethod
     def fit(cls, census: Census) -> Tiling:
         """Divide tiles for as long as they hold many shapes that are much smaller than they are.
 
         Dividing a pile of shapes as large as the tile would only multiply them. Such a pile is
-        left to partial aggregation.
+        salted instead.
         """
         top = max(_USUAL_LEVEL, census.left.levels[-1] - 3, census.right.levels[-1] - 3)
         divided: list[set[tuple[int, int]] | None] = []
@@ -49,7 +54,17 @@ class Tiling:
             if not crowded:
                 break
             divided.append(None if len(listed) == LISTED_CELLS else crowded)
-        return cls(4.0**top, divided)
+        pile = max((max(cell.left.large, cell.right.large) for cell in census.crowded), default=0)
+        salts = math.isqrt(pile // _MIN_ROWS_PER_SALT) if pile > CROWDED_ROWS else 1
+        return cls(4.0**top, divided, salts)
+
+    def merge(self, tiled: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+        """Aggregate per tile and keys. Each total must also work on its own results, by name."""
+        named = [total.alias(name) for name, total in totals.items()]
+        if self.salts > 1:
+            salt = F.expr(f"pmod(hash({BBOX}), {self.salts}) AS _salt")
+            tiled = tiled.groupBy(*TILE, *keys, salt).agg(*named)
+        return tiled.groupBy(*TILE, *keys).agg(*named)
 
     def assign(self, shapes: DataFrame) -> DataFrame:
         """Repeat each usable row, whole, for every tile that its bounding box covers."""

@@ -12,6 +12,7 @@ from terralap.layer import GEOMETRY
 from terralap.operators.coverage import erase
 from terralap.operators.dissolve import FEATURE_COUNT, dissolve, union_measures
 from terralap.operators.groups import union_all
+from terralap.operators.join import spatial_anti_join
 from terralap.plans.selections import FIRST_HARVEST_YEAR, recent_cutblocks
 from terralap.sources.tables import ParquetTables
 
@@ -41,3 +42,12 @@ def habitat_intact_area(
         rounded_hectares(intact).alias("intact_ha"),
         GEOMETRY,
     )
+
+
+def roadless_habitat(spark: SparkSession, data_dir: str, distance: float = 500.0) -> DataFrame:
+    """The habitat areas that no road comes near, and that are therefore hardest to reach."""
+    tables = ParquetTables(spark, data_dir)
+    habitat = layer.select(layer.usable(tables.layer("habitat_areas")), "objectid", "wha_tag")
+    return spatial_anti_join(habitat, tables.layer("roads"), within=distance).select(
+        "objectid", "wha_tag", rounded_hectares(layer.area()).alias("area_ha")
+    )

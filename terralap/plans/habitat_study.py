@@ -124,10 +124,11 @@ def habitat_disturbance_study(
     tags: Sequence[str] = STUDY_TAGS,
     first_year: int = FIRST_HARVEST_YEAR,
     workspace: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Run the whole habitat study, and stack its six analyses."""
     tables = ParquetTables(spark, data_dir)
-    results = run_habitat_study(tables, Workspace(spark, workspace), tags, first_year)
+    results = run_habitat_study(tables, Workspace(spark, workspace), tags, first_year, force)
     labelled = [rows.withColumn("analysis", F.lit(name)) for name, rows in results.items()]
     return union_all(labelled).select(*_STACKED_COLUMNS)
 

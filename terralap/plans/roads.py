@@ -11,9 +11,9 @@ from terralap.functions.units import kilometres, or_zero, rounded, square_km
 from terralap.layer import GEOMETRY
 from terralap.operators.aoi import Aoi, clip_to
 from terralap.operators.census import take_census
+from terralap.operators.components import connected_components, shared_end_links
 from terralap.operators.coverage import covered_area
-from terralap.operators.dissolve import dissolve, union_measures
-from terralap.operators.graph import connected_components, shared_end_links
+from terralap.operators.dissolve import dissolve, dissolve_to_pieces, union_measures
 from terralap.operators.join import RIGHT_GEOMETRY, counted_join
 from terralap.operators.nearest import nearest
 from terralap.operators.tiling import Tiling
@@ -59,6 +59,13 @@ def dissolve_road_buffers(
     return store.create(table_name, dissolved).select(*BUFFER_CLASS_COLUMNS, *union_measures())
 
 
+def road_footprint_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole map's road footprint per class, with a row per polygon instead of one per class."""
+    buffers = ParquetTables(spark, data_dir).layer("road_buffers")
+    pieces = dissolve_to_pieces(buffers, [ROAD_CLASS])
+    return pieces.select(ROAD_CLASS, st.area(GEOMETRY).alias("area_m2"), GEOMETRY)
+
+
 def clip_roads_to_aoi(
     spark: SparkSession, data_dir: str, aoi: Aoi | None = None, workspace: str | None = None
 ) -> DataFrame:

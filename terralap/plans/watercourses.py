@@ -11,7 +11,7 @@ from terralap import layer
 from terralap.functions import st
 from terralap.functions.units import or_zero, rounded
 from terralap.layer import GEOMETRY
-from terralap.operators.graph import trace_downstream
+from terralap.operators.flow import trace_downstream
 from terralap.operators.groups import union_all
 from terralap.operators.join import RIGHT_GEOMETRY, counted_join
 from terralap.plans.selections import (

@@ -15,6 +15,7 @@ Range = tuple[int, int]
 
 _WKB_POINT, _WKB_LINE, _WKB_POLYGON, _WKB_MULTI = 1, 2, 3, 3
 _READ_AHEAD_BYTES = 1 << 20
+_EPSG_CODE = re.compile(r'\b(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d{1,9})\b', re.IGNORECASE)
 
 # The shape type codes of both formats, and those among them that have Z.
 SHAPE_KINDS = {
@@ -76,7 +77,7 @@ class FileParts:
         return self.read(0, self.length).decode("utf-8-sig", "replace").strip()
 
     def excerpt(self, ranges: Iterable[Range]) -> dict:
-        """Describe the file with only the given (start, size) ranges, to send it to another task."""
+        """Describe the file with only some (start, size) ranges, to send it to another task."""
         merged: list[list[int]] = []
         for start, size in [] if self.in_place else sorted(ranges):
             if merged and start <= merged[-1][1]:
@@ -119,7 +120,7 @@ class Source(Protocol):
 
 def epsg_code(crs_text: str) -> int | None:
     """Find the EPSG code that coordinate system text gives its outermost element."""
-    for found in re.finditer(r'\b(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d{1,9})\b', crs_text, re.I):
+    for found in _EPSG_CODE.finditer(crs_text):
         before = re.sub(r'"[^"]*"', "", crs_text[: found.start()])
         if before.count("[") - before.count("]") == 1:
             return int(found[1])

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import itertools
-import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from terralap.session import ship_with_tasks
 from terralap.sources import file_parts, geodatabase, shapefile
 from terralap.sources.file_parts import DECODING_ERRORS, CutShort, FileParts, MissingFile, Source
 
-# The decoders travel with the tasks, so executors need no copy of this package.
-for _module in (file_parts, geodatabase, shapefile, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(__name__, file_parts.__name__, geodatabase.__name__, shapefile.__name__)
 
 SHAPEFILE, GEODATABASE = "shapefile", "geodatabase"
 SOUND = "sound"
@@ -27,9 +25,9 @@ _FILES = """array<struct<
     ending: string, path: string, length: bigint, starts: array<bigint>, parts: array<binary>>>"""
 _ENTRIES = "base string, table_number bigint, layer_name string"
 _CHUNKS = f"""source string, layer_name string, format string, table_number bigint,
-    status string, detail string, srid int, geometry_kind string, geometry_field string, row_count bigint,
-    fields array<struct<name: string, type: string>>, first_slot bigint, end_slot bigint,
-    files {_FILES}"""
+    status string, detail string, srid int, geometry_kind string, geometry_field string,
+    row_count bigint, fields array<struct<name: string, type: string>>,
+    first_slot bigint, end_slot bigint, files {_FILES}"""
 _RECORDS = """source string, layer_name string, format string, record_number bigint,
     attributes map<string, string>, shape binary"""
 
@@ -48,7 +46,8 @@ def split_sources(sources: DataFrame, records_per_chunk: int) -> DataFrame:
     Every source gives at least one row, the one whose ``first_slot`` is 0. With no records per
     chunk, that is its only row.
     """
-    return _flat_map(sources, lambda row: _chunks(row, records_per_chunk), _CHUNKS, rows_per_batch=32)
+    split = partial(_chunks, records_per_chunk=records_per_chunk)
+    return _flat_map(sources, split, _CHUNKS, rows_per_batch=32)
 
 
 def decode_chunks(chunks: DataFrame) -> DataFrame:
@@ -64,7 +63,8 @@ def _flat_map(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in expand(row))
+        inputs = (row for batch in batches for row in batch.to_pylist())
+        results = itertools.chain.from_iterable(map(expand, inputs))
         while group := list(itertools.islice(results, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(group, arrow_schema)
 

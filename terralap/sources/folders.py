@@ -1,18 +1,33 @@
-"""Looks into folders on any file system that Spark can read."""
+"""Listings and small files, on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a pattern, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """Read a small text file."""
+    system, path = _locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small text file, which must be new."""
+    system, path = _locate(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
 
 
 def folder_name(name: str) -> str:
@@ -20,3 +35,8 @@ def folder_name(name: str) -> str:
     if not name:
         raise ValueError("A name must not be empty")
     return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=""))
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

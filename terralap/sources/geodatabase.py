@@ -145,11 +145,12 @@ class GeodatabaseTable:
         (words,) = self._index.unpack("<I", self._trailer)
         if not words:
             return range(blocks)
-        bitmap = np.frombuffer(self._index.read(self._trailer + _INDEX_TRAILER_BYTES, 4 * words), "B")
-        return np.flatnonzero(np.unpackbits(bitmap, bitorder="little")).tolist()
+        bitmap = self._index.read(self._trailer + _INDEX_TRAILER_BYTES, 4 * words)
+        return [block for block in range(32 * words) if bitmap[block // 8] >> block % 8 & 1]
 
     def _index_range(self, slots: range) -> Range:
-        return _INDEX_HEADER_BYTES + slots.start * self._offset_bytes, len(slots) * self._offset_bytes
+        start = _INDEX_HEADER_BYTES + slots.start * self._offset_bytes
+        return start, len(slots) * self._offset_bytes
 
     def _offsets(self, slots: range) -> Iterator[tuple[int, int]]:
         entries = _Cursor(self._index.read(*self._index_range(slots)))

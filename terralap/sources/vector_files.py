@@ -32,8 +32,10 @@ from terralap.sources.workspace import Workspace
 
 SOURCE = "_source"
 RECORD_NUMBER = "_record_number"
+# Tables that the imports keep for themselves, and that no delivered layer may overwrite.
 DAMAGED_SOURCES = "damaged_sources"
-_CATALOG_TABLE = 1
+DELIVERY_LOG = "delivery_log"
+HELD_FILES = "held_files"
 
 RECORDS_PER_CHUNK = 2048
 # Larger files don't travel through Spark. Each task reads its own byte ranges from them.
@@ -41,6 +43,7 @@ MAX_INLINE_BYTES = 4 << 20
 
 _SHAPEFILE_PART = r"(?is)^(.*[^/])\.(shp|shx|dbf|cpg|prj)\z"
 _GEODATABASE_PART = r"(?is)^(.*\.gdb)/a([0-9a-f]{8})\.(gdbtable|gdbtablx)\z"
+_CATALOG_TABLE = 1
 _NUMBER_TYPES = ["int", "bigint", "double"]
 
 log = logging.getLogger(__name__)
@@ -48,7 +51,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class VectorPath:
-    """A Shapefile, or a layer in a geodatabase. ``stem`` is the source's path without its ending."""
+    """A Shapefile, or a layer in a geodatabase. ``stem`` is the source's path less its ending."""
 
     format: str
     stem: str
@@ -94,7 +97,7 @@ def list_files(
     """Make a table of all files under some paths. Large files have a length but no bytes."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     files = found.select(
-        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("file_length"),
         F.col("content").alias("file_bytes"),
@@ -103,6 +106,12 @@ def list_files(
     return union_all([files.where(small), files.where(~small).drop("file_bytes")])
 
 
+def table_for(layer_name: str) -> str:
+    """Name the table of a delivered layer: like the layer, unless the imports use that name."""
+    taken = layer_name in (DAMAGED_SOURCES, DELIVERY_LOG, HELD_FILES)
+    return f"{layer_name}_layer" if taken else layer_name
+
+
 def recognise(files: DataFrame) -> DataFrame:
     """Keep the files that may belong to a source, adding ``base``, ``table_number``, ``ending``.
 

@@ -7,6 +7,7 @@ and nothing is ever deleted. One job at a time may write a table.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,13 +24,14 @@ from terralap.functions.registry import register
 from terralap.operators import layout
 from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import new_folder, run_together, small_table
-from terralap.sources.folders import folder_name, glob
+from terralap.sources.folders import folder_name, glob, read_text, write_text
 
 Action = Literal["created", "replaced", "skipped"]
 
 # After this many upserts, a table is written anew without its outdated rows.
 UPSERTS_PER_REWRITE = 16
 
+_SCHEMA = "/_schema.json"
 _MERGE_RULE = "merge_rule"
 _PROFILE_SCHEMA = """table_name string, column_name string, column_position int, data_type string,
     row_count bigint, null_count bigint"""
@@ -42,7 +44,7 @@ class TableExistsError(ValueError):
 
 
 class _Write(NamedTuple):
-    """A finished write: a whole table, rows added to it, or the note that it was dropped."""
+    """A finished write: a whole table, rows added or merged to it, or a note that it is dropped."""
 
     number: int
     kind: str
@@ -61,7 +63,6 @@ class Workspace:
         """Open a workspace; without a folder, start an empty one in the shared folder."""
         self.spark = register(spark)
         self.folder = str(folder or new_folder(spark, "workspace")).rstrip("/")
-        self._schemas: dict[str, StructType] = {}
 
     def tables(self) -> list[str]:
         """List the names of the finished tables."""
@@ -82,13 +83,13 @@ class Workspace:
         writes = self._live(name)
         if not writes:
             raise KeyError(f"There is no table {name!r} in {self.folder}")
-        schema = self._schemas.get(writes[-1].path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(*[write.path for write in writes])
-        rule = rows.schema[0].metadata.get(_MERGE_RULE)
+        schema = StructType.fromJson(json.loads(read_text(self.spark, writes[0].path + _SCHEMA)))
+        rows = self.spark.read.schema(schema).parquet(*[write.path for write in writes])
         if matching is not None:
             rows = filter_by_keys(rows, matching)
-        return latest(rows, **rule) if rule and len(writes) > 1 else rows
+        if any(write.kind == "merged" for write in writes):
+            return latest(rows, **rows.schema[0].metadata[_MERGE_RULE])
+        return rows
 
     def create(self, name: str, rows: DataFrame, searchable: bool = False) -> DataFrame:
         """Store a new table, and fail if it exists."""
@@ -105,10 +106,9 @@ class Workspace:
     ) -> DataFrame:
         """Create or replace a table. A ``searchable`` layer is arranged for searches by area."""
         if not self.has_batch(name, batch):
-            if searchable:
-                self._write(name, "whole", layout.clustered(rows), batch, **layout.SEARCHABLE_PARQUET)
-            else:
-                self._write(name, "whole", rows, batch)
+            arranged = layout.clustered(rows) if searchable else rows
+            options = layout.SEARCHABLE_PARQUET if searchable else {}
+            self._write(name, "whole", arranged, batch, **options)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -116,10 +116,9 @@ class Workspace:
         if not self.exists(name) or self.has_batch(name, batch):
             return self.replace(name, rows, batch=batch)
         stored = self.read(name)
-        aligned = union_all([stored.limit(0), rows])
-        if aligned.dtypes != stored.dtypes:
+        if not _fits(rows, stored):
             return self.replace(name, union_all([stored, rows]), batch=batch)
-        self._write(name, "added", aligned, batch)
+        self._write(name, "added", _aligned(rows, stored), batch)
         return self.read(name)
 
     def upsert(
@@ -135,12 +134,19 @@ class Workspace:
         Usually only the new rows are written, and ``read`` picks the winners. Neither the order of
         merges nor merging the same rows twice changes the table.
         """
-        first = rows.schema[0]
+        if self.has_batch(name, batch):
+            return self.read(name)
         rule = {"keys": list(keys), "order": list(order)}
-        rows = rows.withMetadata(first.name, first.metadata | {_MERGE_RULE: rule})
-        if len(self._live(name)) < UPSERTS_PER_REWRITE and self._merge_rule(name) in (rule, {}):
-            return self.append(name, latest(rows, keys, order), batch)
-        return self.replace(name, latest(union_all([rows, self.read(name)]), **rule), batch=batch)
+        if self.exists(name):
+            stored = self.read(name)
+            same_rule = stored.schema[0].metadata.get(_MERGE_RULE) == rule
+            if same_rule and _fits(rows, stored) and len(self._live(name)) <= UPSERTS_PER_REWRITE:
+                self._write(name, "merged", latest(_aligned(rows, stored), **rule), batch)
+                return self.read(name)
+            rows = union_all([stored, rows])
+        first = rows.schema[0]
+        marked = rows.withMetadata(first.name, first.metadata | {_MERGE_RULE: rule})
+        return self.replace(name, latest(marked, **rule), batch=batch)
 
     def drop(self, name: str) -> None:
         """Make a table cease to exist, if it does."""
@@ -163,7 +169,9 @@ class Workspace:
         log.info("Table %s: %s", name, action)
         return action
 
-    def refresh_all(self, tables: Mapping[str, DataFrame], force: bool = False) -> dict[str, Action]:
+    def refresh_all(
+        self, tables: Mapping[str, DataFrame], force: bool = False
+    ) -> dict[str, Action]:
         """Refresh several tables side by side. After a stop, the finished ones are skipped."""
         steps = [partial(self.refresh, name, rows, force) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *steps)))
@@ -182,10 +190,6 @@ class Workspace:
     def _table_folder(self, name: str) -> str:
         return f"{self.folder}/{folder_name(name)}"
 
-    def _merge_rule(self, name: str) -> dict | None:
-        """Return the rule by which a table is merged; empty if there is no table yet."""
-        return self.read(name).schema[0].metadata.get(_MERGE_RULE) if self.exists(name) else {}
-
     def _finished(self, name: str) -> list[_Write]:
         folder = self._table_folder(name)
         writes = []
@@ -200,7 +204,7 @@ class Workspace:
         """List the writes that make up the table now."""
         live: list[_Write] = []
         for write in self._finished(name):
-            if write.kind != "added":
+            if write.kind in ("whole", "dropped"):
                 live.clear()
             if write.kind != "dropped":
                 live.append(write)
@@ -211,8 +215,18 @@ class Workspace:
         subfolder = f"{number:010d}-{kind}-{'x' if batch is None else batch}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_folder(name)}/{subfolder}"
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        rows.write.options(**options).parquet(path)
-        self._schemas[path] = rows.schema
+        # Parquet's own copy of the schema may lack field metadata that the optimizer dropped.
+        write_text(self.spark, path + _SCHEMA, rows.schema.json())
+        rows.write.options(**options).parquet(path, mode="append")
+
+
+def _aligned(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give rows the order and metadata of a stored table's columns."""
+    return union_all([stored.limit(0), rows])
+
+
+def _fits(rows: DataFrame, stored: DataFrame) -> bool:
+    return _aligned(rows, stored).dtypes == stored.dtypes
 
 
 def _profile(name: str, stored: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 The files of a source may come in any order and in different batches. They wait in the table
 ``held_files`` until the source is complete. The table ``delivery_log`` has a row per source, which
 says that it was imported, or why it is still held back.
+
+A Shapefile doesn't wait for its optional files, so deliver a .cpg or .prj no later than the rest.
 """
 
 from __future__ import annotations
@@ -19,13 +21,17 @@ from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import checkpoint, run_together
 from terralap.sources.file_tasks import GEODATABASE, SOUND
 from terralap.sources.tables import ParquetTables
-from terralap.sources.vector_files import SOURCE, VectorScan, recognise
+from terralap.sources.vector_files import (
+    DELIVERY_LOG,
+    HELD_FILES,
+    SOURCE,
+    VectorScan,
+    recognise,
+    table_for,
+)
 from terralap.sources.workspace import Workspace
 from terralap.streaming.batches import BATCH, start_batches
 
-DELIVERY_LOG = "delivery_log"
-HELD_FILES = "held_files"
-
 _SOURCE_KEYS = ["source", "layer_name"]
 
 log = logging.getLogger(__name__)
@@ -45,7 +51,8 @@ def import_arrivals(files: DataFrame, batch: int, workspace: Workspace) -> None:
     arrived = recognise(files).withColumn(BATCH, F.lit(batch))
     scan = _scan_new_sources(arrived, workspace)
     layers = scan.to_layers(keep_z=True)
-    additions = [(HELD_FILES, _still_needed(arrived, scan)), *layers.items()]
+    additions = [(table_for(name), features) for name, features in layers.items()]
+    additions.append((HELD_FILES, _still_needed(arrived, scan)))
     run_together(
         workspace.spark, *[partial(workspace.append, name, rows, batch) for name, rows in additions]
     )

@@ -82,7 +82,7 @@ def cover(features: Iterable[Feature], zone: Feature | None = None) -> float:
 
 def union(features: list[Feature]) -> tuple:
     area = cover(features)
-    return area, geo.piece_count(shapes(features)), Sized(area=area)
+    return area, len(geo.union_pieces(shapes(features))), Sized(area=area)
 
 
 def current_versions(cutblocks: Iterable[Feature]) -> list[Feature]:
@@ -226,10 +226,11 @@ class BruteForce(Layers):
         for zone, (layer, describe, names, area) in zones.items():
             harvested = _overlaps(near(self.harvested, mask), _block, layer, describe)
             approved = _overlaps(near(self.pending, mask), _label, layer, describe)
+            roads = _road_listing(self.roads, layer, describe)
             for analysis, rows, filled in [
                 ("ctb_harvested", harvested, f"id year {names} ctb {area} shared"),
                 ("ctb_approved", approved, f"label {names} ctb {area} shared"),
-                ("road_density", _road_listing(self.roads, layer, describe), f"{names} road sqkm km"),
+                ("road_density", roads, f"{names} road sqkm km"),
             ]:
                 for row in rows:
                     yield f"{analysis}_{zone}", *map(dict(zip(filled.split(), row)).get, columns)
@@ -268,6 +269,11 @@ class BruteForce(Layers):
     def woodlot_listing(self):
         return map(_listing, self.current_woodlots)
 
+    def woodlot_deferral_listing(self):
+        for w, found in partners(self.current_woodlots, self.deferral_areas).items():
+            for deferral in [(d.id, ha(overlap(w, d))) for d in found] or [(None, None)]:
+                yield w.id, w.map_label, *deferral
+
     def woodlot_deferral_totals(self):
         return _woodlot_totals(self.current_woodlots, self.deferral_areas)
 
@@ -435,6 +441,15 @@ class BruteForce(Layers):
             intact = h.area - cover(found, h)
             yield h.id, h.wha_tag, ha(h.area), ha(intact), Sized(area=intact)
 
+    def roadless_habitat(self):
+        roads = partners(usable(self.habitat_areas), self.roads, 500)
+        return [(h.id, h.wha_tag, ha(h.area)) for h, found in roads.items() if not found]
+
+    def road_footprint_pieces(self):
+        for key, buffers in grouped(usable(self.road_buffers), "integrated_road_class_num").items():
+            areas = map(geo.covered, geo.union_pieces(shapes(buffers)))
+            yield from ((key, area, Sized(area=area)) for area in areas)
+
     def dissolve_road_buffers(self):
         series = [b for b in usable(self.road_buffers) if (b.map_tile or "").startswith("114")]
         classes = grouped(series, lambda buffer: buffer.values[1:5])
@@ -500,7 +515,11 @@ class BruteForce(Layers):
         cut = partners(self.watercourses, self.harvested)
         for w, lines in partners(usable(self.watersheds), self.watercourses).items():
             whole = sum(geo.length_inside(line.shape, [w.shape]) for line in lines)
-            logged = sum(geo.length_inside(c.shape, [w.shape], shapes(cut[c])) for c in lines if cut[c])
+            logged = sum(
+                geo.length_inside(line.shape, [w.shape], shapes(cut[line]))
+                for line in lines
+                if cut[line]
+            )
             yield w.id, two(whole), two(logged)
 
     def downstream_of_harvest(self):

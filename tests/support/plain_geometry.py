@@ -77,7 +77,7 @@ class Shape:
             all(len(set(map(tuple, line))) > 1 for line in self.lines)
             and all(map(_is_simple_ring, self.rings))
             and not any(_joined(a, b) for a, b in combinations(self.pieces, 2))
-            and (len(self.rings) < 2 or math.isclose(self.area, covered([self]), rel_tol=1e-6))
+            and (len(self.rings) < 2 or math.isclose(self.area, covered(self.pieces), rel_tol=1e-6))
         )
         return None if sound else "invalid"
 
@@ -158,7 +158,8 @@ def _contact(first: np.ndarray, second: np.ndarray) -> tuple | None:
 
 def contacts(a: Shape, b: Shape) -> Iterable[tuple]:
     """The points and stretches that the edges of two shapes share."""
-    return filter(None, (_contact(a.edges[i], b.edges[j]) for i, j in _near_edges(a.edges, b.edges)))
+    near = _near_edges(a.edges, b.edges)
+    return filter(None, (_contact(a.edges[i], b.edges[j]) for i, j in near))
 
 
 def _is_simple_ring(ring: list) -> bool:
@@ -194,8 +195,11 @@ def distance(a: Shape, b: Shape) -> float:
     def to_edges(points, edges):
         offsets = np.array(points)[:, None] - edges[:, :2]
         steps = edges[:, 2:] - edges[:, :2]
-        shares = ((offsets * steps).sum(2) / np.maximum((steps**2).sum(1), 1e-300)).clip(0, 1)
-        return np.linalg.norm(offsets - shares[..., None] * steps, axis=2).min().item()
+        lengths = np.maximum(np.hypot(*steps.T), 1e-100)
+        along = (offsets * steps).sum(2) / lengths
+        across = np.abs(offsets[..., 0] * steps[:, 1] - offsets[..., 1] * steps[:, 0]) / lengths
+        to_end = np.linalg.norm(offsets - (along > 0)[..., None] * steps, axis=2)
+        return np.where((0 < along) & (along < lengths), across, to_end).min().item()
 
     return 0.0 if meets(a, b) else min(to_edges(a.vertices, b.edges), to_edges(b.vertices, a.edges))
 
@@ -262,7 +266,7 @@ def length_inside(lines: Shape, *zone_groups: Sequence[Shape]) -> float:
             holding = {
                 zone
                 for zone in zones
-                if _inside(middle, zone) or any(low <= a and b <= high for low, high in shared[zone])
+                if _inside(middle, zone) or any(low <= a < b <= high for low, high in shared[zone])
             }
             total += math.dist(a, b) * all(holding & set(group) for group in zone_groups)
     return total
@@ -304,8 +308,8 @@ def _joined(a: Shape, b: Shape) -> bool:
     return meets(a, b) and (shared_area(a, b) > 0 or border_length(a, b) > 0)
 
 
-def piece_count(shapes: Sequence[Shape]) -> int:
-    """The number of polygons in a union. Pieces that share only points stay apart."""
+def union_pieces(shapes: Sequence[Shape]) -> list[list[Shape]]:
+    """The polygons that make up each polygon of a union. Sharing only points joins none."""
     pieces = [piece for shape in dict.fromkeys(shapes) for piece in shape.pieces]
     near = ((pieces[i], pieces[j]) for i, j in near_pairs(pieces, pieces) if i < j)
-    return len(groups(pieces, (pair for pair in near if _joined(*pair))))
+    return groups(pieces, (pair for pair in near if _joined(*pair)))

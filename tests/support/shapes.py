@@ -6,8 +6,9 @@ import random
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terralap import layer
+from terralap import layer, st
 from terralap.session import small_table
 
 BOW_TIE = "POLYGON ((0 0, 100 100, 100 0, 0 100, 0 0))"
@@ -63,3 +64,12 @@ def make_layer(spark: SparkSession, rows: Iterable[Sequence], columns: str, srid
 def numbered(spark: SparkSession, texts: Iterable[str | None], key: str = "id") -> DataFrame:
     """A layer whose only attribute is the position of each shape."""
     return make_layer(spark, enumerate(texts), f"{key} bigint")
+
+
+def scattered(spark: SparkSession, key: str, count: int, spread: int | str, size=1) -> DataFrame:
+    """Boxes at pseudo-random places within ``spread`` metres, which may be SQL over the ``id``."""
+    x, y = (F.expr(f"double(pmod(hash(id, '{key}', '{axis}'), {spread}))") for axis in "xy")
+    shapes = spark.range(count, numPartitions=4).select(
+        F.col("id").alias(key), st.makeenvelope(x, y, x + size, y + size).alias("geometry")
+    )
+    return layer.from_shapes(shapes)
