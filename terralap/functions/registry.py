@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
 from terralap.functions import build
 
+_LOCK = Lock()
 _READY: WeakSet[SparkSession] = WeakSet()
 _REGISTERED = "spark.terralap.functions.registered"
 
@@ -18,8 +20,8 @@ def register(spark: SparkSession) -> SparkSession:
     A session cloned for a streaming batch inherits both the functions and the setting that says
     they are there.
     """
-    if spark not in _READY:
-        if spark.conf.get(_REGISTERED, None) is None:
+    with _LOCK:
+        if spark not in _READY and spark.conf.get(_REGISTERED, None) is None:
             jar = build.JAR if build.JAR.exists() else build.build_jar()
             spark.sql(f'ADD JAR "{jar}"')
             loader = spark._jsparkSession.sharedState().jarClassLoader()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 TOP_LEVEL = 15
+# Cells of about 16 km, whose borders few features of ordinary size cross.
+USUAL_LEVEL = 7
 
 
 def cell_size(level: str | int) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from terralap import layer
 from terralap.operators import cells
+from terralap.session import is_small
 
 # Sizes and levels are counted exactly. Crowding is estimated, from one row in this many.
 ROWS_PER_PROBE = 16
@@ -142,11 +143,21 @@ class Census:
 
     @property
     def has_stacks(self) -> bool:
-        """Whether both layers pile many shapes on the same ground, as copies do."""
-        return self.all_close_pairs > 16 * self.rows + 10_000
+        """Whether both layers may pile many shapes on the same ground, as copies do."""
+        return self is NOT_TAKEN or self.all_close_pairs > 16 * self.rows + 10_000
+
+
+NOT_TAKEN = Census(LayerSize(0, {}), LayerSize(0, {}), {}, {}, [])
 
 
 def take_census(left: DataFrame, right: DataFrame | None = None, within: float = 0.0) -> Census:
+    """Like ``count_layers``, but give ``NOT_TAKEN`` for a few megabytes, where any grid will do."""
+    if is_small(left) if right is None else is_small(left, right):
+        return NOT_TAKEN
+    return count_layers(left, right, within)
+
+
+def count_layers(left: DataFrame, right: DataFrame | None = None, within: float = 0.0) -> Census:
     """Count two layers in one pass; without ``right``, count one layer against itself.
 
     ``within`` grows the right layer's shapes, for a join by distance.

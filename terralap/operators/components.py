@@ -13,9 +13,9 @@ from terralap import layer
 from terralap.functions import st
 from terralap.layer import GEOMETRY
 from terralap.operators.blocks import BLOCK_ROWS, block_columns, into_blocks
-from terralap.operators.census import Census, take_census
+from terralap.operators.census import Census, count_layers
 from terralap.operators.dissolve import dissolve
-from terralap.operators.groups import with_group_totals
+from terralap.operators.groups import salted_join, with_group_totals
 from terralap.operators.join import self_join
 from terralap.operators.layout import place
 from terralap.session import checkpoint, ship_with_tasks
@@ -28,13 +28,13 @@ _PILE_ROWS = 16
 def shared_end_links(lines: DataFrame, key: str) -> DataFrame:
     """Link lines that end at exactly the same position, each to the least ``key`` ending there."""
     ends = layer.usable(lines).select(F.col(key).alias("a"), F.inline(st.line_ends(GEOMETRY)))
-    linked = with_group_totals(ends, ["x", "y"], "a", F.min("a").alias("b"))
+    linked = with_group_totals(ends, ["x", "y"], F.min("a").alias("b"))
     return linked.select("a", "b", st.z_order("x", "y").alias("place"))
 
 
 def touching_links(shapes: DataFrame, key: str, census: Census | None = None) -> DataFrame:
     """Link shapes that share a point, with enough links to connect them but not always all."""
-    census = census or take_census(shapes)
+    census = census or count_layers(shapes)
     named = layer.select(layer.usable(shapes), F.col(key).alias("id"))
     if census.has_stacks:
         return _links_through_piles(named)
@@ -51,7 +51,6 @@ def _links_through_piles(named: DataFrame) -> DataFrame:
         with_group_totals(
             named.withColumn("anchor", layer.once(st.anchor(GEOMETRY))),
             ["anchor"],
-            "id",
             F.min("id").alias("first_id"),
             (F.count("*") >= _PILE_ROWS).alias("piled"),
         )
@@ -72,17 +71,13 @@ def connected_components(
     """
     (key,) = nodes.columns
     labels = _labels(links.where("a <> b"), block_rows, depth=0).withColumnRenamed("node", key)
-    labelled = (
+    labelled = checkpoint(
         nodes.distinct()
         .join(labels, key, "left")
         .select(key, F.coalesce("label", key).alias("label"))
     )
     return with_group_totals(
-        labelled,
-        ["label"],
-        key,
-        F.min(key).alias("component"),
-        F.count("*").alias("component_size"),
+        labelled, ["label"], F.min(key).alias("component"), F.count("*").alias("component_size")
     ).drop("label")
 
 
@@ -93,7 +88,7 @@ def _labels(links: DataFrame, block_rows: int, depth: int) -> DataFrame:
         lambda batches: _label_block(batches, seed=depth), "node bigint, label bigint"
     )
     if count == 1:
-        return checkpoint(local)
+        return local
     nodes = checkpoint(
         local.groupBy("node").agg(F.expr("min(label) label"), F.expr("collect_set(label) labels"))
     )
@@ -105,9 +100,8 @@ def _labels(links: DataFrame, block_rows: int, depth: int) -> DataFrame:
         .withColumn("place", F.explode(F.array("a", "b")))
     )
     merged = _labels(between_blocks, block_rows, depth + 1).toDF("label", "merged")
-    return checkpoint(
-        nodes.join(merged, "label", "left").selectExpr("node", "coalesce(merged, label) AS label")
-    )
+    relabelled = salted_join(nodes.drop("labels"), merged, ["label"], "left")
+    return relabelled.selectExpr("node", "coalesce(merged, label) AS label")
 
 
 def _label_block(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

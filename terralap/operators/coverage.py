@@ -146,8 +146,7 @@ def holding_cover(
     tiling = _common_tiling(layer.select(holdings), layer.select(covers), tiling)
     cover = footprint(covers, tiling=tiling).withColumnRenamed(GEOMETRY, "_cover")
     return (
-        footprint(holdings, keys, tiling)
-        .join(cover.hint("merge"), TILE, "left")
+        tiling.join(footprint(holdings, keys, tiling), cover, "left")
         .groupBy(*keys)
         .agg(
             F.sum(st.area(GEOMETRY)).alias("area_m2"),
@@ -165,8 +164,7 @@ def erase(zones: DataFrame, key: str, covers: DataFrame, tiling: Tiling | None =
     cover = footprint(covers, tiling=tiling).withColumnRenamed(GEOMETRY, "_cover")
     others = [F.first(name).alias(name) for name in layer.attributes(zones).drop(key).columns]
     remains = (
-        tiling.cut(zones)
-        .join(cover.hint("merge"), TILE, "left")
+        tiling.join(tiling.cut(zones), cover, "left")
         .withColumn(GEOMETRY, F.coalesce(st.erase(GEOMETRY, "_cover"), GEOMETRY))
         .groupBy(key)
         .agg(*others, st.union_agg(GEOMETRY).alias(GEOMETRY))
@@ -197,8 +195,7 @@ def _overlay(zones: DataFrame, pieces: DataFrame, tiling: Tiling) -> DataFrame:
     """
     boxed = pieces.withColumn("_polygon_box", st.bounds("polygon"))
     return (
-        tiling.cut(zones, whole_below=_LIGHT_ZONE_BYTES)
-        .join(boxed.hint("merge"), TILE)
+        tiling.join(tiling.cut(zones, whole_below=_LIGHT_ZONE_BYTES), boxed)
         .where(cells.boxes_meet(BBOX, "_polygon_box"))
         .withColumn("covered_m2", layer.once(st.intersection_area(GEOMETRY, "polygon")))
     )

@@ -14,11 +14,12 @@ from terralap import layer
 from terralap.functions import st
 from terralap.layer import GEOMETRY
 from terralap.operators.blocks import BLOCK_ROWS, block_columns, into_blocks
-from terralap.operators.groups import union_all
+from terralap.operators.groups import salted_join, union_all
 from terralap.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_START = ("from_x", "from_y")
 _UNREACHED = 2**31 - 1
 
 
@@ -57,14 +58,14 @@ def _trace_pass(lines: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame
         return _spread(blocks.withColumn("open", F.lit(False))), None
     blocks = checkpoint(blocks.withColumn("block", F.spark_partition_id()))
     fed_by = _at_outlets(blocks, F.min("block").alias("least"), F.max("block").alias("greatest"))
-    with_inlets = blocks.join(fed_by, ["from_x", "from_y"], "left").select(
+    with_inlets = salted_join(blocks, fed_by, _START, "left").select(
         *blocks.columns, F.expr("(least <> block OR greatest <> block) IS TRUE AS open")
     )
     spread = checkpoint(_spread(with_inlets.repartitionById(count, "block")))
 
     reached = spread.where(F.col("hops") < _UNREACHED)
     offers = _at_outlets(reached, F.expr("min(struct(hops + 1 AS hops, origin_id)) AS offer"))
-    offered = checkpoint(spread.where("open").join(offers, ["from_x", "from_y"], "left"))
+    offered = checkpoint(salted_join(spread.where("open"), offers, _START, "left"))
     if offered.where("offer < struct(hops, origin_id)").isEmpty():
         return spread, None
     best = F.expr("least(offer, struct(hops, origin_id))")

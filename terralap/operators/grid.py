@@ -8,16 +8,15 @@ and the other layer's rows come to it. Cells that would hold up a stage are spli
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from terralap.operators.cells import TOP_LEVEL
-from terralap.operators.census import Census, Crowd, LayerSize, take_census
-from terralap.session import shuffle_partitions
+from terralap.operators.cells import TOP_LEVEL, USUAL_LEVEL
+from terralap.operators.census import NOT_TAKEN, Census, Crowd, LayerSize
+from terralap.session import broadcast_limit, shuffle_partitions
 
 Side = Literal["left", "right"]
 
@@ -67,11 +66,14 @@ class Grid:
 
 def fit_grid(spark: SparkSession, census: Census) -> Grid:
     """Choose a grid. A layer is broadcast only if its measured size is within Spark's threshold."""
+    if census is NOT_TAKEN:
+        levels = USUAL_LEVEL, TOP_LEVEL
+        return Grid(tiers_above(USUAL_LEVEL, levels, levels))
     sizes: dict[Side, LayerSize] = {"right": census.right, "left": census.left}
     tiers = tiers_above(_base_level(census), census.left.levels, census.right.levels)
     heavy = [side for side, size in sizes.items() if size.longest > HEAVY_BYTES]
     smaller, larger = sorted(sizes, key=lambda side: sizes[side].bytes)
-    if sizes[smaller].bytes > _broadcast_limit(spark):
+    if sizes[smaller].bytes > broadcast_limit(spark):
         return Grid(tiers, _splits(census, tiers, shuffle_partitions(spark)), heavy=heavy)
     work = sizes[larger].bytes / _BYTES_PER_TASK + census.all_close_pairs / _PAIRS_PER_TASK
     tasks = min(int(work), spark.sparkContext.defaultParallelism)
@@ -79,15 +81,6 @@ def fit_grid(spark: SparkSession, census: Census) -> Grid:
     return Grid(tiers, broadcast=smaller, spread_over=tasks if too_few else None, heavy=heavy)
 
 
-def fit_stream_grid(fixed: DataFrame, within: float = 0.0) -> Grid:
-    """Choose a grid for a stream on the left, by the fixed layer on the right alone."""
-    census = take_census(fixed, within=within)
-    base = max(_base_level(census), census.right.levels[0])
-    for_large_shapes = min(max(base + 3, 10), TOP_LEVEL)
-    unseen = LayerSize(census.right.rows, {base: sys.maxsize, for_large_shapes: 0})
-    return fit_grid(fixed.sparkSession, replace(census, left=unseen))
-
-
 def tiers_above(base: int, left: Sequence[int], right: Sequence[int]) -> list[Tier]:
     """List the base tier, and the coarser ones that the layers' own levels call for."""
     levels: list[int] = []
@@ -142,7 +135,3 @@ def _splits(census: Census, tiers: list[Tier], partitions: int) -> list[Split]:
 def _rows_sent(crowd: Crowd, level: int, span: tuple[int, int], seen: Sequence[int]) -> int:
     only_large = all(own >= level - 1 for own in seen if own >= span[0])
     return max(crowd.large if only_large else crowd.rows, 1)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

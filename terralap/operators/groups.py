@@ -9,27 +9,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from terralap.layer import named
-from terralap.session import shuffle_partitions
+from terralap.session import is_small, shuffle_partitions
 
+# A key with more rows than this is hot. They are estimated, from one row in ``_ROWS_PER_PROBE``.
+HOT_ROWS = 10_000
+_ROWS_PER_PROBE = 100
+# Any key beyond the hottest holds at most a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1024
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], member: str, *totals: Column
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add aggregates of each row's group to the row, like a window over the whole group.
+    """Join rows to a table with few rows per key, spreading the rows of hot keys over many tasks.
 
-    A window would send a whole group to one task. Here the rows are salted by their ``member``
-    column, and a group's totals go to just the salts that it uses. The keys must not be null.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Adaptive execution can't do this when
+    the table is itself an aggregate on the keys. Unless the rows are few, they are read once now.
     """
-    salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(salts)))
-    per_salt = (
-        salted.groupBy(*keys)
-        .agg(*totals, F.collect_set("_salt").alias("_salt"))
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return salted.join(per_salt.hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
+    hot = [] if is_small(rows) else _hot_key_hashes(rows, keys)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    most = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salts = F.when(F.xxhash64(*keys).isin(hot), most).otherwise(1)
+    # The input partition spreads exact repeats, and stays the same when a task runs again.
+    salt = F.pmod(F.hash(*map(named, rows.columns), F.spark_partition_id()), salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    probes = rows.sample(1 / _ROWS_PER_PROBE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = probes.where(F.col("count") * _ROWS_PER_PROBE > HOT_ROWS)
+    return [row[0] for row in hot.orderBy(F.desc("count")).head(_MAX_HOT_KEYS)]
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group to the row. The keys must not be null.
+
+    A window would give the same, but send a whole group to one task.
+    """
+    return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -19,7 +19,8 @@ from terralap.functions import st
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
 from terralap.operators.census import Census, take_census
-from terralap.operators.grid import HEAVY_BYTES, Grid, Side, fit_grid, fit_stream_grid
+from terralap.operators.grid import HEAVY_BYTES, Grid, Side, fit_grid
+from terralap.operators.groups import salted_join
 from terralap.session import small_table
 
 RIGHT_GEOMETRY = "right_geometry"
@@ -34,8 +35,8 @@ def spatial_join(
     """Return a row per pair of partners.
 
     The result is the left layer with the right layer's attributes and its shape, which is named
-    ``right_geometry``. The left layer may be a stream. Unless a ``grid`` is given, one is fitted
-    now, which reads both layers once.
+    ``right_geometry``. Unless a ``grid`` is given, one is fitted now, which reads large layers
+    once.
     """
     grid = _checked_grid(left, right, within, grid)
     keys = [*_CELL, "_bucket"] if grid.splits else _CELL
@@ -134,8 +135,8 @@ def _checked_grid(left: DataFrame, right: DataFrame, within: float, grid: Grid |
         raise ValueError(f"Both layers have the columns {sorted(clashes)}; rename them on one side")
     if grid is not None:
         return grid
-    if left.isStreaming:
-        return fit_stream_grid(right, within)
+    if left.isStreaming or right.isStreaming:
+        raise ValueError("A grid can't be fitted to a stream; join each batch in foreachBatch")
     return fit_grid(left.sparkSession, take_census(left, right, within))
 
 
@@ -153,8 +154,9 @@ def _filter_by_partners(
 ) -> DataFrame:
     """Equal shapes have equal partners, so the shape itself identifies a row well enough."""
     pairs = counted_join(layer.select(left), layer.select(right), within, census)
-    matched = pairs.select(layer.digest(GEOMETRY).alias("_matched")).distinct()
-    return left.join(matched, layer.digest(GEOMETRY) == F.col("_matched"), how)
+    shape = layer.digest(GEOMETRY).alias("_shape")
+    matched = pairs.select(shape).distinct()
+    return salted_join(left.select("*", shape), matched, ["_shape"], how).drop("_shape")
 
 
 def _on_grid(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:

@@ -18,6 +18,7 @@ from terralap import layer
 from terralap.functions import st
 from terralap.functions.units import rounded
 from terralap.layer import BBOX, GEOMETRY
+from terralap.operators.groups import salted_join
 from terralap.session import checkpoint
 
 _LEAF_METRES = 512
@@ -26,11 +27,15 @@ _BUCKET = ["x", "y", "bucket"]
 # A cell has eight by eight children.
 _SHIFT = 3
 _FAN_OUT = 64
+# A cell takes about 120 bytes.
+_BROADCAST_CELLS = 80_000
 # Distances are compared at two decimals, so slightly farther targets may still win a tie.
 _TIE_METRES = 0.011
 
 _COMMON_BOX = """struct(min(box.xmin) AS xmin, min(box.ymin) AS ymin,
                         max(box.xmax) AS xmax, max(box.ymax) AS ymax) AS box"""
+_ANY_VERTEX = "struct(first(vertex.x) AS x, first(vertex.y) AS y) AS vertex"
+_CHILDREN = "collect_list(struct(x, y, box, vertex)) AS children"
 _BOX_DISTANCE = f"""hypot(greatest(box.xmin - {BBOX}.xmax, {BBOX}.xmin - box.xmax, 0D),
                           greatest(box.ymin - {BBOX}.ymax, {BBOX}.ymin - box.ymax, 0D))"""
 
@@ -48,12 +53,12 @@ def nearest(queries: DataFrame, targets: DataFrame, target_key: str) -> DataFram
         .select(layer.digest(GEOMETRY).alias("_query"), BBOX, GEOMETRY)
         .distinct()
     )
-    candidates = _descend(shapes, _pyramid(leaves)).join(shapes.drop(BBOX).hint("merge"), "_query")
-    return queries.join(
-        _measure(candidates, leaves), layer.digest(GEOMETRY) == F.col("_query"), "left"
-    ).select(
-        *map(layer.named, queries.columns), F.col("_best.key").alias(target_key), "_best.distance_m"
+    candidates = _descend(shapes, leaves).join(shapes.drop(BBOX).hint("merge"), "_query")
+    found = _measure(candidates, leaves).select(
+        "_query", F.col("_best.key").alias(target_key), "_best.distance_m"
     )
+    identified = queries.withColumn("_query", layer.digest(GEOMETRY))
+    return salted_join(identified, found, ["_query"], "left").drop("_query")
 
 
 def _leaves(targets: DataFrame, key: str) -> DataFrame:
@@ -71,39 +76,35 @@ def _leaves(targets: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _pyramid(leaves: DataFrame) -> list[DataFrame]:
-    """Return the levels of cells, from the first that has few of them down to the leaves."""
-    levels = [_summarise(leaves, shift=0)]
-    while levels[0].count() > _FAN_OUT:
-        levels.insert(0, _summarise(levels[0], _SHIFT))
-    return levels
+def _pyramid(leaves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the few cells at the top, and from there down each level's cells with their children.
 
-
-def _summarise(members: DataFrame, shift: int) -> DataFrame:
-    any_vertex = "struct(first(vertex.x) AS x, first(vertex.y) AS y) AS vertex"
-    return checkpoint(members.groupBy(*_parent(shift)).agg(F.expr(_COMMON_BOX), F.expr(any_vertex)))
-
-
-def _parent(shift: int) -> list[Column]:
-    return [F.shiftright(axis, shift).alias(axis) for axis in "xy"]
+    The upper levels have too few cells to shuffle on, so those counted as small are broadcast.
+    """
+    summary = F.expr(_COMMON_BOX), F.expr(_ANY_VERTEX)
+    parent = [F.shiftright(axis, _SHIFT).alias(axis) for axis in "xy"]
+    level, families = checkpoint(leaves.groupBy("x", "y").agg(*summary)), []
+    while (cell_count := level.count()) > _FAN_OUT:
+        level = checkpoint(level.groupBy(*parent).agg(*summary, F.expr(_CHILDREN)))
+        strategy = "broadcast" if cell_count <= _BROADCAST_CELLS else "merge"
+        families.insert(0, level.select("x", "y", "children").hint(strategy))
+    return level, families
 
 
-def _descend(shapes: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _descend(shapes: DataFrame, leaves: DataFrame) -> DataFrame:
     """Return each query with the leaf cells that may hold its nearest target."""
-    children = F.collect_list(F.struct("x", "y", "box", "vertex")).alias("children")
-    top, *lower = levels
+    top, families = _pyramid(leaves)
     candidates = _open_cells(
         shapes.select(
             "_query",
             BBOX,
             layer.once(st.least_vertex(GEOMETRY)).alias("start"),
             F.lit(float("inf")).alias("bound"),
-        ).withColumn("children", top.agg(children).scalar())
+        ).withColumn("children", top.agg(F.expr(_CHILDREN)).scalar())
     )
-    for level in lower:
-        families = level.groupBy(*_parent(_SHIFT)).agg(children)
+    for level in families:
         candidates = (
-            _open_cells(candidates.join(families.hint("merge"), ["x", "y"]))
+            _open_cells(candidates.join(level, ["x", "y"]))
             .withColumn("bound", F.min("bound").over(Window.partitionBy("_query")))
             .where("at_least <= bound")
         )

@@ -14,11 +14,10 @@ from terralap.functions import st
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
 from terralap.operators.census import CROWDED_ROWS, LISTED_CELLS, Census
+from terralap.operators.groups import salted_join
 
 TILE = ["_tile_x", "_tile_y", "_tile_size"]
 
-# Tiles of about 16 km, so that few features of ordinary size cross a border.
-_USUAL_LEVEL = 7
 _MIN_ROWS_PER_SALT = 64
 
 
@@ -42,7 +41,7 @@ class Tiling:
         Dividing a pile of shapes as large as the tile would only multiply them. Such a pile is
         salted instead.
         """
-        top = max(_USUAL_LEVEL, census.left.levels[-1] - 3, census.right.levels[-1] - 3)
+        top = max(cells.USUAL_LEVEL, census.left.levels[-1] - 3, census.right.levels[-1] - 3)
         divided: list[set[tuple[int, int]] | None] = []
         for level in range(top, 0, -1):
             listed = [cell for cell in census.crowded if cell.level == level]
@@ -66,6 +65,12 @@ class Tiling:
             tiled = tiled.groupBy(*TILE, *keys, salt).agg(*named)
         return tiled.groupBy(*TILE, *keys).agg(*named)
 
+    def join(self, tiled: DataFrame, merged: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to what was merged in their tile. A pile of rows is spread over many tasks."""
+        if self.salts > 1:
+            return salted_join(tiled, merged.hint("merge"), TILE, how)
+        return tiled.join(merged.hint("merge"), TILE, how)
+
     def assign(self, shapes: DataFrame) -> DataFrame:
         """Repeat each usable row, whole, for every tile that its bounding box covers."""
         sized = layer.usable(shapes).withColumn("_tile_size", F.lit(float(self.size)))

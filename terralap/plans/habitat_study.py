@@ -30,7 +30,7 @@ from terralap.plans.selections import (
     watercourse_lines,
     watershed_zones,
 )
-from terralap.session import checkpoint, run_together
+from terralap.session import checkpoint, is_small, run_together
 from terralap.sources.tables import ParquetTables, Tables, to_layer
 from terralap.sources.workspace import Workspace
 
@@ -216,4 +216,5 @@ def dissolve_study_mask(
 
 
 def _study_mask(tables: Tables, tags: Sequence[str]) -> DataFrame:
-    return checkpoint(watersheds_meeting(tables, tagged_habitat(tables, tags)))
+    mask = watersheds_meeting(tables, tagged_habitat(tables, tags))
+    return mask if is_small(mask) else checkpoint(mask)

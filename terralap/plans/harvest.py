@@ -9,9 +9,10 @@ from terralap import layer
 from terralap.functions import st
 from terralap.functions.units import hectares, or_zero, rounded_hectares
 from terralap.layer import GEOMETRY
-from terralap.operators.census import take_census
+from terralap.operators.census import count_layers
 from terralap.operators.components import connected_components, touching_links
 from terralap.operators.coverage import covered_area, flatten, grid_cover
+from terralap.operators.groups import salted_join
 from terralap.operators.tiling import Tiling
 from terralap.plans.selections import CUTBLOCK_ID, FIRST_HARVEST_YEAR, recent_cutblocks
 from terralap.session import checkpoint
@@ -59,12 +60,13 @@ def harvest_patches(
     """Each recent cutblock with the opening that it forms with all those it touches, in a chain."""
     recent = recent_cutblocks(ParquetTables(spark, data_dir), first_year)
     blocks = checkpoint(layer.select(layer.usable(recent), CUTBLOCK_ID))
-    census = take_census(blocks)
+    census = count_layers(blocks)
     links = touching_links(blocks, CUTBLOCK_ID, census)
     components = connected_components(blocks.select(CUTBLOCK_ID), links)
     patches = checkpoint(components.toDF(CUTBLOCK_ID, "patch_id", "block_count"))
-    land = covered_area(blocks.join(patches, CUTBLOCK_ID), ["patch_id"], Tiling.fit(census))
-    return patches.join(land, "patch_id", "left").select(
+    in_patches = salted_join(blocks, patches, [CUTBLOCK_ID])
+    land = covered_area(in_patches, ["patch_id"], Tiling.fit(census))
+    return salted_join(patches, land, ["patch_id"], "left").select(
         *patches.columns, rounded_hectares(or_zero("area_m2")).alias("patch_ha")
     )
 

@@ -13,7 +13,7 @@ from terralap.functions import st
 from terralap.functions.units import kilometres, or_zero, rounded, rounded_hectares, square_km
 from terralap.layer import GEOMETRY, PROBLEM
 from terralap.operators.census import take_census
-from terralap.operators.groups import union_all, with_group_totals
+from terralap.operators.groups import salted_join, union_all, with_group_totals
 from terralap.operators.join import PAIR_COUNT, RIGHT_GEOMETRY, counted_join, self_join
 from terralap.plans.overlaps import CUTBLOCK_COLUMNS, shared_area
 from terralap.plans.selections import DEFERRAL_ID, WATERSHED_ID
@@ -95,7 +95,6 @@ def find_repeated_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = with_group_totals(
         checkpoint(shapes),
         ["shape"],
-        DEFERRAL_ID,
         F.min(DEFERRAL_ID).alias("kept_id"),
         F.count("*").alias("copy_count"),
     )
@@ -151,10 +150,10 @@ def cutblocks_outside_watersheds(spark: SparkSession, data_dir: str) -> DataFram
             st.area(st.union_agg(st.intersection(GEOMETRY, RIGHT_GEOMETRY))).alias("inside_m2"),
         )
     )
+    measured = cutblocks.select(*CUTBLOCK_COLUMNS, "shape", st.area(GEOMETRY).alias("area_m2"))
     outside = F.greatest(F.col("area_m2") - or_zero("inside_m2"), F.lit(0.0))
     return (
-        cutblocks.withColumn("area_m2", st.area(GEOMETRY))
-        .join(covered, "shape", "left")
+        salted_join(measured, covered, ["shape"], "left")
         .select(
             *CUTBLOCK_COLUMNS,
             or_zero("watershed_count").alias("watershed_count"),

@@ -62,21 +62,22 @@ def tenure_conflict_report(
         tables.layer("tenures").where(F.col("tenure_stage") == APPLICATION_STAGE),
         F.col("objectid").alias("application_id"),
     )
-    conflicts = (
+    conflicts = checkpoint(
         spatial_join(all_features(tables, LAND_INTERESTS), applications)
         .where("table_name <> 'tenures' OR feature_id <> application_id")
-        .select("application_id", "table_name", "feature_id", shared_area().alias("overlap_m2"))
-    )
-    outcome = (
-        F.when(F.isnotnull("table_name"), "conflict")
-        .when(F.isnotnull(PROBLEM), "unchecked")
-        .otherwise("clear")
-    )
-    report = checkpoint(
-        applications.join(conflicts, "application_id", "left").select(
-            "application_id", "table_name", "feature_id", outcome.alias("outcome"), "overlap_m2"
+        .select(
+            "application_id",
+            "table_name",
+            "feature_id",
+            F.lit("conflict").alias("outcome"),
+            shared_area().alias("overlap_m2"),
         )
     )
+    in_conflict = conflicts.select("application_id").distinct()
+    others = applications.join(in_conflict, "application_id", "left_anti").select(
+        "application_id", F.expr(f"if({PROBLEM} IS NULL, 'clear', 'unchecked') AS outcome")
+    )
+    report = conflicts.unionByName(others, allowMissingColumns=True)
     folder = report_folder or new_folder(spark, "reports")
     write_report({"conflicts": report}, folder, "tenure_conflicts")
     return report

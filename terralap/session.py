@@ -10,7 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from terralap.functions.registry import register
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_SETTING = "spark.terralap.smallInputBytes"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +66,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def is_small(*frames: DataFrame) -> bool:
+    """Tell whether all that the frames read is too little to be worth measuring or keeping."""
+    leaves = [frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames]
+    try:
+        total = sum(
+            int(found.apply(position).computeStats().sizeInBytes())
+            for found in leaves
+            for position in range(found.size())
+        )
+    except (Py4JError, PySparkException):
+        return False
+    return total <= int(frames[0].sparkSession.conf.get(SMALL_INPUT_SETTING, str(10 << 20)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the bytes up to which the session allows a broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a frame, and choose its join strategy by its measured size."""
+    kept = checkpoint(frame)
+    (size,) = kept.selectExpr("coalesce(sum(32 + octet_length(to_json(struct(*)))), 0)").first()
+    return kept.hint("broadcast" if size <= broadcast_limit(frame.sparkSession) else "merge")
+
+
 def stage(frame: DataFrame, partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a table of which a reader can take one part and some columns."""
     folder = new_folder(frame.sparkSession, "stage")

@@ -23,7 +23,7 @@ from terralap import layer
 from terralap.functions.registry import register
 from terralap.operators import layout
 from terralap.operators.groups import filter_by_keys, latest, union_all
-from terralap.session import new_folder, run_together, small_table
+from terralap.session import broadcast_if_small, is_small, new_folder, run_together, small_table
 from terralap.sources.folders import folder_name, glob, read_text, write_text
 
 Action = Literal["created", "replaced", "skipped"]
@@ -86,7 +86,8 @@ class Workspace:
         schema = StructType.fromJson(json.loads(read_text(self.spark, writes[0].path + _SCHEMA)))
         rows = self.spark.read.schema(schema).parquet(*[write.path for write in writes])
         if matching is not None:
-            rows = filter_by_keys(rows, matching)
+            keys = matching if is_small(rows) else broadcast_if_small(matching.distinct())
+            rows = filter_by_keys(rows, keys)
         if any(write.kind == "merged" for write in writes):
             return latest(rows, **rows.schema[0].metadata[_MERGE_RULE])
         return rows

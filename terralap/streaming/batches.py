@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terralap.sources.folders import folder_name
@@ -17,12 +16,7 @@ BatchWriter = Callable[[DataFrame, int, Workspace], object]
 
 
 def start_batches(
-    stream: DataFrame,
-    workspace: Workspace,
-    name: str,
-    write: BatchWriter,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, workspace: Workspace, name: str, write: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
     """Hand each batch to ``write``, with its number and the workspace in the batch's session.
 
@@ -33,48 +27,7 @@ def start_batches(
     def write_batch(rows: DataFrame, batch: int) -> None:
         write(rows, batch, Workspace(rows.sparkSession, workspace.folder))
 
-    writer = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{workspace.folder}/_streams/{folder_name(name)}")
-    )
+    progress = f"{workspace.folder}/_streams/{folder_name(name)}"
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
-
-
-def start_appending(
-    stream: DataFrame, workspace: Workspace, table: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream's rows to a table."""
-
-    def append(rows: DataFrame, batch: int, store: Workspace) -> None:
-        store.append(table, rows, batch)
-
-    return start_batches(stream, workspace, table, _keeping_state(table, append), every)
-
-
-def start_updating(
-    totals: DataFrame,
-    keys: Sequence[str],
-    workspace: Workspace,
-    table: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation. A batch writes only the groups it changed."""
-
-    def update(rows: DataFrame, batch: int, store: Workspace) -> None:
-        store.upsert(table, rows.withColumn(BATCH, F.lit(batch)), keys, [BATCH], batch)
-
-    return start_batches(totals, workspace, table, _keeping_state(table, update), every, "update")
-
-
-def _keeping_state(table: str, write: BatchWriter) -> BatchWriter:
-    """A batch that is stored already must still be computed, or Spark would not save its state."""
-
-    def write_or_replay(rows: DataFrame, batch: int, store: Workspace) -> None:
-        if store.has_batch(table, batch):
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, batch, store)
-
-    return write_or_replay

@@ -103,7 +103,7 @@ def stream_import_deliveries(
 def _scan_new_sources(arrived: DataFrame, workspace: Workspace) -> VectorScan:
     if not workspace.exists(DELIVERY_LOG):
         return VectorScan.of(arrived)
-    held = workspace.read(HELD_FILES, matching=arrived.select("base").distinct())
+    held = workspace.read(HELD_FILES, matching=arrived.select("base"))
     files = latest(union_all([arrived, held]), ["file_path"], [BATCH, "modified_at"])
     imported = workspace.read(DELIVERY_LOG).where(F.col("status") == SOUND)
     chunks = VectorScan.of(files).chunks.join(imported, _SOURCE_KEYS, "left_anti")

@@ -29,7 +29,7 @@ def merge_buffers(buffers: DataFrame, batch: int, workspace: Workspace) -> None:
     count = F.expr("1L").alias(FEATURE_COUNT)
     shapes = layer.select(to_layer(buffers), "map_tile", count)
     if workspace.exists(ROAD_FOOTPRINTS):
-        touched = workspace.read(ROAD_FOOTPRINTS, matching=buffers.select("map_tile").distinct())
+        touched = workspace.read(ROAD_FOOTPRINTS, matching=buffers.select("map_tile"))
         shapes = union_all([shapes, checkpoint(touched.drop(BATCH))])
     merged = dissolve(shapes, ["map_tile"], weight=FEATURE_COUNT).withColumn(BATCH, F.lit(batch))
     workspace.upsert(ROAD_FOOTPRINTS, merged, ["map_tile"], [BATCH], batch)

@@ -1,6 +1,7 @@
 """Alerts and totals that follow cutblocks and harvest authorities as they arrive.
 
-No watermark is set, because a row counts however late it is.
+A row counts however late it is, so no watermark could ever expire any state. The stored tables are
+therefore the state, and each batch is joined on a grid that is fitted to it.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terralap import layer
-from terralap.functions.units import hectares, hundredths, rounded_hectares
-from terralap.operators.groups import latest, union_all
-from terralap.operators.join import PAIR_COUNT, counted_join, spatial_join
+from terralap.functions.units import hundredths, rounded_hectares
+from terralap.operators.groups import filter_by_keys, latest, union_all
+from terralap.operators.join import PAIR_COUNT, counted_join
 from terralap.plans.overlaps import CUTBLOCK_COLUMNS, shared_area
 from terralap.plans.selections import (
     CUTBLOCK_ID,
@@ -26,7 +27,7 @@ from terralap.plans.versions import CURRENT_CUTBLOCKS, VERSION_ORDER, as_version
 from terralap.session import checkpoint
 from terralap.sources.tables import ParquetTables, to_layer
 from terralap.sources.workspace import Workspace
-from terralap.streaming.batches import start_appending, start_batches, start_updating
+from terralap.streaming.batches import BATCH, start_batches
 
 HABITAT_ALERTS = "habitat_alerts"
 PENDING_BY_MONTH = "pending_by_month"
@@ -41,13 +42,19 @@ def start_habitat_alerts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``habitat_alerts`` when a recent cutblock meets a habitat area; none twice."""
-    pairs = spatial_join(
-        layer.select(to_layer(harvested_since(cutblocks, first_year)), *CUTBLOCK_COLUMNS),
-        layer.select(habitat, F.col("objectid").alias("habitat_id"), "wha_tag"),
-    )
-    shared = rounded_hectares(shared_area()).alias("intrsct_area_ha")
-    alerts = pairs.select(*CUTBLOCK_COLUMNS, "habitat_id", "wha_tag", shared).dropDuplicates()
-    return start_appending(alerts, workspace, HABITAT_ALERTS, every)
+    recent = layer.select(to_layer(harvested_since(cutblocks, first_year)), *CUTBLOCK_COLUMNS)
+    areas = layer.select(habitat, F.col("objectid").alias("habitat_id"), "wha_tag")
+
+    def append_alerts(blocks: DataFrame, batch: int, store: Workspace) -> None:
+        shared = rounded_hectares(shared_area()).alias("intrsct_area_ha")
+        pairs = counted_join(blocks, areas)
+        alerts = pairs.select(*CUTBLOCK_COLUMNS, "habitat_id", "wha_tag", shared).distinct()
+        if store.exists(HABITAT_ALERTS):
+            raised = store.read(HABITAT_ALERTS, matching=blocks.select(CUTBLOCK_ID))
+            alerts = filter_by_keys(alerts, raised, "left_anti")
+        store.append(HABITAT_ALERTS, alerts, batch)
+
+    return start_batches(recent, workspace, HABITAT_ALERTS, append_alerts, every)
 
 
 def start_pending_by_month(
@@ -60,15 +67,17 @@ def start_pending_by_month(
         F.trunc(utc_day, "month").alias("month_start"),
     )
     keys = ["month_start", WATERSHED_ID]
-    totals = (
-        spatial_join(dated, watersheds)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("authority_count"),
-            (F.sum(hundredths(hectares(shared_area()))) / 100).alias("pending_ha"),
-        )
-    )
-    return start_updating(totals, keys, workspace, PENDING_BY_MONTH, every)
+
+    def add_to_totals(arrived: DataFrame, batch: int, store: Workspace) -> None:
+        measures = "authority_count", "pending_ha"
+        totals = _totals(counted_join(arrived, watersheds), keys, *measures)
+        if store.exists(PENDING_BY_MONTH):
+            added = checkpoint(totals)
+            so_far = store.read(PENDING_BY_MONTH, matching=added.select(*keys))
+            totals = _add_up([added, so_far], keys, *measures)
+        store.upsert(PENDING_BY_MONTH, totals.withColumn(BATCH, F.lit(batch)), keys, [BATCH], batch)
+
+    return start_batches(dated, workspace, PENDING_BY_MONTH, add_to_totals, every)
 
 
 def start_harvest_totals(
@@ -96,28 +105,34 @@ def apply_revisions(
     """
     arrived = checkpoint(as_versions(cutblocks))
     changes = layer.select(harvested_since(_signed_changes(arrived, workspace), first_year), "sign")
-    blocks = F.col("sign") * F.col(PAIR_COUNT)
-    entries = counted_join(checkpoint(changes), watersheds).select(
-        WATERSHED_ID,
-        blocks.alias("cutblock_count"),
-        (blocks * rounded_hectares(shared_area())).alias("harvested_ha"),
-    )
+    pairs = counted_join(checkpoint(changes), watersheds)
+    signed = pairs.withColumn(PAIR_COUNT, F.col(PAIR_COUNT) * F.col("sign"))
+    measures = "cutblock_count", "harvested_ha"
+    totals = _totals(signed, [WATERSHED_ID], *measures)
     if workspace.exists(HARVEST_TOTALS):
-        entries = entries.unionByName(workspace.read(HARVEST_TOTALS))
-    totals = entries.groupBy(WATERSHED_ID).agg(
-        F.sum("cutblock_count").alias("cutblock_count"),
-        (F.sum(hundredths(F.col("harvested_ha"))) / 100).alias("harvested_ha"),
-    )
+        totals = _add_up([totals, workspace.read(HARVEST_TOTALS)], [WATERSHED_ID], *measures)
     workspace.replace(HARVEST_TOTALS, totals.where("cutblock_count > 0"), batch=batch)
     merge_versions(arrived, workspace, batch)
 
 
+def _totals(pairs: DataFrame, keys: list[str], count: str, area: str) -> DataFrame:
+    """Count pairs and sum their shared hectares, each with two decimals, under the given names."""
+    shared = F.col(PAIR_COUNT) * rounded_hectares(shared_area())
+    entries = pairs.select(*keys, F.col(PAIR_COUNT).alias(count), shared.alias(area))
+    return _add_up([entries], keys, count, area)
+
+
+def _add_up(parts: list[DataFrame], keys: list[str], count: str, area: str) -> DataFrame:
+    """Add hectares as whole hundredths, so that no error builds up over the batches."""
+    sums = F.sum(count).alias(count), (F.sum(hundredths(F.col(area))) / 100).alias(area)
+    return union_all(parts).groupBy(*keys).agg(*sums)
+
+
 def _signed_changes(arrived: DataFrame, workspace: Workspace) -> DataFrame:
     """For the arrived ids: the current version with the ``sign`` 1, and the earlier one with -1."""
     before = arrived.limit(0)
     if workspace.exists(CURRENT_CUTBLOCKS):
-        ids = arrived.select(CUTBLOCK_ID).distinct()
-        before = checkpoint(workspace.read(CURRENT_CUTBLOCKS, matching=ids))
+        before = checkpoint(workspace.read(CURRENT_CUTBLOCKS, matching=arrived.select(CUTBLOCK_ID)))
     after = latest(union_all([arrived, before]), [CUTBLOCK_ID], VERSION_ORDER)
     return union_all([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
 

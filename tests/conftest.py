@@ -3,6 +3,7 @@ import os
 import pytest
 
 from terralap import Workspace, get_session
+from terralap.session import SMALL_INPUT_SETTING
 from tests.support import small_map
 
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests' few rows are to be treated like many.
+            SMALL_INPUT_SETTING: "-1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

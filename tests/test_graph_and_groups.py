@@ -1,6 +1,7 @@
 """Networks come out the same however they are cut into blocks, and large groups stay spread."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from terralap.operators.blocks import BLOCK_ROWS
 from terralap.operators.components import connected_components, touching_links
 from terralap.operators.flow import trace_downstream
-from terralap.operators.groups import latest, with_group_totals
+from terralap.operators.groups import latest, salted_join, with_group_totals
 from terralap.session import small_table
 from tests.support import plain_geometry as geo
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.shapes import UNUSABLE, box, line, numbered, scattered
 
 
@@ -70,13 +71,22 @@ def test_flow_through_long_rivers_braids_and_cycles(spark, block_rows):
 def test_group_totals_leave_a_large_group_spread_out(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(9000).selectExpr("id", "if(id < 3000, 0, id) AS owner")
-    totals = with_group_totals(rows, ["owner"], "id", F.count("*").alias("size"))
-    assert_same_rows(totals.groupBy("size").count(), [(3000, 3000), (1, 6000)])
+    rows = spark.range(90_000).selectExpr("id", "if(id < 30000, 0, id) AS owner")
+    totals = with_group_totals(rows, ["owner"], F.count("*").alias("size"))
+    assert_same_rows(totals.groupBy("size").count(), [(30_000, 30_000), (1, 60_000)])
     tasks = totals.withColumn("task", F.spark_partition_id()).where("owner = 0").select("task")
     assert tasks.distinct().count() > 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(80_000).selectExpr("get(array(1, 2, NULL, id), int(id % 4)) AS key")
+    table = spark.range(1, 99, 2).selectExpr("id AS key", "explode(array('a', 'b')) AS note")
+    salted, plain = salted_join(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert "_salt" in plan_of(salted)
+    assert Counter(rows_of(salted)) == Counter(rows_of(plain))
+
+
 def test_latest_takes_null_as_least(spark):
     rows = [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (None, None, None), (None, None, "")]
     table = small_table(spark, rows, "key int, version int, note string")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pytest
 
 from terralap.cli import table_jobs
+from terralap.session import SMALL_INPUT_SETTING
 from tests.support import small_map
 from tests.support.brute_force import BruteForce, grouped, usable
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -38,10 +39,19 @@ def expected(folder):
 
 @pytest.fixture(scope="module")
 def outcome(spark, folder):
-    """Run the jobs side by side, and let each test wait for its own."""
+    """Run the jobs side by side, and let each test wait for its own.
+
+    The given tables take the paths meant for large input, and the made-up ones those for small.
+    """
+    session = spark.newSession()
+    if folder.endswith("sf0.01"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    else:
+        session.conf.unset(SMALL_INPUT_SETTING)
+        session.conf.set("spark.sql.session.timeZone", "America/Vancouver")
 
     def run(job):
-        result = job(spark, folder)
+        result = job(session, folder)
         return Outcome(rows_of(result), plan_of(result))
 
     pool = ThreadPoolExecutor(max_workers=6)
