@@ -172,7 +172,7 @@ def erase(zones: DataFrame, key: str, covers: DataFrame, tiling: Tiling | None =
     return layer.from_shapes(remains, layer.srid_of(zones))
 
 
-def grid_cover(polygons: DataFrame, cell_size: float) -> DataFrame:
+def grid_cover(polygons: DataFrame, cell_size: int) -> DataFrame:
     """Return ``cell_x``, ``cell_y`` and ``covered_m2`` for the squares of a regular grid."""
     pieces = footprint(polygons).select(F.explode(st.polygons(GEOMETRY)).alias(GEOMETRY))
     return (

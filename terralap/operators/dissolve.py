@@ -97,7 +97,7 @@ def _fit_tilings(shapes: DataFrame) -> list[Tiling]:
     return tilings
 
 
-def _unsettled_bytes(size: LayerSize, tile_size: float) -> float:
+def _unsettled_bytes(size: LayerSize, tile_size: int) -> float:
     """Estimate the bytes of the shapes that cross a tile border."""
     return sum(
         total * min(2 * 4**level / tile_size, 1) for level, total in size.bytes_by_level.items()

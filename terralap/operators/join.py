@@ -130,8 +130,8 @@ def _checked_grid(left: DataFrame, right: DataFrame, within: float, grid: Grid |
     layer.common_srid(layer.srid_of(left), layer.srid_of(right))
     if within < 0:
         raise ValueError(f"The distance must not be negative: {within}")
-    clashes = set(map(str.lower, left.columns)) & set(map(str.lower, _attribute_names(right)))
-    if clashes:
+    added = [*_attribute_names(right), RIGHT_GEOMETRY]
+    if clashes := set(map(str.lower, left.columns)) & set(map(str.lower, added)):
         raise ValueError(f"Both layers have the columns {sorted(clashes)}; rename them on one side")
     if grid is not None:
         return grid

@@ -37,11 +37,15 @@ def with_clusters(rows: DataFrame, measures: Sequence[str], groups: int) -> Data
     choices = [
         F.struct(
             sum((value - mean) ** 2 for value, mean in zip(scaled, centre)).alias("distance"),
-            F.lit(number).alias("cluster_id"),
+            F.lit(number).alias("centre"),
         )
         for number, centre in enumerate(sorted(centres))
     ]
-    return rows.withColumn("cluster_id", F.array_min(F.array(*choices)).cluster_id)
+    nearest = F.array_min(F.array(*choices)).centre
+    means = rows.groupBy(nearest).avg(*measures).collect()
+    ascending = [centre for centre, *_ in sorted(means, key=lambda row: (*row[1:], row[0]))]
+    position = F.array_position(F.lit(ascending), nearest)
+    return rows.withColumn("cluster_id", (position - 1).cast("int"))
 
 
 def with_predictions(
@@ -98,10 +102,10 @@ def _weighted_examples(rows: DataFrame) -> tuple[DataFrame, int]:
     """Collapse equal rows into one with a ``weight``, and count the result.
 
     The examples are laid out by their values alone, so a seeded model doesn't depend on how the
-    input was stored.
+    input was stored. A written table would not keep that layout.
     """
     examples = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
     count = examples.count()
     tasks = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
     laid_out = examples.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return checkpoint(laid_out), count
+    return laid_out.checkpoint(), count

@@ -13,12 +13,14 @@ from terralap import layer
 from terralap.functions import st
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
-from terralap.operators.census import CROWDED_ROWS, LISTED_CELLS, Census
+from terralap.operators.census import CROWDED_ROWS, LISTED_CELLS, NOT_TAKEN, Census
 from terralap.operators.groups import salted_join
 
 TILE = ["_tile_x", "_tile_y", "_tile_size"]
 
 _MIN_ROWS_PER_SALT = 64
+# Merging a few megabytes takes seconds, yet adaptive execution would leave them to one task.
+_TASKS_FOR_SMALL_INPUT = 8
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,13 @@ class Tiling:
 
     ``divided`` has an entry for each such step: the x and y of the tiles to divide, or None to
     divide all tiles that the step before made. With several ``salts``, a tile's shapes are first
-    merged in that many separate groups.
+    merged in that many separate groups. ``tasks`` may fix the number of tasks that merge.
     """
 
-    size: float
+    size: int
     divided: list[set[tuple[int, int]] | None] = field(default_factory=list)
     salts: int = 1
+    tasks: int | None = None
 
     @classmethod
     def fit(cls, census: Census) -> Tiling:
@@ -41,6 +44,8 @@ class Tiling:
         Dividing a pile of shapes as large as the tile would only multiply them. Such a pile is
         salted instead.
         """
+        if census is NOT_TAKEN:
+            return cls(4**cells.USUAL_LEVEL, tasks=_TASKS_FOR_SMALL_INPUT)
         top = max(cells.USUAL_LEVEL, census.left.levels[-1] - 3, census.right.levels[-1] - 3)
         divided: list[set[tuple[int, int]] | None] = []
         for level in range(top, 0, -1):
@@ -55,14 +60,20 @@ class Tiling:
             divided.append(None if len(listed) == LISTED_CELLS else crowded)
         pile = max((max(cell.left.large, cell.right.large) for cell in census.crowded), default=0)
         salts = math.isqrt(pile // _MIN_ROWS_PER_SALT) if pile > CROWDED_ROWS else 1
-        return cls(4.0**top, divided, salts)
+        return cls(4**top, divided, salts)
 
     def merge(self, tiled: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-        """Aggregate per tile and keys. Each total must also work on its own results, by name."""
+        """Aggregate per tile and keys. Each total must also work on its own results, by name.
+
+        Without piles, merging before the shuffle would shrink nothing. The rows are then shuffled
+        by tile alone, and later steps per tile need no other shuffle.
+        """
         named = [total.alias(name) for name, total in totals.items()]
         if self.salts > 1:
             salt = F.expr(f"pmod(hash({BBOX}), {self.salts}) AS _salt")
             tiled = tiled.groupBy(*TILE, *keys, salt).agg(*named)
+        else:
+            tiled = tiled.repartition(self.tasks, *TILE) if self.tasks else tiled.repartition(*TILE)
         return tiled.groupBy(*TILE, *keys).agg(*named)
 
     def join(self, tiled: DataFrame, merged: DataFrame, how: str = "inner") -> DataFrame:
@@ -73,10 +84,11 @@ class Tiling:
 
     def assign(self, shapes: DataFrame) -> DataFrame:
         """Repeat each usable row, whole, for every tile that its bounding box covers."""
-        sized = layer.usable(shapes).withColumn("_tile_size", F.lit(float(self.size)))
+        # As a plain constant, the size would be folded out of some keys and so cost extra shuffles.
+        sized = layer.usable(shapes).withColumn("_tile_size", layer.once(F.expr(f"{self.size}L")))
         tiled = cells.explode_cells(sized, BBOX, "_tile_size", "_tile_x", "_tile_y")
         for step, tiles in enumerate(self.divided):
-            tiled = _divide(tiled, self.size / 4**step, tiles)
+            tiled = _divide(tiled, self.size // 4**step, tiles)
         return tiled
 
     def cut(self, polygons: DataFrame, whole_below: int = 0) -> DataFrame:
@@ -106,13 +118,13 @@ def tile_window() -> Column:
     return st.makeenvelope(*[F.expr(f"{corner} * _tile_size") for corner in corners])
 
 
-def _divide(tiled: DataFrame, size: float, tiles: set[tuple[int, int]] | None) -> DataFrame:
-    chosen = f"_tile_size = {size!r}D"
+def _divide(tiled: DataFrame, size: int, tiles: set[tuple[int, int]] | None) -> DataFrame:
+    chosen = f"_tile_size = {size}L"
     if tiles is not None:
         names = ", ".join(f"'{x} {y}'" for x, y in sorted(tiles))
         chosen += f" AND concat(_tile_x, ' ', _tile_y) IN ({names})"
     tiled = tiled.selectExpr("*", f"if({chosen}, 4, 1) AS _parts")
-    tiled = tiled.withColumn("_tile_size", F.expr("_tile_size / _parts"))
+    tiled = tiled.withColumn("_tile_size", F.expr("_tile_size DIV _parts"))
     for axis in "xy":
         first = f"greatest(_tile_{axis} * _parts, floor({BBOX}.{axis}min / _tile_size))"
         last = f"least((_tile_{axis} + 1) * _parts - 1, floor({BBOX}.{axis}max / _tile_size))"

@@ -47,7 +47,7 @@ def harvest_grid(
     spark: SparkSession,
     data_dir: str,
     first_year: int = FIRST_HARVEST_YEAR,
-    cell_size: float = 1000.0,
+    cell_size: int = 1000,
 ) -> DataFrame:
     """Recently harvested square metres per cell of a regular grid, where there is at least one."""
     cover = grid_cover(recent_cutblocks(ParquetTables(spark, data_dir), first_year), cell_size)

@@ -24,6 +24,7 @@ from terralap.plans.selections import (
 )
 from terralap.session import checkpoint
 from terralap.sources.tables import ParquetTables
+from terralap.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,11 @@ def cluster_watersheds_by_disturbance(
     return with_clusters(checkpoint(shares), list(pressures), groups)
 
 
-def infer_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every road's class from its shape and attributes, and log the held-out accuracy.
+def infer_road_class(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Predict every road's class from its shape and attributes, to fill in the missing ones.
 
-    Roads with a known class are held out for the test if their id is divisible by five.
+    Roads with a known class are held out for the test if their id is divisible by five. The
+    accuracy on them is logged, and stored in the table ``road_class_accuracy``.
     """
     role = (
         F.when(F.isnull(ROAD_CLASS), "unlabelled")
@@ -72,16 +74,14 @@ def infer_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = with_predictions(roads, train, "known_class", list(traits), categories).select(
         ROAD_ID, "role", "known_class", F.col("predicted").alias("predicted_class")
     )
-    log.info("Accuracy on the held-out roads: %s", held_out_accuracy(predicted))
+    score = predicted.where("role = 'test'").selectExpr(
+        "avg(int(predicted_class = known_class)) AS accuracy", "count(*) AS test_rows"
+    )
+    stored = Workspace(spark, workspace).replace("road_class_accuracy", score)
+    log.info("The accuracy is %s on %d held-out roads", *stored.first())
     return predicted
 
 
-def held_out_accuracy(predicted: DataFrame) -> float | None:
-    """The share of test rows whose class was predicted right; None without any."""
-    right = F.expr("avg(int(predicted_class = known_class))")
-    return predicted.where("role = 'test'").agg(right).first()[0]
-
-
 def _shape_traits() -> dict[str, Column]:
     """Describe a line in logarithmic steps, so that many roads make one weighted example."""
     length, vertices, box = st.length(GEOMETRY), st.vertex_count(GEOMETRY), F.col(BBOX)

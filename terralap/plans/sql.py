@@ -14,6 +14,7 @@ from terralap.operators.aoi import Aoi
 from terralap.operators.groups import union_all
 from terralap.plans.selections import area_of_interest
 from terralap.sources.tables import ParquetTables
+from terralap.sources.workspace import Workspace
 
 ROAD_KM_BY_SURFACE = """
     SELECT road_surface AS group_value,
@@ -75,7 +76,7 @@ def run_sql_batch(
     register(spark)
     parameters = {"wkb_aoi": aoi.usable_shape, "srid": aoi.srid} if aoi else {}
     views = {name: f"terralap_{uuid.uuid4().hex}" for name in layers}
-    scope = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+    scope = ", ".join(f"{layer.quoted(name)} AS (TABLE {view})" for name, view in views.items())
 
     def run(text: str) -> DataFrame:
         query = f"WITH {scope} (\n{text.rstrip().rstrip(';')}\n)" if scope else text
@@ -92,6 +93,13 @@ def run_sql_batch(
             spark.catalog.dropTempView(view)
 
 
+def query_workspace(spark: SparkSession, workspace: str, sql: str) -> DataFrame:
+    """Run one SQL text over all the tables of a workspace."""
+    store = Workspace(spark, workspace)
+    layers = {name: store.read(name) for name in store.tables()}
+    return run_sql_batch(spark, {"result": sql}, layers)["result"]
+
+
 def spatial_sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three summaries written in SQL: road length, woodlot land, and tenures near the AOI."""
     tables = ParquetTables(spark, data_dir)

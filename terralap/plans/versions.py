@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from terralap.functions import st
 from terralap.layer import GEOMETRY
-from terralap.plans.selections import CUTBLOCK_ID, FIRST_HARVEST_YEAR
+from terralap.operators.groups import latest
+from terralap.plans.selections import CUTBLOCK_ID, FIRST_HARVEST_YEAR, harvested_since
 from terralap.sources.tables import WKT_COLUMN, ParquetTables, to_layer
 from terralap.sources.workspace import Workspace
 
@@ -36,49 +37,51 @@ def merge_versions(
     return workspace.upsert(CURRENT_CUTBLOCKS, versions, [CUTBLOCK_ID], VERSION_ORDER, batch)
 
 
+def recent_edition(cutblocks: DataFrame, first_year: int) -> DataFrame:
+    """Keep each block's current row of the cutblocks table, if that row is of recent harvest."""
+    versions = cutblocks.withColumnRenamed(WKT_COLUMN, _DELIVERED_TEXT)
+    current = latest(versions, [CUTBLOCK_ID], VERSION_ORDER)
+    return harvested_since(current, first_year).withColumnRenamed(_DELIVERED_TEXT, WKT_COLUMN)
+
+
+def diff_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """List the blocks that were added, removed or changed between two editions of unique ids.
+
+    Shapes compare by their vertices, so another spelling is no change, and all shapes without any
+    are equal. Only texts that differ are parsed.
+    """
+    before, after = (
+        rows.selectExpr(CUTBLOCK_ID, f"harvest_year AS {name}_year", f"{WKT_COLUMN} AS {name}_wkt")
+        .withColumn(f"in_{name}", F.lit(True))
+        for name, rows in (("old", old), ("new", new))
+    )
+    same_text = F.equal_null("old_wkt", "new_wkt")
+    same_shape = same_text | F.equal_null(_vertices("old_wkt"), _vertices("new_wkt"))
+    kind = F.expr("CASE WHEN in_old AND in_new THEN 'changed' WHEN in_new THEN 'added' END")
+    return (
+        before.join(after, CUTBLOCK_ID, "full")
+        .select(
+            CUTBLOCK_ID,
+            F.coalesce(kind, F.lit("removed")).alias("change_kind"),
+            "old_year",
+            "new_year",
+            F.when(F.expr("in_old AND in_new"), ~same_shape).alias("shape_changed"),
+        )
+        .where("change_kind <> 'changed' OR old_year IS DISTINCT FROM new_year OR shape_changed")
+    )
+
+
 def diff_cutblock_extracts(
     spark: SparkSession,
     data_dir: str,
     since: datetime = MID_2024,
     first_year: int = FIRST_HARVEST_YEAR,
 ) -> DataFrame:
-    """The blocks added to, removed from or changed in the recent harvest extract since a time.
-
-    A check of row counts and column names misses these. Shapes compare by their vertices, so
-    another spelling is no change, and all shapes without any are equal.
-    """
+    """What changed in the recent harvest extract since a time, which row counts would not show."""
     cutblocks = ParquetTables(spark, data_dir).table("cutblocks")
-    version = F.struct(*VERSION_ORDER)
-    known_then = F.isnull("updated_at") | (F.col("updated_at") < F.lit(since))
-
-    def if_recent(current: Column) -> Column:
-        return F.when(current.harvest_year >= first_year, current)
-
-    editions = (
-        cutblocks.withColumnRenamed(WKT_COLUMN, _DELIVERED_TEXT)
-        .groupBy(CUTBLOCK_ID)
-        .agg(
-            if_recent(F.max(F.when(known_then, version))).alias("old"),
-            if_recent(F.max(version)).alias("new"),
-        )
-    )
-    old, new = (F.col(edition)[_DELIVERED_TEXT] for edition in ("old", "new"))
-    same_shape = old.eqNullSafe(new) | _vertices(old).eqNullSafe(_vertices(new))
-    compared = editions.select(
-        CUTBLOCK_ID,
-        F.col("old.harvest_year").alias("old_year"),
-        F.col("new.harvest_year").alias("new_year"),
-        F.when(F.isnotnull("old") & F.isnotnull("new"), ~same_shape).alias("shape_changed"),
-    )
-    kind = (
-        F.when(F.isnull("old_year"), "added")
-        .when(F.isnull("new_year"), "removed")
-        .otherwise("changed")
-    )
-    return compared.where("old_year IS DISTINCT FROM new_year OR shape_changed").select(
-        CUTBLOCK_ID, kind.alias("change_kind"), "old_year", "new_year", "shape_changed"
-    )
+    known_then = cutblocks.where(F.isnull("updated_at") | (F.col("updated_at") < F.lit(since)))
+    return diff_editions(*[recent_edition(rows, first_year) for rows in (known_then, cutblocks)])
 
 
-def _vertices(text: Column) -> Column:
+def _vertices(text: str) -> Column:
     return st.canonical(st.inspect_wkt(text)[GEOMETRY])

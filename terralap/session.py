@@ -24,6 +24,9 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.terralap.smallInputBytes"
 
+# A row may hold megabytes of shape, so Parquet must look at its page size from the first row on.
+LONG_ROW_PARQUET = {"parquet.page.size.row.check.min": "1"}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -60,10 +63,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/terralap/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def checkpoint(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a frame and keep it in the shared folder, where it outlives any executor.
+
+    ``DataFrame.checkpoint`` runs the last stage twice, so large frames are written as a table.
+    Later steps then know its size, and read only the columns and partitions that they need.
+    """
+    folder = new_folder(frame.sparkSession, "step")
+    if partition_by is None and is_small(frame):
+        return frame.checkpoint()
+    frame.write.options(**LONG_ROW_PARQUET).parquet(folder, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def is_small(*frames: DataFrame) -> bool:
@@ -92,13 +102,6 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return kept.hint("broadcast" if size <= broadcast_limit(frame.sparkSession) else "merge")
 
 
-def stage(frame: DataFrame, partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, but as a table of which a reader can take one part and some columns."""
-    folder = new_folder(frame.sparkSession, "stage")
-    frame.write.parquet(folder, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows, such as a log, into a frame that needs no task to be read."""
     struct = StructType.fromDDL(schema)

@@ -25,7 +25,7 @@ from terralap.functions import st
 from terralap.functions.registry import register
 from terralap.layer import GEOMETRY
 from terralap.operators.groups import union_all
-from terralap.session import checkpoint, stage
+from terralap.session import checkpoint, is_small, shuffle_partitions
 from terralap.sources import file_tasks
 from terralap.sources.file_tasks import GEODATABASE, SHAPEFILE, SOUND
 from terralap.sources.workspace import Workspace
@@ -215,7 +215,7 @@ class VectorScan:
 
     def to_layers(self, keep_z: bool = False) -> dict[str, DataFrame]:
         """Like ``to_layer``, but give one layer per name. All records are decoded now, once."""
-        records = stage(self.records(keep_z), partition_by="layer_name")
+        records = checkpoint(self.records(keep_z), partition_by="layer_name")
         return {
             row.layer_name: _with_declared_columns(
                 records.where(F.col("layer_name") == row.layer_name), [row]
@@ -246,6 +246,9 @@ def _group_into_sources(
                    if(file_bytes IS NULL, array(), array(0L)) AS starts,
                    if(file_bytes IS NULL, array(), array(file_bytes)) AS parts) AS file""",
     )
+    if not is_small(files):
+        # Files compress so well that adaptive execution would leave many of them to few tasks.
+        parts = parts.repartition(shuffle_partitions(files.sparkSession), "base", "table_number")
     groupers = {SHAPEFILE: _shapefiles, GEODATABASE: _geodatabase_layers}
     sources = union_all(
         [
@@ -265,13 +268,13 @@ def _shapefiles(parts: DataFrame) -> DataFrame:
     same_case = f"{is_upper('f')} = {is_upper('shp')}"
     return (
         parts.where("table_number IS NULL")
-        .groupBy("base", F.substring_index("base", "/", -1).alias("layer_name"))
+        .groupBy("base", "table_number", F.substring_index("base", "/", -1).alias("layer_name"))
         .agg(F.collect_list("file").alias("files"))
         .withColumn("shp", F.expr("explode(filter(files, f -> f.ending = 'shp'))"))
         .selectExpr(
             "shp.path AS source",
             "layer_name",
-            "CAST(NULL AS bigint) AS table_number",
+            "table_number",
             f"filter(files, f -> NOT {same_case}) || filter(files, f -> {same_case}) AS files",
         )
     )

@@ -23,7 +23,14 @@ from terralap import layer
 from terralap.functions.registry import register
 from terralap.operators import layout
 from terralap.operators.groups import filter_by_keys, latest, union_all
-from terralap.session import broadcast_if_small, is_small, new_folder, run_together, small_table
+from terralap.session import (
+    LONG_ROW_PARQUET,
+    broadcast_if_small,
+    is_small,
+    new_folder,
+    run_together,
+    small_table,
+)
 from terralap.sources.folders import folder_name, glob, read_text, write_text
 
 Action = Literal["created", "replaced", "skipped"]
@@ -218,7 +225,7 @@ class Workspace:
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
         # Parquet's own copy of the schema may lack field metadata that the optimizer dropped.
         write_text(self.spark, path + _SCHEMA, rows.schema.json())
-        rows.write.options(**options).parquet(path, mode="append")
+        rows.write.options(**LONG_ROW_PARQUET, **options).parquet(path, mode="append")
 
 
 def _aligned(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from terralap.operators.census import CROWDED_ROWS, take_census
 from terralap.operators.dissolve import union_measures
 from terralap.operators.tiling import TILE, Tiling
 from tests.support import plain_geometry as geo
-from tests.support.compare import Sized, assert_same_rows
+from tests.support.compare import Sized, assert_same_rows, plan_of
 from tests.support.shapes import (
     UNUSABLE,
     box,
@@ -81,7 +81,7 @@ def test_a_town_is_divided_until_its_tiles_are_small(spark):
     tiling = Tiling.fit(take_census(town))
     (largest,) = tiling.assign(town).groupBy(*TILE).count().agg(F.max("count")).first()
     assert largest < 1.5 * CROWDED_ROWS
-    (area,) = coverage.covered_area(town, [], Tiling(1e6)).first()
+    (area,) = coverage.covered_area(town, [], Tiling(10**6)).first()
     assert dissolve(town).select("feature_count", layer.area()).collect() == [(30_000, area)]
 
 
@@ -118,6 +118,12 @@ def test_erase_leaves_valid_shapes(spark, polygons, tiling):
     )
 
 
+def test_covers_are_shuffled_only_once(spark, polygons):
+    covers = polygons.checkpoint()
+    result = coverage.zonal_cover(numbered(spark, ZONES), "id", covers, "kind", Tiling(256))
+    assert plan_of(result).count("Exchange hashpartitioning(_tile_x") == 2
+
+
 def test_flattened_parts_cover_everything_once(polygons):
     parts = coverage.flatten(polygons, "kind", highest_on_top=True, tiling=Tiling(256)).collect()
     exposed = [geo.parse(row.exposed) for row in parts]

@@ -5,6 +5,7 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import NamedTuple
 
 import pytest
@@ -38,8 +39,8 @@ def expected(folder):
 
 
 @pytest.fixture(scope="module")
-def outcome(spark, folder):
-    """Run the jobs side by side, and let each test wait for its own.
+def outcome(spark, folder, pytestconfig):
+    """Run the jobs side by side, and let each test wait for its own. With -k, run only those.
 
     The given tables take the paths meant for large input, and the made-up ones those for small.
     """
@@ -55,8 +56,11 @@ def outcome(spark, folder):
         return Outcome(rows_of(result), plan_of(result))
 
     pool = ThreadPoolExecutor(max_workers=6)
-    running = {name: pool.submit(run, job) for name, job in JOBS.items()}
-    yield lambda name: running[name].result()
+    start = cache(lambda name: pool.submit(run, JOBS[name]))
+    if not pytestconfig.getoption("keyword"):
+        for name in JOBS:
+            start(name)
+    yield lambda name: start(name).result()
     pool.shutdown(cancel_futures=True)
 
 

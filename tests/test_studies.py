@@ -122,6 +122,13 @@ def test_the_command_line_runs_a_job_with_options(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), best)
 
 
+def test_the_command_line_queries_a_workspace(spark, workspace, capsys):
+    workspace.create("my sites", numbered(spark, [box(0, 0, 123, 10), *UNUSABLE]))
+    sql = "SELECT sum(ST_Area(geometry)) FROM `my sites`"
+    cli.main(["query_workspace", "--workspace", workspace.folder, "--sql", sql])
+    assert "1230.0" in capsys.readouterr().out
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(cli.__file__).parents[1] / "README.md").read_text("utf-8")
     assert [name for name in cli.table_jobs() if f"`{name}`" not in readme] == []
