@@ -36,6 +36,16 @@ def shared_area() -> Column:
     return st.intersection_area(GEOMETRY, RIGHT_GEOMETRY)
 
 
+def with_shared_shape(pairs: DataFrame) -> DataFrame:
+    """Add the ``shared`` points of each pair. A later aggregation then sorts only those."""
+    return pairs.withColumn("shared", layer.once(st.intersection(GEOMETRY, RIGHT_GEOMETRY)))
+
+
+def with_stretches(pairs: DataFrame) -> DataFrame:
+    """Add the ``stretches`` of each pair's left line that lie in or on its right polygon."""
+    return pairs.withColumn("stretches", layer.once(st.stretches_inside(GEOMETRY, RIGHT_GEOMETRY)))
+
+
 def harvested_in_habitat(cutblocks: DataFrame, habitat: DataFrame) -> DataFrame:
     """List each meeting cutblock and habitat area, with both their hectares and the shared ones."""
     return _overlaps(cutblocks, CUTBLOCK_COLUMNS, habitat, HABITAT_COLUMNS, "wha_area_ha")

@@ -15,7 +15,7 @@ from terralap.layer import GEOMETRY, PROBLEM
 from terralap.operators.census import take_census
 from terralap.operators.groups import salted_join, union_all, with_group_totals
 from terralap.operators.join import PAIR_COUNT, RIGHT_GEOMETRY, counted_join, self_join
-from terralap.plans.overlaps import CUTBLOCK_COLUMNS, shared_area
+from terralap.plans.overlaps import CUTBLOCK_COLUMNS, shared_area, with_shared_shape
 from terralap.plans.selections import DEFERRAL_ID, WATERSHED_ID
 from terralap.session import checkpoint
 from terralap.sources.tables import LAYER_TABLES, WKB_COLUMN, WKT_COLUMN, ParquetTables, Tables
@@ -142,12 +142,13 @@ def cutblocks_outside_watersheds(spark: SparkSession, data_dir: str) -> DataFram
         layer.digest(GEOMETRY).alias("shape"),
     )
     shapes, watersheds = layer.select(cutblocks, "shape"), layer.select(tables.layer("watersheds"))
+    pairs = counted_join(shapes.distinct(), watersheds, census=take_census(shapes, watersheds))
     covered = (
-        counted_join(shapes.distinct(), watersheds, census=take_census(shapes, watersheds))
+        with_shared_shape(pairs)
         .groupBy("shape")
         .agg(
             F.sum(PAIR_COUNT).alias("watershed_count"),
-            st.area(st.union_agg(st.intersection(GEOMETRY, RIGHT_GEOMETRY))).alias("inside_m2"),
+            st.area(st.union_agg("shared")).alias("inside_m2"),
         )
     )
     measured = cutblocks.select(*CUTBLOCK_COLUMNS, "shape", st.area(GEOMETRY).alias("area_m2"))

@@ -14,9 +14,10 @@ from terralap.operators.census import take_census
 from terralap.operators.components import connected_components, shared_end_links
 from terralap.operators.coverage import covered_area
 from terralap.operators.dissolve import dissolve, dissolve_to_pieces, union_measures
-from terralap.operators.join import RIGHT_GEOMETRY, counted_join
+from terralap.operators.join import counted_join
 from terralap.operators.nearest import nearest
 from terralap.operators.tiling import Tiling
+from terralap.plans.overlaps import with_stretches
 from terralap.plans.selections import (
     ROAD_CLASS,
     ROAD_ID,
@@ -85,10 +86,11 @@ def watershed_road_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres of road inside each watershed per square kilometre. Repeated rows count once."""
     tables = ParquetTables(spark, data_dir)
     watersheds = watershed_zones(tables)
-    inside = st.stretch_length(st.stretches_inside(GEOMETRY, RIGHT_GEOMETRY))
+    roads = layer.select(fingerprinted_roads(tables), ROAD_ID, "fingerprint")
     totals = (
-        counted_join(layer.select(fingerprinted_roads(tables), ROAD_ID, "fingerprint"), watersheds)
-        .select(WATERSHED_ID, ROAD_ID, "fingerprint", inside.alias("metres"))
+        with_stretches(counted_join(roads, watersheds))
+        .withColumn("metres", st.stretch_length("stretches"))
+        .select(WATERSHED_ID, ROAD_ID, "fingerprint", "metres")
         .distinct()
         .groupBy(WATERSHED_ID)
         .agg(F.countDistinct(ROAD_ID).alias("road_count"), F.sum("metres").alias("metres"))
@@ -112,11 +114,10 @@ def habitat_road_density(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = layer.select(fingerprinted_roads(tables), ROAD_CLASS, "fingerprint")
     habitat = _named_habitat(tables)
     census = take_census(roads, habitat)
-    inside = st.stretch_union_agg(st.stretches_inside(GEOMETRY, RIGHT_GEOMETRY))
     lengths = (
-        counted_join(roads, habitat, census=census)
+        with_stretches(counted_join(roads, habitat, census=census))
         .groupBy("wha_tag", ROAD_CLASS, "fingerprint")
-        .agg(st.stretch_length(inside).alias("metres"))
+        .agg(st.stretch_length(st.stretch_union_agg("stretches")).alias("metres"))
         .groupBy("wha_tag", ROAD_CLASS)
         .agg(kilometres(F.sum("metres")).alias("road_km"))
     )

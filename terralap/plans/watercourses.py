@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from terralap import layer
 from terralap.functions import st
 from terralap.functions.units import or_zero, rounded
-from terralap.layer import GEOMETRY
 from terralap.operators.flow import trace_downstream
 from terralap.operators.groups import union_all
-from terralap.operators.join import RIGHT_GEOMETRY, counted_join
+from terralap.operators.join import counted_join
+from terralap.plans.overlaps import with_shared_shape, with_stretches
 from terralap.plans.selections import (
     FIRST_HARVEST_YEAR,
     ROAD_ID,
@@ -30,10 +30,11 @@ from terralap.sources.tables import ParquetTables
 def road_watercourse_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watercourse and road, the number of separate places they share, and the westernmost."""
     tables = ParquetTables(spark, data_dir)
+    pairs = counted_join(layer.select(tables.layer("roads"), ROAD_ID), watercourse_lines(tables))
     shared = (
-        counted_join(layer.select(tables.layer("roads"), ROAD_ID), watercourse_lines(tables))
+        with_shared_shape(pairs)
         .groupBy(WATERCOURSE_ID, ROAD_ID)
-        .agg(st.union_agg(st.intersection(GEOMETRY, RIGHT_GEOMETRY)).alias("shared"))
+        .agg(st.union_agg("shared").alias("shared"))
     )
     return shared.withColumn("first", layer.once(st.least_vertex("shared"))).select(
         WATERCOURSE_ID,
@@ -52,9 +53,9 @@ def logged_watercourse_length(
     watersheds = watershed_zones(tables)
 
     def stretches(zones: DataFrame, keys: list[str], name: str) -> DataFrame:
-        inside = st.stretch_union_agg(st.stretches_inside(GEOMETRY, RIGHT_GEOMETRY))
         pairs = counted_join(watercourse_lines(tables), layer.select(zones, *keys))
-        return pairs.groupBy(WATERCOURSE_ID, *keys).agg(inside.alias(name))
+        per_line = with_stretches(pairs).groupBy(WATERCOURSE_ID, *keys)
+        return per_line.agg(st.stretch_union_agg("stretches").alias(name))
 
     in_watershed, in_harvest = run_together(
         spark,

@@ -16,6 +16,7 @@ from terralap.operators.coverage import holding_cover, layered_cover
 from terralap.operators.groups import union_all
 from terralap.operators.join import PAIR_COUNT, RIGHT_GEOMETRY, counted_join, spatial_join
 from terralap.operators.tiling import Tiling
+from terralap.plans.overlaps import with_shared_shape
 from terralap.plans.selections import (
     AOI_LAYER,
     DEFERRAL_DISTANCE,
@@ -34,15 +35,12 @@ def overlay_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes that woodlots and deferral areas share: land, a border or a corner."""
     tables = ParquetTables(spark, data_dir)
     woodlots = layer.select(tables.layer("woodlots"), F.col("objectid").alias("woodlot_id"))
-    shared = spatial_join(woodlots, tables.layer("deferral_areas")).withColumn(
-        GEOMETRY, layer.once(st.intersection(GEOMETRY, RIGHT_GEOMETRY))
-    )
-    return shared.select(
+    return with_shared_shape(spatial_join(woodlots, tables.layer("deferral_areas"))).select(
         "woodlot_id",
         DEFERRAL_ID,
-        st.dimension(GEOMETRY).alias("dimension"),
-        rounded_hectares(st.area(GEOMETRY)).alias("area_ha"),
-        layer.as_geometry(F.col(GEOMETRY), layer.srid_of(woodlots)),
+        st.dimension("shared").alias("dimension"),
+        rounded_hectares(st.area("shared")).alias("area_ha"),
+        layer.as_geometry(F.col("shared"), layer.srid_of(woodlots)),
     )
 
 

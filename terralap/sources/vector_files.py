@@ -37,13 +37,14 @@ DAMAGED_SOURCES = "damaged_sources"
 DELIVERY_LOG = "delivery_log"
 HELD_FILES = "held_files"
 
-RECORDS_PER_CHUNK = 2048
+RECORDS_PER_CHUNK = 1024
 # Larger files don't travel through Spark. Each task reads its own byte ranges from them.
 MAX_INLINE_BYTES = 4 << 20
 
 _SHAPEFILE_PART = r"(?is)^(.*[^/])\.(shp|shx|dbf|cpg|prj)\z"
 _GEODATABASE_PART = r"(?is)^(.*\.gdb)/a([0-9a-f]{8})\.(gdbtable|gdbtablx)\z"
 _CATALOG_TABLE = 1
+_RECORDS_PER_TASK = 4096
 _NUMBER_TYPES = ["int", "bigint", "double"]
 
 log = logging.getLogger(__name__)
@@ -178,7 +179,7 @@ class VectorScan:
             .agg(
                 F.collect_set("fields").alias("schemas"),
                 F.collect_set("srid").alias("srids"),
-                F.expr("max(first_slot) > 0 AS divided"),
+                F.expr("sum(end_slot - first_slot) AS slots"),
                 F.expr(f"count_if(status <> '{SOUND}') AS damaged"),
                 F.expr(f"min(source) FILTER (WHERE status <> '{SOUND}') AS example"),
             )
@@ -199,9 +200,9 @@ class VectorScan:
     def records(self, keep_z: bool = False) -> DataFrame:
         """Decode all sound sources into one layer, with a map of ``attributes`` as text."""
         chunks = self.chunks.where(F.col("status") == SOUND)
-        if any(row.divided for row in self._summary):
-            further = chunks.where("first_slot > 0").repartition("source", "first_slot")
-            chunks = chunks.where("first_slot = 0").union(further)
+        slots = sum(row.slots or 0 for row in self._summary)
+        tasks = min(1 + slots // _RECORDS_PER_TASK, shuffle_partitions(chunks.sparkSession))
+        chunks = chunks.repartition(tasks, "source", "layer_name", "first_slot")
         decoded = file_tasks.decode_chunks(chunks).withColumn("shape", st.nest_rings("shape"))
         return layer.from_wkb(decoded, "shape", keep_z=keep_z)
 

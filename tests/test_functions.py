@@ -1,6 +1,8 @@
 """The column functions, on hand-made shapes and on properties that must always hold."""
 
+import re
 import struct
+from itertools import product
 
 import duckdb
 import pytest
@@ -167,6 +169,35 @@ def test_intersection_takes_a_mixed_collection(spark):
     assert of_pairs(spark, [(mixed, SQUARE)], st.area(shared), st.length(shared)) == [(100, 50)]
 
 
+def test_all_kinds_of_shape_can_be_paired(spark):
+    shapes = [
+        SQUARE,
+        f"MULTIPOLYGON (EMPTY, ({ring(50, 50, 100, 100)}, EMPTY))",
+        "MULTILINESTRING (EMPTY, (-50 60, 70 60), (300 0, 300 9))",
+        "MULTIPOINT (EMPTY, (100 100), (400 0))",
+        "POINT (-30 -40)",
+    ]
+    plain = [geo.parse(re.sub(r"EMPTY, |, EMPTY", "", text)) for text in shapes]
+    plain[3] = geo.parse("MULTIPOINT (100 100, 400 0)")
+    both = F.array("a", "b")
+    found = of_pairs(
+        spark,
+        product(shapes, repeat=2),
+        st.distance("a", "b"),
+        st.dwithin("a", "b", 50),
+        st.intersection_area("a", "b"),
+        st.area(st.intersection("a", "b")),
+        st.area(st.erase("a", "b")),
+        st.stretch_length(st.stretches_inside("a", "b")),
+        st.area(st.collect(both)),
+    )
+    for (a, b), row in zip(product(plain, repeat=2), found, strict=True):
+        metres, shared = geo.distance(a, b), geo.shared_area(a, b)
+        inside = geo.length_inside(a, b.pieces)
+        expected = metres, metres <= 50, shared, shared, a.area - shared, inside, a.area + b.area
+        assert row == pytest.approx(expected)
+
+
 def test_stretches_include_the_border_and_count_once(spark):
     road = f"MULTILINESTRING ({path([(-50, 0), (150, 0)])}, {path([(0.1, -0.7), (99.3, 133.1)])})"
     zones = [SQUARE, SQUARE, box(30, 0, 100, 70)]
