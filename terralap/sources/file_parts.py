@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 Range = tuple[int, int]
 
 _WKB_POINT, _WKB_LINE, _WKB_POLYGON, _WKB_MULTI = 1, 2, 3, 3
-_READ_AHEAD_BYTES = 1 << 20
+_BLOCK_BYTES = 256 << 10
 _EPSG_CODE = re.compile(r'\b(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d{1,9})\b', re.IGNORECASE)
 
 # The shape type codes of both formats, and those among them that have Z.
@@ -64,7 +64,8 @@ class FileParts:
         self.require(start + size)
         index = bisect.bisect_right(self.starts, start) - 1
         if index < 0 or start + size > self.starts[index] + len(self.parts[index]):
-            self.starts, self.parts, index = [start], [self._fetch(start, size)], 0
+            block = start - start % _BLOCK_BYTES
+            self.starts, self.parts, index = [block], [self._fetch(block, _BLOCK_BYTES + size)], 0
         offset = start - self.starts[index]
         return self.parts[index][offset : offset + size]
 
@@ -98,7 +99,7 @@ class FileParts:
         root = re.match(r"(\w+:(//[^/]*)?)?", self.path)[0]
         system, base = FileSystem.from_uri(f"{root}/")
         with system.open_input_file(base.rstrip("/") + self.path[len(root) :]) as file:
-            return file.read_at(max(size, _READ_AHEAD_BYTES), start)
+            return file.read_at(size, start)
 
 
 class Source(Protocol):

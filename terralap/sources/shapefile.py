@@ -6,6 +6,7 @@ import codecs
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 
@@ -21,6 +22,10 @@ from terralap.sources.file_parts import (
     to_wkb,
 )
 
+# Stands in for a .cpg that may still arrive. Text is then read as UTF-8 if it is valid as such,
+# which accented text in the default code page, Windows-1252, hardly ever is.
+CODE_PAGE_TO_COME = "to come"
+
 _HEADER_BYTES = 100
 _INDEX_ENTRY_BYTES = 8
 _RECORD_HEADER_BYTES = 8
@@ -49,7 +54,9 @@ class Shapefile:
 
         self.geometry_kind = SHAPE_KINDS.get(shp.unpack("<i", 32)[0])
         self.srid = epsg_code(files["prj"].text()) if "prj" in files else None
-        self._encoding = _encoding(files["cpg"].text() if "cpg" in files else "")
+        code_page = files["cpg"].text() if "cpg" in files else ""
+        self._may_be_utf8 = code_page == CODE_PAGE_TO_COME
+        self._encoding = _encoding("" if self._may_be_utf8 else code_page)
         self.fields: list[tuple[str, str]] = []
         self._columns: list[slice] = []
         for at in range(_FIELD_BYTES, self._rows_start - _FIELD_BYTES, _FIELD_BYTES):
@@ -84,7 +91,11 @@ class Shapefile:
             yield Record(slots[offset] + 1, values, shape)
 
     def _text(self, value: bytes) -> str | None:
-        return value.rstrip(b" \0").decode(self._encoding, "replace") or None
+        content = value.rstrip(b" \0")
+        if self._may_be_utf8:
+            with suppress(UnicodeDecodeError):
+                return content.decode("utf-8") or None
+        return content.decode(self._encoding, "replace") or None
 
     def _index_range(self, slots: range) -> Range:
         return _HEADER_BYTES + slots.start * _INDEX_ENTRY_BYTES, len(slots) * _INDEX_ENTRY_BYTES

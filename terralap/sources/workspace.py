@@ -114,9 +114,7 @@ class Workspace:
     ) -> DataFrame:
         """Create or replace a table. A ``searchable`` layer is arranged for searches by area."""
         if not self.has_batch(name, batch):
-            arranged = layout.clustered(rows) if searchable else rows
-            options = layout.SEARCHABLE_PARQUET if searchable else {}
-            self._write(name, "whole", arranged, batch, **options)
+            self._write_whole(name, rows, searchable, batch)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -156,6 +154,12 @@ class Workspace:
         marked = rows.withMetadata(first.name, first.metadata | {_MERGE_RULE: rule})
         return self.replace(name, latest(marked, **rule), batch=batch)
 
+    def compact(self, name: str, searchable: bool = False) -> DataFrame:
+        """Write a table anew in one piece, as is worth doing after many appends."""
+        batches = [write.batch for write in self._live(name) if write.batch is not None]
+        self._write_whole(name, self.read(name), searchable, max(batches, default=None))
+        return self.read(name)
+
     def drop(self, name: str) -> None:
         """Make a table cease to exist, if it does."""
         if self.exists(name):
@@ -218,6 +222,12 @@ class Workspace:
                 live.append(write)
         return live
 
+    def _write_whole(self, name: str, rows: DataFrame, searchable: bool, batch: int | None) -> None:
+        if searchable:
+            self._write(name, "whole", layout.clustered(rows), batch, **layout.SEARCHABLE_PARQUET)
+        else:
+            self._write(name, "whole", rows, batch)
+
     def _write(self, name: str, kind: str, rows: DataFrame, batch: int | None, **options) -> None:
         number = max((write.number for write in self._finished(name)), default=0) + 1
         subfolder = f"{number:010d}-{kind}-{'x' if batch is None else batch}-{uuid.uuid4().hex[:8]}"

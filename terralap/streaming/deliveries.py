@@ -4,7 +4,8 @@ The files of a source may come in any order and in different batches. They wait
 ``held_files`` until the source is complete. The table ``delivery_log`` has a row per source, which
 says that it was imported, or why it is still held back.
 
-A Shapefile doesn't wait for its optional files, so deliver a .cpg or .prj no later than the rest.
+A Shapefile doesn't wait for its optional files. Without a .cpg so far, each text is read as UTF-8
+if it is valid as such, and else as Windows-1252.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from terralap.layer import GEOMETRY
 from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import checkpoint, run_together
 from terralap.sources.file_tasks import GEODATABASE, SOUND
+from terralap.sources.shapefile import CODE_PAGE_TO_COME
 from terralap.sources.tables import ParquetTables
 from terralap.sources.vector_files import (
     DELIVERY_LOG,
@@ -102,14 +104,29 @@ def stream_import_deliveries(
 
 def _scan_new_sources(arrived: DataFrame, workspace: Workspace) -> VectorScan:
     if not workspace.exists(DELIVERY_LOG):
-        return VectorScan.of(arrived)
+        return _scan(arrived)
     held = workspace.read(HELD_FILES, matching=arrived.select("base"))
     files = latest(union_all([arrived, held]), ["file_path"], [BATCH, "modified_at"])
     imported = workspace.read(DELIVERY_LOG).where(F.col("status") == SOUND)
-    chunks = VectorScan.of(files).chunks.join(imported, _SOURCE_KEYS, "left_anti")
+    chunks = _scan(files).chunks.join(imported, _SOURCE_KEYS, "left_anti")
     return VectorScan(checkpoint(chunks))
 
 
+def _scan(files: DataFrame) -> VectorScan:
+    """Scan files, allowing for the code pages that haven't arrived."""
+    declared = files.where("ending = 'cpg'").select("base")
+    undeclared = files.where("ending = 'dbf'").join(declared, "base", "left_anti")
+    content = F.lit(CODE_PAGE_TO_COME.encode())
+    stand_ins = undeclared.withColumns(
+        {
+            "file_path": F.expr("base || '.cpg'"),
+            "file_bytes": content,
+            "file_length": F.length(content),
+        }
+    )
+    return VectorScan.of(files.union(stand_ins.select(files.columns)))
+
+
 def _still_needed(arrived: DataFrame, scan: VectorScan) -> DataFrame:
     """Leave out the files of the sources imported now. A catalog stays, for layers yet to come."""
     base = F.when(F.col("format") == GEODATABASE, F.col("source")).otherwise(

@@ -192,6 +192,12 @@ def test_fields_are_matched_by_name_and_types_widen(spark):
     )
 
 
+def test_a_delivered_layer_cannot_overwrite_the_damage_report(spark, workspace):
+    files = gis.shapefile("damaged_sources", gis.POINT, [], [([[(1, 2)]], [])])
+    deliveries.import_layers(files_table(spark, files), workspace)
+    assert [workspace.read(name).count() for name in workspace.tables()] == [0, 1]
+
+
 def test_a_corrupt_record_stays_as_unreadable(spark):
     files = gis.shapefile("pits", gis.POINT, [("N", "N", 2, 0)], [([[(1, 2)]], ["1"])] * 2)
     # Made up for the test: the first record gets an unknown shape type.

@@ -83,6 +83,14 @@ def test_append_matches_columns_by_name_and_takes_a_batch_once(spark, workspace)
     )
 
 
+def test_a_compacted_table_still_knows_its_batches(spark, workspace):
+    for batch in range(3):
+        workspace.append("t", spark.range(2), batch)
+    workspace.compact("t")
+    assert len(workspace.outdated_folders("t")) == 3
+    assert workspace.append("t", spark.range(2), batch=2).count() == 6
+
+
 def test_upserts_keep_the_newest_row_through_rewrites(spark, workspace, monkeypatch):
     monkeypatch.setattr(workspace_module, "UPSERTS_PER_REWRITE", 2)
     batches = [[(1, 5), (1, 4)], [(1, 2), (2, None)], [(None, 1)], [(2, 1)], [(2, 1), (None, 3)]]
