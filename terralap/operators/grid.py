@@ -29,6 +29,7 @@ HEAVY_BYTES = 32 << 10
 # Enough work to be worth a task of its own, if a layer is read by too few.
 _BYTES_PER_TASK = 1 << 20
 _PAIRS_PER_TASK = 10_000
+_TOP_BUCKETS = 16
 
 
 class Tier(NamedTuple):
@@ -67,8 +68,7 @@ class Grid:
 def fit_grid(spark: SparkSession, census: Census) -> Grid:
     """Choose a grid. A layer is broadcast only if its measured size is within Spark's threshold."""
     if census is NOT_TAKEN:
-        levels = USUAL_LEVEL, TOP_LEVEL
-        return Grid(tiers_above(USUAL_LEVEL, levels, levels))
+        return usual_grid()
     sizes: dict[Side, LayerSize] = {"right": census.right, "left": census.left}
     tiers = tiers_above(_base_level(census), census.left.levels, census.right.levels)
     heavy = [side for side, size in sizes.items() if size.longest > HEAVY_BYTES]
@@ -94,6 +94,13 @@ def tiers_above(base: int, left: Sequence[int], right: Sequence[int]) -> list[Ti
     return [tier for tier in tiers if tier.left and tier.right]
 
 
+def usual_grid() -> Grid:
+    """A base grid, and the top cell for larger shapes. All rows come there, so it is split."""
+    levels = USUAL_LEVEL, TOP_LEVEL
+    splits = [Split(1, 0, 0, 1, _TOP_BUCKETS), Split(2, 0, 0, _TOP_BUCKETS, 1)]
+    return Grid(tiers_above(USUAL_LEVEL, levels, levels), splits)
+
+
 def _span(seen: Sequence[int], above: int, up_to: int) -> tuple[int, int] | None:
     """Cover the seen levels in a range. Unseen levels go with a seen one, so that none is lost."""
     inside = [level for level in seen if above < level <= up_to]

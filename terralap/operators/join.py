@@ -11,6 +11,8 @@ Touching counts as meeting. Unusable shapes meet nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from terralap.functions import st
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
 from terralap.operators.census import Census, take_census
-from terralap.operators.grid import HEAVY_BYTES, Grid, Side, fit_grid
+from terralap.operators.grid import HEAVY_BYTES, Grid, Side, Split, fit_grid
 from terralap.operators.groups import salted_join
 from terralap.session import small_table
 
@@ -27,6 +29,7 @@ RIGHT_GEOMETRY = "right_geometry"
 PAIR_COUNT = "pair_count"
 
 _CELL = ["_cell_x", "_cell_y", "_tier"]
+_INLINE_SPLITS = 8
 
 
 def spatial_join(
@@ -206,17 +209,32 @@ def _in_buckets(in_cells: DataFrame, grid: Grid, side: Side) -> DataFrame:
     The input partition takes part in the choice, so that copies spread too. Neither it nor the box
     changes when a task runs again.
     """
-    splits = small_table(
-        in_cells.sparkSession,
-        grid.splits,
-        "_tier int, _cell_x bigint, _cell_y bigint, _left int, _right int",
-    )
     other = "right" if side == "left" else "left"
-    own = f"pmod(xxhash64({BBOX}, spark_partition_id()), coalesce(_{side}, 1))"
+    own = f"pmod(xxhash64({BBOX}, spark_partition_id()), coalesce(_split.{side}, 1))"
     row, column = (own, "_each") if side == "left" else ("_each", own)
     return (
-        in_cells.join(F.broadcast(splits), _CELL, "left")
-        .selectExpr("*", f"explode(sequence(0, coalesce(_{other}, 1) - 1)) AS _each")
-        .selectExpr("*", f"{row} * coalesce(_right, 1) + {column} AS _bucket")
-        .drop("_left", "_right", "_each")
+        _with_split(in_cells, grid.splits)
+        .selectExpr("*", f"explode(sequence(0, coalesce(_split.{other}, 1) - 1)) AS _each")
+        .selectExpr("*", f"{row} * coalesce(_split.right, 1) + {column} AS _bucket")
+        .drop("_split", "_each")
+    )
+
+
+def _with_split(in_cells: DataFrame, splits: Sequence[Split]) -> DataFrame:
+    """Add the ``_split`` of each row's cell, which is null unless the cell is crowded.
+
+    A census lists at most a thousand cells per level, so the splits are always few.
+    """
+    if len(splits) <= _INLINE_SPLITS:
+        cases = " ".join(
+            f"WHEN _tier = {tier} AND _cell_x = {x} AND _cell_y = {y}"
+            f" THEN named_struct('left', {left}, 'right', {right})"
+            for tier, x, y, left, right in splits
+        )
+        return in_cells.selectExpr("*", f"CASE {cases} END AS _split")
+    table = small_table(
+        in_cells.sparkSession,
+        [(split.tier, split.x, split.y, (split.left, split.right)) for split in splits],
+        "_tier int, _cell_x bigint, _cell_y bigint, _split struct<left: int, right: int>",
     )
+    return in_cells.join(F.broadcast(table), _CELL, "left")

@@ -11,7 +11,7 @@ from terralap import layer
 from terralap.operators import join
 from terralap.operators.cells import TOP_LEVEL
 from terralap.operators.census import take_census
-from terralap.operators.grid import Grid, Split, fit_grid, tiers_above
+from terralap.operators.grid import Grid, Split, fit_grid, tiers_above, usual_grid
 from terralap.plans.overlaps import harvested_habitat_overlap
 from tests.support import plain_geometry as geo
 from tests.support.compare import assert_same_rows, plan_of
@@ -52,6 +52,11 @@ GRIDS = {
         tiers_above(4, EVERY_LEVEL, EVERY_LEVEL),
         [Split(0, 0, 0, 3, 2), Split(0, -1, -1, 1, 4), Split(2, 0, 0, 5, 1)],
     ),
+    "split often": Grid(
+        tiers_above(4, EVERY_LEVEL, EVERY_LEVEL),
+        [Split(0, x, y, x + 3, y + 3) for x in range(-2, 2) for y in range(-2, 1)],
+    ),
+    "usual": usual_grid(),
 }
 
 
