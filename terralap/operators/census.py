@@ -141,6 +141,12 @@ class Census:
         """The pairs that are close for the size of their shapes, and so may well meet."""
         return sum(self.close_pairs.values())
 
+    @property
+    def largest_pile(self) -> int:
+        """The most shapes that one layer has on about the same ground; 0 if that is no crowd."""
+        pile = max((max(cell.left.large, cell.right.large) for cell in self.crowded), default=0)
+        return pile if pile > CROWDED_ROWS else 0
+
     @property
     def has_stacks(self) -> bool:
         """Whether both layers may pile many shapes on the same ground, as copies do."""

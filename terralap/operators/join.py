@@ -156,10 +156,13 @@ def _filter_by_partners(
     left: DataFrame, right: DataFrame, within: float, how: str, census: Census | None = None
 ) -> DataFrame:
     """Equal shapes have equal partners, so the shape itself identifies a row well enough."""
-    pairs = counted_join(layer.select(left), layer.select(right), within, census)
+    shapes = layer.select(left), layer.select(right)
+    census = census or take_census(*shapes, within)
     shape = layer.digest(GEOMETRY).alias("_shape")
-    matched = pairs.select(shape).distinct()
-    return salted_join(left.select("*", shape), matched, ["_shape"], how).drop("_shape")
+    matched = counted_join(*shapes, within, census).select(shape).distinct()
+    # Only copies can be a hot key, or the missing shapes, which the anti join keeps.
+    join = salted_join if census.largest_pile or how == "left_anti" else DataFrame.join
+    return join(left.select("*", shape), matched, ["_shape"], how).drop("_shape")
 
 
 def _on_grid(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:

@@ -58,8 +58,7 @@ class Tiling:
             if not crowded:
                 break
             divided.append(None if len(listed) == LISTED_CELLS else crowded)
-        pile = max((max(cell.left.large, cell.right.large) for cell in census.crowded), default=0)
-        salts = math.isqrt(pile // _MIN_ROWS_PER_SALT) if pile > CROWDED_ROWS else 1
+        salts = max(math.isqrt(census.largest_pile // _MIN_ROWS_PER_SALT), 1)
         return cls(4**top, divided, salts)
 
     def merge(self, tiled: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

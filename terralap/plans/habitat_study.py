@@ -78,7 +78,6 @@ def run_habitat_study(
         "cutblocks": layer.select(recent_cutblocks(tables, first_year), *overlaps.CUTBLOCK_COLUMNS),
         "harvest_authorities": pending_authorities(tables),
         "watercourses": watercourse_lines(tables),
-        "roads": tables.layer("roads"),
     }
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -97,14 +96,12 @@ def run_habitat_study(
         return analysis(workspace.read(features), workspace.read(zones))
 
     authorities = layer.select(inputs["harvest_authorities"], *overlaps.AUTHORITY_COLUMNS)
-    run_together(
-        workspace.spark,
-        store_zones,
-        partial(store, "roads", inputs["roads"]),
-        partial(report_unusable, workspace, inputs),
+    _, roads = run_together(
+        workspace.spark, store_zones, partial(store, "roads", tables.layer("roads"))
     )
     run_together(
         workspace.spark,
+        partial(report_unusable, workspace, inputs | {"roads": roads}),
         partial(store_masked, "harvested_ctb", inputs["cutblocks"]),
         partial(store_masked, "approved_ctb", authorities),
         partial(store_masked, "streams", inputs["watercourses"], WATERCOURSE_ID),

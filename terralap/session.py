@@ -31,6 +31,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One study generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A megabyte of shapes is far more work than a megabyte of numbers.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
