@@ -26,7 +26,7 @@ def into_blocks(rows: DataFrame, block_rows: int, *order: Column | str) -> tuple
     total = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(total / block_rows), min(cores, total // _MIN_BLOCK_ROWS))
-    return rows.repartitionByRange(count, *order), count
+    return rows.repartitionByRange(count, *order) if count > 1 else rows.coalesce(1), count
 
 
 def block_columns(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:

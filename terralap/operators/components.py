@@ -70,7 +70,7 @@ def connected_components(
     each distinct id with its ``component``, the smallest id in it, and the ``component_size``.
     """
     (key,) = nodes.columns
-    labels = _labels(links.where("a <> b"), block_rows, depth=0).withColumnRenamed("node", key)
+    labels = component_labels(links, block_rows).withColumnRenamed("node", key)
     labelled = checkpoint(
         nodes.distinct()
         .join(labels, key, "left")
@@ -81,6 +81,11 @@ def connected_components(
     ).drop("label")
 
 
+def component_labels(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Give each ``node`` that is linked to another a ``label``: one of the ids of its component."""
+    return _labels(links.where("a <> b"), block_rows, depth=0)
+
+
 def _labels(links: DataFrame, block_rows: int, depth: int) -> DataFrame:
     """Give all linked nodes of a component one label, by contracting blocks until none differ."""
     blocks, count = into_blocks(checkpoint(links), block_rows, "place", "a", "b")
@@ -116,12 +121,17 @@ def _label_block(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     nodes, ends = np.unique(np.concatenate([block["a"], block["b"]]), return_inverse=True)
     order = np.argsort(_scramble(nodes, seed))
     nodes, (a, b) = nodes[order], np.split(np.argsort(order)[ends], 2)
-    root = np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes, "label": nodes[local_roots(len(nodes), a, b)]})
+
+
+def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give each of ``count`` positions the least one that it reaches, within one task."""
+    root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
+    return root
 
 
 def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
