@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -99,3 +100,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def hash_strings(values: pa.Array) -> np.ndarray:
+    """Hash each string to 64 bits, alike in every process."""
+    spelled = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(values))
