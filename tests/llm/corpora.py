@@ -42,3 +42,16 @@ def corpus(spark, rows, partitions=3):
 def bag(frame, *columns):
     """Count a frame's rows, whatever their order."""
     return Counter(map(tuple, frame.select(*columns or "*").collect()))
+
+
+def classes_by_links(ids, linked):
+    """Test all pairs of positions, and count the rows (id, least id reached, number of links)."""
+    partners = [{b for b in range(len(ids)) if a != b and linked(a, b)} for a in range(len(ids))]
+    least = {}
+    for start in range(len(ids)):
+        reached, frontier = set(), {start} - least.keys()
+        while frontier:
+            reached |= frontier
+            frontier = set().union(*(partners[n] for n in frontier)) - reached
+        least |= dict.fromkeys(reached, min({ids[n] for n in reached} - {None}, default=None))
+    return Counter((ids[n], least[n], len(partners[n])) for n in range(len(ids)))
