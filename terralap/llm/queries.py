@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terralap.llm import bpe
+from terralap.llm.jaccard import similarity_classes
+from terralap.llm.multi_index import nearest_neighbours
 from terralap.llm.packing import pack_documents
+from terralap.llm.repeats import remove_repeats
+from terralap.llm.secret_scan import PATTERN_KINDS, find_secrets
+from terralap.llm.sharding import shard_documents
 from terralap.llm.token_files import read_token_files, write_token_files
+from terralap.llm.toxicity import THRESHOLD, fit_toxicity
+from terralap.llm.vector_dedup import near_copy_components
 from terralap.llm.vocabulary import vocabulary_file
 from terralap.session import new_folder
 
@@ -17,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Tell whether a ``doc_id`` is in the third whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +48,56 @@ def bpe_round_trip(
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 80% of their five-word shingles; give each its class and links."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's secrets by pattern, and list all of them as kind:start:end."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "row.doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 200 bytes that occur twice; give what each document loses."""
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")["doc_id", "text"]).select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the documents into eight shards of equal bytes, with equal texts together."""
+    return shard_documents(read_table(spark, data_dir, "documents"), shards=8).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
+    )
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +110,16 @@ def packed_sequences(
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, find the 20 with the largest inner product."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link vectors of one label whose cosine is 0.98 or more, and keep one of each component."""
+    return near_copy_components(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
