@@ -5,6 +5,7 @@ from __future__ import annotations
 from threading import Lock
 from weakref import WeakSet
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from terralap.functions import build
@@ -24,9 +25,13 @@ def register(spark: SparkSession) -> SparkSession:
         if spark not in _READY and spark.conf.get(_REGISTERED, None) is None:
             jar = build.JAR if build.JAR.exists() else build.build_jar()
             spark.sql(f'ADD JAR "{jar}"')
-            loader = spark._jsparkSession.sharedState().jarClassLoader()
-            functions = loader.loadClass("terralap.SpatialFunctions").newInstance()
-            functions.register(spark._jsparkSession)
+            from_jar(spark, "SpatialFunctions").register(spark._jsparkSession)
             spark.conf.set(_REGISTERED, "true")
         _READY.add(spark)
     return spark
+
+
+def from_jar(spark: SparkSession, name: str) -> JavaObject:
+    """Make an object of a class in the jar that ``register`` shipped."""
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+    return loader.loadClass(f"terralap.{name}").newInstance()

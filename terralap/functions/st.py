@@ -33,6 +33,21 @@ def geomfromtext(text: ColumnOrName) -> Column:
     return F.call_function("st_geomfromtext", text)
 
 
+def fromwkt(text: ColumnOrName) -> Column:
+    """Convert WKT to 2D WKB. An unusable shape gives null."""
+    return F.call_function("st_fromwkt", text)
+
+
+def fromwkb(wkb: ColumnOrName) -> Column:
+    """Convert WKB of any byte order and dimension to 2D WKB. An unusable shape gives null."""
+    return F.call_function("st_fromwkb", wkb)
+
+
+def flat_paths(shape: ColumnOrName) -> Column:
+    """Each ring, line or point as little-endian pairs of doubles, with outer rings clockwise."""
+    return F.call_function("st_flat_paths", shape)
+
+
 def astext(shape: ColumnOrName) -> Column:
     """2D WKT that reads back to exactly the same doubles."""
     return F.call_function("st_astext", shape)
@@ -176,6 +191,16 @@ def boundary(shape: ColumnOrName) -> Column:
     return F.call_function("st_boundary", shape)
 
 
+def parts(shape: ColumnOrName) -> Column:
+    """The array of a shape's single polygons, lines and points."""
+    return F.call_function("st_parts", shape)
+
+
+def samples_inside(zone: ColumnOrName, cover: ColumnOrName) -> Column:
+    """A bitmap of those of 32,768 fixed points in the zone's bounding box that lie in both shapes."""
+    return F.call_function("st_samples_inside", zone, cover)
+
+
 def polygons(shape: ColumnOrName) -> Column:
     """The array of a shape's single polygons."""
     return F.call_function("st_polygons", shape)

@@ -1,4 +1,4 @@
-"""Listings and small files, on any file system that Spark can read."""
+"""Listings and files, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+
+from terralap.functions.registry import from_jar, register
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,6 +32,18 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_range(spark: SparkSession, file: Column, start: Column, size: Column) -> Column:
+    """Read some bytes of a file in a task. An error of the storage fails the task."""
+    files = from_jar(register(spark), "FileFunctions")
+    return Column(files.readRange(spark._jsparkSession, file._jc, start._jc, size._jc))
+
+
+def write_file(spark: SparkSession, file: Column, content: Column) -> Column:
+    """Write a file in a task, and give its length. A task that runs again writes it again."""
+    files = from_jar(register(spark), "FileFunctions")
+    return Column(files.write(spark._jsparkSession, file._jc, content._jc))
+
+
 def folder_name(name: str) -> str:
     """Spell any name as one visible path component. ``urllib.parse.unquote`` reverses it."""
     if not name:

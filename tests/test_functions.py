@@ -163,6 +163,26 @@ def test_shared_area_agrees_with_the_overlay_and_with_slabs(spark):
         assert areas == pytest.approx([geo.shared_area(geo.parse(a), geo.parse(b))] * 2, abs=1e-6)
 
 
+def test_a_whole_shared_area_is_exact_with_few_edges_and_with_many(spark):
+    def wedge(x, y, rise, teeth):
+        base = [(x + 210 * n / teeth, y - 10 - n % 2) for n in range(teeth + 1)]
+        return f"POLYGON ({path([*base, (x + 210, y + rise), (x, y), base[0]])})"
+
+    def block(x, y, teeth):
+        top = [(x + 210 * n / teeth, y + 900 + n % 2) for n in range(teeth + 1)]
+        return f"POLYGON ({path([*top, (x + 210, y), (x, y), top[0]])})"
+
+    places = [(400_000 + 977 * n, 350_000 + 313 * n) for n in range(8)]
+    for teeth in (2, 2048):
+        pairs = [(wedge(x, y, 81, teeth), block(x, y + 72, teeth)) for x, y in places]
+        assert of_pairs(spark, pairs, st.intersection_area("a", "b")) == [(105.0,)] * 8
+
+
+def test_erasing_keeps_all_but_slivers_of_less_than_ten_nanometres(spark):
+    pairs = [(box(0, 0, 100, 100), box(width, -1, 200, 200)) for width in (2e-8, 5e-9)]
+    assert of_pairs(spark, pairs, st.polygon_count(st.erase("a", "b"))) == [(1,), (0,)]
+
+
 def test_intersection_takes_a_mixed_collection(spark):
     mixed = f"GEOMETRYCOLLECTION ({box(90, 0, 20, 10)}, {line((50, 50), (50, 300))})"
     shared = st.intersection("a", "b")
