@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terralap.operators.groups import salted_join
 from terralap.session import checkpoint
 
 _EXAMPLES_PER_TASK = 250_000
 _KMEANS_ATTEMPTS = 10
-# The model tells apart this many values of a category or label: the commonest ones.
-_DISTINCT_VALUES = 32
 
 
 def with_clusters(rows: DataFrame, measures: Sequence[str], groups: int) -> DataFrame:
@@ -33,6 +32,7 @@ def with_clusters(rows: DataFrame, measures: Sequence[str], groups: int) -> Data
     if distinct <= groups:
         centres = [tuple(point) for point in points.select(*scaled).collect()]
     else:
+        points = _laid_out(points, distinct, measures)
         centres = _kmeans(points.withColumn("features", array_to_vector(F.array(*scaled))), groups)
     choices = [
         F.struct(
@@ -57,28 +57,40 @@ def with_predictions(
 ) -> DataFrame:
     """Add the ``predicted`` label of a decision tree learned from ``train``; null if that is empty.
 
-    The coarser the numbers are, the fewer distinct examples there are to learn from.
+    Every label and every value of a category takes part: a value is described by how often it goes
+    with each label. The coarser the numbers are, the fewer distinct examples there are.
     """
     examples, count = _weighted_examples(train.select(label, *numbers, *categories))
     if count == 0:
         return rows.withColumn("predicted", F.lit(None).cast(train.schema[label].dataType))
-    labels = F.lit(_commonest(examples, label))
-    indicators = [
-        F.col(name).eqNullSafe(value) for name in categories for value in _commonest(examples, name)
-    ]
-    inputs = [value.cast("double") for value in [*map(F.col, numbers), *indicators]]
-    features = array_to_vector(F.array(*inputs))
-    numbered = examples.select(
-        features.alias("features"),
-        (F.array_position(labels, F.col(label)) - 1).alias("label"),
-        "weight",
-    )
+    labels = [row[0] for row in examples.select(label).distinct().orderBy(label).collect()]
+    number = F.array_position(F.lit(labels), F.col(label)) - 1
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
+    numbered = examples.select("*", number.cast("double").alias("_label", metadata=nominal))
+    profiles = {name: _label_shares(numbered, name, len(labels)) for name in categories}
+
+    def with_features(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumn("_features", F.array(*numbers).cast("array<double>"))
+        for name, profile in profiles.items():
+            keyed = frame.withColumn("_value", _category_key(name))
+            shares = F.coalesce("_shares", F.array_repeat(F.lit(0.0), len(labels) + 1))
+            joined = salted_join(keyed, profile, ["_value"], "left")
+            frame = joined.withColumn("_features", F.concat("_features", shares)).drop("_shares")
+        return frame.withColumn("_features", array_to_vector(F.col("_features")))
+
     tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=7, minWeightFractionPerNode=0.002, seed=0
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="weight",
+        impurity="entropy",
+        maxDepth=min(30, 4 + len(labels).bit_length()),
+        maxBins=max(32, 2 * len(labels)),
+        minWeightFractionPerNode=0.01 / len(labels),
+        seed=0,
     )
-    model = tree.fit(numbered.where("label >= 0"))
-    return model.transform(rows.withColumn("features", features)).select(
-        *rows.columns, F.get(labels, F.col("prediction").cast("int")).alias("predicted")
+    model = tree.fit(_laid_out(with_features(numbered), count, [label, *numbers, *categories]))
+    return model.transform(with_features(rows)).select(
+        *rows.columns, F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted")
     )
 
 
@@ -93,19 +105,32 @@ def _kmeans(points: DataFrame, groups: int) -> list[tuple[float, ...]]:
     raise RuntimeError(f"Found no {groups} non-empty groups in {_KMEANS_ATTEMPTS} attempts")
 
 
-def _commonest(examples: DataFrame, column: str) -> list:
-    ranked = examples.groupBy(column).agg(F.sum("weight").alias("weight"))
-    return [row[0] for row in ranked.orderBy(F.desc("weight"), column).head(_DISTINCT_VALUES)]
+def _category_key(column: str) -> Column:
+    return F.to_json(F.struct(column))
+
+
+def _label_shares(examples: DataFrame, column: str, labels: int) -> DataFrame:
+    """Per value of a category: the share of each label, and then the number of the commonest."""
+    counts = examples.groupBy(_category_key(column).alias("_value"), "_label").sum("weight")
+    per_value = counts.toDF("_value", "label", "weight").groupBy("_value").agg(
+        F.expr("map_from_entries(collect_list(struct(int(label), weight))) AS weights"),
+        F.expr("sum(weight) AS total"),
+        F.expr("max(struct(weight, label)).label AS commonest"),
+    )
+    shares = f"transform(sequence(0, {labels - 1}), n -> coalesce(weights[n], 0) / total)"
+    return checkpoint(per_value.selectExpr("_value", f"array_append({shares}, commonest) _shares"))
 
 
 def _weighted_examples(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Collapse equal rows into one with a ``weight``, and count the result.
+    """Collapse equal rows into one with a ``weight``, and count the result."""
+    examples = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
+    return examples, examples.count()
+
 
-    The examples are laid out by their values alone, so a seeded model doesn't depend on how the
-    input was stored. A written table would not keep that layout.
+def _laid_out(examples: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
+    """Arrange examples by their values, so that a seeded model doesn't depend on their storage.
+
+    A written table would not keep that layout.
     """
-    examples = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
-    count = examples.count()
     tasks = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
-    laid_out = examples.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return laid_out.checkpoint(), count
+    return examples.repartition(tasks, *columns).sortWithinPartitions(*columns).checkpoint()
