@@ -87,6 +87,11 @@ def srid_of(layer: DataFrame) -> int:
     return layer.schema[geometry_column(layer)].metadata["srid"]
 
 
+def with_srid(layer: DataFrame, srid: int) -> DataFrame:
+    """Declare another EPSG code for a layer. No coordinate changes."""
+    return layer.withMetadata(geometry_column(layer), {"encoding": "WKB", "srid": srid})
+
+
 def common_srid(*srids: int) -> int:
     """Return the one known EPSG code among several. Nothing is reprojected, so two are refused."""
     known = set(srids) - {UNKNOWN_SRID}

@@ -66,14 +66,14 @@ class Grid:
 
 
 def fit_grid(spark: SparkSession, census: Census) -> Grid:
-    """Choose a grid. A layer is broadcast only if its measured size is within Spark's threshold."""
+    """Choose a grid. A layer is broadcast only if all its copies fit Spark's threshold."""
     if census is NOT_TAKEN:
         return usual_grid()
     sizes: dict[Side, LayerSize] = {"right": census.right, "left": census.left}
     tiers = tiers_above(_base_level(census), census.left.levels, census.right.levels)
     heavy = [side for side, size in sizes.items() if size.longest > HEAVY_BYTES]
     smaller, larger = sorted(sizes, key=lambda side: sizes[side].bytes)
-    if sizes[smaller].bytes > broadcast_limit(spark):
+    if _bytes_on_grid(sizes[smaller], smaller, tiers) > broadcast_limit(spark):
         return Grid(tiers, _splits(census, tiers, shuffle_partitions(spark)), heavy=heavy)
     work = sizes[larger].bytes / _BYTES_PER_TASK + census.all_close_pairs / _PAIRS_PER_TASK
     tasks = min(int(work), spark.sparkContext.defaultParallelism)
@@ -101,6 +101,16 @@ def usual_grid() -> Grid:
     return Grid(tiers_above(USUAL_LEVEL, levels, levels), splits)
 
 
+def _bytes_on_grid(size: LayerSize, side: Side, tiers: Sequence[Tier]) -> float:
+    """Bound a layer's bytes once each row is repeated for all its cells in all its tiers."""
+    return sum(
+        total * (9 if level == tier.level else 4)
+        for tier in tiers
+        for level, total in size.bytes_by_level.items()
+        if getattr(tier, side)[0] <= level <= getattr(tier, side)[1]
+    )
+
+
 def _span(seen: Sequence[int], above: int, up_to: int) -> tuple[int, int] | None:
     """Cover the seen levels in a range. Unseen levels go with a seen one, so that none is lost."""
     inside = [level for level in seen if above < level <= up_to]

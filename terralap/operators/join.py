@@ -23,7 +23,7 @@ from terralap.operators import cells
 from terralap.operators.census import Census, take_census
 from terralap.operators.grid import HEAVY_BYTES, Grid, Side, Split, fit_grid
 from terralap.operators.groups import salted_join
-from terralap.session import small_table
+from terralap.session import checkpoint, small_table
 
 RIGHT_GEOMETRY = "right_geometry"
 PAIR_COUNT = "pair_count"
@@ -107,14 +107,19 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, within: float = 0.0) ->
 
 
 def spatial_left_join(left: DataFrame, right: DataFrame, within: float = 0.0) -> DataFrame:
-    """Like ``spatial_join``, but a left row without a partner appears once, with nulls."""
-    census = take_census(left, right, within)
-    pairs = spatial_join(left, right, within, fit_grid(left.sparkSession, census))
-    alone = _filter_by_partners(left, right, within, "left_anti", census)
-    return pairs.unionByName(alone, allowMissingColumns=True)
+    """Like ``spatial_join``, but a left row without a partner appears once, with nulls.
+
+    The pairs are computed now and kept, so that the rows without any need no second join.
+    """
+    identified = _with_shape_key(left)
+    pairs = checkpoint(spatial_join(identified, right, within))
+    alone = salted_join(identified, pairs.select("_shape").distinct(), ["_shape"], "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True).drop("_shape")
 
 
-def self_join(shapes: DataFrame, key: str, census: Census | None = None) -> DataFrame:
+def self_join(
+    shapes: DataFrame, key: str, census: Census | None = None, within: float = 0.0
+) -> DataFrame:
     """Pair the rows of one layer that meet, each pair once, with the smaller ``key`` first.
 
     The attributes get the suffixes ``_a`` and ``_b``.
@@ -123,8 +128,8 @@ def self_join(shapes: DataFrame, key: str, census: Census | None = None) -> Data
         shapes.withColumnsRenamed({name: name + suffix for name in _attribute_names(shapes)})
         for suffix in ("_a", "_b")
     )
-    grid = fit_grid(shapes.sparkSession, census or take_census(shapes))
-    return spatial_join(first, second, grid=grid).where(
+    grid = fit_grid(shapes.sparkSession, census or take_census(shapes, within=within))
+    return spatial_join(first, second, within, grid).where(
         layer.named(f"{key}_a") < layer.named(f"{key}_b")
     )
 
@@ -152,17 +157,18 @@ def _count_copies(shapes: DataFrame, name: str) -> DataFrame:
     return copies.agg(F.count("*").alias(name))
 
 
-def _filter_by_partners(
-    left: DataFrame, right: DataFrame, within: float, how: str, census: Census | None = None
-) -> DataFrame:
+def _with_shape_key(shapes: DataFrame) -> DataFrame:
     """Equal shapes have equal partners, so the shape itself identifies a row well enough."""
-    shapes = layer.select(left), layer.select(right)
-    census = census or take_census(*shapes, within)
-    shape = layer.digest(GEOMETRY).alias("_shape")
-    matched = counted_join(*shapes, within, census).select(shape).distinct()
+    return shapes.withColumn("_shape", layer.once(layer.digest(GEOMETRY)))
+
+
+def _filter_by_partners(left: DataFrame, right: DataFrame, within: float, how: str) -> DataFrame:
+    identified, mask = _with_shape_key(left), layer.select(right)
+    census = take_census(layer.select(left), mask, within)
+    pairs = counted_join(layer.select(identified, "_shape"), mask, within, census)
     # Only copies can be a hot key, or the missing shapes, which the anti join keeps.
     join = salted_join if census.largest_pile or how == "left_anti" else DataFrame.join
-    return join(left.select("*", shape), matched, ["_shape"], how).drop("_shape")
+    return join(identified, pairs.select("_shape").distinct(), ["_shape"], how).drop("_shape")
 
 
 def _on_grid(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:

@@ -30,7 +30,7 @@ from terralap.plans.selections import (
     watercourse_lines,
     watershed_zones,
 )
-from terralap.session import checkpoint, is_small, run_together
+from terralap.session import kept, run_together
 from terralap.sources.tables import ParquetTables, Tables, to_layer
 from terralap.sources.workspace import Workspace
 
@@ -70,23 +70,26 @@ def run_habitat_study(
 
     A stored layer is kept if its row count and column names still match, so a run that was stopped
     picks up where it was. ``force`` rewrites them all. Features left out for their unusable shapes
-    are listed in the table ``unusable_shapes``.
+    are listed in the table ``unusable_shapes``. Each input is read and parsed once.
     """
-    inputs = {
+    selections = {
         "habitat_areas": tagged_habitat(tables, tags),
         "watersheds": tables.layer("watersheds"),
         "cutblocks": layer.select(recent_cutblocks(tables, first_year), *overlaps.CUTBLOCK_COLUMNS),
         "harvest_authorities": pending_authorities(tables),
         "watercourses": watercourse_lines(tables),
     }
+    parsed = run_together(workspace.spark, *[partial(kept, rows) for rows in selections.values()])
+    inputs = dict(zip(selections, parsed))
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        workspace.refresh(name, rows, force)
+    def store(name: str, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+        workspace.refresh(name, rows, force, counted)
         return workspace.read(name)
 
     def store_zones() -> None:
         habitat = store("wha", layer.select(inputs["habitat_areas"], *overlaps.HABITAT_COLUMNS))
-        store("watersheds", watersheds_meeting(tables, habitat))
+        zones = layer.select(layer.usable(inputs["watersheds"]), WATERSHED_ID)
+        store("watersheds", spatial_semi_join(zones, habitat, key=WATERSHED_ID))
 
     def store_masked(name: str, rows: DataFrame, key: str | None = None) -> None:
         store(name, spatial_semi_join(rows, workspace.read("watersheds"), key=key))
@@ -96,9 +99,8 @@ def run_habitat_study(
         return analysis(workspace.read(features), workspace.read(zones))
 
     authorities = layer.select(inputs["harvest_authorities"], *overlaps.AUTHORITY_COLUMNS)
-    _, roads = run_together(
-        workspace.spark, store_zones, partial(store, "roads", tables.layer("roads"))
-    )
+    store_roads = partial(store, "roads", tables.layer("roads"), counted=tables.table("roads"))
+    _, roads = run_together(workspace.spark, store_zones, store_roads)
     run_together(
         workspace.spark,
         partial(report_unusable, workspace, inputs | {"roads": roads}),
@@ -213,5 +215,4 @@ def dissolve_study_mask(
 
 
 def _study_mask(tables: Tables, tags: Sequence[str]) -> DataFrame:
-    mask = watersheds_meeting(tables, tagged_habitat(tables, tags))
-    return mask if is_small(mask) else checkpoint(mask)
+    return kept(watersheds_meeting(tables, tagged_habitat(tables, tags)))

@@ -78,6 +78,11 @@ def checkpoint(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def kept(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame that several steps read, unless computing it again costs next to nothing."""
+    return frame if is_small(frame) else checkpoint(frame)
+
+
 def is_small(*frames: DataFrame) -> bool:
     """Tell whether all that the frames read is too little to be worth measuring or keeping."""
     leaves = [frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames]

@@ -37,6 +37,8 @@ Action = Literal["created", "replaced", "skipped"]
 
 # After this many upserts, a table is written anew without its outdated rows.
 UPSERTS_PER_REWRITE = 16
+# After this many appends, a table is written anew in one piece.
+APPENDS_PER_REWRITE = 64
 
 _SCHEMA = "/_schema.json"
 _MERGE_RULE = "merge_rule"
@@ -99,6 +101,10 @@ class Workspace:
             return latest(rows, **rows.schema[0].metadata[_MERGE_RULE])
         return rows
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Read a table, or give no rows of this schema if nothing has been written to it yet."""
+        return self.read(name) if self.exists(name) else small_table(self.spark, [], schema)
+
     def create(self, name: str, rows: DataFrame, searchable: bool = False) -> DataFrame:
         """Store a new table, and fail if it exists."""
         self.require_absent(name)
@@ -122,7 +128,7 @@ class Workspace:
         if not self.exists(name) or self.has_batch(name, batch):
             return self.replace(name, rows, batch=batch)
         stored = self.read(name)
-        if not _fits(rows, stored):
+        if not _fits(rows, stored) or len(self._live(name)) > APPENDS_PER_REWRITE:
             return self.replace(name, union_all([stored, rows]), batch=batch)
         self._write(name, "added", _aligned(rows, stored), batch)
         return self.read(name)
@@ -165,16 +171,19 @@ class Workspace:
         if self.exists(name):
             self._write(name, "dropped", self.spark.range(0), None)
 
-    def refresh(self, name: str, rows: DataFrame, force: bool = False) -> Action:
+    def refresh(
+        self, name: str, rows: DataFrame, force: bool = False, counted: DataFrame | None = None
+    ) -> Action:
         """Store rows only if the table is missing, or its row count or column names differ.
 
         This is cheap, but misses changed values and types. Use ``force`` to write in any case.
+        ``counted`` may be the same rows in a form that is cheaper to count, such as unparsed.
         """
         action: Action = "created"
         if self.exists(name):
             stored = self.read(name)
             same_names = set(layer.visible_columns(stored)) == set(layer.visible_columns(rows))
-            unchanged = not force and same_names and stored.count() == rows.count()
+            unchanged = not force and same_names and stored.count() == (counted or rows).count()
             action = "skipped" if unchanged else "replaced"
         if action != "skipped":
             self._write(name, "whole", rows, None)
