@@ -1,4 +1,4 @@
-"""Connected components: features joined by chains of common ends or touching shapes."""
+"""Connected components: the groups of ids that chains of links join."""
 
 from __future__ import annotations
 
@@ -9,57 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terralap import layer
-from terralap.functions import st
-from terralap.layer import GEOMETRY
 from terralap.operators.blocks import BLOCK_ROWS, block_columns, into_blocks
-from terralap.operators.census import Census, count_layers
-from terralap.operators.dissolve import dissolve
 from terralap.operators.groups import salted_join, with_group_totals
-from terralap.operators.join import self_join
-from terralap.operators.layout import place
 from terralap.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PILE_ROWS = 16
-
-
-def shared_end_links(lines: DataFrame, key: str) -> DataFrame:
-    """Link lines that end at exactly the same position, each to the least ``key`` ending there."""
-    ends = layer.usable(lines).select(F.col(key).alias("a"), F.inline(st.line_ends(GEOMETRY)))
-    linked = with_group_totals(ends, ["x", "y"], F.min("a").alias("b"))
-    return linked.select("a", "b", st.z_order("x", "y").alias("place"))
-
-
-def touching_links(shapes: DataFrame, key: str, census: Census | None = None) -> DataFrame:
-    """Link shapes that share a point, with enough links to connect them but not always all."""
-    census = census or count_layers(shapes)
-    named = layer.select(layer.usable(shapes), F.col(key).alias("id"))
-    if census.has_stacks:
-        return _links_through_piles(named)
-    return _pair_links(named, census)
-
-
-def _pair_links(named: DataFrame, census: Census | None = None) -> DataFrame:
-    return self_join(named, "id", census).select("id_a", "id_b", place()).toDF("a", "b", "place")
-
-
-def _links_through_piles(named: DataFrame) -> DataFrame:
-    """Shapes around one point all meet, so link each to the first, and pair only their union."""
-    anchored = checkpoint(
-        with_group_totals(
-            named.withColumn("anchor", layer.once(st.anchor(GEOMETRY))),
-            ["anchor"],
-            F.min("id").alias("first_id"),
-            (F.count("*") >= _PILE_ROWS).alias("piled"),
-        )
-    )
-    piled = anchored.where("piled")
-    merged = layer.select(dissolve(piled, ["first_id"]), F.col("first_id").alias("id"))
-    remaining = checkpoint(layer.select(anchored.where("NOT piled"), "id").union(merged))
-    return _pair_links(remaining).union(piled.select("id", "first_id", place()))
-
 
 def connected_components(
     nodes: DataFrame, links: DataFrame, block_rows: int = BLOCK_ROWS

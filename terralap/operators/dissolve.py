@@ -1,8 +1,9 @@
 """Dissolves: the union of all shapes that agree on some attributes.
 
 One group may hold most of a layer, so shapes are first merged per tile. Parts that nothing outside
-their tile can touch are settled. Only the others go on to be merged on coarser tiles, and each step
-leaves about an eighth of them. Shapes are neither cut at the borders nor snapped.
+their tile can touch are settled. Only the others go on to be merged on coarser tiles. What still
+crosses a border then is linked with what it touches, and each such chain is merged on its own.
+Shapes are neither cut at the borders nor snapped.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from terralap.functions import st
 from terralap.functions.units import or_zero
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators.census import LayerSize, take_census
+from terralap.operators.components import component_labels
+from terralap.operators.join import self_join
+from terralap.operators.layout import place
 from terralap.operators.tiling import TILE, Tiling, tile_window
+from terralap.session import checkpoint, is_small
 
 FEATURE_COUNT = "feature_count"
+CHAIN_ID = "chain_id"
 
 _SETTLED_IN = "_settled_in"
 _BYTES_FOR_ONE_TASK = 4 << 20
@@ -35,15 +41,16 @@ def dissolve(
     """Return a layer with one row per group: the keys, ``feature_count`` and the union.
 
     Without keys there is exactly one row, whose shape is null if no shape is usable. A group's
-    union has to fit in one value; ``dissolve_to_pieces`` has no such limit. If rows are
+    union has to fit in one value, though its task only puts finished pieces together. If rows are
     unions themselves, ``weight`` names the column with their feature counts.
     """
-    parts = _merge_on_tiles(shapes, keys, tilings, weight)
-    settled = F.collect_list(F.when(F.isnotnull(_SETTLED_IN), F.col(GEOMETRY)))
-    rest = st.union_agg(F.when(F.isnull(_SETTLED_IN), F.col(GEOMETRY)))
-    groups = parts.groupBy(*keys).agg(
-        or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
-        F.array_sort(F.array_append(settled, rest)).alias(GEOMETRY),
+    groups = (
+        _finished(shapes, keys, tilings, weight)
+        .groupBy(*keys)
+        .agg(
+            or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
+            F.array_sort(F.collect_list(GEOMETRY)).alias(GEOMETRY),
+        )
     )
     whole = F.when(F.col(FEATURE_COUNT) > 0, st.collect(GEOMETRY))
     return layer.from_shapes(groups.withColumn(GEOMETRY, layer.once(whole)), layer.srid_of(shapes))
@@ -52,16 +59,28 @@ def dissolve(
 def dissolve_to_pieces(
     polygons: DataFrame, keys: Sequence[str] = (), tilings: Sequence[Tiling] | None = None
 ) -> DataFrame:
-    """Return a layer with the keys and one row for each polygon of each group's union."""
-    parts = _merge_on_tiles(polygons, keys, tilings)
-    pieces = (
-        parts.groupBy(*keys, _SETTLED_IN)
-        .agg(st.union_agg(GEOMETRY).alias(GEOMETRY))
-        .select(*keys, F.explode(st.polygons(GEOMETRY)).alias(GEOMETRY))
-    )
+    """Return a layer with the keys and one row for each polygon of each group's union.
+
+    A group may be of any size, but each chain of touching polygons has to fit in one value.
+    """
+    finished = _finished(polygons, keys, tilings)
+    pieces = finished.select(*keys, F.explode(st.polygons(GEOMETRY)).alias(GEOMETRY))
     return layer.from_shapes(pieces, layer.srid_of(polygons))
 
 
+def dissolve_to_parts(
+    shapes: DataFrame, keys: Sequence[str] = (), tiling: Tiling | None = None
+) -> DataFrame:
+    """Merge only within tiles, so that even a chain across the whole map needs no large value.
+
+    Returns a layer with the keys and a ``chain_id``. The parts of one chain may overlap, and
+    together make one connected piece of the group's union.
+    """
+    tiling = tiling or Tiling.fit(take_census(layer.select(shapes)))
+    parts = _in_chains(_merge_on_tiles(shapes, keys, [tiling]), keys)
+    return layer.from_shapes(parts.select(*keys, CHAIN_ID, GEOMETRY), layer.srid_of(shapes))
+
+
 def union_measures() -> list[Column]:
     """The columns that describe a union: ``area_m2``, ``piece_count`` and the shape itself."""
     return [
@@ -71,6 +90,38 @@ def union_measures() -> list[Column]:
     ]
 
 
+def _finished(
+    shapes: DataFrame,
+    keys: Sequence[str],
+    tilings: Sequence[Tiling] | None,
+    weight: str | None = None,
+) -> DataFrame:
+    """Return unions that share no point with any other of their group."""
+    parts = _merge_on_tiles(shapes, keys, tilings, weight)
+    totals = F.sum(FEATURE_COUNT).alias(FEATURE_COUNT), st.union_agg(GEOMETRY).alias(GEOMETRY)
+    if is_small(shapes):
+        return parts.groupBy(*keys, _SETTLED_IN).agg(*totals)
+    parts = checkpoint(parts)
+    chains = _in_chains(parts.where(F.isnull(_SETTLED_IN)), keys)
+    merged = chains.groupBy(*keys, CHAIN_ID).agg(*totals).drop(CHAIN_ID)
+    return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*keys, FEATURE_COUNT, GEOMETRY))
+
+
+def _in_chains(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Split rows into single parts, and give those that touch within a group one ``chain_id``."""
+    singles = parts.select("*", F.posexplode(st.parts(GEOMETRY)).alias("_position", "_part")).select(
+        *keys,
+        F.expr(f"if(_position = 0, {FEATURE_COUNT}, 0) AS {FEATURE_COUNT}"),
+        F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("_group"),
+        F.col("_part").alias(GEOMETRY),
+    )
+    singles = checkpoint(layer.from_shapes(singles).withColumn("_id", F.monotonically_increasing_id()))
+    touching = self_join(layer.select(singles, "_id", "_group"), "_id").where("_group_a = _group_b")
+    labels = component_labels(touching.select("_id_a", "_id_b", place()).toDF("a", "b", "place"))
+    labelled = singles.join(labels.toDF("_id", "_label"), "_id", "left")
+    return labelled.withColumn(CHAIN_ID, F.coalesce("_label", "_id"))
+
+
 def _merge_on_tiles(
     shapes: DataFrame,
     keys: Sequence[str],

@@ -10,9 +10,10 @@ from terralap.functions import st
 from terralap.functions.units import hectares, or_zero, rounded_hectares
 from terralap.layer import GEOMETRY
 from terralap.operators.census import count_layers
-from terralap.operators.components import connected_components, touching_links
+from terralap.operators.components import connected_components
 from terralap.operators.coverage import covered_area, flatten, grid_cover
 from terralap.operators.groups import salted_join
+from terralap.operators.links import touching_links
 from terralap.operators.tiling import Tiling
 from terralap.plans.selections import CUTBLOCK_ID, FIRST_HARVEST_YEAR, recent_cutblocks
 from terralap.session import checkpoint

@@ -11,10 +11,11 @@ from terralap.functions.units import kilometres, or_zero, rounded, square_km
 from terralap.layer import GEOMETRY
 from terralap.operators.aoi import Aoi, clip_to
 from terralap.operators.census import take_census
-from terralap.operators.components import connected_components, shared_end_links
+from terralap.operators.components import connected_components
 from terralap.operators.coverage import covered_area
 from terralap.operators.dissolve import dissolve, dissolve_to_pieces, union_measures
 from terralap.operators.join import counted_join
+from terralap.operators.links import shared_end_links
 from terralap.operators.nearest import nearest
 from terralap.operators.tiling import Tiling
 from terralap.plans.overlaps import with_stretches

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from terralap.operators.blocks import BLOCK_ROWS
-from terralap.operators.components import connected_components, touching_links
+from terralap.operators.components import connected_components
 from terralap.operators.flow import trace_downstream
 from terralap.operators.groups import latest, salted_join, with_group_totals
+from terralap.operators.links import touching_links
 from terralap.session import small_table
 from tests.support import plain_geometry as geo
 from tests.support.compare import assert_same_rows, plan_of, rows_of
-from tests.support.shapes import UNUSABLE, box, line, numbered, scattered
+from tests.support.shapes import UNUSABLE, box, line, numbered, path, scattered
 
 
 @pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 300])
@@ -91,3 +92,21 @@ def test_latest_takes_null_as_least(spark):
     rows = [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (None, None, None), (None, None, "")]
     table = small_table(spark, rows, "key int, version int, note string")
     assert_same_rows(latest(table, ["key"], ["version"]), [(1, 2, "b"), (None, None, "")])
+
+
+@pytest.mark.parametrize("copies", [3, 400])
+def test_an_exact_touch_with_a_pile_counts_however_high_the_pile_is(spark, copies):
+    def polygon(site, *corners):
+        moved = [(400_000 + 10_000 * site + x, 350_000 + y) for x, y in (*corners, corners[0])]
+        return f"POLYGON ({path(moved)})"
+
+    texts = []
+    for site in range(8):
+        texts += [polygon(site, (-500, -500), (700, -500), (700, 600), (-500, 200))] * copies
+        texts += [polygon(site, (-500, -500), (700, -500), (700, 131 + site), (-500, 277))] * copies
+        texts += [polygon(site, (-50, 350), (-48, 390), (-52, 390))]
+    shapes = numbered(spark, [*texts, polygon(0, (10, 370.00001), (12, 400), (8, 400))])
+    patches = connected_components(shapes.selectExpr("bigint(id) id"), touching_links(shapes, "id"))
+    assert sorted(Counter(row.component for row in patches.collect()).values()) == [1] + [
+        2 * copies + 1
+    ] * 8
