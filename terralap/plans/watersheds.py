@@ -11,6 +11,7 @@ from terralap.operators.census import take_census
 from terralap.operators.coverage import layered_cover, zonal_area, zonal_cover
 from terralap.operators.groups import union_all
 from terralap.operators.join import counted_join, spatial_join
+from terralap.operators.sampling import sampled_share
 from terralap.operators.tiling import Tiling
 from terralap.plans.overlaps import shared_area
 from terralap.plans.selections import (
@@ -118,13 +119,8 @@ def authority_main_watershed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_disturbed_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each watershed that was ever harvested or is under road, for screening."""
+    """Estimate the share of each watershed that was ever harvested or is under road."""
     tables = ParquetTables(spark, data_dir)
-    watersheds = watershed_zones(tables)
     covers = union_all([layer.select(tables.layer(name)) for name in ("cutblocks", "road_buffers")])
-    share = F.least(or_zero("covered_m2") / F.col("area_m2"), F.lit(1.0))
-    return (
-        watersheds.select(WATERSHED_ID, layer.area().alias("area_m2"))
-        .join(zonal_area(watersheds, WATERSHED_ID, covers), WATERSHED_ID, "left")
-        .select(WATERSHED_ID, F.round(share, 6).alias("disturbed_share"))
-    )
+    shares = sampled_share(watershed_zones(tables), WATERSHED_ID, covers)
+    return shares.withColumnRenamed("share", "disturbed_share")
