@@ -9,12 +9,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyarrow.fs import FileSystem
 
 Range = tuple[int, int]
 
 _WKB_POINT, _WKB_LINE, _WKB_POLYGON, _WKB_MULTI = 1, 2, 3, 3
-_BLOCK_BYTES = 256 << 10
+# Reading over a gap of this many bytes is cheaper than asking the storage twice.
+_BRIDGED_BYTES = 16 << 10
 _EPSG_CODE = re.compile(r'\b(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d{1,9})\b', re.IGNORECASE)
 
 # The shape type codes of both formats, and those among them that have Z.
@@ -39,6 +39,10 @@ class CutShort(ValueError):
     """A file ends before the place that its header or index points to."""
 
 
+class NotFetched(Exception):
+    """Spark has yet to read some of the bytes that were asked for."""
+
+
 class Record(NamedTuple):
     """A feature: its number in the file, its attributes as text, and its shape as WKB."""
 
@@ -48,26 +52,36 @@ class Record(NamedTuple):
 
 
 class FileParts:
-    """A file of which some byte ranges are at hand. With none, it is read from its path."""
+    """A file of which some byte ranges are at hand. It notes all ranges that are ``asked`` for.
+
+    Of a file that is ``in_place``, Spark can fetch further ranges between two steps.
+    """
 
-    def __init__(self, path: str, length: int, starts: list[int], parts: list[bytes]):
-        self.path, self.length, self.starts, self.parts = path, length, starts, parts
-        self.in_place = not parts
+    def __init__(self, path: str, length: int, in_place: bool, parts: list[dict]):
+        self.path, self.length, self.in_place = path, length, in_place
+        self._starts = [part["start"] for part in parts]
+        self._parts = [part["content"] for part in parts]
+        self.asked: list[Range] = []
 
     def require(self, length: int) -> None:
         """Fail unless the file is at least this long."""
         if self.length < length:
             raise CutShort(f"{self.path} has {self.length} of {length} bytes")
 
+    def expect(self, ranges: Sequence[Range]) -> None:
+        """Announce ranges that are about to be read, so that they are fetched together."""
+        self.asked += ranges
+
     def read(self, start: int, size: int) -> bytes:
         """Return a range of the file."""
         self.require(start + size)
-        index = bisect.bisect_right(self.starts, start) - 1
-        if index < 0 or start + size > self.starts[index] + len(self.parts[index]):
-            block = start - start % _BLOCK_BYTES
-            self.starts, self.parts, index = [block], [self._fetch(block, _BLOCK_BYTES + size)], 0
-        offset = start - self.starts[index]
-        return self.parts[index][offset : offset + size]
+        self.asked.append((start, size))
+        index = bisect.bisect_right(self._starts, start) - 1
+        if index < 0 or start + size > self._starts[index] + len(self._parts[index]):
+            error = NotFetched if self.in_place and start >= 0 else ValueError
+            raise error(f"Bytes {start} to {start + size} of {self.path} are not at hand")
+        offset = start - self._starts[index]
+        return self._parts[index][offset : offset + size]
 
     def unpack(self, layout: str, start: int) -> tuple:
         """Read the values of a ``struct`` layout."""
@@ -78,28 +92,20 @@ class FileParts:
         return self.read(0, self.length).decode("utf-8-sig", "replace").strip()
 
     def excerpt(self, ranges: Iterable[Range]) -> dict:
-        """Describe the file with only some (start, size) ranges, to send it to another task."""
+        """Describe the file with only some (start, size) ranges, to send it to another task.
+
+        The bytes of a file that is in place stay there, until that task needs them.
+        """
         merged: list[list[int]] = []
-        for start, size in [] if self.in_place else sorted(ranges):
-            if merged and start <= merged[-1][1]:
+        for start, size in sorted(ranges):
+            if merged and start <= merged[-1][1] + self.in_place * _BRIDGED_BYTES:
                 merged[-1][1] = max(merged[-1][1], start + size)
-            else:
+            elif 0 <= start <= start + size <= self.length:
                 merged.append([start, start + size])
-        merged = [[start, min(end, self.length)] for start, end in merged if start <= self.length]
-        return {
-            "path": self.path,
-            "length": self.length,
-            "starts": [start for start, _ in merged],
-            "parts": [self.read(start, end - start) for start, end in merged],
-        }
-
-    def _fetch(self, start: int, size: int) -> bytes:
+        parts = [{"start": start, "size": min(end, self.length) - start} for start, end in merged]
         if not self.in_place:
-            raise ValueError(f"A record of {self.path} points outside itself")
-        root = re.match(r"(\w+:(//[^/]*)?)?", self.path)[0]
-        system, base = FileSystem.from_uri(f"{root}/")
-        with system.open_input_file(base.rstrip("/") + self.path[len(root) :]) as file:
-            return file.read_at(size, start)
+            parts = [part | {"content": self.read(**part)} for part in parts]
+        return {"path": self.path, "length": self.length, "in_place": self.in_place, "parts": parts}
 
 
 class Source(Protocol):
@@ -111,6 +117,7 @@ class Source(Protocol):
     geometry_field: str | None
     srid: int | None
     fields: list[tuple[str, str]]
+    warning: str | None
 
     def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""

@@ -1,4 +1,8 @@
-"""The steps of reading GIS files that run inside tasks, on Arrow batches."""
+"""The steps of reading GIS files that run inside tasks, on Arrow batches.
+
+These steps never touch the storage. Where they lack bytes of a large file they name the ranges, and
+Spark fetches those and runs the step again.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +11,35 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terralap.session import ship_with_tasks
+from terralap.operators.groups import union_all
+from terralap.session import checkpoint, ship_with_tasks, shuffle_partitions
 from terralap.sources import file_parts, geodatabase, shapefile
-from terralap.sources.file_parts import DECODING_ERRORS, CutShort, FileParts, MissingFile, Source
+from terralap.sources.file_parts import (
+    DECODING_ERRORS,
+    CutShort,
+    FileParts,
+    MissingFile,
+    NotFetched,
+    Source,
+)
+from terralap.sources.folders import read_range
 
 ship_with_tasks(__name__, file_parts.__name__, geodatabase.__name__, shapefile.__name__)
 
 SHAPEFILE, GEODATABASE = "shapefile", "geodatabase"
 SOUND = "sound"
+# So much of a large file is fetched unasked, since it nearly always holds all headers.
+HEAD_BYTES = 16 << 10
 
 _DECODERS = {SHAPEFILE: shapefile.Shapefile, GEODATABASE: geodatabase.GeodatabaseTable}
-_FILES = """array<struct<
-    ending: string, path: string, length: bigint, starts: array<bigint>, parts: array<binary>>>"""
-_ENTRIES = "base string, table_number bigint, layer_name string"
+_WAITING = "waiting"
+_FILES = """array<struct<ending: string, path: string, length: bigint, in_place: boolean,
+    parts: array<struct<start: bigint, size: bigint, content: binary>>>>"""
 _CHUNKS = f"""source string, layer_name string, format string, table_number bigint,
     status string, detail string, srid int, geometry_kind string, geometry_field string,
     row_count bigint, fields array<struct<name: string, type: string>>,
@@ -32,28 +48,59 @@ _RECORDS = """source string, layer_name string, format string, record_number big
     attributes map<string, string>, shape binary"""
 
 
-def read_catalogs(catalogs: DataFrame) -> DataFrame:
+def read_catalogs(catalogs: DataFrame, in_place: bool) -> DataFrame:
     """List the tables that each geodatabase's catalog names.
 
     A catalog that can't be read lists only itself, without a name, so that it is reported.
     """
-    return _flat_map(catalogs, _catalog_entries, _ENTRIES, rows_per_batch=4096)
+    entries = f"base string, table_number bigint, layer_name string, status string, files {_FILES}"
+    step = partial(_flat_map, expand=_catalog_entries, schema=entries, rows_per_batch=4096)
+    return _until_fetched(catalogs, step, in_place).drop("status", "files")
 
 
-def split_sources(sources: DataFrame, records_per_chunk: int) -> DataFrame:
-    """Check each source's headers, and cut the sound ones into chunks that decode on their own.
+def split_sources(sources: DataFrame, records_per_chunk: int, in_place: bool) -> DataFrame:
+    """Check each source's headers, and cut the readable ones into chunks that decode on their own.
 
     Every source gives at least one row, the one whose ``first_slot`` is 0. With no records per
-    chunk, that is its only row.
+    chunk, that is its only row. Only readable sources have ``fields``. ``in_place`` says whether
+    some files may have come without their bytes.
     """
     split = partial(_chunks, records_per_chunk=records_per_chunk)
-    return _flat_map(sources, split, _CHUNKS, rows_per_batch=32)
+    step = partial(_flat_map, expand=split, schema=_CHUNKS, rows_per_batch=32)
+    return _until_fetched(sources, step, in_place)
 
 
 def decode_chunks(chunks: DataFrame) -> DataFrame:
     """Return a row per record, with its attributes as text and its shape as WKB."""
     needed = chunks.select("source", "layer_name", "format", "first_slot", "end_slot", "files")
-    return _flat_map(needed, _records, _RECORDS, rows_per_batch=4096)
+    return _flat_map(_fetched(needed), _records, _RECORDS, rows_per_batch=4096)
+
+
+def _until_fetched(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], in_place: bool
+) -> DataFrame:
+    """Repeat a step for the rows that wait. Each time they get one pointer further."""
+    if not in_place:
+        return step(rows)
+    finished = []
+    while True:
+        outcome = checkpoint(step(_fetched(rows)))
+        waits = outcome["status"].eqNullSafe(_WAITING)
+        finished.append(outcome.where(~waits))
+        if outcome.where(waits).isEmpty():
+            return union_all(finished)
+        rows = outcome.where(waits).repartition(shuffle_partitions(rows.sparkSession), "files")
+
+
+def _fetched(rows: DataFrame) -> DataFrame:
+    def filled(file: Column) -> Column:
+        def with_content(part: Column) -> Column:
+            stored = read_range(rows.sparkSession, file["path"], part["start"], part["size"])
+            return part.withField("content", F.coalesce(part["content"], stored))
+
+        return file.withField("parts", F.transform(file["parts"], with_content))
+
+    return rows.withColumn("files", F.transform("files", filled))
 
 
 def _flat_map(
@@ -71,24 +118,38 @@ def _flat_map(
     return rows.mapInArrow(run, struct)
 
 
-def _open(file_format: str, files: list[dict]) -> tuple[Source, dict[str, FileParts]]:
-    """Open a source. Of two files with one ending, the later in the list is taken."""
-    by_ending = {
-        file["ending"]: FileParts(file["path"], file["length"], file["starts"], file["parts"])
-        for file in files
-    }
+def _by_ending(files: list[dict]) -> dict[str, FileParts]:
+    """Take the later of two files with one ending. If one file is in place, all of them are."""
+    in_place = any(file["in_place"] for file in files)
+    return {f["ending"]: FileParts(f["path"], f["length"], in_place, f["parts"]) for f in files}
+
+
+def _open(file_format: str, files: dict[str, FileParts]) -> Source:
     decoder = _DECODERS[file_format]
-    if missing := [f".{ending}" for ending in decoder.NEEDED if ending not in by_ending]:
+    if missing := [f".{ending}" for ending in decoder.NEEDED if ending not in files]:
         raise MissingFile(f"There is no {' and no '.join(missing)}")
-    return decoder(by_ending), by_ending
+    return decoder(files)
+
+
+def _waiting(row: dict, files: dict[str, FileParts], whole: bool = False) -> dict:
+    def wanted(file: FileParts) -> dict:
+        head = file.length if whole else min(file.length, HEAD_BYTES)
+        return file.excerpt([(0, head), *file.asked])
+
+    excerpts = [{"ending": ending} | wanted(file) for ending, file in files.items()]
+    return row | {"status": _WAITING, "files": excerpts}
 
 
 def _catalog_entries(catalog: dict) -> Iterator[dict]:
+    files = _by_ending(catalog["files"])
     try:
-        table, _ = _open(GEODATABASE, catalog["files"])
+        table = _open(GEODATABASE, files)
         position = _column_names(table).index("name")
         names = {row.number: row.values[position] for row in table.records(range(table.slot_count))}
         entries = [(number, name) for number, name in names.items() if name]
+    except NotFetched:
+        yield _waiting(catalog, files, whole=True)
+        return
     except DECODING_ERRORS:
         entries = [(catalog["table_number"], None)]
     for number, name in entries:
@@ -96,40 +157,51 @@ def _catalog_entries(catalog: dict) -> Iterator[dict]:
 
 
 def _chunks(row: dict, records_per_chunk: int) -> Iterator[dict]:
-    identity = row | {"first_slot": 0, "files": None}
+    """Take a source, or one of its chunks that has waited."""
+    files = _by_ending(row["files"])
     try:
-        source, files = _open(row["format"], row["files"])
+        source = _open(row["format"], files)
         if row["layer_name"] is None:
             raise ValueError("The catalog has no names")
+    except NotFetched:
+        yield _waiting(row, files)
+        return
     except DECODING_ERRORS as error:
-        status = {MissingFile: "missing_file", CutShort: "cut_short"}.get(type(error), "unreadable")
-        yield identity | {"status": status, "detail": str(error)}
+        status = {MissingFile: "missing_file", CutShort: "cut_short"}.get(type(error), SOUND)
+        yield row | {"first_slot": 0, "files": None, "status": status, "detail": str(error)}
         return
-    described = identity | {
+    described = row | {
         "status": SOUND,
+        "detail": source.warning,
         "srid": source.srid,
         "geometry_kind": source.geometry_kind,
         "geometry_field": source.geometry_field,
         "row_count": source.row_count,
         "fields": [(name, field[1]) for name, field in zip(_column_names(source), source.fields)],
     }
-    for first in range(0, source.slot_count or 1, records_per_chunk) if records_per_chunk else [0]:
+    headers = {file: list(file.asked) for file in files.values()}
+    firsts = range(0, source.slot_count or 1, records_per_chunk) if records_per_chunk else [0]
+    for first in firsts if row.get("first_slot") is None else [row["first_slot"]]:
         slots = range(first, min(first + records_per_chunk, source.slot_count))
-        excerpts = [
-            {"ending": ending} | files[ending].excerpt(ranges)
-            for ending, ranges in source.ranges(slots).items()
-        ]
-        yield described | {"first_slot": slots.start, "end_slot": slots.stop, "files": excerpts}
+        chunk = described | {"first_slot": slots.start, "end_slot": slots.stop}
+        for file, asked in headers.items():
+            file.asked = list(asked)
+        try:
+            needed = source.ranges(slots)
+        except NotFetched:
+            yield _waiting(chunk, files)
+        else:
+            yield chunk | {"files": [{"ending": e} | files[e].excerpt(needed[e]) for e in needed]}
 
 
 def _records(chunk: dict) -> Iterator[dict]:
-    source, _ = _open(chunk["format"], chunk["files"])
+    source = _open(chunk["format"], _by_ending(chunk["files"]))
     identity = {name: chunk[name] for name in ("source", "layer_name", "format")}
     names = _column_names(source)
     for record in source.records(range(chunk["first_slot"], chunk["end_slot"])):
         yield identity | {
             "record_number": record.number,
-            "attributes": list(zip(names, record.values)),
+            "attributes": [field for field in zip(names, record.values) if field[1] is not None],
             "shape": record.shape,
         }
 

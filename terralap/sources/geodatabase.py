@@ -87,8 +87,14 @@ class _Cursor:
             shift += 7
 
     def steps(self, count: int) -> np.ndarray:
-        """Read signed numbers, whose sign is the seventh bit."""
-        packed = np.array([self.unsigned() for _ in range(count)], np.int64)
+        """Read signed numbers, whose sign is the seventh bit, all at once."""
+        rest = np.frombuffer(self._data, np.uint8, offset=self._at)
+        ends = (rest < 0x80).nonzero()[0][:count] + 1
+        digits = rest[: ends[count - 1]].astype(np.int64) & 0x7F
+        self._at += len(digits)
+        starts = np.concatenate([[0], ends[:-1]])
+        places = np.arange(len(digits)) - starts.repeat(ends - starts)
+        packed = np.add.reduceat(digits << 7 * places, starts)
         sizes = packed & 0x3F | packed >> 7 << 6
         return np.where(packed & 0x40, -sizes, sizes)
 
@@ -98,6 +104,8 @@ class GeodatabaseTable:
 
     NEEDED = ("gdbtable", "gdbtablx")
 
+    warning = None
+
     def __init__(self, files: dict[str, FileParts]):
         self._table, self._index = (files[ending] for ending in self.NEEDED)
         blocks, slots, self._offset_bytes = self._index.unpack("<III", 4)
@@ -123,10 +131,12 @@ class GeodatabaseTable:
 
     def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""
-        rows = (self._record_range(offset) for _, offset in self._offsets(slots))
+        offsets = [offset for _, offset in self._offsets(slots)]
+        self._table.expect([(offset, 4) for offset in offsets])
+        rows = map(self._record_range, offsets)
         trailer = (self._trailer, self._index.length - self._trailer)
         return {
-            "gdbtable": itertools.chain([(0, _TABLE_HEADER_BYTES), self._fields_range], rows),
+            "gdbtable": [(0, _TABLE_HEADER_BYTES), self._fields_range, *rows],
             "gdbtablx": [(0, _INDEX_HEADER_BYTES), self._index_range(slots), trailer],
         }
 

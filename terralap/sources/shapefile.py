@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import codecs
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 
 import numpy as np
 
@@ -22,10 +20,7 @@ from terralap.sources.file_parts import (
     to_wkb,
 )
 
-# Stands in for a .cpg that may still arrive. Text is then read as UTF-8 if it is valid as such,
-# which accented text in the default code page, Windows-1252, hardly ever is.
-CODE_PAGE_TO_COME = "to come"
-
+_DEFAULT_ENCODING = "cp1252"
 _HEADER_BYTES = 100
 _INDEX_ENTRY_BYTES = 8
 _RECORD_HEADER_BYTES = 8
@@ -39,6 +34,7 @@ class Shapefile:
 
     geometry_field = None
     row_count = None
+    warning = None
 
     def __init__(self, files: dict[str, FileParts]):
         self._files = files
@@ -55,8 +51,9 @@ class Shapefile:
         self.geometry_kind = SHAPE_KINDS.get(shp.unpack("<i", 32)[0])
         self.srid = epsg_code(files["prj"].text()) if "prj" in files else None
         code_page = files["cpg"].text() if "cpg" in files else ""
-        self._may_be_utf8 = code_page == CODE_PAGE_TO_COME
-        self._encoding = _encoding("" if self._may_be_utf8 else code_page)
+        self._encoding = _encoding(code_page) or _DEFAULT_ENCODING
+        if code_page and not _encoding(code_page):
+            self.warning = f"{shp.path} is read as Windows-1252, not as {code_page[:40]!r}"
         self.fields: list[tuple[str, str]] = []
         self._columns: list[slice] = []
         for at in range(_FIELD_BYTES, self._rows_start - _FIELD_BYTES, _FIELD_BYTES):
@@ -91,11 +88,7 @@ class Shapefile:
             yield Record(slots[offset] + 1, values, shape)
 
     def _text(self, value: bytes) -> str | None:
-        content = value.rstrip(b" \0")
-        if self._may_be_utf8:
-            with suppress(UnicodeDecodeError):
-                return content.decode("utf-8") or None
-        return content.decode(self._encoding, "replace") or None
+        return value.rstrip(b" \0").decode(self._encoding, "replace") or None
 
     def _index_range(self, slots: range) -> Range:
         return _HEADER_BYTES + slots.start * _INDEX_ENTRY_BYTES, len(slots) * _INDEX_ENTRY_BYTES
@@ -109,12 +102,18 @@ class Shapefile:
         return [(2 * start + _RECORD_HEADER_BYTES, 2 * size) for start, size in entries]
 
 
-def _encoding(code_page: str) -> str:
+def _encoding(code_page: str) -> str | None:
     """A .cpg holds a name, a Windows code page, or the digits of an ISO 8859 part."""
-    name = re.sub(r"(?i)^(ansi|oem|iso)\W*(?=\d)", "", code_page or "1252")
+    name = re.sub(r"(?i)^(ansi|oem|iso)\W*(?=\d)", "", code_page)
     if name.startswith("8859"):
-        return codecs.lookup(f"iso8859-{name[4:].lstrip('-_')}").name
-    return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
+        name = f"iso8859-{name[4:].lstrip('-_')}"
+    elif name.isdigit():
+        name = f"cp{name}"
+    try:
+        b"text".decode(name, "replace")
+    except (LookupError, ValueError):
+        return None
+    return name
 
 
 def _column_type(code: bytes, width: int, decimals: int) -> str:

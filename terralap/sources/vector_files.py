@@ -5,17 +5,18 @@ folders. A *source* is one Shapefile or one geodatabase layer. Spark groups the
 tasks check the headers and cut each source into chunks of records, and the chunks are decoded in
 parallel. So a million small deliveries and one huge file spread equally well.
 
-A source is *damaged* if a needed file is missing, cut short or unreadable. Damaged sources are left
-out and reported. The case of file endings never matters, and stray files are ignored.
+A source is *damaged* if a needed file is missing or cut short. Damaged sources are left out and
+reported, as are complete ones whose headers make no sense. An error of the storage is neither: it
+fails the job. The case of file endings never matters, and stray files are ignored.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,20 @@ from terralap.layer import GEOMETRY
 from terralap.operators.groups import union_all
 from terralap.session import checkpoint, is_small, shuffle_partitions
 from terralap.sources import file_tasks
-from terralap.sources.file_tasks import GEODATABASE, SHAPEFILE, SOUND
+from terralap.sources.file_tasks import GEODATABASE, HEAD_BYTES, SHAPEFILE
 from terralap.sources.workspace import Workspace
 
 SOURCE = "_source"
 RECORD_NUMBER = "_record_number"
+ANY_GEODATABASE = "*"
 # Tables that the imports keep for themselves, and that no delivered layer may overwrite.
 DAMAGED_SOURCES = "damaged_sources"
 DELIVERY_LOG = "delivery_log"
 HELD_FILES = "held_files"
+UNDECODABLE_RECORDS = "undecodable_records"
 
 RECORDS_PER_CHUNK = 1024
-# Larger files don't travel through Spark. Each task reads its own byte ranges from them.
+# Larger files are never shuffled. Each task reads its own byte ranges from them.
 MAX_INLINE_BYTES = 4 << 20
 
 _SHAPEFILE_PART = r"(?is)^(.*[^/])\.(shp|shx|dbf|cpg|prj)\z"
@@ -68,12 +71,15 @@ class VectorPath:
         raise ValueError(f"{path!r} is neither a .shp file nor a layer in a .gdb folder")
 
     def matches(self) -> Column:
-        """Whether a source is this one. A relative path matches in any folder."""
+        """Whether a source is this one. A relative path matches in any folder.
+
+        ``*.gdb`` stands for every geodatabase.
+        """
         stem = F.concat(F.lit("/"), F.expr("left(source, length(source) - 4)"))
         return (
             (F.col("format") == self.format)
             & (F.col("layer_name") == self.layer_name)
-            & stem.endswith("/" + self.stem.lstrip("/"))
+            & (stem.endswith("/" + self.stem.lstrip("/")) | (self.stem == ANY_GEODATABASE))
         )
 
     def file_pattern(self) -> str:
@@ -109,7 +115,7 @@ def list_files(
 
 def table_for(layer_name: str) -> str:
     """Name the table of a delivered layer: like the layer, unless the imports use that name."""
-    taken = layer_name in (DAMAGED_SOURCES, DELIVERY_LOG, HELD_FILES)
+    taken = layer_name in (DAMAGED_SOURCES, DELIVERY_LOG, HELD_FILES, UNDECODABLE_RECORDS)
     return f"{layer_name}_layer" if taken else layer_name
 
 
@@ -145,11 +151,18 @@ class VectorScan:
         layer_names: Collection[str] | None = None,
         file_format: str | None = None,
         records_per_chunk: int = RECORDS_PER_CHUNK,
+        chosen: Column | None = None,
     ) -> VectorScan:
-        """Scan a table of files, or only its sources of some names or of one format."""
+        """Scan a table of files, or only its sources of some names or of one format.
+
+        ``chosen`` is a further condition on ``source``, ``layer_name`` and ``format``.
+        """
         register(files.sparkSession)
         sources = _group_into_sources(files, layer_names, file_format)
-        return cls(checkpoint(file_tasks.split_sources(sources, records_per_chunk)))
+        if chosen is not None:
+            sources = sources.where(chosen | F.isnull("layer_name"))
+        chunks = file_tasks.split_sources(sources, records_per_chunk, _is_listing(files))
+        return cls(chunks if _is_listing(files) else checkpoint(chunks))
 
     def where(self, condition: Column) -> VectorScan:
         """Narrow the scan by a condition on the columns of ``sources``."""
@@ -163,12 +176,12 @@ class VectorScan:
     @property
     def sound_sources(self) -> DataFrame:
         """The sources that can be read."""
-        return self.sources.where(F.col("status") == SOUND)
+        return self.sources.where("fields IS NOT NULL")
 
     @property
     def damaged_sources(self) -> DataFrame:
         """The sources left out, and why. A geodatabase's own catalog has no ``layer_name``."""
-        damaged = self.sources.where(F.col("status") != SOUND)
+        damaged = self.sources.where("fields IS NULL")
         return damaged.select("source", "layer_name", "format", "status", "detail")
 
     @cached_property
@@ -180,17 +193,32 @@ class VectorScan:
                 F.collect_set("fields").alias("schemas"),
                 F.collect_set("srid").alias("srids"),
                 F.expr("sum(end_slot - first_slot) AS slots"),
-                F.expr(f"count_if(status <> '{SOUND}') AS damaged"),
-                F.expr(f"min(source) FILTER (WHERE status <> '{SOUND}') AS example"),
+                F.expr("count_if(fields IS NULL) AS damaged"),
+                F.expr("min(source) FILTER (WHERE fields IS NULL) AS example"),
+                F.expr("min(detail) FILTER (WHERE fields IS NOT NULL) AS warning"),
             )
             .collect()
         )
 
+    @property
+    def layer_names(self) -> set[str]:
+        """The names of all sources, damaged ones included."""
+        return {row.layer_name for row in self._summary} - {None}
+
     def warn_of_damage(self) -> None:
-        """Log how many sources of each name are damaged, with an example."""
+        """Log the damaged sources, unknown code pages and conflicting EPSG codes of each name."""
         for row in self._summary:
             if row.damaged:
                 log.warning("Left out %d damaged sources, such as %s", row.damaged, row.example)
+            if row.warning:
+                log.warning("%s", row.warning)
+            if len(row.srids) > 1:
+                log.warning(
+                    "The sources of %s declare the EPSG codes %s. All rows are kept as they are,"
+                    " in a layer without a code",
+                    row.layer_name,
+                    sorted(row.srids),
+                )
 
     def report_damage(self, workspace: Workspace) -> None:
         """Store the damaged sources in the table ``damaged_sources``, and log a warning."""
@@ -199,7 +227,7 @@ class VectorScan:
 
     def records(self, keep_z: bool = False) -> DataFrame:
         """Decode all sound sources into one layer, with a map of ``attributes`` as text."""
-        chunks = self.chunks.where(F.col("status") == SOUND)
+        chunks = self.chunks.where("fields IS NOT NULL")
         slots = sum(row.slots or 0 for row in self._summary)
         tasks = min(1 + slots // _RECORDS_PER_TASK, shuffle_partitions(chunks.sparkSession))
         chunks = chunks.repartition(tasks, "source", "layer_name", "first_slot")
@@ -229,7 +257,28 @@ class VectorScan:
 def list_sources(files: DataFrame, file_format: str | None = None) -> DataFrame:
     """Describe every source from its headers alone, without decoding or keeping any record."""
     sources = _group_into_sources(files, None, file_format)
-    return _headers(file_tasks.split_sources(sources, records_per_chunk=0))
+    return _headers(file_tasks.split_sources(sources, 0, _is_listing(files)))
+
+
+def report_undecodable(workspace: Workspace, layers: Mapping[str, DataFrame]) -> None:
+    """List the records of loaded layers that could not be decoded in ``undecodable_records``.
+
+    They are corrupt, or hold curves or multipatches. Their rows stay, without a shape.
+    """
+    records = [
+        rows.where(F.col(layer.PROBLEM) == "unreadable")
+        .select(F.lit(name), SOURCE, RECORD_NUMBER)
+        .toDF("table_name", "source", "record_number")
+        for name, rows in layers.items()
+    ]
+    if records and (workspace.exists(UNDECODABLE_RECORDS) or not union_all(records).isEmpty()):
+        if count := workspace.replace(UNDECODABLE_RECORDS, union_all(records)).count():
+            where = f"{workspace.folder}/{UNDECODABLE_RECORDS}"
+            log.warning("%d records could not be decoded; see %s", count, where)
+
+
+def _is_listing(files: DataFrame) -> bool:
+    return "file_length" in files.columns
 
 
 def _headers(chunks: DataFrame) -> DataFrame:
@@ -239,18 +288,20 @@ def _headers(chunks: DataFrame) -> DataFrame:
 def _group_into_sources(
     files: DataFrame, layer_names: Collection[str] | None, file_format: str | None
 ) -> DataFrame:
-    length = "file_length" if "file_length" in files.columns else "bigint(length(file_bytes))"
+    length = "file_length" if _is_listing(files) else "bigint(length(file_bytes))"
     parts = recognise(files).selectExpr(
         "base",
         "table_number",
-        f"""struct(ending, file_path AS path, {length} AS length,
-                   if(file_bytes IS NULL, array(), array(0L)) AS starts,
-                   if(file_bytes IS NULL, array(), array(file_bytes)) AS parts) AS file""",
+        f"""struct(ending, file_path AS path, {length} AS length, file_bytes IS NULL AS in_place,
+                   array(struct(0L AS start,
+                                if(file_bytes IS NULL, least({length}, {HEAD_BYTES}), {length}) AS size,
+                                file_bytes AS content)) AS parts) AS file""",
     )
     if not is_small(files):
         # Files compress so well that adaptive execution would leave many of them to few tasks.
         parts = parts.repartition(shuffle_partitions(files.sparkSession), "base", "table_number")
-    groupers = {SHAPEFILE: _shapefiles, GEODATABASE: _geodatabase_layers}
+    layers = partial(_geodatabase_layers, in_place=_is_listing(files))
+    groupers = {SHAPEFILE: _shapefiles, GEODATABASE: layers}
     sources = union_all(
         [
             group(parts).withColumn("format", F.lit(name))
@@ -281,11 +332,11 @@ def _shapefiles(parts: DataFrame) -> DataFrame:
     )
 
 
-def _geodatabase_layers(parts: DataFrame) -> DataFrame:
+def _geodatabase_layers(parts: DataFrame, in_place: bool) -> DataFrame:
     """Bring each live catalog entry together with its table's files, of which there may be none."""
     files = F.collect_list("file").alias("files")
     catalogs = parts.where(F.col("table_number") == _CATALOG_TABLE).groupBy("base", "table_number")
-    entries = file_tasks.read_catalogs(catalogs.agg(files)).where(
+    entries = file_tasks.read_catalogs(catalogs.agg(files), in_place).where(
         "layer_name IS NULL OR NOT startswith(layer_name, 'GDB_')"
     )
     return (
@@ -303,7 +354,7 @@ def _with_declared_columns(records: DataFrame, declared: list[Row]) -> DataFrame
     return records.select(
         F.col("source").alias(SOURCE),
         F.col("record_number").alias(RECORD_NUMBER),
-        *[_typed(F.col("attributes")[name], kind).alias(name) for name, kind in fields.items()],
+        *[typed(F.col("attributes")[name], kind).alias(name) for name, kind in fields.items()],
         *layer.HELPERS,
         layer.as_geometry(F.col(GEOMETRY), srids.pop() if len(srids) == 1 else layer.UNKNOWN_SRID),
     )
@@ -322,8 +373,11 @@ def _merge_schemas(schemas: list[list[Row]]) -> dict[str, str]:
     return merged
 
 
-def _typed(text: Column, kind: str) -> Column:
+def typed(text: Column, kind: str) -> Column:
     """Convert a field's text. Fillers for an unknown value, such as '?' or '****', become null."""
+    if kind == "boolean":
+        letter = F.upper(F.trim(text))
+        return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)
     if kind == "date":
         text = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)$", "$1-$2-$3")
     return F.unhex(text) if kind == "binary" else text.try_cast(kind)

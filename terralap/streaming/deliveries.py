@@ -4,8 +4,8 @@ The files of a source may come in any order and in different batches. They wait
 ``held_files`` until the source is complete. The table ``delivery_log`` has a row per source, which
 says that it was imported, or why it is still held back.
 
-A Shapefile doesn't wait for its optional files. Without a .cpg so far, each text is read as UTF-8
-if it is valid as such, and else as Windows-1252.
+A Shapefile doesn't wait for its .cpg or .prj. Its files are held for as long as one of the two is
+missing, and if that arrives, the source is read again and replaces its stored rows.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terralap import layer
 from terralap.layer import GEOMETRY
 from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import checkpoint, run_together
-from terralap.sources.file_tasks import GEODATABASE, SOUND
-from terralap.sources.shapefile import CODE_PAGE_TO_COME
+from terralap.sources.file_tasks import GEODATABASE
 from terralap.sources.tables import ParquetTables
 from terralap.sources.vector_files import (
     DELIVERY_LOG,
@@ -31,10 +31,14 @@ from terralap.sources.vector_files import (
     recognise,
     table_for,
 )
-from terralap.sources.workspace import Workspace
+from terralap.sources.workspace import APPENDS_PER_REWRITE, Workspace
 from terralap.streaming.batches import BATCH, start_batches
 
 _SOURCE_KEYS = ["source", "layer_name"]
+_FILE_KEYS = ["base", "table_number"]
+_LOG = f"""source string, layer_name string, base string, table_number bigint, status string,
+    detail string, srid int, imported boolean, final boolean, row_count bigint,
+    null_geometry_count bigint, undecodable_count bigint, {BATCH} int"""
 
 log = logging.getLogger(__name__)
 
@@ -51,39 +55,50 @@ def import_arrivals(files: DataFrame, batch: int, workspace: Workspace) -> None:
     if workspace.has_batch(DELIVERY_LOG, batch):
         return
     arrived = recognise(files).withColumn(BATCH, F.lit(batch))
-    scan = _scan_new_sources(arrived, workspace)
+    known = workspace.read_or_empty(DELIVERY_LOG, _LOG)
+    at_hand = _with_held_files(arrived, workspace)
+    scan = VectorScan.of(at_hand)
+    if workspace.exists(DELIVERY_LOG):
+        scan = VectorScan(checkpoint(scan.chunks.join(known.where("final"), _SOURCE_KEYS, "anti")))
     layers = scan.to_layers(keep_z=True)
-    additions = [(table_for(name), features) for name, features in layers.items()]
-    additions.append((HELD_FILES, _still_needed(arrived, scan)))
-    run_together(
-        workspace.spark, *[partial(workspace.append, name, rows, batch) for name, rows in additions]
-    )
-    counts = [
-        features.groupBy(F.col(SOURCE).alias("source"), F.lit(name).alias("layer_name")).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(GEOMETRY)).alias("null_geometry_count"),
-        )
-        for name, features in layers.items()
-    ]
-    outcomes = scan.sources.selectExpr(
-        *_SOURCE_KEYS, "status", "detail", "0L AS row_count", "0L AS null_geometry_count"
-    )
-    entries = (
-        union_all([outcomes, *counts])
-        .groupBy(*_SOURCE_KEYS)
-        .agg(*[F.max(name).alias(name) for name in outcomes.drop(*_SOURCE_KEYS).columns])
-        .withColumn(BATCH, F.lit(batch))
-    )
+    entries = checkpoint(_log_entries(scan, layers, at_hand).withColumn(BATCH, F.lit(batch)))
+    merged_log = latest(union_all([known, entries]), _SOURCE_KEYS, [BATCH])
+    codes = dict(merged_log.groupBy("layer_name").agg(F.collect_set("srid")).collect())
+    revised = known.where("imported").join(entries.where("imported"), _SOURCE_KEYS, "semi")
+    revised_names = {name for (name,) in revised.select("layer_name").distinct().collect()}
+
+    def store(name: str) -> None:
+        table, rows = table_for(name), layers[name]
+        srid = codes[name][0] if len(codes[name]) == 1 else layer.UNKNOWN_SRID
+        if len(codes[name]) > 1:
+            log.warning("The sources of %s declare the EPSG codes %s", name, sorted(codes[name]))
+        write = workspace.append
+        if workspace.exists(table):
+            stored = workspace.read(table)
+            if name in revised_names or layer.srid_of(stored) != srid:
+                outdated = revised.where(F.col("layer_name") == name).select("source").toDF(SOURCE)
+                rows = union_all([stored.join(outdated, SOURCE, "anti"), rows])
+                write = workspace.replace
+        write(table, layer.with_srid(rows, srid), batch=batch)
+
+    def hold_files() -> None:
+        write, files = workspace.append, arrived
+        if batch % APPENDS_PER_REWRITE == 0 and workspace.exists(HELD_FILES):
+            write, files = workspace.replace, union_all([workspace.read(HELD_FILES), arrived])
+        finished = merged_log.where("final").select(*_FILE_KEYS)
+        write(HELD_FILES, filter_by_keys(files, finished, "left_anti"), batch=batch)
+
+    run_together(workspace.spark, hold_files, *[partial(store, name) for name in layers])
     workspace.upsert(DELIVERY_LOG, entries, _SOURCE_KEYS, [BATCH], batch)
 
 
 def held_back_sources(workspace: Workspace) -> DataFrame:
     """The sources that are still incomplete or damaged, and why."""
-    entries = workspace.read(DELIVERY_LOG)
+    entries = workspace.read_or_empty(DELIVERY_LOG, _LOG)
     # The entry of a catalog that was incomplete is over once it has named any layer.
     listed = entries.where("layer_name IS NOT NULL").select(F.col("source").alias("listed"))
     return (
-        entries.where(F.col("status") != SOUND)
+        entries.where("NOT imported")
         .join(listed, F.expr("layer_name IS NULL AND source = listed"), "left_anti")
         .select(*_SOURCE_KEYS, "status", "detail")
     )
@@ -98,39 +113,47 @@ def stream_import_deliveries(
     start_delivery_import(files, store).awaitTermination()
     if count := held_back_sources(store).count():
         log.warning("%d sources stay damaged; see %s/%s", count, store.folder, DELIVERY_LOG)
-    imported = store.read(DELIVERY_LOG).where(F.col("status") == SOUND)
+    imported = store.read_or_empty(DELIVERY_LOG, _LOG).where("imported")
+    if count := imported.agg(F.sum("undecodable_count")).first()[0]:
+        log.warning("%d records could not be decoded; see %s/%s", count, store.folder, DELIVERY_LOG)
     return imported.select(*_SOURCE_KEYS, "row_count", "null_geometry_count")
 
 
-def _scan_new_sources(arrived: DataFrame, workspace: Workspace) -> VectorScan:
+def _with_held_files(arrived: DataFrame, workspace: Workspace) -> DataFrame:
     if not workspace.exists(DELIVERY_LOG):
-        return _scan(arrived)
+        return arrived
     held = workspace.read(HELD_FILES, matching=arrived.select("base"))
-    files = latest(union_all([arrived, held]), ["file_path"], [BATCH, "modified_at"])
-    imported = workspace.read(DELIVERY_LOG).where(F.col("status") == SOUND)
-    chunks = _scan(files).chunks.join(imported, _SOURCE_KEYS, "left_anti")
-    return VectorScan(checkpoint(chunks))
-
-
-def _scan(files: DataFrame) -> VectorScan:
-    """Scan files, allowing for the code pages that haven't arrived."""
-    declared = files.where("ending = 'cpg'").select("base")
-    undeclared = files.where("ending = 'dbf'").join(declared, "base", "left_anti")
-    content = F.lit(CODE_PAGE_TO_COME.encode())
-    stand_ins = undeclared.withColumns(
-        {
-            "file_path": F.expr("base || '.cpg'"),
-            "file_bytes": content,
-            "file_length": F.length(content),
-        }
+    return checkpoint(latest(union_all([arrived, held]), ["file_path"], [BATCH, "modified_at"]))
+
+
+def _log_entries(scan: VectorScan, layers: dict[str, DataFrame], files: DataFrame) -> DataFrame:
+    """Describe each scanned source. It is ``final`` once no further file could change its rows."""
+    in_geodatabase = f"format = '{GEODATABASE}'"
+    optional = files.where("ending IN ('cpg', 'prj')").groupBy("base")
+    outcomes = (
+        scan.sources.selectExpr("*", f"if({in_geodatabase}, source, left(source, length(source) - 4)) base")
+        .join(optional.agg(F.expr("min(ending) <> max(ending) AS has_both")), "base", "left")
+        .selectExpr(
+            *_SOURCE_KEYS,
+            *_FILE_KEYS,
+            "status",
+            "detail",
+            "srid",
+            "fields IS NOT NULL AS imported",
+            f"imported AND ({in_geodatabase} OR has_both IS TRUE) AS final",
+            *[f"0L AS {kind}_count" for kind in ("row", "null_geometry", "undecodable")],
+        )
     )
-    return VectorScan.of(files.union(stand_ins.select(files.columns)))
-
-
-def _still_needed(arrived: DataFrame, scan: VectorScan) -> DataFrame:
-    """Leave out the files of the sources imported now. A catalog stays, for layers yet to come."""
-    base = F.when(F.col("format") == GEODATABASE, F.col("source")).otherwise(
-        F.expr("left(source, length(source) - length('.shp'))")
+    counts = [
+        features.groupBy(F.col(SOURCE).alias("source"), F.lit(name).alias("layer_name")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(GEOMETRY)).alias("null_geometry_count"),
+            F.count_if(F.col(layer.PROBLEM) == "unreadable").alias("undecodable_count"),
+        )
+        for name, features in layers.items()
+    ]
+    return (
+        union_all([outcomes, *counts])
+        .groupBy(*_SOURCE_KEYS)
+        .agg(*[F.max(name).alias(name) for name in outcomes.drop(*_SOURCE_KEYS).columns])
     )
-    used = scan.sound_sources.select(base.alias("base"), "table_number")
-    return filter_by_keys(arrived, used, "left_anti")

@@ -42,6 +42,7 @@ def stream_dissolve_by_tile(
     store = Workspace(spark, workspace)
     buffers = ParquetTables(spark, data_dir).stream("road_buffers")
     start_road_footprints(buffers, store).awaitTermination()
-    return store.read(ROAD_FOOTPRINTS).select(
+    schema = f"map_tile string, {FEATURE_COUNT} bigint, geometry binary"
+    return store.read_or_empty(ROAD_FOOTPRINTS, schema).select(
         "map_tile", F.col(FEATURE_COUNT).alias("buffer_count"), *union_measures()
     )

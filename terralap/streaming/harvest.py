@@ -1,7 +1,8 @@
 """Alerts and totals that follow cutblocks and harvest authorities as they arrive.
 
 A row counts however late it is, so no watermark could ever expire any state. The stored tables are
-therefore the state, and each batch is joined on a grid that is fitted to it.
+therefore the state, and each batch is joined on a grid that is fitted to it. The fixed layer is
+parsed once, when the stream starts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from terralap.plans.selections import (
     pending,
     watershed_zones,
 )
-from terralap.plans.versions import CURRENT_CUTBLOCKS, VERSION_ORDER, as_versions, merge_versions
-from terralap.session import checkpoint
+from terralap.plans.versions import VERSION_ORDER, as_versions
+from terralap.session import checkpoint, kept
 from terralap.sources.tables import ParquetTables, to_layer
 from terralap.sources.workspace import Workspace
 from terralap.streaming.batches import BATCH, start_batches
@@ -32,6 +33,13 @@ from terralap.streaming.batches import BATCH, start_batches
 HABITAT_ALERTS = "habitat_alerts"
 PENDING_BY_MONTH = "pending_by_month"
 HARVEST_TOTALS = "harvest_totals"
+# The versions that are counted in the totals. No other job may write them.
+COUNTED_CUTBLOCKS = "harvest_totals_versions"
+
+_ALERTS = f"""{CUTBLOCK_ID} bigint, harvest_year int, habitat_id bigint, wha_tag string,
+    intrsct_area_ha double"""
+_PENDING = f"month_start date, {WATERSHED_ID} bigint, authority_count bigint, pending_ha double"
+_TOTALS = f"{WATERSHED_ID} bigint, cutblock_count bigint, harvested_ha double"
 
 
 def start_habitat_alerts(
@@ -43,7 +51,7 @@ def start_habitat_alerts(
 ) -> StreamingQuery:
     """Append to ``habitat_alerts`` when a recent cutblock meets a habitat area; none twice."""
     recent = layer.select(to_layer(harvested_since(cutblocks, first_year)), *CUTBLOCK_COLUMNS)
-    areas = layer.select(habitat, F.col("objectid").alias("habitat_id"), "wha_tag")
+    areas = kept(layer.select(habitat, F.col("objectid").alias("habitat_id"), "wha_tag"))
 
     def append_alerts(blocks: DataFrame, batch: int, store: Workspace) -> None:
         shared = rounded_hectares(shared_area()).alias("intrsct_area_ha")
@@ -66,11 +74,11 @@ def start_pending_by_month(
         to_layer(pending(authorities).where("status_at IS NOT NULL")),
         F.trunc(utc_day, "month").alias("month_start"),
     )
-    keys = ["month_start", WATERSHED_ID]
+    keys, zones = ["month_start", WATERSHED_ID], kept(watersheds)
 
     def add_to_totals(arrived: DataFrame, batch: int, store: Workspace) -> None:
         measures = "authority_count", "pending_ha"
-        totals = _totals(counted_join(arrived, watersheds), keys, *measures)
+        totals = _totals(counted_join(arrived, zones), keys, *measures)
         if store.exists(PENDING_BY_MONTH):
             added = checkpoint(totals)
             so_far = store.read(PENDING_BY_MONTH, matching=added.select(*keys))
@@ -88,9 +96,10 @@ def start_harvest_totals(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``harvest_totals``: recent harvest per watershed, by each block's current version."""
+    zones = kept(watersheds)
 
     def write(rows: DataFrame, batch: int, store: Workspace) -> None:
-        apply_revisions(rows, watersheds, store, batch, first_year)
+        apply_revisions(rows, zones, store, batch, first_year)
 
     return start_batches(cutblocks, workspace, HARVEST_TOTALS, write, every)
 
@@ -112,7 +121,7 @@ def apply_revisions(
     if workspace.exists(HARVEST_TOTALS):
         totals = _add_up([totals, workspace.read(HARVEST_TOTALS)], [WATERSHED_ID], *measures)
     workspace.replace(HARVEST_TOTALS, totals.where("cutblock_count > 0"), batch=batch)
-    merge_versions(arrived, workspace, batch)
+    workspace.upsert(COUNTED_CUTBLOCKS, arrived, [CUTBLOCK_ID], VERSION_ORDER, batch)
 
 
 def _totals(pairs: DataFrame, keys: list[str], count: str, area: str) -> DataFrame:
@@ -131,8 +140,8 @@ def _add_up(parts: list[DataFrame], keys: list[str], count: str, area: str) -> D
 def _signed_changes(arrived: DataFrame, workspace: Workspace) -> DataFrame:
     """For the arrived ids: the current version with the ``sign`` 1, and the earlier one with -1."""
     before = arrived.limit(0)
-    if workspace.exists(CURRENT_CUTBLOCKS):
-        before = checkpoint(workspace.read(CURRENT_CUTBLOCKS, matching=arrived.select(CUTBLOCK_ID)))
+    if workspace.exists(COUNTED_CUTBLOCKS):
+        before = checkpoint(workspace.read(COUNTED_CUTBLOCKS, matching=arrived.select(CUTBLOCK_ID)))
     after = latest(union_all([arrived, before]), [CUTBLOCK_ID], VERSION_ORDER)
     return union_all([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
 
@@ -147,7 +156,7 @@ def stream_habitat_harvest_alerts(
     tables, store = ParquetTables(spark, data_dir), Workspace(spark, workspace)
     habitat = tables.layer("habitat_areas")
     start_habitat_alerts(tables.stream("cutblocks"), habitat, store, first_year).awaitTermination()
-    return store.read(HABITAT_ALERTS)
+    return store.read_or_empty(HABITAT_ALERTS, _ALERTS)
 
 
 def stream_pending_area_by_month(
@@ -157,7 +166,7 @@ def stream_pending_area_by_month(
     tables, store = ParquetTables(spark, data_dir), Workspace(spark, workspace)
     authorities = tables.stream("harvest_authorities")
     start_pending_by_month(authorities, watershed_zones(tables), store).awaitTermination()
-    return layer.without_helpers(store.read(PENDING_BY_MONTH))
+    return layer.without_helpers(store.read_or_empty(PENDING_BY_MONTH, _PENDING))
 
 
 def stream_current_harvest_totals(
@@ -170,4 +179,4 @@ def stream_current_harvest_totals(
     tables, store = ParquetTables(spark, data_dir), Workspace(spark, workspace)
     cutblocks = tables.stream("cutblocks")
     start_harvest_totals(cutblocks, watershed_zones(tables), store, first_year).awaitTermination()
-    return store.read(HARVEST_TOTALS)
+    return store.read_or_empty(HARVEST_TOTALS, _TOTALS)
