@@ -1,21 +1,42 @@
-"""Runs a user's own SQL over named layers, with the ``st_*`` functions and a bound AOI."""
+"""Runs a user's own SQL over named layers, with the ``st_*`` functions and a bound AOI.
+
+Spark compares all pairs of rows for ``JOIN ... ON ST_Intersects(...)``. So any two layers also come
+as views that are already joined on their shapes, by the grid join. Their names stand in backticks::
+
+    SELECT roads.road_surface, ST_Length(ST_Intersection(roads.geometry, zones.geometry))
+    FROM `roads JOIN zones`
+
+A view has one struct for each layer. ```a LEFT JOIN b``` keeps the rows of ``a`` without a partner,
+and in ```a JOIN a``` the second struct is called ``other``.
+"""
 
 from __future__ import annotations
 
+import logging
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terralap import layer
 from terralap.functions.registry import register
+from terralap.layer import GEOMETRY
 from terralap.operators.aoi import Aoi
 from terralap.operators.groups import union_all
+from terralap.operators.join import RIGHT_GEOMETRY, spatial_join, spatial_left_join
 from terralap.plans.selections import area_of_interest
-from terralap.sources.tables import ParquetTables
+from terralap.sources.tables import LAYER_TABLES, SRID, ParquetTables
 from terralap.sources.workspace import Workspace
 
+_PAIR_VIEW = re.compile(r"`((\w+) +(?:(LEFT|INNER) +)?JOIN +(\w+))`", re.IGNORECASE)
+_CREATION = re.compile(
+    r"(?:\s|--.*\n)*CREATE\s+(OR\s+REPLACE\s+)?TABLE\s+`?(\w+)`?\s+AS\b", re.IGNORECASE
+)
+
+log = logging.getLogger(__name__)
+
 ROAD_KM_BY_SURFACE = """
     SELECT road_surface AS group_value,
            count(*) AS feature_count,
@@ -51,6 +72,47 @@ TENURE_HA_NEAR_AOI = """
     GROUP BY tenure_status
 """
 
+HARVEST_IN_HABITAT = """
+    SELECT DISTINCT cutblocks.veg_consolidated_cut_block_id, cutblocks.harvest_year,
+           habitat_areas.wha_tag, habitat_areas.feature_notes,
+           round(ST_Area(cutblocks.geometry) / 10000 * 100) / 100 AS ctb_area_ha,
+           round(ST_Area(habitat_areas.geometry) / 10000 * 100) / 100 AS wha_area_ha,
+           round(ST_Intersection_Area(cutblocks.geometry, habitat_areas.geometry) / 10000 * 100)
+               / 100 AS intrsct_area_ha
+    FROM `cutblocks JOIN habitat_areas`
+    WHERE cutblocks.harvest_year >= 2016
+"""
+
+DEFERRAL_PER_WOODLOT = """
+    SELECT woodlots.map_label,
+           round(ST_Area(woodlots.geometry) / 10000 * 100) / 100 AS wdlt_area_ha,
+           sum(round(ST_Intersection_Area(woodlots.geometry, deferral_areas.geometry) / 10000 * 100))
+               / 100 AS ofd_area_ha
+    FROM `woodlots LEFT JOIN deferral_areas`
+    WHERE woodlots.feature_class_skey IN (865, 866) AND woodlots.life_cycle_status_code <> 'RETIRED'
+    GROUP BY ALL
+"""
+
+RETENTION_AT_RISK = (
+    """CREATE TABLE retention AS
+       SELECT * EXCEPT (shape_wkb), ST_FromWKB(shape_wkb) AS geometry
+       FROM project_layers WHERE layer_name = 'habitat_retention'""",
+    """CREATE TABLE pending AS
+       SELECT * EXCEPT (shape_wkt), ST_FromWKT(shape_wkt) AS geometry
+       FROM harvest_authorities WHERE life_cycle_status_code = 'PENDING'""",
+    """CREATE TABLE retention_at_risk AS
+       WITH shared AS (
+           SELECT pending.map_label,
+                  ST_Collect(ST_Polygons(ST_Intersection(pending.geometry, retention.geometry))) land
+           FROM `pending JOIN retention`
+       ), merged AS (
+           SELECT map_label, count(*) AS pair_count, ST_Union_Agg(land) AS geometry
+           FROM shared GROUP BY map_label
+       )
+       SELECT map_label, pair_count, ST_Area(geometry) AS area_m2, geometry FROM merged""",
+)
+
+OVERLAYS = {"ctb_harvested_wha": HARVEST_IN_HABITAT, "wdlts_ofd": DEFERRAL_PER_WOODLOT}
 SUMMARIES = {
     "road_km": ROAD_KM_BY_SURFACE,
     "woodlot_ha": WOODLOT_HA_BY_DISTRICT,
@@ -67,49 +129,119 @@ def run_sql_batch(
 ) -> dict[str, DataFrame]:
     """Return a lazy result for each named query, in order; optionally without duplicate rows.
 
-    The queries see each layer under its name, with null in place of every unusable shape. They may
-    use ``:wkb_aoi`` and ``:srid``. The session's own views stay as they are.
-
-    A SQL join on a spatial function alone compares all pairs of rows. For large layers, pass the
-    result of ``spatial_join`` as a layer instead.
+    The queries see each layer under its name, with null in place of every unusable shape, and the
+    joined views of any two. They may use ``:wkb_aoi`` and ``:srid``. The session's own views stay
+    as they are. A warning names each query that would compare all pairs of rows.
     """
-    register(spark)
     parameters = {"wkb_aoi": aoi.usable_shape, "srid": aoi.srid} if aoi else {}
-    views = {name: f"terralap_{uuid.uuid4().hex}" for name in layers}
-    scope = ", ".join(f"{layer.quoted(name)} AS (TABLE {view})" for name, view in views.items())
+    results = {name: _query(spark, name, text, layers, parameters) for name, text in texts.items()}
+    return {name: rows.distinct() if distinct else rows for name, rows in results.items()}
 
-    def run(text: str) -> DataFrame:
-        query = f"WITH {scope} (\n{text.rstrip().rstrip(';')}\n)" if scope else text
-        bound = {name: value for name, value in parameters.items() if f":{name}" in text}
-        result = spark.sql(query, args=bound)
-        return result.distinct() if distinct else result
 
-    try:
-        for name, view in views.items():
-            _for_sql(layers[name]).createTempView(view)
-        return {name: run(text) for name, text in texts.items()}
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+def run_sql_script(
+    statements: Sequence[str],
+    workspace: Workspace,
+    inputs: Mapping[str, DataFrame] | None = None,
+    srid: int = layer.UNKNOWN_SRID,
+) -> DataFrame:
+    """Run statements in order over the ``inputs`` and the stored tables; return the last result.
+
+    ``CREATE [OR REPLACE] TABLE name AS query`` stores a result for later statements and runs. If it
+    has a binary ``geometry``, it becomes a 2D layer with the EPSG code ``srid``.
+    """
+    if not statements:
+        raise ValueError("There is no statement to run")
+    for text in statements:
+        used = [name for name in workspace.tables() if name.lower() in text.lower()]
+        layers = {**(inputs or {}), **{name: workspace.read(name) for name in used}}
+        if creation := _CREATION.match(text):
+            may_replace, name = creation.groups()
+            if not may_replace:
+                workspace.require_absent(name)
+            rows = _query(workspace.spark, name, text[creation.end() :], layers, {})
+            if (GEOMETRY, "binary") in [(column.lower(), kind) for column, kind in rows.dtypes]:
+                rows = layer.from_wkb(rows, GEOMETRY, srid)
+            result = layer.without_helpers(workspace.replace(name, rows))
+        else:
+            result = _query(workspace.spark, "The query", text, layers, {})
+    return result
+
+
+def query_workspace(
+    spark: SparkSession, workspace: str, sql: Sequence[str], data_dir: str | None = None
+) -> DataFrame:
+    """Run SQL statements over a workspace, and over the layers in ``data_dir`` if that is given."""
+    tables = ParquetTables(spark, data_dir)
+    inputs = {name: tables.layer(name) for name in LAYER_TABLES if data_dir}
+    return run_sql_script(sql, Workspace(spark, workspace), inputs)
+
+
+def sql_overlay_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two overlap analyses written in SQL: harvest in habitat, and deferral per woodlot."""
+    tables = ParquetTables(spark, data_dir)
+    names = "cutblocks", "habitat_areas", "woodlots", "deferral_areas"
+    return _stacked(run_sql_batch(spark, OVERLAYS, {name: tables.layer(name) for name in names}))
 
 
-def query_workspace(spark: SparkSession, workspace: str, sql: str) -> DataFrame:
-    """Run one SQL text over all the tables of a workspace."""
-    store = Workspace(spark, workspace)
-    layers = {name: store.read(name) for name in store.tables()}
-    return run_sql_batch(spark, {"result": sql}, layers)["result"]
+def sql_build_layers(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Build three layers by SQL, ending in the retention habitat under each pending permit."""
+    tables = ParquetTables(spark, data_dir)
+    inputs = {name: tables.table(name) for name in ("project_layers", "harvest_authorities")}
+    return run_sql_script(RETENTION_AT_RISK, Workspace(spark, workspace), inputs, SRID)
 
 
 def spatial_sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three summaries written in SQL: road length, woodlot land, and tenures near the AOI."""
     tables = ParquetTables(spark, data_dir)
     layers = {name: tables.layer(name) for name in ("roads", "woodlots", "tenures")}
-    results = run_sql_batch(spark, SUMMARIES, layers, area_of_interest(tables))
+    return _stacked(run_sql_batch(spark, SUMMARIES, layers, area_of_interest(tables)))
+
+
+def _stacked(results: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         [rows.select(F.lit(name).alias("query_name"), "*") for name, rows in results.items()]
     )
 
 
+def _query(
+    spark: SparkSession, name: str, text: str, layers: Mapping[str, DataFrame], parameters: dict
+) -> DataFrame:
+    register(spark)
+    by_lower_name = {known.lower(): rows for known, rows in layers.items()}
+    frames = {known: _for_sql(rows) for known, rows in by_lower_name.items()}
+    for view, left, how, right in set(_PAIR_VIEW.findall(text.lower())):
+        if unknown := {left, right} - by_lower_name.keys():
+            raise ValueError(f"There is no layer {min(unknown)!r} for `{view}`")
+        pairs = _pair_view(by_lower_name[left], by_lower_name[right], keep_left=how == "left")
+        frames[view] = pairs.toDF(left, "other" if left == right else right)
+    views = {known: f"terralap_{uuid.uuid4().hex}" for known in frames}
+    scope = ", ".join(f"{layer.quoted(known)} AS (TABLE {view})" for known, view in views.items())
+    query = f"WITH {scope} (\n{text.rstrip().rstrip(';')}\n)" if scope else text
+    try:
+        for known, view in views.items():
+            frames[known].createTempView(view)
+        result = spark.sql(query, args={key: v for key, v in parameters.items() if f":{key}" in text})
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+    if re.search("NestedLoopJoin|Cartesian", result._jdf.queryExecution().sparkPlan().toString()):
+        log.warning("%s compares all pairs of rows; select from `a JOIN b` to join by shape", name)
+    return result
+
+
+def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool) -> DataFrame:
+    """Join two layers, and put the columns of each in a struct."""
+    sides, structs = [], []
+    shapes = layer.if_usable(F.col(GEOMETRY)), F.col(RIGHT_GEOMETRY)
+    for rows, prefix, shape in zip((left, right), ("left_", "partner_"), shapes):
+        names = layer.attributes(rows).columns
+        apart = [layer.named(name).alias(prefix + name) for name in names]
+        sides.append(layer.select(layer.rename_geometry(rows), *apart))
+        restored = [layer.named(prefix + name).alias(name) for name in names]
+        structs.append(F.struct(*restored, shape.alias(layer.geometry_column(rows))))
+    return (spatial_left_join if keep_left else spatial_join)(*sides).select(*structs)
+
+
 def _for_sql(table: DataFrame) -> DataFrame:
     if layer.PROBLEM not in table.columns:
         return table
