@@ -4,7 +4,7 @@ from terralap import layer
 from terralap.functions import st, units
 from terralap.functions.registry import register
 from terralap.operators.aoi import Aoi, clip_to, search_window, within_distance
-from terralap.operators.dissolve import dissolve, dissolve_to_pieces
+from terralap.operators.dissolve import dissolve, dissolve_to_parts, dissolve_to_pieces
 from terralap.operators.join import (
     spatial_anti_join,
     spatial_join,
@@ -14,6 +14,7 @@ from terralap.operators.join import (
 from terralap.operators.nearest import nearest
 from terralap.session import get_session
 from terralap.sources.database import Database
+from terralap.sources.shapefile_export import export_shapefiles
 from terralap.sources.vector_files import read_vector
 from terralap.sources.workspace import Workspace
 
@@ -23,7 +24,9 @@ __all__ = [
     "Workspace",
     "clip_to",
     "dissolve",
+    "dissolve_to_parts",
     "dissolve_to_pieces",
+    "export_shapefiles",
     "get_session",
     "layer",
     "nearest",

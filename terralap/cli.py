@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from terralap import plans, streaming
 from terralap.plans.deliveries import import_files
+from terralap.plans.projects import project_folder_reports
 from terralap.plans.sql import query_workspace
 from terralap.session import get_session
 
@@ -50,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Make a command for each job from its signature and docstring."""
     parser = argparse.ArgumentParser("terralap", description="Vector overlay analysis on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (import_files, query_workspace, *table_jobs().values()):
+    for job in (import_files, project_folder_reports, query_workspace, *table_jobs().values()):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

@@ -27,8 +27,10 @@ from terralap.plans.selections import (
     current_woodlots,
     project_layer,
 )
-from terralap.session import run_together
+from terralap.session import new_folder, run_together
+from terralap.sources.shapefile_export import export_shapefiles
 from terralap.sources.tables import ParquetTables
+from terralap.sources.workspace import Workspace
 
 
 def overlay_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +135,24 @@ def screen_all_aois(
             or_zero(F.sum("deferrals")).alias("deferral_count"),
         )
     )
+
+
+def export_district_shapefiles(
+    spark: SparkSession, data_dir: str, folder: str | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Write all woodlots as Shapefiles, one delivery per district, and read them back."""
+    district = "admin_district_code"
+    woodlots = ParquetTables(spark, data_dir).layer("woodlots")
+    stored = Workspace(spark, workspace).replace("woodlots", woodlots)
+    return export_shapefiles(stored, district, folder or new_folder(spark, "shapefiles")).select(
+        "objectid",
+        district,
+        "map_label",
+        "client_number",
+        "client_name",
+        "feature_class_skey",
+        st.polygon_count(GEOMETRY).alias("polygon_count"),
+        st.hole_count(GEOMETRY).alias("hole_count"),
+        st.area(GEOMETRY).alias("area_m2"),
+        GEOMETRY,
+    )
