@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "500",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # The tests' few rows are to be treated like many.
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -15,7 +15,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 
 from tests.support import plain_geometry as geo
-from tests.support.compare import Sized
+from tests.support.compare import Sized, merged
 from tests.support.shapes import box
 
 TAGS = {f"4-{number}" for number in (*range(281, 289), 306, 307, 312)}
@@ -81,8 +81,8 @@ def cover(features: Iterable[Feature], zone: Feature | None = None) -> float:
 
 
 def union(features: list[Feature]) -> tuple:
-    area = cover(features)
-    return area, len(geo.union_pieces(shapes(features))), Sized(area=area)
+    whole = merged(shapes(features))
+    return whole.area, len(geo.union_pieces(shapes(features))), whole
 
 
 def current_versions(cutblocks: Iterable[Feature]) -> list[Feature]:
@@ -295,10 +295,34 @@ class BruteForce(Layers):
                 totals = (total, None)[::direction]
                 yield sheet, is_total, *[None] * 3, label, area, *[None] * 4, *totals
 
+    def sql_overlay_analyses(self):
+        for row in self.harvested_habitat_overlap():
+            yield "ctb_harvested_wha", *row, None, None, None
+        for row in self.woodlot_deferral_totals():
+            yield "wdlts_ofd", *[None] * 7, *row
+
+    def sql_build_layers(self):
+        pending = [a for a in self.harvest_authorities if a.life_cycle_status_code == "PENDING"]
+        found = pairs(pending, self.project("habitat_retention"))
+        for label, own in grouped(found, lambda pair: pair[0].map_label).items():
+            permits, habitat = map(set, zip(*own))
+            area = float(cover(permits) + cover(habitat) - cover(permits | habitat))
+            yield label, len(own), area, Sized(area, within=(merged(shapes(permits)).bounds,))
+
+    def export_district_shapefiles(self):
+        for w in self.woodlots:
+            texts = w.admin_district_code, w.map_label, w.client_number, w.client_name
+            cut = [(t or "").encode()[:254].decode(errors="ignore").rstrip(" ") or None for t in texts]
+            shape = [None] * 4
+            if not w.problem:
+                rings = list(map(len, w.shape.polygons))
+                shape = len(rings), sum(rings) - len(rings), w.area, merged([w.shape])
+            yield w.id, *cut, w.feature_class_skey, *shape
+
     def overlay_intersection(self):
         for w, d in pairs(self.woodlots, self.deferral_areas):
             area, border = overlap(w, d), geo.border_length(w.shape, d.shape)
-            shape = Sized(area=area) if area else Sized(area=0.0, length=border)
+            shape = Sized(float(area), None if area else border, within=(w.shape.box, d.shape.box))
             yield w.id, d.id, 2 if area else 1 if border else 0, ha(area), shape
 
     def woodlots_near_draft_habitat(self):
@@ -439,7 +463,7 @@ class BruteForce(Layers):
         disturbed = partners(usable(self.habitat_areas), self.harvested + self.road_buffers)
         for h, found in disturbed.items():
             intact = h.area - cover(found, h)
-            yield h.id, h.wha_tag, ha(h.area), ha(intact), Sized(area=intact)
+            yield h.id, h.wha_tag, ha(h.area), ha(intact), Sized(intact, within=(h.shape.box,))
 
     def roadless_habitat(self):
         roads = partners(usable(self.habitat_areas), self.roads, 500)
@@ -447,8 +471,8 @@ class BruteForce(Layers):
 
     def road_footprint_pieces(self):
         for key, buffers in grouped(usable(self.road_buffers), "integrated_road_class_num").items():
-            areas = map(geo.covered, geo.union_pieces(shapes(buffers)))
-            yield from ((key, area, Sized(area=area)) for area in areas)
+            pieces = map(merged, geo.union_pieces(shapes(buffers)))
+            yield from ((key, piece.area, piece) for piece in pieces)
 
     def dissolve_road_buffers(self):
         series = [b for b in usable(self.road_buffers) if (b.map_tile or "").startswith("114")]
@@ -458,7 +482,8 @@ class BruteForce(Layers):
     def clip_roads_to_aoi(self):
         for road, aoi in pairs(self.roads, self.aoi):
             inside = geo.length_inside(road.shape, [aoi.shape])
-            yield road.id, two(road.shape.length), two(inside), Sized(length=inside)
+            clipped = Sized(length=inside, within=(road.shape.box, aoi.shape.box))
+            yield road.id, two(road.shape.length), two(inside), clipped
 
     def watershed_road_density(self):
         for w, roads in partners(usable(self.watersheds), self.distinct_roads).items():

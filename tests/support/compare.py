@@ -3,22 +3,37 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from configparser import ConfigParser
+from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import plain_geometry as geo
 
 
 @dataclass(frozen=True)
 class Sized:
-    """Stands for any valid shape of this area or length, where the vertex order is open."""
+    """Stands for any valid shape of this area or length, where the vertex order is open.
+
+    It must have exactly the ``bounds``, and lie ``within`` each of those boxes.
+    """
 
     area: float | None = None
     length: float | None = None
+    bounds: tuple = ()
+    within: tuple = ()
+
+
+def merged(shapes: list[geo.Shape]) -> Sized:
+    """Stand for the union of polygons."""
+    xmin, ymin, xmax, ymax = zip(*[shape.box for shape in shapes])
+    return Sized(geo.covered(shapes), bounds=(min(xmin), min(ymin), max(xmax), max(ymax)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -27,11 +42,38 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def columns_of(result: DataFrame) -> str:
+    """The names and types of a result's columns."""
+    return ", ".join(map(" ".join, result.dtypes))
+
+
+def promised_columns(job: str) -> str:
+    """The names and types of the columns that a job's users rely on."""
+    promises = ConfigParser()
+    promises.read(Path(__file__).with_name("result_columns.ini"))
+    return " ".join(promises["columns"][job].split())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of all that this thread, and the threads and streams it starts, runs."""
+    plans, mark = [], uuid.uuid4().hex
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setLocalProperty("callSite.long", mark)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setLocalProperty("callSite.long", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+    plans += [run.physicalPlanDescription() for run in runs if run.details() == mark]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Fail unless each actual row matches its own expected row."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
@@ -65,6 +107,11 @@ def _matches(actual, expected) -> bool:
     if isinstance(expected, Sized):
         shape = geo.parse(actual)
         sizes = [(shape.area, expected.area), (shape.length, expected.length)]
+        if shape.problem != "empty":
+            sizes += zip(shape.box, map(float, expected.bounds))
+            for box in expected.within:
+                inner = [*map(max, shape.box[:2], box), *map(min, shape.box[2:], box[2:])]
+                sizes += zip(shape.box, map(float, inner))
         return shape.problem != "invalid" and all(b is None or _matches(a, b) for a, b in sizes)
     if isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-5)

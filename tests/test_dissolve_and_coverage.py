@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from terralap import dissolve, dissolve_to_pieces, layer, st
+from terralap import dissolve, dissolve_to_parts, dissolve_to_pieces, layer, st
 from terralap.operators import coverage
 from terralap.operators.census import CROWDED_ROWS, take_census
 from terralap.operators.dissolve import union_measures
+from terralap.operators.sampling import sampled_share
 from terralap.operators.tiling import TILE, Tiling
 from tests.support import plain_geometry as geo
-from tests.support.compare import Sized, assert_same_rows, plan_of
+from tests.support.compare import Sized, assert_same_rows, merged, plan_of
 from tests.support.shapes import (
     UNUSABLE,
     box,
@@ -46,19 +47,29 @@ def test_dissolve_is_the_same_in_any_steps(polygons, steps):
     assert_same_rows(
         unions.select("kind", "feature_count", *union_measures()),
         [
-            (kind, 2 * len(shapes), area, len(geo.union_pieces(shapes)), Sized(area))
+            (kind, 2 * len(shapes), area, len(geo.union_pieces(shapes)), merged(shapes))
             for kind, shapes in SHAPES.items()
             for area in [geo.covered(shapes)]
         ],
     )
 
 
+def test_roads_that_cross_many_tiles_are_each_merged_on_their_own(spark):
+    rows = [(1, box(90 * step, 50 * road, 100, 10)) for road in range(200) for step in range(40)]
+    buffers = make_layer(spark, rows, "kind int").repartition(3)
+    chains = dissolve_to_parts(buffers, ["kind"], Tiling(1024)).groupBy("chain_id").count()
+    assert [count for _, count in chains.collect()] == [4] * 200
+    pieces = dissolve_to_pieces(buffers, ["kind"], [Tiling(1024)])
+    assert "chain_id" in plan_of(pieces)
+    assert_same_rows(pieces.select(st.area("geometry")), [(36_100.0,)] * 200)
+
+
 def test_pieces_are_whole_across_tile_borders(polygons):
     pieces = dissolve_to_pieces(polygons, ["kind"], [Tiling(64), Tiling(256)])
     assert_same_rows(
         layer.without_helpers(pieces),
         [
-            (kind, Sized(geo.covered(piece)))
+            (kind, merged(piece))
             for kind, shapes in SHAPES.items()
             for piece in geo.union_pieces(shapes)
         ],
@@ -131,3 +142,12 @@ def test_flattened_parts_cover_everything_once(polygons):
     assert sum(shape.area for shape in exposed) == pytest.approx(total)
     assert geo.covered([shape for shape in exposed if shape.area]) == pytest.approx(total)
     assert all(row.exposed == row.polygon for row in parts if row.kind == 2)
+
+
+def test_sampled_shares_see_thin_strips_and_slim_zones(spark):
+    slim = "POLYGON ((0 0, 10 0, 4000 3990, 4000 4000, 0 0))"
+    zones = [box(0, 0, 4096, 4096), slim, box(9000, 0, 10, 10)]
+    strips = [box(128 * n, 0, 6, 4096) for n in range(32)] * 2
+    shares = dict(sampled_share(numbered(spark, zones), "id", numbered(spark, strips, "b")).collect())
+    true = [geo.covered(list(map(geo.parse, strips)), z) / z.area for z in map(geo.parse, zones)]
+    assert shares == {0: pytest.approx(true[0], abs=0.002), 1: round(true[1], 6), 2: 0}

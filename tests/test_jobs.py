@@ -14,14 +14,21 @@ from terralap.cli import table_jobs
 from terralap.session import SMALL_INPUT_SETTING
 from tests.support import small_map
 from tests.support.brute_force import BruteForce, grouped, usable
-from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.compare import (
+    assert_same_rows,
+    columns_of,
+    executed_plans,
+    promised_columns,
+    rows_of,
+)
 
 JOBS = table_jobs()
 
 
 class Outcome(NamedTuple):
     rows: list[tuple]
-    plan: str
+    columns: str
+    plans: list[str]
 
 
 @pytest.fixture(scope="module", params=["small", "empty", "sf0.01"])
@@ -52,8 +59,10 @@ def outcome(spark, folder, pytestconfig):
         session.conf.set("spark.sql.session.timeZone", "America/Vancouver")
 
     def run(job):
-        result = job(session, folder)
-        return Outcome(rows_of(result), plan_of(result))
+        with executed_plans(session) as plans:
+            result = job(session, folder)
+            rows = rows_of(result)
+        return Outcome(rows, columns_of(result), plans)
 
     pool = ThreadPoolExecutor(max_workers=6)
     start = cache(lambda name: pool.submit(run, JOBS[name]))
@@ -74,16 +83,21 @@ def test_job_equals_brute_force(name, outcome, expected):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_never_compares_all_pairs(name, outcome):
-    plan = outcome(name).plan
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_job_has_its_promised_columns(name, outcome):
+    assert outcome(name).columns == promised_columns(name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_step_of_a_job_compares_all_pairs(name, outcome):
+    plan = "".join(outcome(name).plans)
+    assert plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 
 
 def test_disturbed_shares_are_close(outcome, expected):
     true = expected.covered_shares(expected.cutblocks + expected.road_buffers)
     shares = dict(outcome("approx_disturbed_share").rows)
-    assert shares == pytest.approx(true, abs=1e-6)
+    assert shares == pytest.approx(true, abs=0.005)
     assert all(shares[key] == 0 for key in true if true[key] == 0)
 
 

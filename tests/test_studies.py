@@ -13,11 +13,12 @@ from terralap.plans.quality import validate_shapes
 from terralap.plans.roads import dissolve_road_buffers
 from terralap.plans.sql import run_sql_batch
 from terralap.plans.woodlot_report import woodlot_overlap_report
+from terralap.sources.report import CSV_OPTIONS
 from terralap.sources.tables import ParquetTables
 from terralap.sources.workspace import TableExistsError
 from tests.support import plain_geometry as geo
 from tests.support.brute_force import BruteForce
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plans
 from tests.support.shapes import UNUSABLE, box, numbered
 
 
@@ -132,3 +133,21 @@ def test_the_command_line_queries_a_workspace(spark, workspace, capsys):
 def test_the_readme_lists_every_job():
     readme = (Path(cli.__file__).parents[1] / "README.md").read_text("utf-8")
     assert [name for name in cli.table_jobs() if f"`{name}`" not in readme] == []
+
+
+def test_the_habitat_study_reads_each_input_once(spark, small_dir, workspace):
+    with executed_plans(spark) as plans:
+        run_habitat_study(ParquetTables(spark, small_dir), workspace)
+    assert sum("st_inspect" in plan for plan in plans) == 6
+
+
+def test_the_conflict_report_holds_the_returned_rows(spark, small_dir, tmp_path):
+    rows = cli.table_jobs()["tenure_conflict_report"](spark, small_dir, report_folder=str(tmp_path))
+    written = spark.read.options(**CSV_OPTIONS).csv(f"{tmp_path}/*/conflicts", rows.schema)
+    assert_same_rows(written, BruteForce(small_dir).tenure_conflict_report())
+
+
+def test_the_stored_accuracy_is_that_of_the_returned_predictions(spark, data_root, workspace):
+    rows = cli.table_jobs()["infer_road_class"](spark, f"{data_root}/sf0.01", workspace.folder)
+    hits = [row.known_class == row.predicted_class for row in rows.where("role = 'test'").collect()]
+    assert_same_rows(workspace.read("road_class_accuracy"), [(sum(hits) / len(hits), len(hits))])

@@ -20,7 +20,7 @@ from tests.support.compare import Sized, assert_same_rows, rows_of
 from tests.support.shapes import line, path
 
 X, Y = small_map.WEST + 1900, small_map.SOUTH + 100
-FRAME = 2, 1, 49_900.0, Sized(area=49_900.0)
+FRAME = 2, 1, 49_900.0, Sized(area=49_900.0, bounds=(X, Y, X + 200, Y + 600))
 NO_SHAPE = (None,) * 4
 
 
@@ -132,9 +132,15 @@ def test_a_batch_chooses_the_format_by_path_and_skips_what_is_there(spark, small
         ],
     )
     files = ParquetTables(spark, small_dir).table("vector_files")
-    paths = {"fires": "burn_scars.SHP", "wells": "other.gdb/well_sites"}
+    paths = {"fires": "burn_scars.SHP", "wells": "d2/disturbance.gdb/well_sites"}
     again = deliveries.load_layers(files, paths, workspace).select("action", "row_count")
     assert_same_rows(again, [("skipped", 3), ("replaced", 0)])
+    for misspelt in ("burn_scar.shp", "other.gdb/well_sites"):
+        with pytest.raises(ValueError, match=f"No delivered source is called {misspelt}"):
+            deliveries.load_layers(files, {"fires": misspelt}, workspace)
+    with pytest.raises(ValueError, match="wel_sites"):
+        deliveries.load_geodatabase_layer(files, "wel_sites", "shape", workspace)
+    assert workspace.read("fires").count() == 3 and not workspace.exists("wel_sites")
 
 
 @pytest.mark.parametrize("bad", ["a.shp.xml", "old.gdb.txt", "a.shp_old/b", "data.gdb", "a.json"])
@@ -198,12 +204,44 @@ def test_a_delivered_layer_cannot_overwrite_the_damage_report(spark, workspace):
     assert [workspace.read(name).count() for name in workspace.tables()] == [0, 1]
 
 
-def test_a_corrupt_record_stays_as_unreadable(spark):
+def test_a_corrupt_record_stays_as_unreadable_and_is_reported(spark, workspace):
     files = gis.shapefile("pits", gis.POINT, [("N", "N", 2, 0)], [([[(1, 2)]], ["1"])] * 2)
     # Made up for the test: the first record gets an unknown shape type.
     files["pits.shp"] = files["pits.shp"][:108] + b"\x63" + files["pits.shp"][109:]
-    pits = VectorScan.of(files_table(spark, files)).to_layer()
+    deliveries.import_layers(files_table(spark, files), workspace)
+    pits = workspace.read("pits")
     assert_same_rows(pits.select("n", layer.PROBLEM), [(1, "unreadable"), (1, None)])
+    assert_same_rows(workspace.read("undecodable_records"), [("pits", "pits.shp", 1)])
+
+
+def test_odd_logicals_code_pages_and_epsg_codes_lose_no_rows(spark, caplog):
+    fields = [("OPEN", "L", 1, 0), ("NAME", "C", 4, 0)]
+    records = [([[(1, 2)]], [letter, "é"]) for letter in "tYfN10?"]
+    files = gis.shapefile("a/gates", gis.POINT, fields, records, "System")
+    files |= gis.shapefile("b/gates", gis.POINT, fields, [], crs=gis.CRS.replace("3005", "26910"))
+    scan = VectorScan.of(files_table(spark, files))
+    scan.warn_of_damage()
+    assert [row.status for row in scan.sources.collect()] == ["sound"] * 2
+    logicals = True, True, False, False, None, None, None
+    assert_same_rows(layer.attributes(scan.to_layer()), [(value, "é") for value in logicals])
+    assert "'System'" in caplog.text and "[3005, 26910]" in caplog.text
+
+
+def test_large_files_are_read_wherever_spark_reads_and_storage_errors_fail(spark, tmp_path):
+    gis.save(tmp_path, small_map.deliveries())
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.remote.link./in", tmp_path.as_uri())
+    small, large = (
+        VectorScan.of(list_files(session, "viewfs://remote/in/d?", max_inline_bytes=limit))
+        for limit in (10**7, 0)
+    )
+    expected = rows_of(small.to_layer().drop(layer.BBOX))
+    assert len(expected) == 11
+    assert_same_rows(large.to_layer().drop(layer.BBOX), expected)
+    assert_same_rows(large.damaged_sources, rows_of(small.damaged_sources))
+    (tmp_path / "d1/trails.shp").write_bytes(b"")
+    with pytest.raises(Exception, match="EOFException"):
+        large.to_layer().collect()
 
 
 def test_layers_are_read_and_imported_from_a_file_system(spark, tmp_path):
@@ -215,10 +253,17 @@ def test_layers_are_read_and_imported_from_a_file_system(spark, tmp_path):
         read_vector(spark, f"{tmp_path}/d2/trails.SHP")
 
     folder = str(tmp_path / "workspace")
-    with pytest.raises(ValueError, match="no geodatabase"):
-        deliveries.import_files(spark, folder, layer_names=["reservoirs"])
-    sources = [f"{tmp_path}/d1/disturbance.gdb"], ["reservoirs"], [f"{tmp_path}/d1/trails.shp"]
-    deliveries.import_files(spark, folder, *sources)
+    paths = [f"{tmp_path}/d1/disturbance.gdb", f"{tmp_path}/d1/trails.shp"]
+    with pytest.raises(ValueError, match="burn_scars"):
+        deliveries.import_files(spark, folder, paths, ["reservoirs", "burn_scars"])
+    assert not Workspace(spark, folder).tables()
+    assert_same_rows(
+        deliveries.import_files(spark, folder, paths, ["reservoirs", "trails"]),
+        [
+            ("reservoirs", 2, 4, "geometry", 1, 3, 2, 49_900.0, 0.0),
+            ("trails", 3, 4, "geometry", 1, 5, 5, 0.0, 1100.0),
+        ],
+    )
     assert Workspace(spark, folder).tables() == ["damaged_sources", "reservoirs", "trails"]
 
 
