@@ -1,10 +1,10 @@
 """An LSH forest over MinHash signatures (Bawa, Condie and Ganesan, 2005).
 
-Each tree labels a set with a few digits of its signature. Sorted by label, a tree is a trie in which
-every prefix is a range. A set first meets the sets that share its whole label, and then shortens the
-prefix until its chance of having lost a link is within the target. One without matches stops early,
-and one with many goes on, since it has more links to lose. Subtrees are dealt to tasks by the
-shortest prefix that any set may reach, and a crowded subtree is cut into tiles.
+Each tree labels a set with a few digits of its signature. Sorted by label, a tree is a trie in
+which every prefix is a range. A set first meets the sets that share its whole label, and then
+shortens the prefix until its chance of having lost a link is within the target. One without matches
+stops early, and one with many goes on, since it has more links to lose. Subtrees are dealt to tasks
+by the shortest prefix that any set may reach, and a crowded subtree is cut into tiles.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _STEP = 1 << 15
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds a pair of similarity ``threshold`` with a chance of ``recall``, and closer ones surer."""
+    """Finds any pair of similarity ``threshold`` or more with a chance of at least ``recall``."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -90,12 +90,14 @@ class Forest:
         leaves = planted.select("node", "tree", prefix.alias("subtree"))
         shared = leaves.groupBy("subtree").count().where("count > 1")
         blocks = shared.select("subtree", F.ceil(F.col("count") / self.block_rows).alias("blocks"))
-        members = salted_join(leaves, store(blocks), ["subtree"]).join(nodes["node", "digits"], "node")
+        sharing = salted_join(leaves, store(blocks), ["subtree"])
+        members = sharing.join(nodes["node", "digits"], "node")
+        # In a fixed order, a task that runs again picks the same spanning trees.
         return (
             into_tiles(members, "subtree")
             .select(F.xxhash64("subtree", "tile").alias("tile"), "node", "tree", "side", "digits")
             .repartition(shuffle_partitions(nodes.sparkSession), "tile")
-            .sortWithinPartitions("tile")
+            .sortWithinPartitions("tile", "node")
             .mapInArrow(self._search, CANDIDATES)
         )
 
