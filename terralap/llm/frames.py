@@ -44,7 +44,7 @@ def document_key() -> list[Column]:
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack the struct ``row``, in which a corpus's columns were safe from clashes, with a new text."""
+    """Unpack the struct ``row``, which kept a corpus's columns from clashing, with a new text."""
     names = rows.schema["row"].dataType.names
     fields = (text if name.lower() == "text" else F.col("row")[name] for name in names)
     return rows.select(*fields).toDF(*names)

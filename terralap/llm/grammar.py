@@ -122,7 +122,8 @@ class Machine(NamedTuple):
         their steps together. A long run of other words leads back to state 0, and is cut short.
         """
         cues = np.flatnonzero(words)
-        is_fresh = np.append(True, (words[cues[:-1]] == Word.STOP) | (np.diff(cues) > _REPORT_REACH))
+        is_far = np.diff(cues) > _REPORT_REACH
+        is_fresh = np.append(True, (words[cues[:-1]] == Word.STOP) | is_far)
         firsts = np.flatnonzero(is_fresh)
         may_attack = np.isin(words[cues], [Word.INSULT, Word.SLIGHT, Word.HARM])
         matters = np.logical_or.reduceat(may_attack, firsts)

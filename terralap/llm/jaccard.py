@@ -1,7 +1,7 @@
 """Joins a corpus with itself on the Jaccard similarity of word n-grams.
 
-Rows with the same n-grams are counted and go on as one. An LSH ``forest`` proposes links between the
-others, and ``linking`` verifies each on the whole texts, which are shuffled once for that.
+Rows with the same n-grams are counted and go on as one. An LSH ``forest`` proposes links between
+the others, and ``linking`` verifies each on the whole texts, which are shuffled once for that.
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[distinct], np.searchsorted(distinct, arrays.bounds_of(counts))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> Iterator[pa.RecordBatch]:
+def _sign(
+    batches: Iterator[pa.RecordBatch], words: int, forest: Forest
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches, _BATCH_BYTES):
         grams, bounds = _shingle_sets(batch["text"], words)
         is_blank = np.diff(bounds) == 0
@@ -133,7 +135,8 @@ def _compare(texts: pa.Array, words: int, threshold: float) -> Callable[[slice,
         tile = grams[bounds[left.start] : bounds[right.stop]]
         order, height = np.argsort(tile), right.stop - left.start
         counts = np.diff(arrays.run_bounds(tile[order]))
-        holders = arrays.owners(sizes[left.start : right.stop])[order][np.repeat(counts > 1, counts)]
+        repeated = order[np.repeat(counts > 1, counts)]
+        holders = arrays.owners(sizes[left.start : right.stop])[repeated]
         counts = counts[counts > 1]
         both, starts = np.add.outer(sizes[left], sizes[right]), arrays.bounds_of(counts)
         shared = np.zeros(both.shape)

@@ -98,7 +98,8 @@ def link_classes(
 def _tiles(nodes: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
     """Give every pair that is to be checked exactly one tile."""
     crowded = candidates.where("crowded").selectExpr("a", "b", "a AS place")
-    crowds = store(component_labels(crowded).toDF("node", "group").join(nodes["node", "size"], "node"))
+    labels = component_labels(crowded).toDF("node", "group")
+    crowds = store(labels.join(nodes["node", "size"], "node"))
     blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
     sized = with_group_totals(crowds, ["group"], F.least(blocks, F.count("*")).alias("blocks"))
     pairs = (

@@ -1,10 +1,11 @@
 """Approximate search for the largest inner products with an inverted multi-index.
 
 Each half of a vector is quantised by its own codebook, and the pair of centroids is its *cell*
-(Babenko and Lempitsky, 2012). A query takes cells from a heap, by the sum of its two distances, until
-they hold enough entries, and those are reranked exactly. In the order of their cells the entries are
-cut into shards of equal size, which divides a crowded cell. A query goes only to the shards that hold
-its cells, and a busy shard is copied so that each task gets a bounded block of queries.
+(Babenko and Lempitsky, 2012). A query takes cells from a heap, by the sum of its two distances,
+until they hold enough entries, and those are reranked exactly. In the order of their cells the
+entries are cut into shards of equal size, which divides a crowded cell. A query goes only to the
+shards that hold its cells, and a busy shard is copied so that each task gets a bounded block of
+queries.
 """
 
 from __future__ import annotations
@@ -128,11 +129,12 @@ class MultiIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches if len(audit) else ()):
-                yield from _rerank(audit, pa.table(batch), [slice(None)] * len(audit), k).to_batches()
+                everything = [slice(None)] * len(audit)
+                yield from _rerank(audit, pa.table(batch), everything, k).to_batches()
 
         truth = _best(self.entries.mapInArrow(scan, _FOUND), k)
         cells = dict(truth.groupBy("query").agg(F.collect_list("cell")).collect())
-        needs = [self._needs(row["embedding"], cells.get(row["query"], [])) for row in audit.to_pylist()]
+        needs = [self._needs(q["embedding"], cells.get(q["query"], [])) for q in audit.to_pylist()]
         setting, measuring = (np.concatenate([[0], *needs[half::2]]) for half in (0, 1))
         candidates = max(_MIN_CANDIDATES_PER_RESULT * k, math.ceil(np.quantile(setting, recall)))
         measured = 1 - float(np.sum(measuring > candidates)) / max(1, len(measuring) - 1)
@@ -154,7 +156,8 @@ class MultiIndex:
             for batch in batches:
                 cell, row = batch["cell"].to_numpy(), batch["row"].to_numpy()
                 first, end = shared.value[cell], shared.value[cell + 1]
-                position = first + arrays.scramble(row.view(np.uint64)).view(np.int64) % (end - first)
+                draw = arrays.scramble(row.view(np.uint64)).view(np.int64)
+                position = first + draw % (end - first)
                 yield batch.append_column("shard", pa.array(position // shard_rows))
 
         probes = store(

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 
-from terralap.llm.arrays import owners, ranges, run_bounds
+from terralap.llm.arrays import owners, ranges
 from terralap.llm.vectors import k_means, nearest_centres
 
 # A neighbour is left out if one that is kept lies this many times nearer to it.
@@ -78,7 +78,7 @@ def robust_prune(
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Return the ``beam`` nearest points that each query reaches by always going on from the best."""
+    """Return the ``beam`` nearest points that each query reaches by going on from the best."""
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, -1] = True
     best = np.full((len(queries), beam), -1)
@@ -89,7 +89,8 @@ def greedy_search(
         seen[rows[:, None], offered] = True
         measured = np.where(is_new, _distances(points, queries[rows], offered), np.inf)
         order = np.argsort(np.hstack([apart[rows], measured]))[:, :beam]
-        for held, added in (best, np.where(is_new, offered, -1)), (apart, measured), (is_open, is_new):
+        reached = np.where(is_new, offered, -1)
+        for held, added in (best, reached), (apart, measured), (is_open, is_new):
             held[rows] = np.take_along_axis(np.hstack([held[rows], added]), order, 1)
         rows = rows[is_open[rows].any(axis=1)]
         nearest = is_open[rows].argmax(axis=1)

@@ -1,9 +1,9 @@
 """Removes passages that occur more than once in a corpus, exactly, with a sparse suffix array.
 
 A *window* is any ``min_length`` bytes of a text. Each window chooses an *anchor* among its first
-three quarters, by a hash of the bytes there, so equal windows choose the same place and neighbouring
-windows mostly share one. Only the suffixes at anchors are sorted, each with the bytes around it that
-its windows cover:
+three quarters, by a hash of the bytes there, so equal windows choose the same place and
+neighbouring windows mostly share one. Only the suffixes at anchors are sorted, each with the bytes
+around it that its windows cover:
 
 1. Anchors whose leading bytes occur only once can't be part of a repeat, and are left out.
 2. Sampled splitters range-partition the other suffixes by their leading bytes. Equal suffixes are

@@ -64,7 +64,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         .withColumn("random", F.filter(tests, lambda test: test["p"].isNotNull()))
         .withColumn("random", discoveries(F.col("random"), false_discovery_rate))
     )
-    ordered = F.transform(F.sort_array(F.concat(*map(spans, KINDS))), lambda s: s.dropFields("turn"))
+    in_turn = F.sort_array(F.concat(*map(spans, KINDS)))
+    ordered = F.transform(in_turn, lambda span: span.dropFields("turn"))
     # A generator keeps later filters from repeating the search.
     return judged.select("row", F.explode(F.array(ordered)).alias("secrets"))
 
@@ -128,7 +129,7 @@ def _running_totals(values: Column) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """Join the stretches between the spans. Four bytes per character make each cut take no search."""
+    """Join the stretches between the spans. At four bytes per character, no cut needs a search."""
     gaps = F.zip_with(
         F.array_prepend(F.sort_array(spans["end"]), 0),
         F.array_append(F.sort_array(spans["value_start"]), F.length(text)),

@@ -25,7 +25,7 @@ _NODE = ["node", "size", "draw"]
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None = None) -> DataFrame:
-    """Assign each row to a shard. Rows with equal texts are linked, as are ``links`` (``a``, ``b``).
+    """Assign each row to a shard. Equal texts are linked, as are ids ``a``, ``b`` in ``links``.
 
     Returns ``doc_id``, its ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and its gapless
     ``slot`` there, in shuffled order. Each shard is within one document's size of the mean, so a

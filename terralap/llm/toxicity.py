@@ -1,7 +1,7 @@
 """Scores texts for toxicity by the abusive clauses that ``grammar`` matches in them.
 
-Labels teach the grammar more insults, in any language, and calibrate the score. Scoring works row by
-row, without a shuffle, and looks at nothing but the text.
+Labels teach the grammar more insults, in any language, and calibrate the score. Scoring works row
+by row, without a shuffle, and looks at nothing but the text.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 100_000, max_insults: int = 50_000
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1), or ``max_labelled_rows`` drawn from them.
+    """Learn from up to ``max_labelled_rows`` of the ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The model keeps the ``max_insults`` words with the most evidence. Null labels are ignored, and
     an id with conflicting labels counts as toxic. Without both labels, the default model results.
@@ -128,11 +128,12 @@ def _learn_insults(examples: DataFrame, base_rate: float, limit: int) -> pa.Tabl
         strength(F.greatest(clean - 1, F.lit(0)), toxic).alias("without_clean"),
         strength(clean, toxic - 1).alias("without_toxic"),
     )
-    return rated.where("without_clean > 0").orderBy(F.desc("strength"), "word").limit(limit).toArrow()
+    strongest = rated.where("without_clean > 0").orderBy(F.desc("strength"), "word")
+    return strongest.limit(limit).toArrow()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each word's documents by label, and set a bit for each word it follows in toxic ones."""
+    """Count each word's documents by label, and set a bit per word it follows in toxic ones."""
     for batch in arrays.text_batches(batches, _BATCH_BYTES):
         distinct, codes, bounds = _split(batch["text"])
         doc, label = arrays.owners(np.diff(bounds)), batch["toxic"].to_numpy()

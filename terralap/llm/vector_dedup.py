@@ -50,9 +50,9 @@ def near_copy_components(
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine is ``threshold`` or more.
 
-    Returns, per row, ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
-    least id that chains of links reach) and ``kept`` (whether that is its own id). With ``within``,
-    only rows with the same value in that column are compared, and null equals nothing.
+    Returns, per row, ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
+    (the least id that chains of links reach) and ``kept`` (whether that is its own id). With
+    ``within``, only rows with the same value in that column are compared, and null equals nothing.
 
     Vectors that are null, zero, not finite or hold a null link with nothing, nor do vectors of
     different lengths. Repeated rows are linked, and a row with a null id is never kept. Recall is
@@ -82,7 +82,7 @@ def near_copy_components(
             partial(_compare, threshold=threshold),
         )
         classes = store(classes["node", "identity", "copies", "n_links", "class_id"])
-        share = F.try_divide(F.col("n_links") - F.col("copies") + 1, F.col("near") - F.col("copies"))
+        share = F.expr("try_divide(n_links - (copies - 1), near - copies)")
         (measured,) = truth.join(classes, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()
         level = logging.INFO if measured >= recall else logging.WARNING
         _LOG.log(level, "Recall is %.3f with %d neighbours per vector", measured, degree)
@@ -107,12 +107,13 @@ def _cluster_shards(nodes: DataFrame, shard_rows: int) -> DataFrame:
         clusters = F.least(F.ceil(3 * F.col("count") / shard_rows), F.lit(_MAX_CLUSTERS))
         lots = F.ceil(F.col("count") / _ASSIGNED_TOGETHER)
         plans = sizes.withColumns({"clusters": clusters, "lots": lots})
-        crowded = salted_join(rows, plans, ["shard"]).withColumn("draw", F.xxhash64("shard", "vector"))
+        drawn = rows.withColumn("draw", F.xxhash64("shard", "vector"))
+        crowded = salted_join(drawn, plans, ["shard"])
         centres = (
             crowded.where(F.pmod("draw", "count") < F.col("clusters") * _TRAINING_ROWS_PER_CLUSTER)
             .groupBy("shard")
             .applyInArrow(_fit_centres, "parent bigint, lots bigint, centres binary")
-            .select("parent", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("n"), "centres")
+            .selectExpr("parent", "explode(sequence(0, lots - 1)) AS n", "centres")
         )
         dealt = crowded.withColumn("lot", F.pmod("draw", "lots")).groupBy("shard", "lot")
         rows = store(dealt.cogroup(centres.groupBy("parent", "n")).applyInArrow(_assign, _ASSIGNED))
@@ -121,7 +122,8 @@ def _cluster_shards(nodes: DataFrame, shard_rows: int) -> DataFrame:
 def _fit_centres(sample: pa.Table) -> pa.Table:
     points = directions(as_matrix(sample.sort_by("draw")["vector"]))
     centres = k_means(points, sample["clusters"][0].as_py()).tobytes()
-    return pa.table({"parent": sample["shard"][:1], "lots": sample["lots"][:1], "centres": [centres]})
+    first = sample[:1]
+    return pa.table({"parent": first["shard"], "lots": first["lots"], "centres": [centres]})
 
 
 def _assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
@@ -218,7 +220,8 @@ def _audit(nodes: DataFrame, threshold: float, audit_rows: int) -> DataFrame:
         for batch in batches:
             for scope in np.intersect1d(scopes, batch["scope"]):
                 rows = batch.filter(batch["scope"].to_numpy() == scope)
-                points, asked = directions(as_matrix(rows["vector"])), np.flatnonzero(scopes == scope)
+                points = directions(as_matrix(rows["vector"]))
+                asked = np.flatnonzero(scopes == scope)
                 for part in np.array_split(asked, -(-len(asked) // 256)):
                     cosines = directions(as_matrix(sample["vector"].take(part))) @ points.T
                     near[part] += (cosines >= threshold) @ rows["copies"].to_numpy()

@@ -30,7 +30,8 @@ def prose(seed, words):
     """Invent a text. Texts of different seeds share no passage."""
     chance = random.Random(seed)
     syllables = "th er an on re ing ble ou st ea ly ré ö ñ ti wh".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(spelled)
 
 
 def corpus(spark, rows, partitions=3):

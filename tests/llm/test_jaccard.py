@@ -17,7 +17,8 @@ def brute_force(rows):
     sets = [{tuple(w[at : at + 5]) for at in range(max(len(w) - 4, bool(w)))} for w in split]
 
     def linked(a, b):
-        close = sets[a] and 5 * min(len(sets[a]), len(sets[b])) >= 4 * max(len(sets[a]), len(sets[b]))
+        fewer, more = sorted([len(sets[a]), len(sets[b])])
+        close = fewer and 5 * fewer >= 4 * more
         return close and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))
 
     return classes_by_links([doc_id for doc_id, _ in rows], linked)
@@ -35,7 +36,8 @@ def test_crowds_chains_copies_and_borderline_pairs_equal_brute_force(spark):
     texts = [edited(prose("hot", 200), n % 5, n) for n in range(150)]
     texts += [edited(prose(n // 2, 150), 3 * (n % 2) + n % 4 // 3, n) for n in range(120)]
     texts += [" ".join(numbered[at : at + 94]) for at in range(0, 300, 10)]
-    texts += [prose("long", 60_000), edited(prose("long", 60_000), 900, 0), "Two Words", "two  words"]
+    texts += [prose("long", 60_000), edited(prose("long", 60_000), 900, 0)]
+    texts += ["Two Words", "two  words"]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = similarity_classes(corpus(spark, rows), forest=Forest(block_rows=50), block_rows=40)
     assert bag(found) == brute_force(rows)
@@ -55,7 +57,8 @@ def test_no_rows_give_no_rows(spark):
 
 def test_digits_agree_as_often_and_as_independently_as_the_recall_assumes():
     items = np.random.default_rng(0).integers(0, 2**63, (2000, 100), np.uint64)
-    a, b = (Forest().sign(part.ravel(), np.arange(2001) * 90)[0] for part in (items[:, :90], items[:, 10:]))
+    overlapping = items[:, :90], items[:, 10:]
+    a, b = (Forest().sign(part.ravel(), np.arange(2001) * 90)[0] for part in overlapping)
     equal = (a == b).sum(axis=1)
     assert equal.mean() == pytest.approx(192 * 0.8, abs=0.6)
     assert equal.std() == pytest.approx((192 * 0.16) ** 0.5, rel=0.1)

@@ -29,13 +29,13 @@ def brute_force(rows, length):
 def assert_exact(spark, rows, length, **options):
     result = remove_repeats(corpus(spark, rows), length, **options)
     found = result.select("row.doc_id", "kept", "spans").collect()
-    assert Counter((i, bytes(kept), tuple(map(tuple, spans))) for i, kept, spans in found) == Counter(
-        brute_force(rows, length)
-    )
+    plain = [(i, bytes(kept), tuple(map(tuple, spans))) for i, kept, spans in found]
+    assert Counter(plain) == Counter(brute_force(rows, length))
 
 
 def test_planted_passages_copies_and_runs_equal_brute_force(spark):
-    chance, passage, exact = random.Random(0), prose("hot", 90), "".join(map(chr, range(33, 127))) * 3
+    chance, passage = random.Random(0), prose("hot", 90)
+    exact = "".join(map(chr, range(33, 127))) * 3
     parts = (passage[chance.randrange(150) : -chance.randrange(1, 150)] for _ in range(120))
     rows = [(n, f"{prose(n, 30)} {part} {prose(-n, 9)}") for n, part in enumerate(parts)]
     rows += [(200, prose(200, 80)), (200, prose(200, 80)), (201, "a" * 150_000), (202, "ab" * 101)]

@@ -41,8 +41,8 @@ def test_a_group_larger_than_a_shard_is_divided_among_few(spark):
 
 def test_given_links_are_cut_far_less_often_than_by_chance(spark):
     links = [(a, b) for a in range(400) for b in range(a - a % 8, a)]
-    placed = shard_documents(corpus(spark, SINGLES), 4, spark.createDataFrame(links, "a long, b long"))
-    placed = placed.collect()
+    given = spark.createDataFrame(links, "a long, b long")
+    placed = shard_documents(corpus(spark, SINGLES), 4, given).collect()
     assert_even(placed, SINGLES, 4)
     shard = {row.doc_id: row.shard for row in placed}
     assert sum(shard[a] != shard[b] for a, b in links) < 0.2 * len(links)

@@ -52,11 +52,13 @@ def test_insults_of_an_unknown_language_are_learned_but_not_the_words_of_copies(
             words.insert(chance.randrange(80), chance.choice(slurs) + chance.choice(["", ",", "."]))
         return " ".join(words)
 
-    rows = [*((n, text(n)) for n in range(900)), *((-8 * n, "a bystander zubkaq") for n in range(1, 9))]
+    rows = [(n, text(n)) for n in range(900)]
+    rows += [(-8 * n, "a bystander zubkaq") for n in range(1, 9)]
     labels = [(n, int(n % 8 == 0)) for n, _ in rows if n < 600] + [(0, 0), (1, None), (None, 1)]
     docs = corpus(spark, [*rows, *ODD_ROWS])
     model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert {slur.lower() for slur in slurs} <= set(model.insults) and "bystander" not in model.insults
+    assert {slur.lower() for slur in slurs} <= set(model.insults)
+    assert "bystander" not in model.insults
     held_out = model.score(docs).where("doc_id BETWEEN 600 AND 899").collect()
     assert {n for n, score in held_out if score >= THRESHOLD} == set(range(600, 900, 8))
 

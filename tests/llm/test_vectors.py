@@ -80,7 +80,8 @@ def test_near_copies_equal_brute_force_when_a_dense_group_outgrows_the_shards(sp
         return topics[a] is not None and topics[a] == topics[b] and cosines[a, b] >= 0.98
 
     found = near_copy_components(table(spark, rows), within="topic", shard_rows=200)
-    assert bag(found, "vec_id", "component_id", "n_links") == classes_by_links(range(len(rows)), linked)
+    expected = classes_by_links(range(len(rows)), linked)
+    assert bag(found, "vec_id", "component_id", "n_links") == expected
     assert found.where("kept <> (vec_id = component_id)").count() == 0
 
 
