@@ -197,7 +197,7 @@ def parts(shape: ColumnOrName) -> Column:
 
 
 def samples_inside(zone: ColumnOrName, cover: ColumnOrName) -> Column:
-    """A bitmap of those of 32,768 fixed points in the zone's bounding box that lie in both shapes."""
+    """A bitmap of 32,768 fixed points in the zone's bounding box, set for those in both shapes."""
     return F.call_function("st_samples_inside", zone, cover)
 
 

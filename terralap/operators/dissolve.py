@@ -104,18 +104,20 @@ def _finished(
     parts = checkpoint(parts)
     chains = _in_chains(parts.where(F.isnull(_SETTLED_IN)), keys)
     merged = chains.groupBy(*keys, CHAIN_ID).agg(*totals).drop(CHAIN_ID)
-    return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*keys, FEATURE_COUNT, GEOMETRY))
+    return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*merged.columns))
 
 
 def _in_chains(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split rows into single parts, and give those that touch within a group one ``chain_id``."""
-    singles = parts.select("*", F.posexplode(st.parts(GEOMETRY)).alias("_position", "_part")).select(
+    split = parts.select("*", F.posexplode(st.parts(GEOMETRY)).alias("_position", "_part"))
+    singles = split.select(
         *keys,
         F.expr(f"if(_position = 0, {FEATURE_COUNT}, 0) AS {FEATURE_COUNT}"),
         F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("_group"),
         F.col("_part").alias(GEOMETRY),
     )
-    singles = checkpoint(layer.from_shapes(singles).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = layer.from_shapes(singles).withColumn("_id", F.monotonically_increasing_id())
+    singles = checkpoint(numbered)
     touching = self_join(layer.select(singles, "_id", "_group"), "_id").where("_group_a = _group_b")
     labels = component_labels(touching.select("_id_a", "_id_b", place()).toDF("a", "b", "place"))
     labelled = singles.join(labels.toDF("_id", "_label"), "_id", "left")

@@ -35,6 +35,6 @@ def sampled_share(zones: DataFrame, key: str, covers: DataFrame) -> DataFrame:
     ]
     if not slim.isEmpty():
         amounts.append(slim.select(key, layer.area().alias("whole")))
-        amounts.append(zonal_area(slim, key, covers).select(key, F.col("covered_m2").alias("hidden")))
+        amounts.append(zonal_area(slim, key, covers).withColumnRenamed("covered_m2", "hidden"))
     share = F.least(or_zero(F.max("hidden")) / F.max("whole"), F.lit(1.0))
     return union_all(amounts).groupBy(key).agg(F.round(share, 6).alias("share"))

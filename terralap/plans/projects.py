@@ -64,7 +64,8 @@ def project_folder_reports(
 
     By default, every geodatabase under ``folders`` with a sound AOI and retention layer is a study.
     Paths such as ``inputs/aoi.shp`` or ``data.gdb/aoi`` make a study of each folder that has them.
-    A study's AOI is its first feature. Studies without a usable one are listed in ``unusable_aois``.
+    A study's AOI is its first feature. Studies without a usable one are listed in
+    ``unusable_aois``.
     """
     roles = {AOI_LAYER: aoi, DRAFT_HABITAT: draft_habitat, HABITAT_RETENTION: retention}
     paths = {role: VectorPath.parse(path) for role, path in roles.items()}
@@ -138,6 +139,6 @@ def _overlaps(
     return (
         union_all([pairs.select(*keys, "kind", shared.alias("shared")), woodlots.select(*keys)])
         .groupBy(*keys)
-        .agg(*[F.expr(f"sum(shared) FILTER (WHERE kind = '{kind}') / 100 {kind}") for kind in kinds])
+        .agg(*[F.expr(f"sum(if(kind = '{kind}', shared, NULL)) / 100 AS {kind}") for kind in kinds])
         .withColumnRenamed(_STUDY, "source")
     )

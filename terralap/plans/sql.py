@@ -86,8 +86,8 @@ HARVEST_IN_HABITAT = """
 DEFERRAL_PER_WOODLOT = """
     SELECT woodlots.map_label,
            round(ST_Area(woodlots.geometry) / 10000 * 100) / 100 AS wdlt_area_ha,
-           sum(round(ST_Intersection_Area(woodlots.geometry, deferral_areas.geometry) / 10000 * 100))
-               / 100 AS ofd_area_ha
+           sum(round(ST_Intersection_Area(woodlots.geometry, deferral_areas.geometry)
+               / 10000 * 100)) / 100 AS ofd_area_ha
     FROM `woodlots LEFT JOIN deferral_areas`
     WHERE woodlots.feature_class_skey IN (865, 866) AND woodlots.life_cycle_status_code <> 'RETIRED'
     GROUP BY ALL
@@ -103,7 +103,8 @@ RETENTION_AT_RISK = (
     """CREATE TABLE retention_at_risk AS
        WITH shared AS (
            SELECT pending.map_label,
-                  ST_Collect(ST_Polygons(ST_Intersection(pending.geometry, retention.geometry))) land
+                  ST_Collect(ST_Polygons(ST_Intersection(pending.geometry, retention.geometry)))
+                      AS land
            FROM `pending JOIN retention`
        ), merged AS (
            SELECT map_label, count(*) AS pair_count, ST_Union_Agg(land) AS geometry
@@ -220,7 +221,8 @@ def _query(
     try:
         for known, view in views.items():
             frames[known].createTempView(view)
-        result = spark.sql(query, args={key: v for key, v in parameters.items() if f":{key}" in text})
+        bound = {key: value for key, value in parameters.items() if f":{key}" in text}
+        result = spark.sql(query, args=bound)
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

@@ -79,7 +79,7 @@ def checkpoint(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def kept(frame: DataFrame) -> DataFrame:
-    """Checkpoint a frame that several steps read, unless computing it again costs next to nothing."""
+    """Checkpoint a frame that several steps read, unless it is cheap to compute again."""
     return frame if is_small(frame) else checkpoint(frame)
 
 

@@ -162,7 +162,8 @@ def _field(column: StructField, name: str, width: int | None) -> _Field:
 def _files(part: pa.Table, fields: Sequence[_Field], shape_type: int) -> pa.Table:
     part = part.sort_by("id")
     shp, shx = _shape_files(part["paths"].to_pylist(), shape_type)
-    files = {"shp": shp, "shx": shx, "dbf": _dbf(part["cells"].to_pylist(), fields), "cpg": b"UTF-8"}
+    dbf = _dbf(part["cells"].to_pylist(), fields)
+    files = {"shp": shp, "shx": shx, "dbf": dbf, "cpg": b"UTF-8"}
     stem = f"{part['delivery'][0]}/part_{part['part'][0].as_py():05d}/features"
     return pa.table({"name": [f"{stem}.{end}" for end in files], "content": list(files.values())})
 

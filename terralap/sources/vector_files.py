@@ -294,7 +294,7 @@ def _group_into_sources(
         "table_number",
         f"""struct(ending, file_path AS path, {length} AS length, file_bytes IS NULL AS in_place,
                    array(struct(0L AS start,
-                                if(file_bytes IS NULL, least({length}, {HEAD_BYTES}), {length}) AS size,
+                                least({length}, if(file_bytes IS NULL, {HEAD_BYTES}, NULL)) AS size,
                                 file_bytes AS content)) AS parts) AS file""",
     )
     if not is_small(files):

@@ -128,10 +128,10 @@ def _with_held_files(arrived: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _log_entries(scan: VectorScan, layers: dict[str, DataFrame], files: DataFrame) -> DataFrame:
     """Describe each scanned source. It is ``final`` once no further file could change its rows."""
-    in_geodatabase = f"format = '{GEODATABASE}'"
+    in_geodatabase, stem = f"format = '{GEODATABASE}'", "left(source, length(source) - 4)"
     optional = files.where("ending IN ('cpg', 'prj')").groupBy("base")
     outcomes = (
-        scan.sources.selectExpr("*", f"if({in_geodatabase}, source, left(source, length(source) - 4)) base")
+        scan.sources.withColumn("base", F.expr(f"if({in_geodatabase}, source, {stem})"))
         .join(optional.agg(F.expr("min(ending) <> max(ending) AS has_both")), "base", "left")
         .selectExpr(
             *_SOURCE_KEYS,

@@ -188,7 +188,7 @@ def _listing(woodlot):
     return *woodlot.values[1:5], ha(woodlot.area), *woodlot.values[5:9]
 
 
-def _woodlot_totals(woodlots, constraints) -> list[tuple]:
+def woodlot_totals(woodlots, constraints) -> list[tuple]:
     totals = defaultdict(list)
     for woodlot, found in partners(woodlots, constraints).items():
         totals[woodlot.map_label, ha(woodlot.area)] += [ha(overlap(woodlot, c)) for c in found]
@@ -275,10 +275,10 @@ class BruteForce(Layers):
                 yield w.id, w.map_label, *deferral
 
     def woodlot_deferral_totals(self):
-        return _woodlot_totals(self.current_woodlots, self.deferral_areas)
+        return woodlot_totals(self.current_woodlots, self.deferral_areas)
 
     def woodlot_retention_totals(self):
-        return _woodlot_totals(self.current_woodlots, self.project("habitat_retention"))
+        return woodlot_totals(self.current_woodlots, self.project("habitat_retention"))
 
     def woodlot_overlap_report(self):
         woodlots = near(self.current_woodlots, self.aoi, 500)
@@ -288,7 +288,7 @@ class BruteForce(Layers):
             ("wdlts_ofd", near(self.deferral_areas, self.aoi, 5000), 1),
             ("wdlts_fhrw", self.project("habitat_retention"), -1),
         ]:
-            rows = [(False, *row) for row in _woodlot_totals(woodlots, constraints)]
+            rows = [(False, *row) for row in woodlot_totals(woodlots, constraints)]
             known = [row[-1] for row in rows if row[-1] is not None]
             rows.append((True, "Total", None, sum(known) if known else None))
             for is_total, label, area, total in rows:
@@ -312,7 +312,8 @@ class BruteForce(Layers):
     def export_district_shapefiles(self):
         for w in self.woodlots:
             texts = w.admin_district_code, w.map_label, w.client_number, w.client_name
-            cut = [(t or "").encode()[:254].decode(errors="ignore").rstrip(" ") or None for t in texts]
+            cells = [(text or "").encode()[:254] for text in texts]
+            cut = [cell.decode(errors="ignore").rstrip(" ") or None for cell in cells]
             shape = [None] * 4
             if not w.problem:
                 rings = list(map(len, w.shape.polygons))

@@ -148,6 +148,7 @@ def test_sampled_shares_see_thin_strips_and_slim_zones(spark):
     slim = "POLYGON ((0 0, 10 0, 4000 3990, 4000 4000, 0 0))"
     zones = [box(0, 0, 4096, 4096), slim, box(9000, 0, 10, 10)]
     strips = [box(128 * n, 0, 6, 4096) for n in range(32)] * 2
-    shares = dict(sampled_share(numbered(spark, zones), "id", numbered(spark, strips, "b")).collect())
+    sampled = sampled_share(numbered(spark, zones), "id", numbered(spark, strips, "b"))
+    shares = dict(sampled.collect())
     true = [geo.covered(list(map(geo.parse, strips)), z) / z.area for z in map(geo.parse, zones)]
     assert shares == {0: pytest.approx(true[0], abs=0.002), 1: round(true[1], 6), 2: 0}
