@@ -5,7 +5,7 @@ from __future__ import annotations
 import bisect
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -43,12 +43,12 @@ class NotFetched(Exception):
     """Spark has yet to read some of the bytes that were asked for."""
 
 
-class Record(NamedTuple):
-    """A feature: its number in the file, its attributes as text, and its shape as WKB."""
+class Records(NamedTuple):
+    """Some features by column: their numbers in the file, each field's values, and their WKB."""
 
-    number: int
-    values: list[str | None]
-    shape: bytes | None
+    numbers: list[int]
+    columns: list[Sequence]
+    shapes: list[bytes | None]
 
 
 class FileParts:
@@ -111,6 +111,9 @@ class FileParts:
 class Source(Protocol):
     """A layer's files, opened. Opening reads only headers, and fails if a file is cut short."""
 
+    # Whether the format stores all values as text, whatever their type.
+    SPELLS_VALUES: bool
+
     slot_count: int
     row_count: int | None
     geometry_kind: str | None
@@ -122,7 +125,7 @@ class Source(Protocol):
     def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""
 
-    def records(self, slots: range) -> Iterator[Record]:
+    def records(self, slots: range) -> Records:
         """Decode the records in these slots that aren't deleted."""
 
 

@@ -7,8 +7,9 @@ Spark fetches those and runs the step again.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,10 +43,34 @@ _FILES = """array<struct<ending: string, path: string, length: bigint, in_place:
     parts: array<struct<start: bigint, size: bigint, content: binary>>>>"""
 _CHUNKS = f"""source string, layer_name string, format string, table_number bigint,
     status string, detail string, srid int, geometry_kind string, geometry_field string,
-    row_count bigint, fields array<struct<name: string, type: string>>,
+    row_count bigint, fields array<struct<name: string, type: string, spelled: boolean>>,
     first_slot bigint, end_slot bigint, files {_FILES}"""
-_RECORDS = """source string, layer_name string, format string, record_number bigint,
-    attributes map<string, string>, shape binary"""
+_ORIGIN = ("source", "layer_name", "format")
+_RECORDS = "source string, layer_name string, format string, record_number bigint, shape binary"
+_RECORDS_PER_BATCH = 4096
+
+
+class Field(NamedTuple):
+    """An attribute as a source declares it. The values of a ``spelled`` one are stored as text."""
+
+    name: str
+    type: str
+    spelled: bool
+
+
+class Carrier(NamedTuple):
+    """A typed column of the decoded records. Fields of different layers share one."""
+
+    type: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """The name of the column."""
+        return f"{self.type}_{self.number}"
+
+
+Carriers = Mapping[tuple[str, Field], Carrier]
 
 
 def read_catalogs(catalogs: DataFrame, in_place: bool) -> DataFrame:
@@ -70,10 +95,13 @@ def split_sources(sources: DataFrame, records_per_chunk: int, in_place: bool) ->
     return _until_fetched(sources, step, in_place)
 
 
-def decode_chunks(chunks: DataFrame) -> DataFrame:
-    """Return a row per record, with its attributes as text and its shape as WKB."""
-    needed = chunks.select("source", "layer_name", "format", "first_slot", "end_slot", "files")
-    return _flat_map(_fetched(needed), _records, _RECORDS, rows_per_batch=4096)
+def decode_chunks(chunks: DataFrame, carriers: Carriers) -> DataFrame:
+    """Return a row per record, with its shape as WKB and each field in its carrier column."""
+    columns = [f"{column.name} {column.type}" for column in sorted(set(carriers.values()))]
+    struct = StructType.fromDDL(", ".join([_RECORDS, *columns]))
+    needed = _fetched(chunks.select(*_ORIGIN, "first_slot", "end_slot", "files"))
+    decode = partial(_decode, carriers=carriers, schema=to_arrow_schema(struct))
+    return needed.mapInArrow(decode, struct)
 
 
 def _until_fetched(
@@ -144,9 +172,9 @@ def _catalog_entries(catalog: dict) -> Iterator[dict]:
     files = _by_ending(catalog["files"])
     try:
         table = _open(GEODATABASE, files)
-        position = _column_names(table).index("name")
-        names = {row.number: row.values[position] for row in table.records(range(table.slot_count))}
-        entries = [(number, name) for number, name in names.items() if name]
+        records = table.records(range(table.slot_count))
+        names = records.columns[[field.name for field in _fields(table)].index("name")]
+        entries = [(number, str(name)) for number, name in zip(records.numbers, names) if name]
     except NotFetched:
         yield _waiting(catalog, files, whole=True)
         return
@@ -177,7 +205,7 @@ def _chunks(row: dict, records_per_chunk: int) -> Iterator[dict]:
         "geometry_kind": source.geometry_kind,
         "geometry_field": source.geometry_field,
         "row_count": source.row_count,
-        "fields": [(name, field[1]) for name, field in zip(_column_names(source), source.fields)],
+        "fields": _fields(source),
     }
     headers = {file: list(file.asked) for file in files.values()}
     firsts = range(0, source.slot_count or 1, records_per_chunk) if records_per_chunk else [0]
@@ -194,24 +222,32 @@ def _chunks(row: dict, records_per_chunk: int) -> Iterator[dict]:
             yield chunk | {"files": [{"ending": e} | files[e].excerpt(needed[e]) for e in needed]}
 
 
-def _records(chunk: dict) -> Iterator[dict]:
-    source = _open(chunk["format"], _by_ending(chunk["files"]))
-    identity = {name: chunk[name] for name in ("source", "layer_name", "format")}
-    names = _column_names(source)
-    for record in source.records(range(chunk["first_slot"], chunk["end_slot"])):
-        yield identity | {
-            "record_number": record.number,
-            "attributes": [field for field in zip(names, record.values) if field[1] is not None],
-            "shape": record.shape,
-        }
-
-
-def _column_names(source: Source) -> list[str]:
-    """Name columns in lower case, apart from each other and from a layer's own columns."""
-    names: list[str] = []
-    for field, _ in source.fields:
-        name = field.lower()
-        while name in (*names, "geometry", "") or name.startswith("_"):
+def _decode(
+    batches: Iterator[pa.RecordBatch], carriers: Carriers, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Decode chunk by chunk, and gather the columns of small ones into larger batches."""
+    held: dict[str, list] = {name: [] for name in schema.names}
+    for chunk in (row for batch in batches for row in batch.to_pylist()):
+        source = _open(chunk["format"], _by_ending(chunk["files"]))
+        numbers, columns, shapes = source.records(range(chunk["first_slot"], chunk["end_slot"]))
+        filled = {name: [chunk[name]] * len(numbers) for name in _ORIGIN}
+        filled |= {"record_number": numbers, "shape": shapes}
+        for field, values in zip(_fields(source), columns):
+            filled[carriers[chunk["layer_name"], field].name] = values
+        for name, values in held.items():
+            values += filled.get(name) or [None] * len(numbers)
+        if len(held["shape"]) >= _RECORDS_PER_BATCH:
+            yield pa.record_batch(held, schema=schema)
+            held = {name: [] for name in held}
+    yield pa.record_batch(held, schema=schema)
+
+
+def _fields(source: Source) -> list[Field]:
+    """Name fields in lower case, apart from each other and from a layer's own columns."""
+    fields: dict[str, Field] = {}
+    for declared, kind in source.fields:
+        name = declared.lower()
+        while name in (*fields, "geometry", "") or name.startswith("_"):
             name = f"field_{name}"
-        names.append(name)
-    return names
+        fields[name] = Field(name, kind, source.SPELLS_VALUES)
+    return list(fields.values())

@@ -21,7 +21,7 @@ from terralap.sources.file_parts import (
     UNREADABLE_SHAPE,
     FileParts,
     Range,
-    Record,
+    Records,
     epsg_code,
     to_wkb,
 )
@@ -103,6 +103,7 @@ class GeodatabaseTable:
     """A .gdbtable with its .gdbtablx index of row offsets."""
 
     NEEDED = ("gdbtable", "gdbtablx")
+    SPELLS_VALUES = False
 
     warning = None
 
@@ -140,15 +141,19 @@ class GeodatabaseTable:
             "gdbtablx": [(0, _INDEX_HEADER_BYTES), self._index_range(slots), trailer],
         }
 
-    def records(self, slots: range) -> Iterator[Record]:
+    def records(self, slots: range) -> Records:
         """Decode the rows in these slots that aren't deleted. A row's number is its object id."""
+        numbers, rows, shapes = [], [], []
         for slot, offset in self._offsets(slots):
             block, place = divmod(slot, _SLOTS_PER_BLOCK)
             try:
                 values, shape = self._row(self._record(offset))
             except DECODING_ERRORS:
                 values, shape = [None] * len(self.fields), UNREADABLE_SHAPE
-            yield Record(self._block_numbers[block] * _SLOTS_PER_BLOCK + place + 1, values, shape)
+            numbers.append(self._block_numbers[block] * _SLOTS_PER_BLOCK + place + 1)
+            rows.append(values)
+            shapes.append(shape)
+        return Records(numbers, list(zip(*rows)) or [()] * len(self.fields), shapes)
 
     def _stored_blocks(self, blocks: int) -> Sequence[int]:
         """An index may leave out blocks without rows, and then lists the others in a bitmap."""
@@ -202,7 +207,7 @@ class GeodatabaseTable:
             self._origin = np.array([x_origin, y_origin, z_origin])
             self._scale = np.array([xy_scale, xy_scale, z_scale])
 
-    def _row(self, row: _Cursor) -> tuple[list[str | None], bytes | None]:
+    def _row(self, row: _Cursor) -> tuple[list, bytes | None]:
         null_flags = int.from_bytes(row.take(self._null_flag_bytes), "little")
         values, shape = [], None
         for field in self._stored_fields:
@@ -237,12 +242,12 @@ class GeodatabaseTable:
         return to_wkb(kind, grid / self._scale[:axes] + self._origin[:axes], path_starts)
 
 
-def _attribute(row: _Cursor, code: int) -> str:
+def _attribute(row: _Cursor, code: int) -> str | bytes | int | float | datetime:
     layout = _ATTRIBUTE_TYPES[code][1]
     if layout is None:
         content = row.take(row.unsigned())
-        return content.hex() if code == _BINARY else content.decode("utf-8", "replace")
+        return content if code == _BINARY else content.decode("utf-8", "replace")
     value = row.value(layout)
     if code == _DATETIME:
-        return str(_DAY_ZERO + timedelta(seconds=round(value * 86_400)))
-    return f"{{{uuid.UUID(bytes_le=value)}}}".upper() if isinstance(value, bytes) else repr(value)
+        return _DAY_ZERO + timedelta(seconds=round(value * 86_400))
+    return f"{{{uuid.UUID(bytes_le=value)}}}".upper() if isinstance(value, bytes) else value

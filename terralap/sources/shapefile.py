@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -15,7 +15,7 @@ from terralap.sources.file_parts import (
     UNREADABLE_SHAPE,
     FileParts,
     Range,
-    Record,
+    Records,
     epsg_code,
     to_wkb,
 )
@@ -31,6 +31,7 @@ class Shapefile:
     """A .shp with its index and dBASE attributes, and optionally its .cpg and .prj."""
 
     NEEDED = ("shp", "shx", "dbf")
+    SPELLS_VALUES = True
 
     geometry_field = None
     row_count = None
@@ -73,19 +74,28 @@ class Shapefile:
             "dbf": [(0, self._rows_start), self._row_range(slots)],
         }
 
-    def records(self, slots: range) -> Iterator[Record]:
+    def records(self, slots: range) -> Records:
         """Decode the records in these slots that aren't deleted."""
-        rows = self._files["dbf"].read(*self._row_range(slots))
-        for offset, shape_range in enumerate(self._shape_ranges(slots)):
-            row = rows[offset * self._row_bytes : (offset + 1) * self._row_bytes]
-            if row.startswith(b"*"):
-                continue
-            try:
-                shape = _shape(self._files["shp"].read(*shape_range))
-            except DECODING_ERRORS:
-                shape = UNREADABLE_SHAPE
-            values = [self._text(row[column]) for column in self._columns]
-            yield Record(slots[offset] + 1, values, shape)
+        table = np.frombuffer(self._files["dbf"].read(*self._row_range(slots)), np.uint8)
+        table = table.reshape(len(slots), self._row_bytes)
+        live, ranges = np.flatnonzero((table[:, :1] != ord("*")).all(1)), self._shape_ranges(slots)
+        return Records(
+            (slots.start + live + 1).tolist(),
+            [self._texts(table[live, column]) for column in self._columns],
+            [self._shape_at(ranges[offset]) for offset in live],
+        )
+
+    def _shape_at(self, place: Range) -> bytes | None:
+        try:
+            return _shape(self._files["shp"].read(*place))
+        except DECODING_ERRORS:
+            return UNREADABLE_SHAPE
+
+    def _texts(self, cells: np.ndarray) -> list[str | None]:
+        if not cells.size:
+            return [None] * len(cells)
+        trimmed = np.char.rstrip(np.frombuffer(cells.tobytes(), f"S{cells.shape[1]}"), b"\0 ")
+        return [cell.decode(self._encoding, "replace") or None for cell in trimmed.tolist()]
 
     def _text(self, value: bytes) -> str | None:
         return value.rstrip(b" \0").decode(self._encoding, "replace") or None

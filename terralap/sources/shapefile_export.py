@@ -24,9 +24,10 @@ from terralap.functions import st
 from terralap.layer import GEOMETRY, PROBLEM
 from terralap.operators.groups import with_group_totals
 from terralap.session import checkpoint, ship_with_tasks, small_table
+from terralap.sources.file_tasks import SHAPEFILE
 from terralap.sources.folders import glob, write_file
 from terralap.sources.report import CSV_OPTIONS
-from terralap.sources.vector_files import VectorScan, list_files, typed
+from terralap.sources.vector_files import VectorScan, list_files
 
 ship_with_tasks(__name__)
 
@@ -88,11 +89,9 @@ def export_shapefiles(
     if count := losses.count():
         log.warning("%d rows lost text or an unusable shape; see %s/_losses", count, folder)
 
-    records = VectorScan.of(list_files(spark, folder), file_format="shapefile").records()
-    values = [
-        typed(F.col("attributes")[name], column.dataType.simpleString()).alias(column.name)
-        for column, name in zip(columns, names)
-    ]
+    types = {name: column.dataType.simpleString() for name, column in zip(names, columns)}
+    records = VectorScan.of(list_files(spark, folder), file_format=SHAPEFILE).to_layer(types=types)
+    values = [F.col(name).alias(column.name) for name, column in zip(names, columns)]
     return layer.with_srid(layer.select(records, *values), layer.srid_of(features))
 
 

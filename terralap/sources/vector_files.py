@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -28,7 +29,7 @@ from terralap.layer import GEOMETRY
 from terralap.operators.groups import union_all
 from terralap.session import checkpoint, is_small, shuffle_partitions
 from terralap.sources import file_tasks
-from terralap.sources.file_tasks import GEODATABASE, HEAD_BYTES, SHAPEFILE
+from terralap.sources.file_tasks import GEODATABASE, HEAD_BYTES, SHAPEFILE, Carrier, Field
 from terralap.sources.workspace import Workspace
 
 SOURCE = "_source"
@@ -226,21 +227,23 @@ class VectorScan:
         self.warn_of_damage()
 
     def records(self, keep_z: bool = False) -> DataFrame:
-        """Decode all sound sources into one layer, with a map of ``attributes`` as text."""
+        """Decode all sound sources into one layer, whose attributes are not yet named."""
         chunks = self.chunks.where("fields IS NOT NULL")
         slots = sum(row.slots or 0 for row in self._summary)
         tasks = min(1 + slots // _RECORDS_PER_TASK, shuffle_partitions(chunks.sparkSession))
         chunks = chunks.repartition(tasks, "source", "layer_name", "first_slot")
-        decoded = file_tasks.decode_chunks(chunks).withColumn("shape", st.nest_rings("shape"))
-        return layer.from_wkb(decoded, "shape", keep_z=keep_z)
+        decoded = file_tasks.decode_chunks(chunks, _carriers(self._summary))
+        nested = decoded.withColumn("shape", st.nest_rings("shape"))
+        return layer.from_wkb(nested, "shape", keep_z=keep_z)
 
-    def to_layer(self, keep_z: bool = False) -> DataFrame:
+    def to_layer(self, keep_z: bool = False, types: Mapping[str, str] | None = None) -> DataFrame:
         """Decode all sound sources into one layer, with the columns that their files declare.
 
         Fields are matched by name. The helper columns ``_source`` and ``_record_number`` say where
         each row came from. The EPSG code is unknown unless all sources that declare one agree.
+        ``types`` may name the columns and their types instead.
         """
-        return _with_declared_columns(self.records(keep_z), self._summary)
+        return _with_declared_columns(self.records(keep_z), self._summary, types)
 
     def to_layers(self, keep_z: bool = False) -> dict[str, DataFrame]:
         """Like ``to_layer``, but give one layer per name. All records are decoded now, once."""
@@ -348,13 +351,31 @@ def _geodatabase_layers(parts: DataFrame, in_place: bool) -> DataFrame:
     )
 
 
-def _with_declared_columns(records: DataFrame, declared: list[Row]) -> DataFrame:
+def _carriers(declared: list[Row]) -> dict[tuple[str, Field], Carrier]:
+    """Number each layer's fields by type, so that many layers need no more columns than one."""
+    carriers, used = {}, Counter()
+    for row in declared:
+        for field in sorted({Field(*field) for schema in row.schemas for field in schema}):
+            kind = "string" if field.spelled else field.type
+            used[row.layer_name, kind] += 1
+            carriers[row.layer_name, field] = Carrier(kind, used[row.layer_name, kind])
+    return carriers
+
+
+def _with_declared_columns(
+    records: DataFrame, declared: list[Row], types: Mapping[str, str] | None = None
+) -> DataFrame:
     srids = {srid for row in declared for srid in row.srids}
-    fields = _merge_schemas([schema for row in declared for schema in row.schemas])
+    types = types or _merge_schemas([schema for row in declared for schema in row.schemas])
+    values = defaultdict(list)
+    for (layer_name, field), carrier in _carriers(declared).items():
+        value = F.when(F.col("layer_name") == layer_name, F.col(carrier.name))
+        kind = types.get(field.name, field.type)
+        values[field.name].append(_parsed(value, kind) if field.spelled else value.cast(kind))
     return records.select(
         F.col("source").alias(SOURCE),
         F.col("record_number").alias(RECORD_NUMBER),
-        *[typed(F.col("attributes")[name], kind).alias(name) for name, kind in fields.items()],
+        *[F.coalesce(*values[name], F.lit(None).cast(types[name])).alias(name) for name in types],
         *layer.HELPERS,
         layer.as_geometry(F.col(GEOMETRY), srids.pop() if len(srids) == 1 else layer.UNKNOWN_SRID),
     )
@@ -364,7 +385,7 @@ def _merge_schemas(schemas: list[list[Row]]) -> dict[str, str]:
     """Match fields by name. Differing number types widen, and other conflicts become text."""
     merged: dict[str, str] = {}
     for fields in sorted(schemas, key=lambda fields: (-len(fields), fields)):
-        for name, kind in fields:
+        for name, kind, _ in fields:
             kinds = {merged.get(name, kind), kind}
             if kinds <= set(_NUMBER_TYPES):
                 merged[name] = max(kinds, key=_NUMBER_TYPES.index)
@@ -373,7 +394,7 @@ def _merge_schemas(schemas: list[list[Row]]) -> dict[str, str]:
     return merged
 
 
-def typed(text: Column, kind: str) -> Column:
+def _parsed(text: Column, kind: str) -> Column:
     """Convert a field's text. Fillers for an unknown value, such as '?' or '****', become null."""
     if kind == "boolean":
         letter = F.upper(F.trim(text))
