@@ -19,7 +19,7 @@ from terralap.functions import st
 from terralap.functions.units import rounded
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators.groups import salted_join
-from terralap.session import checkpoint
+from terralap.session import checkpoint, kept
 
 _LEAF_METRES = 512
 _BUCKETS = 256
@@ -138,7 +138,7 @@ def _measure(candidates: DataFrame, leaves: DataFrame) -> DataFrame:
     )
     at_best = outcome(F.expr(f"greatest({_BOX_DISTANCE} - 1e-6, 0D)"))
     probed = (
-        candidates.join(buckets.hint("merge"), ["x", "y"])
+        salted_join(kept(candidates), buckets.hint("merge"), ["x", "y"])
         .where(f"{_BOX_DISTANCE} <= bound")
         .repartition("_query")
         .withColumn("_best", F.min(measured).over(Window.partitionBy("_query")))
