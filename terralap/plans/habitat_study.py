@@ -6,7 +6,7 @@ mask for all other extracts, which keep whole features and never clip them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from terralap.plans.selections import (
     watershed_zones,
 )
 from terralap.session import kept, run_together
+from terralap.sources.file_tables import FileTables
 from terralap.sources.tables import ParquetTables, Tables, to_layer
 from terralap.sources.workspace import Workspace
 
@@ -124,9 +125,13 @@ def habitat_disturbance_study(
     first_year: int = FIRST_HARVEST_YEAR,
     workspace: str | None = None,
     force: bool = False,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the whole habitat study, and stack its six analyses."""
-    tables = ParquetTables(spark, data_dir)
+    """Run the whole habitat study, and stack its six analyses.
+
+    ``files`` may give the roads or other layers as GIS files, such as {"roads": "roads.shp"}.
+    """
+    tables = FileTables(spark, files or {}, ParquetTables(spark, data_dir))
     results = run_habitat_study(tables, Workspace(spark, workspace), tags, first_year, force)
     labelled = [rows.withColumn("analysis", F.lit(name)) for name, rows in results.items()]
     return union_all(labelled).select(*_STACKED_COLUMNS)
