@@ -5,7 +5,8 @@ as in Stream VByte (Lemire, Kurz and Rupp, 2018): each takes 1 to 4 bytes, and t
 apart, four to a control byte. A folder holds
 
 - ``ranks/``: a Parquet table of each ``rank`` with its ``id`` and ``count``;
-- ``tokens/``: files of consecutive documents, each complete in itself. All is little-endian:
+- ``tokens/``: files of consecutive documents, each complete in itself. They are binary, though
+  Spark's writer gives them the ending ``.txt``. All is little-endian:
 
   ========== ======================================================================================
   header     ``TLAPIDS1``, then int64: ids before this file, documents, ids, bytes of data
