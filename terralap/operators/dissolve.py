@@ -44,13 +44,12 @@ def dissolve(
     union has to fit in one value, though its task only puts finished pieces together. If rows are
     unions themselves, ``weight`` names the column with their feature counts.
     """
-    groups = (
-        _finished(shapes, keys, tilings, weight)
-        .groupBy(*keys)
-        .agg(
-            or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
-            F.array_sort(F.collect_list(GEOMETRY)).alias(GEOMETRY),
-        )
+    parts = _merge_on_tiles(shapes, keys, tilings, weight)
+    # One task merges a few megabytes sooner than their chains could be found.
+    finished = _merged(parts, keys, _SETTLED_IN) if is_small(shapes) else _finished(parts, keys)
+    groups = finished.groupBy(*keys).agg(
+        or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
+        F.array_sort(F.collect_list(GEOMETRY)).alias(GEOMETRY),
     )
     whole = F.when(F.col(FEATURE_COUNT) > 0, st.collect(GEOMETRY))
     return layer.from_shapes(groups.withColumn(GEOMETRY, layer.once(whole)), layer.srid_of(shapes))
@@ -63,7 +62,7 @@ def dissolve_to_pieces(
 
     A group may be of any size, but each chain of touching polygons has to fit in one value.
     """
-    finished = _finished(polygons, keys, tilings)
+    finished = _finished(_merge_on_tiles(polygons, keys, tilings), keys)
     pieces = finished.select(*keys, F.explode(st.polygons(GEOMETRY)).alias(GEOMETRY))
     return layer.from_shapes(pieces, layer.srid_of(polygons))
 
@@ -90,23 +89,18 @@ def union_measures() -> list[Column]:
     ]
 
 
-def _finished(
-    shapes: DataFrame,
-    keys: Sequence[str],
-    tilings: Sequence[Tiling] | None,
-    weight: str | None = None,
-) -> DataFrame:
+def _finished(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return unions that share no point with any other of their group."""
-    parts = _merge_on_tiles(shapes, keys, tilings, weight)
-    totals = F.sum(FEATURE_COUNT).alias(FEATURE_COUNT), st.union_agg(GEOMETRY).alias(GEOMETRY)
-    if is_small(shapes):
-        return parts.groupBy(*keys, _SETTLED_IN).agg(*totals)
     parts = checkpoint(parts)
-    chains = _in_chains(parts.where(F.isnull(_SETTLED_IN)), keys)
-    merged = chains.groupBy(*keys, CHAIN_ID).agg(*totals).drop(CHAIN_ID)
+    merged = _merged(_in_chains(parts.where(F.isnull(_SETTLED_IN)), keys), keys, CHAIN_ID)
     return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*merged.columns))
 
 
+def _merged(parts: DataFrame, keys: Sequence[str], place_key: str) -> DataFrame:
+    totals = F.sum(FEATURE_COUNT).alias(FEATURE_COUNT), st.union_agg(GEOMETRY).alias(GEOMETRY)
+    return parts.groupBy(*keys, place_key).agg(*totals).drop(place_key)
+
+
 def _in_chains(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split rows into single parts, and give those that touch within a group one ``chain_id``."""
     split = parts.select("*", F.posexplode(st.parts(GEOMETRY)).alias("_position", "_part"))

@@ -29,10 +29,10 @@ def stored_files(workspace, names):
 def test_the_habitat_study_resumes_after_a_stop(spark, small_dir, workspace, monkeypatch):
     refresh = Workspace.refresh
 
-    def stop_at_streams(self, name, rows, force):
+    def stop_at_streams(self, name, *arguments):
         if name == "streams":
             raise RuntimeError("made-up stop")
-        return refresh(self, name, rows, force)
+        return refresh(self, name, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
         patch.setattr(Workspace, "refresh", stop_at_streams)

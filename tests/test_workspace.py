@@ -139,3 +139,11 @@ def test_an_export_reads_back_to_the_same_shapes(spark, tmp_path, file_format):
 def test_a_table_without_a_shape_cannot_be_exported(spark, tmp_path):
     with pytest.raises(ValueError, match="no geometry column"):
         export_wkt(spark.range(1), str(tmp_path / "export"))
+
+
+def test_many_appends_are_compacted_without_losing_rows(spark, workspace, monkeypatch):
+    monkeypatch.setattr("terralap.sources.workspace.APPENDS_PER_REWRITE", 2)
+    for batch in range(4):
+        stored = workspace.append("numbers", spark.range(batch, batch + 1), batch)
+    assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 3]
+    assert len(workspace.outdated_folders("numbers")) == 3 and workspace.has_batch("numbers", 3)
