@@ -78,30 +78,8 @@ class Forest:
         leading = np.arange(len(factors)) % self.depth < self.shortest_prefix
         return mixed.astype(np.uint8), (mixed[:, leading] >> np.uint64(8)).astype(np.uint8)
 
-    def candidates(self, nodes: DataFrame) -> DataFrame:
-        """Find the likely links of each ``node`` by its ``digits`` and ``second_bytes``."""
-        tree, length = F.col("tree"), self.shortest_prefix
-        prefix = F.xxhash64(
-            tree,
-            F.substring("digits", tree * self.depth + 1, length),
-            F.substring("second_bytes", tree * length + 1, length),
-        )
-        planted = nodes.withColumn("tree", F.explode(F.lit(list(range(self.trees)))))
-        leaves = planted.select("node", "tree", prefix.alias("subtree"))
-        shared = leaves.groupBy("subtree").count().where("count > 1")
-        blocks = shared.select("subtree", F.ceil(F.col("count") / self.block_rows).alias("blocks"))
-        sharing = salted_join(leaves, store(blocks), ["subtree"])
-        members = sharing.join(nodes["node", "digits"], "node")
-        # In a fixed order, a task that runs again picks the same spanning trees.
-        return (
-            into_tiles(members, "subtree")
-            .select(F.xxhash64("subtree", "tile").alias("tile"), "node", "tree", "side", "digits")
-            .repartition(shuffle_partitions(nodes.sparkSession), "tile")
-            .sortWithinPartitions("tile", "node")
-            .mapInArrow(self._search, CANDIDATES)
-        )
-
-    def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Find the candidates among a task's leaves, which are sorted by tile."""
         for batch in whole_groups(batches, "tile"):
             bounds = run_bounds(batch["tile"].to_numpy())
             for lot in slices(np.diff(bounds) ** 2, 1 << 20):
@@ -144,3 +122,27 @@ class Forest:
             climbing &= partners * self.miss_chance(prefix) > self.allowance
             low, high = first, end
         return as_candidates(node, *np.hstack(found))
+
+
+def find_candidates(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Find the likely links of each ``node`` by its ``digits`` and ``second_bytes``."""
+    tree, length = F.col("tree"), forest.shortest_prefix
+    prefix = F.xxhash64(
+        tree,
+        F.substring("digits", tree * forest.depth + 1, length),
+        F.substring("second_bytes", tree * length + 1, length),
+    )
+    planted = nodes.withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
+    leaves = planted.select("node", "tree", prefix.alias("subtree"))
+    shared = leaves.groupBy("subtree").count().where("count > 1")
+    blocks = shared.select("subtree", F.ceil(F.col("count") / forest.block_rows).alias("blocks"))
+    sharing = salted_join(leaves, store(blocks), ["subtree"])
+    members = sharing.join(nodes["node", "digits"], "node")
+    # In a fixed order, a task that runs again picks the same spanning trees.
+    return (
+        into_tiles(members, "subtree")
+        .select(F.xxhash64("subtree", "tile").alias("tile"), "node", "tree", "side", "digits")
+        .repartition(shuffle_partitions(nodes.sparkSession), "tile")
+        .sortWithinPartitions("tile", "node")
+        .mapInArrow(forest.search, CANDIDATES)
+    )

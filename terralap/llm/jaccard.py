@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralap.llm import arrays
-from terralap.llm.forest import Forest
+from terralap.llm.forest import Forest, find_candidates
 from terralap.llm.frames import DOCUMENT_KEY, document_key, store, valid_text
 from terralap.llm.linking import BLOCK_ROWS, link_classes
 from terralap.operators.groups import salted_join
@@ -86,7 +86,7 @@ def _classes(
         return found.dropDuplicates(DOCUMENT_KEY).selectExpr("node", "text AS payload")
 
     compare = partial(_compare, words=words, threshold=forest.threshold)
-    return rows, link_classes(nodes, forest.candidates(nodes), fetch, compare, block_rows)
+    return rows, link_classes(nodes, find_candidates(nodes, forest), fetch, compare, block_rows)
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
