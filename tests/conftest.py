@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.cloudpickle import cloudpickle
 
 from terralap import Workspace, get_session
 from terralap.session import SMALL_INPUT_SETTING
@@ -26,6 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tasks_carry_their_own_code():
+    """Fail any task that would need terralap to be installed on the executors."""
+    by_reference = cloudpickle._should_pickle_by_reference
+
+    def checked(thing, *arguments, **options):
+        is_imported = by_reference(thing, *arguments, **options)
+        home = getattr(thing, "__module__", None) or thing.__name__
+        assert not (is_imported and home.startswith("terralap")), f"Tasks would import {thing}"
+        return is_imported
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle, "_should_pickle_by_reference", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
