@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from terralap.llm.arrays import lists, slices, text_batches, unpack
 from terralap.llm.frames import per_worker, texts
-from terralap.llm.vocabulary import TEXT_BATCH_BYTES, WordMemo
+from terralap.llm.vocabulary import ID_LISTS, TEXT_BATCH_BYTES, WordMemo
 
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -162,7 +162,7 @@ def _transducer_memo(ranks: dict[bytes, int]) -> WordMemo:
     def encode_word(word: str) -> list[int]:
         return [token for piece in split(word) for token in run(piece.encode())]
 
-    return WordMemo(lambda words: list(map(encode_word, words)))
+    return WordMemo(lambda words: pa.array(map(encode_word, words), ID_LISTS))
 
 
 class StreamDecoder:

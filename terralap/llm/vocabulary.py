@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,16 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from terralap.llm.arrays import pack, slices, unpack
+from terralap.llm.arrays import lists, pack, slices, unpack
 from terralap.llm.frames import per_worker
 
 TEXT_BATCH_BYTES = 4 << 20
-_MEMO_BYTES = 32 << 20
+ID_LISTS = pa.list_(pa.int32())
+
+_MEMO_BYTES = 48 << 20
 _CALL_BYTES = 64 << 10
 
 # The first UTF-8 bytes of all characters that may be white space.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's 12  o'clock,\n in New York of the U.S. é "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_SEPARATOR = " |"
+_PROBE = "It's 12  o'clock,\n in New York.\nIt is, too.\n\nOf the U.S. é "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -31,26 +36,22 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers up to 32 MB of words with their ids.
+    """Encodes texts word by word, and remembers up to 48 MB of words with their ids.
 
-    A word starts at each blank that is followed by something other than white space. No token of
-    a byte-level or word-end BPE crosses such a place, so the ids are those of the whole text.
+    A word starts at each blank or line feed that is followed by something other than white space,
+    and at each full stop or comma after a letter. No token of a byte-level or word-end BPE crosses
+    such a place, so the ids are those of the whole text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[np.ndarray], pa.Array]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, and the bounds of each text among them."""
         data, bounds = unpack(texts)
-        blanks = np.flatnonzero(data[:-1] == ord(" "))
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[blanks] = ~_MAY_BE_SPACE[data[blanks + 1]]
-        starts_word[bounds - 1] = False
-        starts_word[bounds] = True
-        cuts = np.flatnonzero(starts_word)
+        cuts = _word_bounds(data, bounds)
         words = pack(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         id_bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
@@ -63,10 +64,8 @@ class WordMemo:
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         spelled = new.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = [
-            pa.array(self._encode_words(spelled[part].tolist()), self._ids.type)
-            for part in slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        ]
+        lots = slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
+        encoded = [self._encode_words(spelled[lot]) for lot in lots]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         found = self._ids.take(slots)
@@ -109,6 +108,17 @@ class DocumentEncoder:
         return ended, bounds + np.arange(len(bounds))
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    starts_word = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    starts_word[blanks] = ~_MAY_BE_SPACE[data[blanks + 1]]
+    starts_word[text_bounds - 1] = False
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    starts_word[marks] = _IS_LETTER[data[marks - 1]]
+    starts_word[text_bounds] = True
+    return np.flatnonzero(starts_word)
+
+
 def _worker_memo(definition: str) -> WordMemo:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -120,7 +130,20 @@ def _memo_of(tokenizer: Tokenizer) -> WordMemo:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
-    def encode_words(words: list[str]) -> list[Sequence[int]]:
-        return [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_each(texts: list[str]) -> pa.Array:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], ID_LISTS)
+
+    (separator,) = encode_each([_SEPARATOR])[0].as_py()
+
+    def encode_words(words: np.ndarray) -> pa.Array:
+        """Encode plain words many to a text, since a text costs the library more than a word."""
+        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words])
+        lots = np.array_split(words[is_plain] + _SEPARATOR, 1 + len(words) // 100)
+        ids = encode_each(list(map("".join, lots))).values.to_numpy()
+        ends = np.flatnonzero(ids == separator)
+        plain = lists(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
+        both = pa.concat_arrays([encode_each(words[~is_plain].tolist()), plain])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     return WordMemo(encode_words)

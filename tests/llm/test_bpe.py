@@ -12,7 +12,7 @@ from terralap.llm.vocabulary import vocabulary_file
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 FILE = vocabulary_file("byte_bpe_50k.tiktoken")
-TRICKY = st.text(" \n\t\x1c\x85\u00a0\u3000'stlaé1.🙂東", max_size=30)
+TRICKY = st.text(" \n\t\x1c\x85\u00a0\u3000'stlaé1.,🙂東", max_size=30)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
