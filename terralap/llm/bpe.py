@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from terralap.llm.arrays import lists, slices, text_batches, unpack
 from terralap.llm.frames import per_worker, texts
@@ -27,6 +27,9 @@ from terralap.llm.vocabulary import ID_LISTS, TEXT_BATCH_BYTES, WordMemo
 # The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+_CHUNK_IDS = 8192
 _REPLACEMENT = "\ufffd".encode()
 # The bytes that may follow within a UTF-8 character, and the first bytes that allow fewer.
 _CONTINUATION = range(0x80, 0xC0)
@@ -37,6 +40,7 @@ _SECOND_BYTES = {
     0xF4: range(0x80, 0x90),
 }
 
+Batches = Iterator[pa.RecordBatch]
 # One guess at the unsettled bytes: the tokens that have ended, and the start of the next.
 Guess = tuple[tuple[int, ...], bytes]
 
@@ -46,29 +50,49 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     Returns ``doc_id`` and ``ids`` for every row. A null or empty text has no ids.
     """
-    memo = per_worker(docs.sparkSession, _transducer_memo, read_ranks(ranks_file))
+    encoder = _encoder(docs.sparkSession, read_ranks(ranks_file))
+    return texts(docs).mapInArrow(encoder, _ENCODED)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def decode(encoded: DataFrame, ranks_file: str, chunk_ids: int = _CHUNK_IDS) -> DataFrame:
+    """Return ``doc_id``, ``ids`` and the ``text`` that they spell, read ``chunk_ids`` at a time.
+
+    Null ids give the empty text. Unknown ids and broken characters give U+FFFD.
+    """
+    decoder = _decoder(encoded.sparkSession, read_ranks(ranks_file), chunk_ids)
+    typed = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
+    return typed.mapInArrow(decoder, _DECODED)
+
+
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Give what ``encode`` and then ``decode`` give, with a single Python worker per task."""
+    spark, ranks = docs.sparkSession, read_ranks(ranks_file)
+    encoder, decoder = _encoder(spark, ranks), _decoder(spark, ranks, _CHUNK_IDS)
+    return texts(docs).mapInArrow(lambda batches: decoder(encoder(batches)), _DECODED)
+
+
+def _encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
+    memo = per_worker(spark, _transducer_memo, ranks)
+
+    def encode_batches(batches: Batches) -> Batches:
         for batch in text_batches(batches, TEXT_BATCH_BYTES):
             ids = lists(*memo().encode(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return texts(docs).mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
-
+    return encode_batches
 
-def decode(encoded: DataFrame, ranks_file: str, chunk_ids: int = 8192) -> DataFrame:
-    """Return ``doc_id``, ``ids`` and the ``text`` that they spell, read ``chunk_ids`` at a time.
 
-    Null ids give the empty text. Unknown ids and broken characters give U+FFFD.
-    """
-    shared = per_worker(encoded.sparkSession, StreamDecoder, read_ranks(ranks_file))
+def _decoder(
+    spark: SparkSession, ranks: dict[bytes, int], chunk_ids: int
+) -> Callable[[Batches], Batches]:
+    shared = per_worker(spark, StreamDecoder, ranks)
 
     def spell(ids: np.ndarray) -> str:
         decoder = shared()
         chunks = [decoder.feed(ids[at : at + chunk_ids]) for at in range(0, len(ids), chunk_ids)]
         return "".join([*chunks, decoder.finish()])
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Batches) -> Batches:
         for batch in batches:
             lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
             for rows in slices(lengths, TEXT_BATCH_BYTES // 4):
@@ -76,8 +100,7 @@ def decode(encoded: DataFrame, ranks_file: str, chunk_ids: int = 8192) -> DataFr
                 spelled = list(map(spell, np.split(ids, np.cumsum(lengths[rows])[:-1])))
                 yield batch[rows].append_column("text", pa.array(spelled, pa.string()))
 
-    typed = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
-    return typed.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, text string")
+    return decode_batches
 
 
 def read_ranks(file: str) -> dict[bytes, int]:

@@ -39,8 +39,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again; give its number of ids and a digest of both."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
