@@ -15,6 +15,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ _CELL_ENTRIES = 16
 # This bounds the table of cell sizes, which every task gets, to 8 MB.
 _MAX_CENTROIDS = 1024
 _SHARD_NUMBERS = 1 << 20
-_BLOCK_QUERIES = 512
+_BLOCK_QUERIES = 4096
+_SCORED_TOGETHER = 32
 _MIN_CANDIDATES_PER_RESULT = 20
 _FOUND = "query bigint, query_id bigint, vec_id bigint, cell int, score double"
 
@@ -74,10 +76,12 @@ class Codebooks:
         columns = sorted(zip((self.second @ back).tolist(), range(len(self.second))))
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:
-            _, i, j = heapq.heappop(heap)
+            _, i, j = heap[0]
             yield rows[i][1] * len(columns) + columns[j][1]
             if j + 1 < len(columns):
-                heapq.heappush(heap, (rows[i][0] + columns[j + 1][0], i, j + 1))
+                heapq.heapreplace(heap, (rows[i][0] + columns[j + 1][0], i, j + 1))
+            else:
+                heapq.heappop(heap)
             if j == 0 and i + 1 < len(rows):
                 heapq.heappush(heap, (rows[i + 1][0] + columns[0][0], i + 1, 0))
 
@@ -96,8 +100,11 @@ class MultiIndex:
         usable = embeddings.where(is_usable("embedding") & F.col("vec_id").isNotNull())
         lengths = usable.groupBy(F.size("embedding").alias("width")).count()
         width, total = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
+        # Single precision is widened only in the tasks, which halves what is stored and shuffled.
+        ((_, given),) = embeddings.select("embedding").dtypes
+        kind = given if given == "array<float>" else "array<double>"
         rows = usable.where(F.size("embedding") == width).selectExpr(
-            "bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS embedding"
+            "bigint(vec_id) AS vec_id", f"cast(embedding AS {kind}) AS embedding"
         )
         drawn = sample_rows(rows, total, training_rows, F.xxhash64(*rows.columns)).toArrow()
         sample = as_matrix(drawn["embedding"]) if len(drawn) else np.zeros((1, width))
@@ -109,7 +116,7 @@ class MultiIndex:
                 cells = books.cells_of(as_matrix(batch["embedding"]))
                 yield batch.append_column("cell", pa.array(cells))
 
-        quantised = rows.mapInArrow(quantise, "vec_id bigint, embedding array<double>, cell int")
+        quantised = rows.mapInArrow(quantise, f"vec_id bigint, embedding {kind}, cell int")
         entries = store(quantised.withColumn("row", F.monotonically_increasing_id()))
         counted = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(books.first) * len(books.second), np.int64)
@@ -129,7 +136,7 @@ class MultiIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches if len(audit) else ()):
-                everything = [slice(None)] * len(audit)
+                everything = repeat(np.arange(len(batch)), len(audit))
                 yield from _rerank(audit, pa.table(batch), everything, k).to_batches()
 
         truth = _best(self.entries.mapInArrow(scan, _FOUND), k)
@@ -246,16 +253,13 @@ def _rerank(queries: pa.Table, entries: pa.Table, choices: Iterator, k: int) ->
     """Score each query's choice of entries exactly, and keep its ``k`` best."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(entries):
-        vectors, positions = as_matrix(entries["embedding"]), np.arange(len(entries))
+        asked, vectors = as_matrix(queries["embedding"]), as_matrix(entries["embedding"])
         ids, rows = entries["vec_id"].to_numpy(), entries["row"].to_numpy()
-        asked = zip(as_matrix(queries["embedding"]), queries["query"].to_numpy(), choices)
-        for number, (query, own_row, choice) in enumerate(asked):
+        own_rows = queries["query"].to_numpy()
+        for number, listed in enumerate(_shortlists(asked, vectors, choices, k + 1)):
+            chosen = listed[rows[listed] != own_rows[number]]
             # Unlike a matrix product, this sums all rows alike, so equal vectors tie exactly.
-            scores, is_other = np.einsum("ij,j->i", vectors[choice], query), rows[choice] != own_row
-            scores, chosen = scores[is_other], positions[choice][is_other]
-            if len(scores) > k:
-                is_close = scores >= np.partition(scores, -k)[-k]
-                scores, chosen = scores[is_close], chosen[is_close]
+            scores = np.einsum("ij,j->i", vectors[chosen], asked[number])
             best = np.lexsort([ids[chosen], -scores])[:k]
             found.append((np.full(len(best), number), chosen[best], scores[best]))
     numbers, chosen, scores = map(np.concatenate, zip(*found))
@@ -264,6 +268,28 @@ def _rerank(queries: pa.Table, entries: pa.Table, choices: Iterator, k: int) ->
     return pa.table({**about_query, **about_entry, "score": scores})
 
 
+def _shortlists(
+    queries: np.ndarray, vectors: np.ndarray, choices: Iterator[np.ndarray], k: int
+) -> Iterator[np.ndarray]:
+    """Reduce each query's choice of vectors to those that may be among its ``k`` best.
+
+    A few queries share one matrix product. All that lies within its rounding error of the last
+    place stays, so no tie is lost.
+    """
+    double, width = np.finfo(np.float64), vectors.shape[1]
+    error = 4 * width * (double.eps * np.abs(vectors).max() + double.tiny)
+    for first in range(0, len(queries), _SCORED_TOGETHER):
+        lot = queries[first : first + _SCORED_TOGETHER]
+        chosen, is_used = list(islice(choices, len(lot))), np.zeros(len(vectors), bool)
+        is_used[np.concatenate(chosen)] = True
+        products, column = lot @ vectors[is_used].T, np.cumsum(is_used) - 1
+        margins = error * np.abs(lot).sum(axis=1) + double.tiny
+        for choice, row, margin in zip(chosen, products, margins):
+            scores = row[column[choice]]
+            last = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            yield choice[~(scores < last - margin)]
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

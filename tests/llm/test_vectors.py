@@ -57,6 +57,24 @@ def test_few_rows_give_all_others_with_ties_to_the_smaller_id(spark):
     assert sorted(bag(found)) == [(0, 1, 4, 32.0), (0, 2, 4, 32.0), (0, 3, 9, 32.0)]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_a_search_of_all_cells_is_exact_even_among_scores_that_differ_by_rounding(spark, kind):
+    chance = np.random.default_rng(1)
+    shuffled = chance.permuted(np.tile(np.logspace(-12, 0, 16), (300, 1)), axis=1)
+    vectors = np.vstack([np.full((40, 16), 1 / 30), shuffled, shuffled[:60]])
+    vectors = vectors.astype(np.float32 if kind == "float" else np.float64).astype(np.float64)
+    rows = table(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    index = MultiIndex.build(rows.withColumn("embedding", rows.embedding.cast(f"array<{kind}>")))
+    found = index.search(index.entries.where("vec_id < 70"), 5, len(vectors))
+    expected = []
+    for query in range(70):
+        scores = np.einsum("ij,j->i", vectors, vectors[query])
+        best = [n for n in np.argsort(-scores, kind="stable") if n != query][:5]
+        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    assert dict(index.entries.dtypes)["embedding"] == f"array<{kind}>"
+    assert sorted(bag(found)) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert nearest_neighbours(table(spark, []), F.lit(True)).count() == 0
     assert near_copy_components(table(spark, [])).count() == 0
