@@ -6,7 +6,7 @@ by row, without a shuffle, and looks at nothing but the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,9 +22,9 @@ from terralap.llm.grammar import ENGLISH, Word, compile_grammar
 THRESHOLD = 0.7
 
 _BATCH_BYTES = 4 << 20
-# A word is learned as an insult if this share of its documents is toxic, and if that is this many
-# nats less likely to be chance.
-_MIN_SHARE, _MIN_EVIDENCE = 0.6, 6.0
+# A word is learned as an insult if some share of its documents is toxic, and if that is some nats
+# less likely to be chance. A fit chooses among these pairs of share and nats, the strictest first.
+_DEMANDS = [(share, nats) for nats in (16.0, 8.0, 4.0, 2.0) for share in (0.75, 0.5)]
 # Weights of a constant and of a text's total, relative and greatest clause weight, before labels.
 _PRIOR = (-3.5, 1.0, 1.0, 2.25)
 _PRIOR_STRENGTH = 0.5
@@ -55,7 +55,7 @@ class ToxicityModel:
         def scores(batch: pa.Array) -> pa.Array:
             features = np.zeros((len(batch), len(coefficients)))
             for rows in arrays.slices(pc.binary_length(batch).to_numpy(), _BATCH_BYTES):
-                features[rows] = matcher().features(batch[rows], np.zeros(len(batch[rows]), int))
+                features[rows] = matcher().features(batch[rows], [np.zeros(len(batch[rows]), int)])
             return pa.array(_logistic(features @ coefficients))
 
         return F.arrow_udf(scores, "double")
@@ -66,8 +66,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from up to ``max_labelled_rows`` of the ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The model keeps the ``max_insults`` words with the most evidence. Null labels are ignored, and
-    an id with conflicting labels counts as toxic. Without both labels, the default model results.
+    The model keeps up to ``max_insults`` words, those with the most evidence. How much a word needs
+    is chosen by leave-one-out validation on these same labels. Null labels are ignored, and an id
+    with conflicting labels counts as toxic. Without both labels, the default model results.
     """
     known = store(
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -80,27 +81,36 @@ def fit_toxicity(
     if base_rate in (None, 0, 1):
         return ToxicityModel()
 
-    learned = _learn_insults(examples, base_rate, max_insults)
-    words, *strengths = (column.to_pylist() for column in learned.columns)
-    matcher = per_worker(docs.sparkSession, _Matcher, words, strengths[1:])
+    words, strengths = _learn_insults(examples, base_rate, max_insults)
+    left_out = np.concatenate(strengths[:, 1:])
+    matcher = per_worker(docs.sparkSession, _Matcher, words, left_out)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, _BATCH_BYTES):
-            features = matcher().features(batch["text"], batch["toxic"].to_numpy())
+            versions = [2 * demand + batch["toxic"].to_numpy() for demand in range(len(_DEMANDS))]
+            features = matcher().features(batch["text"], versions).astype(np.float16)
             yield batch.drop_columns("text").append_column("features", arrays.pack_rows(features))
 
     described = examples.mapInArrow(describe, "doc_id bigint, toxic int, features binary")
     draw = F.xxhash64("doc_id", "features")
     table = sample_rows(described, count, max_labelled_rows, draw).toArrow()
-    features = arrays.unpack(table["features"], float)[0].reshape(-1, len(_PRIOR))
-    insults = {word: strength for word, strength in zip(words, strengths[0]) if strength}
-    return ToxicityModel(insults, _calibrate(features, table["toxic"].to_numpy()))
-
-
-def _learn_insults(examples: DataFrame, base_rate: float, limit: int) -> pa.Table:
-    """Give each word's strength: from all examples, then without one clean and one toxic one.
-
-    Calibrating each example with the strengths that leave it out makes it look like a new text.
+    features = arrays.unpack(table["features"], np.float16)[0].reshape(len(table), -1)
+    fits = [
+        _calibrate(part.astype(float), table["toxic"].to_numpy())
+        for part in np.hsplit(features, len(_DEMANDS))
+    ]
+    best = int(np.argmin([loss for _, loss in fits]))
+    rated = zip(words, strengths[best, 0].tolist())
+    return ToxicityModel({word: strength for word, strength in rated if strength}, fits[best][0])
+
+
+def _learn_insults(
+    examples: DataFrame, base_rate: float, limit: int
+) -> tuple[list[str], np.ndarray]:
+    """Give the suspect words, and three rows of their strengths for each of the ``_DEMANDS``.
+
+    These come from all examples, then without one clean and without one toxic one. Judging each
+    example by the strengths that leave it out makes it look like a new text.
     """
     counted = examples.mapInArrow(_count_words, "word string, clean long, toxic long, after long")
     totals = counted.groupBy("word").agg(
@@ -109,7 +119,7 @@ def _learn_insults(examples: DataFrame, base_rate: float, limit: int) -> pa.Tabl
         F.bit_count(F.bit_or("after")).alias("contexts"),
     )
 
-    def strength(clean: Column, toxic: Column) -> Column:
+    def measures(clean: Column, toxic: Column) -> Column:
         # Copies of one toxic text must not make insults of all its rare words.
         toxic = F.when(F.col("contexts") < 16, F.least(toxic, "contexts")).otherwise(toxic)
         evidence = sum(
@@ -117,19 +127,27 @@ def _learn_insults(examples: DataFrame, base_rate: float, limit: int) -> pa.Tabl
             for count, rate in ((toxic, base_rate), (clean, 1 - base_rate))
         )
         share = (toxic + base_rate) / (clean + toxic + 1)
-        sureness = F.least(evidence / (2 * _MIN_EVIDENCE), F.lit(1.0))
-        is_insult = (evidence >= _MIN_EVIDENCE) & (share >= _MIN_SHARE)
-        return F.when(is_insult, share * sureness).otherwise(0.0)
+        return F.struct(share.alias("share"), evidence.alias("nats"))
 
     clean, toxic = F.col("clean"), F.col("toxic")
     rated = totals.where("toxic > 1 AND toxic >= clean").select(
         "word",
-        strength(clean, toxic).alias("strength"),
-        strength(F.greatest(clean - 1, F.lit(0)), toxic).alias("without_clean"),
-        strength(clean, toxic - 1).alias("without_toxic"),
+        measures(clean, toxic).alias("with_all"),
+        measures(F.greatest(clean - 1, F.lit(0)), toxic).alias("without_clean"),
+        measures(clean, toxic - 1).alias("without_toxic"),
+    )
+    least_share, least_nats = np.array(_DEMANDS).T[:, :, None, None]
+    # Where most examples are toxic, a word must still be commoner in those than in the others.
+    least_share = np.maximum(least_share, base_rate)
+    suspects = rated.where(F.col("without_clean.share") >= float(least_share.min())).where(
+        F.col("without_clean.nats") >= float(least_nats.min())
     )
-    strongest = rated.where("without_clean > 0").orderBy(F.desc("strength"), "word")
-    return strongest.limit(limit).toArrow()
+    strongest = suspects.orderBy(F.desc("with_all.nats"), "word").limit(limit).toArrow()
+    words, *columns = strongest.flatten().columns
+    shares, nats = np.array(columns[::2]), np.array(columns[1::2])
+    sureness = np.minimum(nats / (2 * least_nats), 1.0)
+    is_insult = (nats >= least_nats) & (shares >= least_share)
+    return words.to_pylist(), np.where(is_insult, shares * sureness, 0.0)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +185,7 @@ def _split(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class _Matcher:
     """The grammar with its words. ``strengths`` holds one or more versions of the learned ones."""
 
-    def __init__(self, insults: list[str], strengths: list[list[float]]):
+    def __init__(self, insults: list[str], strengths: Sequence[Sequence[float]]):
         known = {word: kind for kind, words in ENGLISH.items() for word in words.split()}
         words = list(dict.fromkeys([*insults, *known]))
         kinds = np.array([*(known.get(word, Word.OTHER) for word in words), Word.OTHER], np.int8)
@@ -178,27 +196,34 @@ class _Matcher:
         self._kinds = np.where(promoted, np.int8(Word.INSULT), kinds).ravel()
         self._strengths = np.where(promoted, learned, 1.0).ravel()
 
-    def features(self, batch: pa.Array, versions: np.ndarray) -> np.ndarray:
-        """Describe each text by the clauses that match with its version of the strengths."""
+    def features(self, batch: pa.Array, versions: Sequence[np.ndarray]) -> np.ndarray:
+        """Describe each text by the clauses that match in it.
+
+        Each of the ``versions`` names the strengths for every text, and gives one set of columns.
+        """
         distinct, codes, bounds = _split(batch)
         unknown, lengths = len(self._words), np.diff(bounds)
-        entries = pc.index_in(distinct, value_set=self._words).fill_null(unknown).to_numpy()
-        entries = entries[codes] + np.repeat(versions * (unknown + 1), lengths)
+        entries = pc.index_in(distinct, value_set=self._words).fill_null(unknown).to_numpy()[codes]
+        shifts = (np.repeat(version * (unknown + 1), lengths) for version in versions)
+        return np.hstack([self._measures(entries + shift, bounds) for shift in shifts])
+
+    def _measures(self, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        lengths = np.diff(bounds)
         ends, weights = self._machine.run(self._kinds[entries])
         weights *= self._strengths[entries[ends]]
-        doc, greatest = np.searchsorted(bounds, ends, "right") - 1, np.zeros(len(batch))
+        doc, greatest = np.searchsorted(bounds, ends, "right") - 1, np.zeros(len(lengths))
         np.maximum.at(greatest, doc, weights)
-        total = np.bincount(doc, weights, len(batch))
+        total = np.bincount(doc, weights, len(lengths))
         measures = np.log1p([total, 100 * total / (lengths + 20), greatest])
-        return np.column_stack([np.ones(len(batch)), *measures])
+        return np.column_stack([np.ones(len(lengths)), *measures])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Fit a logistic regression that is drawn towards the prior, by damped Newton steps."""
+def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """Fit a logistic regression that is drawn towards the prior; give its weights and its loss."""
     fitted = np.array(_PRIOR)
     for _ in range(100):
         chances = _logistic(features @ fitted)
@@ -206,4 +231,8 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
         curve = (features.T * chances * (1 - chances)) @ features
         step = np.linalg.solve(curve + _PRIOR_STRENGTH * np.eye(len(fitted)), slope)
         fitted += step / max(1.0, np.abs(step).max())
-    return tuple(fitted.round(8).tolist())
+        if np.abs(step).max() < 1e-10:
+            break
+    loss = np.logaddexp(0, (1 - 2 * labels) * (features @ fitted)).sum()
+    loss += _PRIOR_STRENGTH / 2 * ((fitted - _PRIOR) ** 2).sum()
+    return tuple(fitted.round(8).tolist()), round(loss, 6)

@@ -63,6 +63,29 @@ def test_insults_of_an_unknown_language_are_learned_but_not_the_words_of_copies(
     assert {n for n, score in held_out if score >= THRESHOLD} == set(range(600, 900, 8))
 
 
+def labelled(spark, labels, planted):
+    """Give a corpus in which ``planted`` names each text's extra words, and its labels."""
+    rows = [(n, f"{prose(n, 20)} {planted(n)} {prose(-n - 1, 20)}") for n in range(len(labels))]
+    known = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    return corpus(spark, rows), known
+
+
+def test_rare_insults_are_learned_when_they_predict_the_examples_left_out(spark):
+    slurs = [f"grak{letter}" for letter in "abcdefghijklmnopqrst"]
+    docs, labels = labelled(spark, [1] * 100 + [0] * 200, lambda n: slurs[n % 20] * (n < 100))
+    assert set(slurs) <= set(fit_toxicity(docs, labels).insults)
+
+
+def test_a_word_of_clean_texts_is_no_insult_even_if_most_labels_are_toxic(spark):
+    docs, labels = labelled(spark, [0] * 40 + [1] * 360, lambda n: "kindly" * (n < 120))
+    assert "kindly" not in fit_toxicity(docs, labels).insults
+
+
+def test_labels_that_teach_no_word_leave_the_grammar_as_it_is(spark):
+    labels = spark.createDataFrame([(900, 1), (901, 0)], "doc_id long, toxic int")
+    assert fit_toxicity(corpus(spark, ODD_ROWS), labels).insults == {}
+
+
 def test_no_rows_and_no_labels_give_the_default_model(spark):
     model = fit_toxicity(corpus(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model == ToxicityModel() and model.score(corpus(spark, [])).count() == 0
