@@ -65,20 +65,21 @@ class Grid:
     heavy: Sequence[Side] = ()
 
 
-def fit_grid(spark: SparkSession, census: Census) -> Grid:
+def fit_grid(spark: SparkSession, census: Census, may_broadcast_left: bool = True) -> Grid:
     """Choose a grid. A layer is broadcast only if all its copies fit Spark's threshold."""
     if census is NOT_TAKEN:
         return usual_grid()
     sizes: dict[Side, LayerSize] = {"right": census.right, "left": census.left}
     tiers = tiers_above(_base_level(census), census.left.levels, census.right.levels)
     heavy = [side for side, size in sizes.items() if size.longest > HEAVY_BYTES]
-    smaller, larger = sorted(sizes, key=lambda side: sizes[side].bytes)
-    if _bytes_on_grid(sizes[smaller], smaller, tiers) > broadcast_limit(spark):
+    sends_left = may_broadcast_left and census.left.bytes < census.right.bytes
+    sent, read = ("left", "right") if sends_left else ("right", "left")
+    if _bytes_on_grid(sizes[sent], sent, tiers) > broadcast_limit(spark):
         return Grid(tiers, _splits(census, tiers, shuffle_partitions(spark)), heavy=heavy)
-    work = sizes[larger].bytes / _BYTES_PER_TASK + census.all_close_pairs / _PAIRS_PER_TASK
+    work = sizes[read].bytes / _BYTES_PER_TASK + census.all_close_pairs / _PAIRS_PER_TASK
     tasks = min(int(work), spark.sparkContext.defaultParallelism)
-    too_few = 3 * sizes[larger].tasks <= min(tasks, 64)
-    return Grid(tiers, broadcast=smaller, spread_over=tasks if too_few else None, heavy=heavy)
+    too_few = 3 * sizes[read].tasks <= min(tasks, 64)
+    return Grid(tiers, broadcast=sent, spread_over=tasks if too_few else None, heavy=heavy)
 
 
 def tiers_above(base: int, left: Sequence[int], right: Sequence[int]) -> list[Tier]:

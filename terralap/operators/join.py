@@ -12,8 +12,9 @@ Touching counts as meeting. Unusable shapes meet nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terralap import layer
@@ -42,24 +43,17 @@ def spatial_join(
     once.
     """
     grid = _checked_grid(left, right, within, grid)
-    keys = [*_CELL, "_bucket"] if grid.splits else _CELL
-    reaching = right.withColumn(BBOX, F.expr(cells.grown(BBOX, within))) if within else right
-    right_cells = _on_grid(reaching, grid, "right").withColumnsRenamed(
-        {name: f"right_{name}" for name in (GEOMETRY, *layer.HELPERS, *keys, "_size", "_digest")}
+    left_cells, right_cells, are_close = _both_on_grid(left, right, within, grid)
+    holds_corner = F.expr(
+        f"floor(greatest({BBOX}.xmin, right_{BBOX}.xmin) / _size) = _cell_x AND "
+        f"floor(greatest({BBOX}.ymin, right_{BBOX}.ymin) / _size) = _cell_y"
     )
-    conditions = [
-        *[f"{key} = right_{key}" for key in keys],
-        cells.boxes_meet(BBOX, f"right_{BBOX}"),
-        f"floor(greatest({BBOX}.xmin, right_{BBOX}.xmin) / _size) = _cell_x",
-        f"floor(greatest({BBOX}.ymin, right_{BBOX}.ymin) / _size) = _cell_y",
-    ]
-    candidates = _on_grid(left, grid, "left").join(right_cells, F.expr(" AND ".join(conditions)))
+    candidates = left_cells.join(right_cells, are_close & holds_corner)
     if "left" in grid.heavy:
         candidates = _unwrapped(candidates, "", layer.srid_of(left))
     if "right" in grid.heavy:
         candidates = _unwrapped(candidates, "right_", layer.srid_of(right))
-    shapes = GEOMETRY, RIGHT_GEOMETRY
-    exact = st.dwithin(*shapes, within) if within else st.intersects(*shapes)
+    exact = _are_partners(F.col(GEOMETRY), F.col(RIGHT_GEOMETRY), within)
     return (
         candidates.select("*", layer.once(exact).alias("_partners"))
         .where("_partners")
@@ -96,8 +90,9 @@ def spatial_semi_join(
     of its members, so the union is never built. A unique ``key`` of the left layer saves a pass.
     """
     if key is not None:
-        pairs = counted_join(left, layer.select(right), within)
-        return pairs.drop(RIGHT_GEOMETRY, PAIR_COUNT).dropDuplicates([key])
+        mask = layer.select(right)
+        census = take_census(left, mask, within)
+        return _with_partner(left, mask, within, census).dropDuplicates([key])
     return _filter_by_partners(left, right, within, "left_semi")
 
 
@@ -165,10 +160,50 @@ def _with_shape_key(shapes: DataFrame) -> DataFrame:
 def _filter_by_partners(left: DataFrame, right: DataFrame, within: float, how: str) -> DataFrame:
     identified, mask = _with_shape_key(left), layer.select(right)
     census = take_census(layer.select(left), mask, within)
-    pairs = counted_join(layer.select(identified, "_shape"), mask, within, census)
+    matched = _with_partner(layer.select(identified, "_shape"), mask, within, census)
     # Only copies can be a hot key, or the missing shapes, which the anti join keeps.
     join = salted_join if census.largest_pile or how == "left_anti" else DataFrame.join
-    return join(identified, pairs.select("_shape").distinct(), ["_shape"], how).drop("_shape")
+    return join(identified, matched.select("_shape").distinct(), ["_shape"], how).drop("_shape")
+
+
+def _with_partner(left: DataFrame, mask: DataFrame, within: float, census: Census) -> DataFrame:
+    """Return each distinct left row that has a partner, at least once.
+
+    A row's search of a cell ends at its first partner, so a pile of shapes is not paired. Spark
+    can't do that for a broadcast left layer, which is therefore chosen only where pairs are few.
+    """
+    fitted = fit_grid(left.sparkSession, census, may_broadcast_left=not census.has_stacks)
+    grid = _checked_grid(left, mask, within, fitted)
+    if grid.broadcast == "left":
+        return spatial_join(left, mask, within, grid).drop(RIGHT_GEOMETRY)
+    if census.has_stacks:
+        left, mask = layer.usable(left).distinct(), layer.usable(mask).distinct()
+    # Unless they are wrapped, a condition copies both shapes before it has compared their boxes.
+    wrapping = replace(grid, heavy=("left", "right"))
+    left_cells, mask_cells, are_close = _both_on_grid(left, mask, within, wrapping)
+    shapes = (
+        _wrapped_shape(prefix) if side in grid.heavy else F.col(prefix + GEOMETRY)[0]
+        for side, prefix in (("left", ""), ("right", "right_"))
+    )
+    matched = left_cells.join(mask_cells, are_close & _are_partners(*shapes, within), "left_semi")
+    return _unwrapped(matched, "", layer.srid_of(left)).select(*map(layer.named, left.columns))
+
+
+def _are_partners(a: Column, b: Column, within: float) -> Column:
+    return st.dwithin(a, b, within) if within else st.intersects(a, b)
+
+
+def _both_on_grid(
+    left: DataFrame, right: DataFrame, within: float, grid: Grid
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Return both layers by cell, and the test that two rows share one and their boxes meet."""
+    keys = [*_CELL, "_bucket"] if grid.splits else _CELL
+    reaching = right.withColumn(BBOX, F.expr(cells.grown(BBOX, within))) if within else right
+    right_cells = _on_grid(reaching, grid, "right").withColumnsRenamed(
+        {name: f"right_{name}" for name in (GEOMETRY, *layer.HELPERS, *keys, "_size", "_digest")}
+    )
+    tests = [*[f"{key} = right_{key}" for key in keys], cells.boxes_meet(BBOX, f"right_{BBOX}")]
+    return _on_grid(left, grid, "left"), right_cells, F.expr(" AND ".join(tests))
 
 
 def _on_grid(shapes: DataFrame, grid: Grid, side: Side) -> DataFrame:
@@ -206,10 +241,13 @@ def _wrapped(shapes: DataFrame) -> DataFrame:
     return shapes.withColumns({"_digest": digest, GEOMETRY: F.array(GEOMETRY)})
 
 
+def _wrapped_shape(prefix: str) -> Column:
+    return st.reused(f"{prefix}_digest", F.expr(f"{prefix}{GEOMETRY}[0]"))
+
+
 def _unwrapped(pairs: DataFrame, prefix: str, srid: int) -> DataFrame:
     name = prefix + GEOMETRY
-    shape = st.reused(f"{prefix}_digest", F.expr(f"{name}[0]"))
-    return pairs.withColumn(name, layer.as_geometry(shape, srid, name))
+    return pairs.withColumn(name, layer.as_geometry(_wrapped_shape(prefix), srid, name))
 
 
 def _in_buckets(in_cells: DataFrame, grid: Grid, side: Side) -> DataFrame:

@@ -112,6 +112,27 @@ def test_semi_anti_and_left_joins_keep_repeats_and_unusable_rows(layers):
     )
 
 
+@pytest.mark.parametrize("grid", ["fine", "coarse", "split"])
+def test_a_semi_join_by_distance_keeps_whole_rows_on_any_grid(layers, grid, monkeypatch):
+    monkeypatch.setattr(join, "fit_grid", lambda *_, **__: GRIDS[grid])
+    left, right = layers
+    kept = join.spatial_semi_join(left, right, 48.0, key="a")
+    expected = left.where(F.col("a").isin([a for a, _ in true_pairs(48.0)]))
+    assert kept.schema["geometry"].metadata == left.schema["geometry"].metadata
+    assert kept.orderBy("a").collect() == expected.orderBy("a").collect()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100m"])
+def test_a_semi_join_of_two_piles_stops_at_the_first_partner(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    size = F.expr("200 + id % 50")
+    left, right = scattered(spark, "a", 15_000, 100, size), scattered(spark, "b", 20_000, 100, size)
+    kept = join.spatial_semi_join(left, right, key="a")
+    steps = plan_of(kept).splitlines()
+    assert any("LeftSemi" in step and "st_intersects" in step for step in steps)
+    assert kept.count() == 15_000
+
+
 def test_bad_arguments_are_refused(spark, layers):
     albers, utm = (make_layer(spark, [], f"id{srid} int", srid) for srid in (3005, 26910))
     with pytest.raises(ValueError, match="coordinate systems"):
