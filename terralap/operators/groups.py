@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ _ROWS_PER_PROBE = 100
 # Any key beyond the hottest holds at most a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1024
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def salted_join(
@@ -27,18 +29,26 @@ def salted_join(
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Adaptive execution can't do this when
     the table is itself an aggregate on the keys. Unless the rows are few, they are read once now.
     """
-    hot = [] if is_small(rows) else _hot_key_hashes(rows, keys)
+    hot = _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     most = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salts = F.when(F.xxhash64(*keys).isin(hot), most).otherwise(1)
+    hashable = [named(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     # The input partition spreads exact repeats, and stays the same when a task runs again.
-    salt = F.pmod(F.hash(*map(named, rows.columns), F.spark_partition_id()), salts)
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Tell whether ``salted_join`` would spread any of the keys. Only their columns are read."""
+    return bool(_hot_key_hashes(rows, keys))
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    if is_small(rows):
+        return []
     probes = rows.sample(1 / _ROWS_PER_PROBE, seed=0).groupBy(F.xxhash64(*keys)).count()
     hot = probes.where(F.col("count") * _ROWS_PER_PROBE > HOT_ROWS)
     return [row[0] for row in hot.orderBy(F.desc("count")).head(_MAX_HOT_KEYS)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terralap.operators.blocks import BLOCK_ROWS
 from terralap.operators.components import connected_components
 from terralap.operators.flow import trace_downstream
-from terralap.operators.groups import latest, salted_join, with_group_totals
+from terralap.operators.groups import has_hot_keys, latest, salted_join, with_group_totals
 from terralap.operators.links import touching_links
 from terralap.session import small_table
 from tests.support import plain_geometry as geo
@@ -88,6 +88,15 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 
 
+def test_rows_with_columns_that_spark_cannot_hash_are_salted_too(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id", "1L AS key", "struct(map('a', id)) AS tags", "parse_json('{}') AS notes"
+    )
+    assert has_hot_keys(rows, ["key"]) and not has_hot_keys(rows, ["id"])
+    salted = salted_join(rows, spark.range(3).toDF("key"), ["key"])
+    assert "_salt" in plan_of(salted) and salted.where("tags.col1['a'] = id").count() == 30_000
+
+
 def test_latest_takes_null_as_least(spark):
     rows = [(1, None, "z"), (1, 2, "a"), (1, 2, "b"), (None, None, None), (None, None, "")]
     table = small_table(spark, rows, "key int, version int, note string")
