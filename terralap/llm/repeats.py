@@ -12,7 +12,8 @@ around it that its windows cover:
    windows are equal if they share enough bytes in both orders.
 4. Windows that agree with the suffix at a bucket's edge are compared across the buckets.
 
-The texts are shuffled once. Nothing is kept on the executors but Spark's shuffle files.
+The texts are shuffled once. A row that is repeated very often is spread over many tasks, each of
+which lists its suffixes only twice. Nothing is kept on the executors but Spark's shuffle files.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from terralap.llm import arrays
 from terralap.llm.arrays import bounds_of, lists, pack, ranges, text_batches, unpack
 from terralap.llm.frames import DOCUMENT_KEY, document_key, with_text
 from terralap.llm.suffix_sort import as_matrix, sort_strings
+from terralap.operators.groups import has_hot_keys, salted_join
 from terralap.session import shuffle_partitions
 
 _BATCH_BYTES = 2 << 20
@@ -60,6 +62,8 @@ def remove_repeats(
     (total,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(total / bucket_bytes))
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
+    # Only a hot id can make a hot key, and ids are counted without reading the texts.
+    join = salted_join if has_hot_keys(rows, ["doc"]) else DataFrame.join
 
     anchors = docs.select(*document_key(), F.col("text").alias("text")).mapInArrow(
         partial(_list_anchors, length=min_length), "lead bigint, doc bigint, tag bigint, at int"
@@ -67,7 +71,7 @@ def remove_repeats(
     place = [F.min(name).alias(name) for name in _PLACE.names]
     alone = anchors.groupBy("lead").agg(F.count("*").alias("count"), *place).where("count = 1")
     left_out = alone.groupBy(*DOCUMENT_KEY).agg(F.collect_list("at").alias("left_out"))
-    suffixes = rows.join(left_out.hint("merge"), DOCUMENT_KEY, "left").mapInArrow(
+    suffixes = join(rows, left_out.hint("merge"), DOCUMENT_KEY, "left").mapInArrow(
         partial(_list_suffixes, length=min_length), "suffix binary, before binary, places binary"
     )
     # Rows with a window still have to meet a twin, which each other bucket sends at most once.
@@ -82,9 +86,9 @@ def remove_repeats(
             "doc bigint, tag bigint, start int, end int",
         )
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )
-    return rows.join(removed.hint("merge"), DOCUMENT_KEY, "left").mapInArrow(
+    return join(rows, removed.hint("merge"), DOCUMENT_KEY, "left").mapInArrow(
         _cut_out, StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
     )
 
@@ -174,9 +178,19 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield pa.record_batch({"lead": lead.view(np.int64), **keys, "at": in_text})
 
 
+def _two_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let two rows stand for a run with one key. They prove the repeat, and all get its spans."""
+    earlier = np.empty((len(DOCUMENT_KEY), 0), np.int64)
+    for batch in filter(len, batches):
+        keys = np.hstack([earlier, [batch[name].to_numpy() for name in DOCUMENT_KEY]])
+        runs, earlier = np.diff(arrays.run_bounds(*keys)), keys[:, -2:]
+        is_needed = ranges(np.zeros_like(runs), runs)[-len(batch) :] < 2
+        yield batch if is_needed.all() else batch.filter(is_needed)
+
+
 def _list_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Cut out the bytes around the remaining anchors. Equal ones in a lot travel as one row."""
-    for batch in _row_batches(batches):
+    for batch in _row_batches(_two_of_each(batches)):
         data, bounds = unpack(batch["text"])
         padded, left_out = np.pad(data, (0, 2 * length)), batch["left_out"]
         remains = np.ones(len(data), bool)

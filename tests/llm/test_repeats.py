@@ -1,16 +1,18 @@
 import random
 from collections import Counter
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from terralap.llm.arrays import unpack
 from terralap.llm.repeats import remove_repeats, without_repeats
 from terralap.llm.suffix_sort import sort_strings
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
+from tests.support.compare import plan_of
 
 
 def brute_force(rows, length):
@@ -51,6 +53,22 @@ def test_dense_chance_matches_across_many_buckets_equal_brute_force(spark):
     assert_exact(spark, list(enumerate(texts)), 33, bucket_bytes=1000)
 
 
+def test_runs_of_repeated_rows_that_cross_batches_equal_brute_force(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(n % 3, prose(n, 60)) for n in range(40) for _ in range(1 + n % 8)]
+    assert_exact(spark, [*rows, (50, prose(7, 60)[20:270] + prose(50, 30))], 200)
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_and_removed_everywhere(spark):
+    text = prose("hot", 60)
+    others = [(1, f"<{text}>"), (None, prose(2, 60))]
+    docs = corpus(spark, [(None, text)] * 20_000 + others).selectExpr("*", "map(1, 2) AS tags")
+    cut = remove_repeats(docs)
+    assert "_salt" in plan_of(cut)
+    found = bag(cut.selectExpr("row.doc_id", "string(kept)", "size(spans)", "row.tags[1]"))
+    assert found == {(None, "", 1, 2): 20_000, (1, "<>", 1, 2): 1, (*others[1], 0, 2): 1}
+
+
 def test_the_cleaned_corpus_has_whole_characters_and_all_its_columns(spark):
     shared = prose(1, 60)
     rows = [(1, f"one é{shared}ä two"), (2, f"three ©{shared}ö"), (3, shared), (4, None), (5, " ")]
@@ -65,7 +83,7 @@ def test_no_rows_give_no_rows_and_tiny_windows_are_refused(spark):
         remove_repeats(corpus(spark, []), min_length=8)
 
 
-@settings(deadline=None)
+@hypothesis.settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=20, max_size=20), min_size=1))
 def test_multikey_quicksort_orders_strings_and_measures_shared_prefixes(strings):
     strings = ["a" * 12 + string for string in strings]
