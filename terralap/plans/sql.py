@@ -7,7 +7,8 @@ as views that are already joined on their shapes, by the grid join. Their names
     FROM `roads JOIN zones`
 
 A view has one struct for each layer. ```a LEFT JOIN b``` keeps the rows of ``a`` without a partner,
-and in ```a JOIN a``` the second struct is called ``other``.
+```a JOIN b WITHIN 500``` pairs shapes up to 500 m apart, and in ```a JOIN a``` the second struct is
+called ``other``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from terralap.plans.selections import area_of_interest
 from terralap.sources.tables import LAYER_TABLES, SRID, ParquetTables
 from terralap.sources.workspace import Workspace
 
-_PAIR_VIEW = re.compile(r"`((\w+) +(?:(LEFT|INNER) +)?JOIN +(\w+))`", re.IGNORECASE)
+_PAIR_VIEW = re.compile(
+    r"`((\w+) +(?:(LEFT|INNER) +)?JOIN +(\w+)(?: +WITHIN +(\d+(?:\.\d+)?))?)`", re.IGNORECASE
+)
 _CREATION = re.compile(
     r"(?:\s|--.*\n)*CREATE\s+(OR\s+REPLACE\s+)?TABLE\s+`?(\w+)`?\s+AS\b", re.IGNORECASE
 )
@@ -46,15 +49,21 @@ ROAD_KM_BY_SURFACE = """
     GROUP BY road_surface
 """
 
-# Merging per tile keeps a large district from ending up in one task.
+# Tiles keep a large district from ending up in one task, and salts do the same for a crowded tile.
 WOODLOT_HA_BY_DISTRICT = """
-    WITH merged AS (
-        SELECT admin_district_code,
+    WITH salted AS (
+        SELECT admin_district_code, tile.x, tile.y,
                count_if(position = 0) AS woodlots,
-               ST_Area(ST_Union_Agg(tile.piece)) AS area_m2
+               ST_Union_Agg(tile.piece) AS land
         FROM woodlots
         LATERAL VIEW posexplode(ST_Tiles(geometry, 16384)) AS position, tile
-        GROUP BY admin_district_code, tile.x, tile.y
+        GROUP BY admin_district_code, tile.x, tile.y, pmod(hash(tile.piece), 64)
+    ), merged AS (
+        SELECT admin_district_code,
+               sum(woodlots) AS woodlots,
+               ST_Area(ST_Union_Agg(land)) AS area_m2
+        FROM salted
+        GROUP BY admin_district_code, x, y
     )
     SELECT admin_district_code AS group_value,
            sum(woodlots) AS feature_count,
@@ -210,10 +219,11 @@ def _query(
     register(spark)
     by_lower_name = {known.lower(): rows for known, rows in layers.items()}
     frames = {known: _for_sql(rows) for known, rows in by_lower_name.items()}
-    for view, left, how, right in set(_PAIR_VIEW.findall(text.lower())):
+    for view, left, how, right, metres in set(_PAIR_VIEW.findall(text.lower())):
         if unknown := {left, right} - by_lower_name.keys():
             raise ValueError(f"There is no layer {min(unknown)!r} for `{view}`")
-        pairs = _pair_view(by_lower_name[left], by_lower_name[right], keep_left=how == "left")
+        both = by_lower_name[left], by_lower_name[right]
+        pairs = _pair_view(*both, keep_left=how == "left", within=float(metres or 0))
         frames[view] = pairs.toDF(left, "other" if left == right else right)
     views = {known: f"terralap_{uuid.uuid4().hex}" for known in frames}
     scope = ", ".join(f"{layer.quoted(known)} AS (TABLE {view})" for known, view in views.items())
@@ -231,7 +241,7 @@ def _query(
     return result
 
 
-def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool) -> DataFrame:
+def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool, within: float) -> DataFrame:
     """Join two layers, and put the columns of each in a struct."""
     sides, structs = [], []
     shapes = layer.if_usable(F.col(GEOMETRY)), F.col(RIGHT_GEOMETRY)
@@ -241,7 +251,7 @@ def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool) -> DataFrame:
         sides.append(layer.select(layer.rename_geometry(rows), *apart))
         restored = [layer.named(prefix + name).alias(name) for name in names]
         structs.append(F.struct(*restored, shape.alias(layer.geometry_column(rows))))
-    return (spatial_left_join if keep_left else spatial_join)(*sides).select(*structs)
+    return (spatial_left_join if keep_left else spatial_join)(*sides, within).select(*structs)
 
 
 def _for_sql(table: DataFrame) -> DataFrame:
