@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from terralap.llm.frames import store, with_total_before
 from terralap.operators.groups import salted_join
+from terralap.session import shuffle_partitions
 
 # Running totals are taken in this many buckets per level, and per shard or pair of shards.
 _BUCKETS = 512
 _GAIN_LEVELS = 4
 _POURING_WAVES = 16
+_NUMBERED_TOGETHER = 10_000
 _QUEUE = ["level", "bucket"]
 _NODE = ["node", "size", "draw"]
 
@@ -40,9 +42,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None =
         F.xxhash64(data).alias("digest"),
     )
     rows = store(
-        described.groupBy(*described.columns)
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        _numbered_repeats(described)
         .withColumn("draw", F.xxhash64("doc_id", "digest", "copy"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -85,6 +85,18 @@ def balanced_partition(
     return store(_levelled(nodes, wishes, capacities))
 
 
+def _numbered_repeats(rows: DataFrame) -> DataFrame:
+    """Add each row's number as a ``copy``. One that is repeated very often is numbered in lots."""
+    counted, first = rows.groupBy(*rows.columns).count(), F.col("first")
+    firsts = F.sequence(F.lit(1), "count", F.lit(_NUMBERED_TOGETHER))
+    numbers = F.sequence(first, F.least(first + _NUMBERED_TOGETHER - 1, "count"))
+    return (
+        counted.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, first)
+        .select(*rows.columns, F.explode(numbers).alias("copy"))
+    )
+
+
 def _links_of_equal_texts(rows: DataFrame) -> DataFrame:
     """Link each row to one hub among its copies, which needs no more links than there are rows."""
     text = ["digest", "text_crc32"]

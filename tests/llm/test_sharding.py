@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+from terralap.llm import sharding
 from terralap.llm.sharding import shard_documents
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
 
@@ -39,6 +40,16 @@ def test_a_group_larger_than_a_shard_is_divided_among_few(spark):
     assert len({row.shard for row in placed if row.doc_id >= 1000}) <= 5
 
 
+def test_the_repeats_of_one_row_are_numbered_without_gaps_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_NUMBERED_TOGETHER", 10)
+    rows = spark.range(216).selectExpr("CASE WHEN id < 10 THEN 1 WHEN id = 10 THEN 2 END AS doc_id")
+    numbered = sharding._numbered_repeats(rows).selectExpr("*", "spark_partition_id()").collect()
+    counts = {1: 10, 2: 1, None: 205}
+    expected = [(doc_id, copy + 1) for doc_id, count in counts.items() for copy in range(count)]
+    assert Counter(row[:2] for row in numbered) == Counter(expected)
+    assert len({task for doc_id, _, task in numbered if doc_id is None}) > 2
+
+
 def test_given_links_are_cut_far_less_often_than_by_chance(spark):
     links = [(a, b) for a in range(400) for b in range(a - a % 8, a)]
     given = spark.createDataFrame(links, "a long, b long")
