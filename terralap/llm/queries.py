@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terralap.llm import bpe
+from terralap.llm import bpe, web_archives
+from terralap.llm.clustering import as_long, cluster_vectors
+from terralap.llm.infilling import Infilling
 from terralap.llm.jaccard import similarity_classes
 from terralap.llm.multi_index import nearest_neighbours
 from terralap.llm.packing import pack_documents
@@ -129,3 +133,40 @@ def token_file_index(
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some lines of each document to its end and back again; give the cuts and both digests."""
+    infilling = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
+    return infilling.round_trip(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the vectors into eight clusters; give each its distance and its cluster's totals."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), 64, clusters=8, steps=10)
+
+    def by_cluster(values: list, kind: str) -> Column:
+        return F.lit(values).cast(f"array<{kind}>")[F.col("cluster")]
+
+    inertias = [cluster.inertia for cluster in found.clusters]
+    spelled = [",".join(map(str, cluster.centroid)).encode() for cluster in found.clusters]
+    digests = [hashlib.sha256(centroid).hexdigest() for centroid in spelled]
+    return found.members.select(
+        "*",
+        by_cluster(list(map(as_long, inertias)), "long").alias("cluster_inertia"),
+        F.lit(as_long(sum(inertias))).cast("long").alias("inertia"),
+        by_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages as web archives and read them back; give each one's record and digest."""
+    folder = folder or new_folder(spark, "web-archives")
+    web_archives.archive_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    pages = web_archives.read_pages(
+        spark,
+        folder,
+        payload_bytes=F.length("payload").cast("long"),
+        payload_digest=web_archives.base32_sha1("payload"),
+    )
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
