@@ -71,6 +71,28 @@ def nest_rings(shape: ColumnOrName) -> Column:
     return F.call_function("st_nest_rings", shape)
 
 
+def unpack(packed: ColumnOrName, grid: ColumnOrName) -> Column:
+    """Convert a shape as a Shapefile stores it, or a geodatabase with this ``grid``, to WKB.
+
+    The grid is three origins and three scales. A shape that can't be decoded gives no bytes.
+    """
+    return F.call_function("st_unpack", packed, grid)
+
+
+def repair(shape: ColumnOrName) -> Column:
+    """The land of a shape that may be invalid, as valid polygons; empty if there is none.
+
+    A ring encloses all that it winds around, in either direction. A polygon's land is what its outer
+    ring encloses and no hole does, and a shape's land is that of any of its polygons.
+    """
+    return F.call_function("st_repair", shape)
+
+
+def task() -> Column:
+    """The number of the row's partition. Unlike ``spark_partition_id``, it lets filters pass."""
+    return F.call_function("st_task")
+
+
 def reused(digest: ColumnOrName, shape: Column) -> Column:
     """The shape, without evaluating it if this task has lately seen its digest, which may be null.
 
@@ -156,6 +178,37 @@ def anchor(shape: ColumnOrName) -> Column:
     return F.call_function("st_anchor", shape)
 
 
+def pointonsurface(shape: ColumnOrName) -> Column:
+    """A point of the shape, as a shape. For polygons it lies off their border."""
+    return F.call_function("st_pointonsurface", shape)
+
+
+def cells(shape: ColumnOrName, size: Column | float, reach: Column | float = 0.0) -> Column:
+    """The cells of a square grid that the shape's bounds cover, or come within ``reach`` of.
+
+    Explode them on both sides of a join, and join on ``owns_pair``. In SQL, this is
+    ``ST_Cells(shape, size)`` or ``ST_Cells_Within(shape, size, reach)``.
+    """
+    return F.call_function("st_cells_within", shape, F.lit(size), F.lit(reach))
+
+
+def owns_pair(cell: ColumnOrName, other: ColumnOrName) -> Column:
+    """Whether two of those cells are the same, and the one cell that reports their two shapes.
+
+    That is true in exactly one cell if the shapes' bounds meet, and otherwise in none.
+    """
+    return F.call_function("st_owns_pair", cell, other)
+
+
+def border_edges(polygon: ColumnOrName, window: ColumnOrName) -> Column:
+    """The edges of a polygon that run along the border of a window around it.
+
+    Each is a struct. Its x (``axis`` 0) or y is ``line``, it runs from ``start`` to ``end``, and the
+    window lies ``ahead`` of it, towards greater values, or behind it.
+    """
+    return F.call_function("st_border_edges", polygon, window)
+
+
 def z_order(x: ColumnOrName, y: ColumnOrName) -> Column:
     """A sort key that keeps nearby positions together."""
     return F.call_function("st_z_order", x, y)

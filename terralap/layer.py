@@ -12,6 +12,8 @@ rows stay in the layer, and the operators treat them as meeting nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -110,6 +112,20 @@ def usable(layer: DataFrame) -> DataFrame:
     return layer.where(f"{PROBLEM} IS NULL")
 
 
+def bounds_meet(box: Sequence[float], margin: float = 0.0) -> Column:
+    """Whether the row's bounds come within a margin of xmin, ymin, xmax and ymax.
+
+    These are plain comparisons with constants, which let a Parquet scan skip row groups and pages.
+    """
+    (xmin, ymin, xmax, ymax), own = box, F.col(BBOX)
+    return (
+        (own.xmax >= xmin - margin)
+        & (own.xmin <= xmax + margin)
+        & (own.ymax >= ymin - margin)
+        & (own.ymin <= ymax + margin)
+    )
+
+
 def if_usable(measure: Column) -> Column:
     """Compute a measure for usable shapes, and give null for the others."""
     return F.when(F.isnull(PROBLEM), measure)

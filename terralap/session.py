@@ -27,6 +27,9 @@ SMALL_INPUT_SETTING = "spark.terralap.smallInputBytes"
 # A row may hold megabytes of shape, so Parquet must look at its page size from the first row on.
 LONG_ROW_PARQUET = {"parquet.page.size.row.check.min": "1"}
 
+# Marks a column whose rows are small, but lead to files of any size.
+STANDS_FOR_FILES = {"stands_for_files": True}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -71,9 +74,15 @@ def checkpoint(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     ``DataFrame.checkpoint`` runs the last stage twice, so large frames are written as a table.
     Later steps then know its size, and read only the columns and partitions that they need.
     """
-    folder = new_folder(frame.sparkSession, "step")
     if partition_by is None and is_small(frame):
+        shared_folder(frame.sparkSession)
         return frame.checkpoint()
+    return written(frame, partition_by)
+
+
+def written(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write a frame to the shared folder and read it back. One attempt of each task counts."""
+    folder = new_folder(frame.sparkSession, "step")
     frame.write.options(**LONG_ROW_PARQUET).parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -85,13 +94,12 @@ def kept(frame: DataFrame) -> DataFrame:
 
 def is_small(*frames: DataFrame) -> bool:
     """Tell whether all that the frames read is too little to be worth measuring or keeping."""
-    leaves = [frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames]
+    plans = [frame._jdf.queryExecution().analyzed().collectLeaves() for frame in frames]
+    leaves = [found.apply(position) for found in plans for position in range(found.size())]
+    if any(mark in leaf.schema().json() for leaf in leaves for mark in STANDS_FOR_FILES):
+        return False
     try:
-        total = sum(
-            int(found.apply(position).computeStats().sizeInBytes())
-            for found in leaves
-            for position in range(found.size())
-        )
+        total = sum(int(leaf.computeStats().sizeInBytes()) for leaf in leaves)
     except (Py4JError, PySparkException):
         return False
     return total <= int(frames[0].sparkSession.conf.get(SMALL_INPUT_SETTING, str(10 << 20)))

@@ -1,4 +1,4 @@
-"""What the Shapefile and geodatabase decoders share: byte ranges of files, and WKB output."""
+"""What the Shapefile and geodatabase decoders share: byte ranges of files, and their interface."""
 
 from __future__ import annotations
 
@@ -9,26 +9,29 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
+
+from terralap.sources.spans import Spans
 
 Range = tuple[int, int]
+Box = tuple[float, float, float, float]
 
-_WKB_POINT, _WKB_LINE, _WKB_POLYGON, _WKB_MULTI = 1, 2, 3, 3
 # Reading over a gap of this many bytes is cheaper than asking the storage twice.
 _BRIDGED_BYTES = 16 << 10
+# Some software rounds the bounds that it declares, so they are trusted only to this many metres.
+_BOUNDS_SLACK = 1.0
 _EPSG_CODE = re.compile(r'\b(?:AUTHORITY|ID)\s*\[\s*"EPSG"\s*,\s*"?(\d{1,9})\b', re.IGNORECASE)
 
-# The shape type codes of both formats, and those among them that have Z.
-SHAPE_KINDS = {
-    **dict.fromkeys((1, 9, 11, 21, 52), "point"),
-    **dict.fromkeys((8, 18, 20, 28, 53), "multipoint"),
-    **dict.fromkeys((3, 10, 13, 23, 50), "line"),
-    **dict.fromkeys((5, 15, 19, 25, 51), "polygon"),
+# The shape type codes of both formats.
+SHAPE_TYPES = {
+    "point": (1, 9, 11, 21, 52),
+    "line": (3, 10, 13, 23, 50),
+    "polygon": (5, 15, 19, 25, 51),
+    "multipoint": (8, 18, 20, 28, 53),
 }
-TYPES_WITH_Z = {9, 10, 11, 13, 15, 18, 19, 20}
 
-# What decoding raises on bytes that don't follow the format, and the shape such a record gets.
+# What decoding raises on bytes that don't follow the format.
 DECODING_ERRORS = (struct.error, ValueError, LookupError, OverflowError)
-UNREADABLE_SHAPE = b""
 
 
 class MissingFile(ValueError):
@@ -43,14 +46,6 @@ class NotFetched(Exception):
     """Spark has yet to read some of the bytes that were asked for."""
 
 
-class Records(NamedTuple):
-    """Some features by column: their numbers in the file, each field's values, and their WKB."""
-
-    numbers: list[int]
-    columns: list[Sequence]
-    shapes: list[bytes | None]
-
-
 class FileParts:
     """A file of which some byte ranges are at hand. It notes all ranges that are ``asked`` for.
 
@@ -68,20 +63,17 @@ class FileParts:
         if self.length < length:
             raise CutShort(f"{self.path} has {self.length} of {length} bytes")
 
-    def expect(self, ranges: Sequence[Range]) -> None:
-        """Announce ranges that are about to be read, so that they are fetched together."""
+    def need(self, ranges: Sequence[Range]) -> None:
+        """Fail unless all these ranges are at hand. They are then fetched together."""
         self.asked += ranges
+        for start, size in ranges:
+            self._locate(start, size)
 
     def read(self, start: int, size: int) -> bytes:
         """Return a range of the file."""
-        self.require(start + size)
         self.asked.append((start, size))
-        index = bisect.bisect_right(self._starts, start) - 1
-        if index < 0 or start + size > self._starts[index] + len(self._parts[index]):
-            error = NotFetched if self.in_place and start >= 0 else ValueError
-            raise error(f"Bytes {start} to {start + size} of {self.path} are not at hand")
-        offset = start - self._starts[index]
-        return self._parts[index][offset : offset + size]
+        part, offset = self._locate(start, size)
+        return part[offset : offset + size]
 
     def unpack(self, layout: str, start: int) -> tuple:
         """Read the values of a ``struct`` layout."""
@@ -91,6 +83,28 @@ class FileParts:
         """Return a small text file."""
         return self.read(0, self.length).decode("utf-8-sig", "replace").strip()
 
+    def runs(self, starts: np.ndarray, sizes: np.ndarray | int) -> list[Range]:
+        """Merge the ranges of many records into few, leaving out those beyond the file."""
+        order = np.argsort(starts)
+        starts, ends = starts[order], (starts + sizes)[order]
+        inside = (starts >= 0) & (starts <= ends) & (ends <= self.length)
+        if not inside.any():
+            return []
+        starts, ends = starts[inside], np.maximum.accumulate(ends[inside])
+        is_first = np.append(True, starts[1:] > ends[:-1] + _BRIDGED_BYTES)
+        starts, ends = starts[is_first], ends[np.append(is_first[1:], True)]
+        return list(zip(starts.tolist(), (ends - starts).tolist()))
+
+    def spans(self, starts: np.ndarray, sizes: np.ndarray | int) -> Spans:
+        """Locate the ranges of many records. One that is not at hand is empty."""
+        firsts, lengths = np.array([0, *self._starts]), np.array([0, *map(len, self._parts)])
+        parts = firsts[1:].searchsorted(starts, "right")
+        offsets = starts - firsts[parts]
+        at_hand = (offsets >= 0) & (offsets <= lengths[parts] - sizes)
+        places = (lengths.cumsum() - lengths)[parts] + offsets
+        data = np.frombuffer(b"".join(self._parts), np.uint8)
+        return Spans(data, places * at_hand, sizes * at_hand)
+
     def excerpt(self, ranges: Iterable[Range]) -> dict:
         """Describe the file with only some (start, size) ranges, to send it to another task.
 
@@ -107,6 +121,35 @@ class FileParts:
             parts = [part | {"content": self.read(**part)} for part in parts]
         return {"path": self.path, "length": self.length, "in_place": self.in_place, "parts": parts}
 
+    def _locate(self, start: int, size: int) -> tuple[bytes, int]:
+        self.require(start + size)
+        index = bisect.bisect_right(self._starts, start) - 1
+        if index < 0 or start + size > self._starts[index] + len(self._parts[index]):
+            error = NotFetched if self.in_place and start >= 0 else ValueError
+            raise error(f"Bytes {start} to {start + size} of {self.path} are not at hand")
+        return self._parts[index], start - self._starts[index]
+
+
+class Records(NamedTuple):
+    """The positions of the records that were decoded, their fields, and their packed shapes.
+
+    A record that is corrupt has a shape of no bytes.
+    """
+
+    rows: np.ndarray
+    columns: list[pa.Array]
+    shapes: pa.Array
+
+
+class Layout(Protocol):
+    """How a source stores its records. Those of sources with equal layouts are decoded together."""
+
+    # What ``st.unpack`` needs to know about the shapes.
+    grid: bytes | None
+
+    def decode(self, stored: Sequence[Spans], wanted: Sequence[int], box: Box | None) -> Records:
+        """Decode some fields, by their positions, of the records that may meet a box."""
+
 
 class Source(Protocol):
     """A layer's files, opened. Opening reads only headers, and fails if a file is cut short."""
@@ -119,14 +162,27 @@ class Source(Protocol):
     geometry_kind: str | None
     geometry_field: str | None
     srid: int | None
+    extent: Box
     fields: list[tuple[str, str]]
+    layout: Layout
     warning: str | None
 
-    def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
+    def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
+        """Leave out record slots that miss a box, as far as that spares reading."""
+
+    def ranges(self, slots: np.ndarray) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""
 
-    def records(self, slots: range) -> Records:
-        """Decode the records in these slots that aren't deleted."""
+    def stored(self, slots: np.ndarray) -> tuple[np.ndarray, list[Spans]]:
+        """The numbers and the bytes of the records in these slots that aren't deleted."""
+
+
+def may_meet(bounds: np.ndarray, box: Box) -> np.ndarray:
+    """Test declared bounds against a box. Those left zero, unordered or NaN may meet anything."""
+    low, high = bounds[..., :2], bounds[..., 2:]
+    is_declared = (bounds != 0).any(axis=-1) & (low <= high).all(axis=-1)
+    apart = (high + _BOUNDS_SLACK < box[:2]) | (low - _BOUNDS_SLACK > box[2:])
+    return ~(is_declared & apart.any(axis=-1))
 
 
 def epsg_code(crs_text: str) -> int | None:
@@ -136,27 +192,3 @@ def epsg_code(crs_text: str) -> int | None:
         if before.count("[") - before.count("]") == 1:
             return int(found[1])
     return None
-
-
-def to_wkb(kind: str, vertices: np.ndarray, path_starts: Sequence[int] = ()) -> bytes:
-    """Encode rows of x, y and maybe z. All rings go into one polygon; see ``st.nest_rings``."""
-    vertices = vertices.astype("<f8", copy=False)
-    z_offset = 1000 if vertices.shape[1] == 3 else 0
-
-    def tagged(code: int, body: bytes) -> bytes:
-        return struct.pack("<BI", 1, code + z_offset) + body
-
-    def listed(members: list[bytes]) -> bytes:
-        return struct.pack("<I", len(members)) + b"".join(members)
-
-    if kind == "point":
-        return tagged(_WKB_POINT, vertices.tobytes())
-    if kind == "multipoint":
-        points = [tagged(_WKB_POINT, vertex.tobytes()) for vertex in vertices]
-        return tagged(_WKB_POINT + _WKB_MULTI, listed(points))
-    slices = [vertices[a:b] for a, b in zip(path_starts, [*path_starts[1:], len(vertices)])]
-    paths = [struct.pack("<I", len(path)) + path.tobytes() for path in slices]
-    if kind == "polygon":
-        return tagged(_WKB_POLYGON, listed(paths))
-    lines = [tagged(_WKB_LINE, path) for path in paths]
-    return lines[0] if len(lines) == 1 else tagged(_WKB_LINE + _WKB_MULTI, listed(lines))

@@ -7,10 +7,12 @@ Spark fetches those and runs the step again.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +20,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from terralap.operators.groups import union_all
-from terralap.session import checkpoint, ship_with_tasks, shuffle_partitions
-from terralap.sources import file_parts, geodatabase, shapefile
+from terralap.session import (
+    STANDS_FOR_FILES,
+    checkpoint,
+    ship_with_tasks,
+    shuffle_partitions,
+)
+from terralap.sources import file_parts, geodatabase, shapefile, spans
 from terralap.sources.file_parts import (
     DECODING_ERRORS,
+    Box,
     CutShort,
     FileParts,
+    Layout,
     MissingFile,
     NotFetched,
     Source,
+    may_meet,
 )
 from terralap.sources.folders import read_range
+from terralap.sources.spans import Spans
 
-ship_with_tasks(__name__, file_parts.__name__, geodatabase.__name__, shapefile.__name__)
+ship_with_tasks(__name__, *(part.__name__ for part in (file_parts, geodatabase, shapefile, spans)))
 
 SHAPEFILE, GEODATABASE = "shapefile", "geodatabase"
 SOUND = "sound"
@@ -44,10 +55,11 @@ _FILES = """array<struct<ending: string, path: string, length: bigint, in_place:
 _CHUNKS = f"""source string, layer_name string, format string, table_number bigint,
     status string, detail string, srid int, geometry_kind string, geometry_field string,
     row_count bigint, fields array<struct<name: string, type: string, spelled: boolean>>,
-    first_slot bigint, end_slot bigint, files {_FILES}"""
+    first_slot bigint, end_slot bigint, picked array<bigint>, files {_FILES}"""
 _ORIGIN = ("source", "layer_name", "format")
-_RECORDS = "source string, layer_name string, format string, record_number bigint, shape binary"
-_RECORDS_PER_BATCH = 4096
+_RECORDS = """source string, layer_name string, format string, record_number bigint, shape binary,
+    grid binary"""
+_BYTES_PER_BATCH = 4 << 20
 
 
 class Field(NamedTuple):
@@ -73,6 +85,12 @@ class Carrier(NamedTuple):
 Carriers = Mapping[tuple[str, Field], Carrier]
 
 
+class _Undecoded(NamedTuple):
+    origin: list[str]
+    numbers: np.ndarray
+    stored: list[Spans]
+
+
 def read_catalogs(catalogs: DataFrame, in_place: bool) -> DataFrame:
     """List the tables that each geodatabase's catalog names.
 
@@ -83,24 +101,29 @@ def read_catalogs(catalogs: DataFrame, in_place: bool) -> DataFrame:
     return _until_fetched(catalogs, step, in_place).drop("status", "files")
 
 
-def split_sources(sources: DataFrame, records_per_chunk: int, in_place: bool) -> DataFrame:
+def split_sources(
+    sources: DataFrame, records_per_chunk: int, in_place: bool, box: Box | None = None
+) -> DataFrame:
     """Check each source's headers, and cut the readable ones into chunks that decode on their own.
 
-    Every source gives at least one row, the one whose ``first_slot`` is 0. With no records per
-    chunk, that is its only row. Only readable sources have ``fields``. ``in_place`` says whether
-    some files may have come without their bytes.
+    Every source gives at least one row, the one whose ``first_slot`` is 0. That is its only row if
+    there are no records per chunk, or if the source lies outside the ``box``. Only readable sources
+    have ``fields``. ``in_place`` says whether some files may have come without their bytes.
     """
-    split = partial(_chunks, records_per_chunk=records_per_chunk)
+    split = partial(_chunks, records_per_chunk=records_per_chunk, box=box)
     step = partial(_flat_map, expand=split, schema=_CHUNKS, rows_per_batch=32)
     return _until_fetched(sources, step, in_place)
 
 
-def decode_chunks(chunks: DataFrame, carriers: Carriers) -> DataFrame:
-    """Return a row per record, with its shape as WKB and each field in its carrier column."""
+def decode_chunks(chunks: DataFrame, carriers: Carriers, box: Box | None = None) -> DataFrame:
+    """Return a row per record that may meet the box, with its shape still packed.
+
+    Each field that has a carrier comes in that column, and no other field is decoded.
+    """
     columns = [f"{column.name} {column.type}" for column in sorted(set(carriers.values()))]
     struct = StructType.fromDDL(", ".join([_RECORDS, *columns]))
-    needed = _fetched(chunks.select(*_ORIGIN, "first_slot", "end_slot", "files"))
-    decode = partial(_decode, carriers=carriers, schema=to_arrow_schema(struct))
+    needed = _fetched(chunks.select(*_ORIGIN, "first_slot", "end_slot", "picked", "files"))
+    decode = partial(_decode, carriers=carriers, box=box, schema=to_arrow_schema(struct))
     return needed.mapInArrow(decode, struct)
 
 
@@ -112,7 +135,7 @@ def _until_fetched(
         return step(rows)
     finished = []
     while True:
-        outcome = checkpoint(step(_fetched(rows)))
+        outcome = checkpoint(step(_fetched(rows)).withMetadata("files", STANDS_FOR_FILES))
         waits = outcome["status"].eqNullSafe(_WAITING)
         finished.append(outcome.where(~waits))
         if outcome.where(waits).isEmpty():
@@ -172,9 +195,12 @@ def _catalog_entries(catalog: dict) -> Iterator[dict]:
     files = _by_ending(catalog["files"])
     try:
         table = _open(GEODATABASE, files)
-        records = table.records(range(table.slot_count))
-        names = records.columns[[field.name for field in _fields(table)].index("name")]
-        entries = [(number, str(name)) for number, name in zip(records.numbers, names) if name]
+        for file in files.values():
+            file.need([(0, file.length)])
+        numbers, stored = table.stored(np.arange(table.slot_count))
+        position = [field.name for field in _fields(table)].index("name")
+        names = table.layout.decode(stored, [position], None).columns[0].to_pylist()
+        entries = [(number, str(name)) for number, name in zip(numbers.tolist(), names) if name]
     except NotFetched:
         yield _waiting(catalog, files, whole=True)
         return
@@ -184,7 +210,7 @@ def _catalog_entries(catalog: dict) -> Iterator[dict]:
         yield {"base": catalog["base"], "table_number": number, "layer_name": name}
 
 
-def _chunks(row: dict, records_per_chunk: int) -> Iterator[dict]:
+def _chunks(row: dict, records_per_chunk: int, box: Box | None) -> Iterator[dict]:
     """Take a source, or one of its chunks that has waited."""
     files = _by_ending(row["files"])
     try:
@@ -208,38 +234,68 @@ def _chunks(row: dict, records_per_chunk: int) -> Iterator[dict]:
         "fields": _fields(source),
     }
     headers = {file: list(file.asked) for file in files.values()}
+    if box is not None and not may_meet(np.array(source.extent), box):
+        records_per_chunk = 0
     firsts = range(0, source.slot_count or 1, records_per_chunk) if records_per_chunk else [0]
     for first in firsts if row.get("first_slot") is None else [row["first_slot"]]:
-        slots = range(first, min(first + records_per_chunk, source.slot_count))
-        chunk = described | {"first_slot": slots.start, "end_slot": slots.stop}
+        slots = np.arange(first, min(first + records_per_chunk, source.slot_count))
+        chunk = described | {"first_slot": first, "end_slot": first + len(slots)}
         for file, asked in headers.items():
             file.asked = list(asked)
         try:
-            needed = source.ranges(slots)
+            picked = slots if box is None else source.pick(slots, box)
+            needed = source.ranges(picked) if len(picked) else {}
         except NotFetched:
             yield _waiting(chunk, files)
-        else:
-            yield chunk | {"files": [{"ending": e} | files[e].excerpt(needed[e]) for e in needed]}
+            continue
+        if needed or first == 0:
+            excerpts = [{"ending": end} | files[end].excerpt(needed[end]) for end in needed]
+            listed = None if len(picked) == len(slots) else picked
+            yield chunk | {"picked": listed, "files": excerpts or None}
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], carriers: Carriers, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], carriers: Carriers, box: Box | None, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Decode chunk by chunk, and gather the columns of small ones into larger batches."""
-    held: dict[str, list] = {name: [] for name in schema.names}
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
+    """Gather the chunks that share a layout, so that small sources too are decoded in bulk."""
+
+    def decoded() -> Iterator[pa.RecordBatch]:
+        return (_decode_alike(alike, *plan, box, schema) for plan, alike in held.items())
+
+    held, size = defaultdict(list), 0
+    for chunk in (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch))):
         source = _open(chunk["format"], _by_ending(chunk["files"]))
-        numbers, columns, shapes = source.records(range(chunk["first_slot"], chunk["end_slot"]))
-        filled = {name: [chunk[name]] * len(numbers) for name in _ORIGIN}
-        filled |= {"record_number": numbers, "shape": shapes}
-        for field, values in zip(_fields(source), columns):
-            filled[carriers[chunk["layer_name"], field].name] = values
-        for name, values in held.items():
-            values += filled.get(name) or [None] * len(numbers)
-        if len(held["shape"]) >= _RECORDS_PER_BATCH:
-            yield pa.record_batch(held, schema=schema)
-            held = {name: [] for name in held}
-    yield pa.record_batch(held, schema=schema)
+        slots = chunk["picked"] or np.arange(chunk["first_slot"], chunk["end_slot"])
+        numbers, stored = source.stored(np.asarray(slots))
+        columns = tuple(carriers.get((chunk["layer_name"], field)) for field in _fields(source))
+        origin = [chunk[name] for name in _ORIGIN]
+        held[source.layout, columns].append(_Undecoded(origin, numbers, stored))
+        if (size := size + sum(len(part.data) for part in stored)) >= _BYTES_PER_BATCH:
+            yield from decoded()
+            held, size = defaultdict(list), 0
+    yield from decoded()
+
+
+def _decode_alike(
+    chunks: Sequence[_Undecoded],
+    layout: Layout,
+    carriers: Sequence[Carrier | None],
+    box: Box | None,
+    schema: pa.Schema,
+) -> pa.RecordBatch:
+    origins, numbers, stored = zip(*chunks)
+    wanted = {position: carrier.name for position, carrier in enumerate(carriers) if carrier}
+    rows, fields, shapes = layout.decode(list(map(Spans.joined, zip(*stored))), list(wanted), box)
+    owners = np.repeat(np.arange(len(chunks)), list(map(len, numbers)))[rows]
+    columns = {
+        **{name: pa.array(values).take(owners) for name, values in zip(_ORIGIN, zip(*origins))},
+        **dict(zip(wanted.values(), fields)),
+        "record_number": pa.array(np.concatenate(numbers)[rows]),
+        "shape": shapes,
+        "grid": pa.repeat(layout.grid, len(rows)),
+    }
+    nulls = pa.nulls(len(rows))
+    return pa.record_batch([columns.get(f.name, nulls).cast(f.type) for f in schema], schema=schema)
 
 
 def _fields(source: Source) -> list[Field]:

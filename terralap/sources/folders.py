@@ -2,14 +2,70 @@
 
 from __future__ import annotations
 
+import itertools
+import json
+import math
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from functools import reduce
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terralap.functions.registry import from_jar, register
+from terralap.session import STANDS_FOR_FILES, shuffle_partitions, small_table, written
+
+SCHEMA_FILE = "_schema.json"
+
+_WILDCARD = re.compile(r"[*?\[{\\]")
+_FOLDERS_PER_TASK = 32
+
+
+def walk(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Find every file at or below some paths: its ``file_path``, ``modified_at``, ``file_length``.
+
+    Tasks list the tree level by level, each a share of that level's folders, and only counts come
+    back from them. No name is hidden and no file too short. The paths may be patterns, which tasks
+    match on the way down. One that matches nothing is an error, since a tree that is out of reach
+    must not look empty. A file under several paths is listed once.
+    """
+    starts = [(root, *start) for root, path in enumerate(paths) for start in _starts(spark, path)]
+    folders = small_table(spark, starts, "root int, path string, patterns array<string>")
+    files, levels, matched = from_jar(register(spark), "FileFunctions"), [], set()
+    while True:
+        found = DataFrame(files.list(folders._jdf), spark)
+        levels.append(written(found.withMetadata("path", STANDS_FOR_FILES)))
+        waiting, roots = levels[-1].selectExpr(
+            "count_if(is_folder)", "collect_set(root) FILTER (WHERE size(patterns) = 0)"
+        ).first()
+        matched.update(roots)
+        if not waiting:
+            break
+        tasks = min(math.ceil(waiting / _FOLDERS_PER_TASK), shuffle_partitions(spark))
+        folders = levels[-1].where("is_folder")["root", "path", "patterns"].repartition(tasks)
+    if unmatched := {root for root, _, patterns in starts if patterns} - matched:
+        raise FileNotFoundError(f"Nothing matches {paths[min(unmatched)]}")
+    listing = reduce(DataFrame.union, levels).where("NOT is_folder AND size(patterns) = 0")
+    return (listing.dropDuplicates(["path"]) if len(starts) > 1 else listing).selectExpr(
+        "path AS file_path", "timestamp_millis(modified_ms) AS modified_at", "length AS file_length"
+    )
+
+
+def exists(spark: SparkSession, name: str) -> bool:
+    """Tell whether there is a file or folder of exactly this name."""
+    system, path = _locate(spark, name)
+    return system.exists(path)
+
+
+def qualified(spark: SparkSession, name: str) -> str:
+    """Spell a path in full, with its scheme, as listings do."""
+    system, path = _locate(spark, name)
+    return system.makeQualified(path).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,6 +88,12 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_parquet(spark: SparkSession, *folders: str) -> DataFrame:
+    """Read folders of Parquet with the schema, and its metadata, that is noted in the first."""
+    schema = StructType.fromJson(json.loads(read_text(spark, f"{folders[0]}/{SCHEMA_FILE}")))
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_range(spark: SparkSession, file: Column, start: Column, size: Column) -> Column:
     """Read some bytes of a file in a task. An error of the storage fails the task."""
     files = from_jar(register(spark), "FileFunctions")
@@ -44,6 +106,25 @@ def write_file(spark: SparkSession, file: Column, content: Column) -> Column:
     return Column(files.write(spark._jsparkSession, file._jc, content._jc))
 
 
+def move_files(rows: DataFrame, file: Column, target: Column) -> None:
+    """Let tasks move a file or folder for each row. A task that runs again moves what is left."""
+    spark = rows.sparkSession
+    move = from_jar(register(spark), "FileFunctions").move
+    rows.select(Column(move(spark._jsparkSession, file._jc, target._jc))).groupBy().sum().collect()
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """Make a new folder next to a path, on the same file system, and remove it afterwards."""
+    parent = qualified(spark, beside).rpartition("/")[0]
+    system, path = _locate(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+    system.mkdirs(path)
+    try:
+        yield path.toString()
+    finally:
+        system.delete(path, True)
+
+
 def folder_name(name: str) -> str:
     """Spell any name as one visible path component. ``urllib.parse.unquote`` reverses it."""
     if not name:
@@ -51,6 +132,19 @@ def folder_name(name: str) -> str:
     return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=""))
 
 
+def _starts(spark: SparkSession, name: str) -> Iterator[tuple[str, list[str]]]:
+    """Split a path into its part before any wildcard, and a pattern for each level below that."""
+    if exists(spark, name):
+        yield qualified(spark, name), []
+        return
+    for pattern in spark._jvm.org.apache.hadoop.fs.GlobExpander.expand(qualified(spark, name)):
+        parts = pattern.split("/")
+        plain = list(itertools.takewhile(lambda part: not _WILDCARD.search(part), parts))
+        if not exists(spark, start := "/".join([*plain, ""])):
+            raise FileNotFoundError(f"Nothing matches {name}")
+        yield start, parts[len(plain) :]
+
+
 def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

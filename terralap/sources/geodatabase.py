@@ -1,51 +1,54 @@
-"""Decodes a range of rows of one table of an uncompressed File Geodatabase (version 10).
+"""Decodes rows of the tables of uncompressed File Geodatabases (version 10), a column at a time.
 
-``vector_files`` matches the tables with their catalog and spreads the ranges over tasks.
+Values vary in length, so a field can be found only by passing those before it. One array of cursors
+does that for all rows at once. ``vector_files`` matches the tables with their catalog and spreads
+their rows over tasks.
 """
 
 from __future__ import annotations
 
-import itertools
 import struct
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from terralap.sources.file_parts import (
-    DECODING_ERRORS,
-    SHAPE_KINDS,
-    TYPES_WITH_Z,
-    UNREADABLE_SHAPE,
+    SHAPE_TYPES,
+    Box,
     FileParts,
     Range,
     Records,
     epsg_code,
-    to_wkb,
+    may_meet,
 )
+from terralap.sources.spans import Spans
 
 # The format's field type codes.
 _TEXT, _DATETIME, _OBJECT_ID, _SHAPE, _BINARY, _XML = 4, 5, 6, 7, 8, 12
-# Per attribute type code: the column type, and the layout of a value if its width is fixed.
+# Per attribute type code: the column type, and the NumPy type of a value if its width is fixed.
 _ATTRIBUTE_TYPES = {
-    0: ("int", "<h"),
-    1: ("int", "<i"),
-    2: ("double", "<f"),
-    3: ("double", "<d"),
+    0: ("int", "<i2"),
+    1: ("int", "<i4"),
+    2: ("double", "<f4"),
+    3: ("double", "<f8"),
     _TEXT: ("string", None),
-    _DATETIME: ("timestamp_ntz", "<d"),
+    _DATETIME: ("timestamp_ntz", "<f8"),
     _BINARY: ("binary", None),
-    10: ("string", "16s"),
-    11: ("string", "16s"),
+    10: ("string", "V16"),
+    11: ("string", "V16"),
     _XML: ("string", None),
-    13: ("bigint", "<q"),
+    13: ("bigint", "<i8"),
 }
 _TYPES_WITH_DEFAULT = {0, 1, 2, 3, _TEXT, _DATETIME, 13}
 _LAYER_KINDS = {1: "point", 2: "multipoint", 3: "line", 4: "polygon"}
-_Z_FLAG, _M_FLAG, _CURVE_FLAG = 1 << 31, 1 << 30, 1 << 29
-_DAY_ZERO = datetime(1899, 12, 30)
+_Z_FLAG, _M_FLAG = 1 << 31, 1 << 30
+# Times are days since this one. The years 1 to 9999 lie between the two numbers of days.
+_DAY_ZERO, _FIRST_DAY, _END_DAY = np.datetime64("1899-12-30", "s"), -693_593, 2_958_466
+# A GUID is spelled with its bytes in this order, and with these marks before these hex digits.
+_GUID_BYTES = [3, 2, 1, 0, 5, 4, 7, 6, *range(8, 16)]
+_GUID_MARKS, _GUID_MARK_PLACES = b"{----}", [0, 8, 12, 16, 20, 32]
 
 _INDEX_HEADER_BYTES = _INDEX_TRAILER_BYTES = 16
 _TABLE_HEADER_BYTES = 40
@@ -59,7 +62,7 @@ class _Field(NamedTuple):
 
 
 class _Cursor:
-    """Reads consecutive values."""
+    """Reads the consecutive values of a header."""
 
     def __init__(self, data: bytes):
         self._data, self._at = data, 0
@@ -86,17 +89,83 @@ class _Cursor:
                 return value
             shift += 7
 
-    def steps(self, count: int) -> np.ndarray:
-        """Read signed numbers, whose sign is the seventh bit, all at once."""
-        rest = np.frombuffer(self._data, np.uint8, offset=self._at)
-        ends = (rest < 0x80).nonzero()[0][:count] + 1
-        digits = rest[: ends[count - 1]].astype(np.int64) & 0x7F
-        self._at += len(digits)
-        starts = np.concatenate([[0], ends[:-1]])
-        places = np.arange(len(digits)) - starts.repeat(ends - starts)
-        packed = np.add.reduceat(digits << 7 * places, starts)
-        sizes = packed & 0x3F | packed >> 7 << 6
-        return np.where(packed & 0x40, -sizes, sizes)
+
+class _Cursors:
+    """A cursor in each of many records. One that would pass its record's end is ``broken``."""
+
+    def __init__(self, records: Spans):
+        self._data, self._at = records.data, records.starts.copy()
+        self._ends = records.starts + records.sizes
+        self.broken = np.zeros(len(self._at), bool)
+
+    def take(self, sizes: np.ndarray | int) -> Spans:
+        self.broken |= sizes > self._ends - self._at
+        taken = Spans(self._data, self._at, sizes * ~self.broken)
+        self._at = self._at + taken.sizes
+        return taken
+
+    def unsigned(self, present: np.ndarray | bool = True) -> np.ndarray:
+        """Read a number of seven bits a byte wherever one is present, and give 0 elsewhere."""
+        values, rows = np.zeros(len(self._at), np.int64), np.flatnonzero(present & ~self.broken)
+        for shift in range(0, 63, 7):
+            at_end = self._at[rows] >= self._ends[rows]
+            self.broken[rows[at_end]] = True
+            rows = rows[~at_end]
+            digits = self._data[self._at[rows]].astype(np.int64)
+            values[rows] |= (digits & 0x7F) << shift
+            self._at[rows] += 1
+            if not len(rows := rows[digits >= 0x80]):
+                break
+        self.broken[rows] = True
+        return values
+
+
+class _Layout(NamedTuple):
+    """A table's fields, and the three origins and three scales of its coordinates."""
+
+    fields: tuple[_Field, ...]
+    grid: bytes
+
+    def decode(self, stored: Sequence[Spans], wanted: Sequence[int], box: Box | None) -> Records:
+        """All values are located, but only the wanted ones of the rows in the box are converted."""
+        (records,) = stored
+        cursors = _Cursors(records)
+        flag_bytes = (sum(field.nullable for field in self.fields) + 7) // 8
+        flags = cursors.take(flag_bytes).cells(0, flag_bytes)
+        nullables = iter(np.unpackbits(flags, axis=1, bitorder="little").T == 0)
+        attributes, shapes = [], []
+        for field in self.fields:
+            present = next(nullables) if field.nullable else np.ones(len(flags), bool)
+            if field.code == _SHAPE:
+                shapes.append(cursors.take(cursors.unsigned(present)))
+            elif field.code != _OBJECT_ID:
+                fixed = _ATTRIBUTE_TYPES[field.code][1]
+                sizes = np.dtype(fixed).itemsize * present if fixed else cursors.unsigned(present)
+                attributes.append((field.code, cursors.take(sizes), present))
+
+        sound, packed = ~cursors.broken, shapes[0] if shapes else cursors.take(0)
+        packed = packed._replace(sizes=packed.sizes * sound)
+        has_shape, rows = (packed.sizes > 0) | ~sound, np.arange(len(sound))
+        if box is not None:
+            rows = rows[has_shape & may_meet(self._bounds(packed), box)]
+        columns = [
+            _column(code, values.of(rows), (present & sound)[rows])
+            for code, values, present in (attributes[position] for position in wanted)
+        ]
+        return Records(rows, columns, packed.of(rows).binaries(has_shape[rows]))
+
+    def _bounds(self, shapes: Spans) -> np.ndarray:
+        """Read each point, and the corner and size that each other shape declares."""
+        cursors = _Cursors(shapes)
+        codes = cursors.unsigned() & 0xFF
+        is_list = ~np.isin(codes, SHAPE_TYPES["point"])
+        cursors.unsigned(is_list)
+        cursors.unsigned(is_list & ~np.isin(codes, SHAPE_TYPES["multipoint"]))
+        low = np.column_stack([cursors.unsigned() - ~is_list for _ in "xy"])
+        high = low + np.column_stack([cursors.unsigned(is_list) for _ in "xy"])
+        origin, scale = np.frombuffer(self.grid, "<f8").reshape(2, 3)[:, :2]
+        bounds = np.hstack([low / scale + origin, high / scale + origin])
+        return np.where((high.any(axis=1) & ~cursors.broken)[:, None], bounds, np.nan)
 
 
 class GeodatabaseTable:
@@ -114,71 +183,73 @@ class GeodatabaseTable:
         self.row_count, table_bytes, fields_start = self._table.unpack("<i16xqq", 4)
         self._index.require(self._trailer + _INDEX_TRAILER_BYTES)
         self._table.require(table_bytes)
+        if not 4 <= self._offset_bytes <= 6:
+            raise ValueError(f"{self._index.path} has offsets of {self._offset_bytes} bytes")
         self.slot_count = min(slots, blocks * _SLOTS_PER_BLOCK)
         self._block_numbers = self._stored_blocks(blocks)
 
-        self._fields_range = self._record_range(fields_start)
-        header = self._record(fields_start)
-        flags, count = header.value("<4xI"), header.value("<H")
+        (header_bytes,) = self._table.unpack("<I", fields_start)
+        self._fields_range = fields_start, 4 + header_bytes
+        header = _Cursor(self._table.read(*self._fields_range))
+        flags, count = header.value("<8xI"), header.value("<H")
         self.geometry_kind = _LAYER_KINDS.get(flags & 0xFF)
         self.geometry_field = self.srid = None
-        self._stored_fields = [self._read_field(header, flags) for _ in range(count)]
-        self._null_flag_bytes = (sum(field.nullable for field in self._stored_fields) + 7) // 8
+        self.extent, self._grid = (0, 0, 0, 0), (0, 0, 0, 1, 1, 1)
+        stored_fields = tuple(self._read_field(header, flags) for _ in range(count))
+        self.layout = _Layout(stored_fields, struct.pack("<6d", *self._grid))
         self.fields = [
             (field.name, _ATTRIBUTE_TYPES[field.code][0])
-            for field in self._stored_fields
+            for field in stored_fields
             if field.code not in (_OBJECT_ID, _SHAPE)
         ]
 
-    def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
-        """Per file ending, the bytes needed to open the source and read these record slots."""
-        offsets = [offset for _, offset in self._offsets(slots)]
-        self._table.expect([(offset, 4) for offset in offsets])
-        rows = map(self._record_range, offsets)
+    def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
+        """A shape's bounds lie in its row, so testing them now would spare no reading."""
+        return slots
+
+    def ranges(self, slots: np.ndarray) -> dict[str, Iterable[Range]]:
+        """Per file ending, the bytes needed to open the source and read these record slots.
+
+        Each row starts with its length. Of rows that lie close together, only the last one's counts.
+        """
+        table, offsets = self._table, self._offsets(slots)
+        runs = [(start, start + size) for start, size in table.runs(offsets[offsets != 0], 4)]
+        table.need([(end - 4, 4) for _, end in runs])
+        ends = [min(end + table.unpack("<I", end - 4)[0], table.length) for _, end in runs]
+        rows = [(start, end - start) for (start, _), end in zip(runs, ends)]
         trailer = (self._trailer, self._index.length - self._trailer)
         return {
             "gdbtable": [(0, _TABLE_HEADER_BYTES), self._fields_range, *rows],
             "gdbtablx": [(0, _INDEX_HEADER_BYTES), self._index_range(slots), trailer],
         }
 
-    def records(self, slots: range) -> Records:
-        """Decode the rows in these slots that aren't deleted. A row's number is its object id."""
-        numbers, rows, shapes = [], [], []
-        for slot, offset in self._offsets(slots):
-            block, place = divmod(slot, _SLOTS_PER_BLOCK)
-            try:
-                values, shape = self._row(self._record(offset))
-            except DECODING_ERRORS:
-                values, shape = [None] * len(self.fields), UNREADABLE_SHAPE
-            numbers.append(self._block_numbers[block] * _SLOTS_PER_BLOCK + place + 1)
-            rows.append(values)
-            shapes.append(shape)
-        return Records(numbers, list(zip(*rows)) or [()] * len(self.fields), shapes)
-
-    def _stored_blocks(self, blocks: int) -> Sequence[int]:
+    def stored(self, slots: np.ndarray) -> tuple[np.ndarray, list[Spans]]:
+        """The object ids and the bytes of the rows in these slots that aren't deleted."""
+        offsets = self._offsets(slots)
+        blocks, places = np.divmod(slots[offsets != 0], _SLOTS_PER_BLOCK)
+        offsets = offsets[offsets != 0]
+        sizes = self._table.spans(offsets, 4).numbers("<u4")[:, 0].astype(np.int64)
+        ids = self._block_numbers[blocks] * _SLOTS_PER_BLOCK + places + 1
+        return ids, [self._table.spans(offsets + 4, sizes)]
+
+    def _stored_blocks(self, blocks: int) -> np.ndarray:
         """An index may leave out blocks without rows, and then lists the others in a bitmap."""
         (words,) = self._index.unpack("<I", self._trailer)
         if not words:
-            return range(blocks)
+            return np.arange(blocks)
         bitmap = self._index.read(self._trailer + _INDEX_TRAILER_BYTES, 4 * words)
-        return [block for block in range(32 * words) if bitmap[block // 8] >> block % 8 & 1]
+        numbers = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little"))
+        if len(numbers) < blocks:
+            raise ValueError(f"{self._index.path} lists {len(numbers)} of its {blocks} blocks")
+        return numbers
 
-    def _index_range(self, slots: range) -> Range:
-        start = _INDEX_HEADER_BYTES + slots.start * self._offset_bytes
-        return start, len(slots) * self._offset_bytes
+    def _index_range(self, slots: np.ndarray) -> Range:
+        first = int(slots[0]) if len(slots) else 0
+        return _INDEX_HEADER_BYTES + first * self._offset_bytes, len(slots) * self._offset_bytes
 
-    def _offsets(self, slots: range) -> Iterator[tuple[int, int]]:
-        entries = _Cursor(self._index.read(*self._index_range(slots)))
-        for slot in slots:
-            if offset := int.from_bytes(entries.take(self._offset_bytes), "little"):
-                yield slot, offset
-
-    def _record_range(self, offset: int) -> Range:
-        in_file = offset + 4 <= self._table.length
-        return offset, 4 + self._table.unpack("<I", offset)[0] if in_file else 0
-
-    def _record(self, offset: int) -> _Cursor:
-        return _Cursor(self._table.read(*self._record_range(offset))[4:])
+    def _offsets(self, slots: np.ndarray) -> np.ndarray:
+        entries = np.frombuffer(self._index.read(*self._index_range(slots)), np.uint8)
+        return entries.reshape(-1, self._offset_bytes) @ 256 ** np.arange(self._offset_bytes)
 
     def _read_field(self, header: _Cursor, layer_flags: int) -> _Field:
         name, _, code = header.name(), header.name(), header.value("B")
@@ -199,55 +270,31 @@ class GeodatabaseTable:
         header.take(16 * has_m)
         z_origin, z_scale = struct.unpack("<2d", header.take(16)) if has_z else (0.0, 1.0)
         tolerances = 1 + has_m + has_z
-        bounds = 4 + 2 * bool(layer_flags & _Z_FLAG) + 2 * bool(layer_flags & _M_FLAG)
-        header.take(8 * (tolerances + bounds) + 1)
+        extent = struct.unpack("<4d", header.take(8 * (tolerances + 4))[-32:])
+        header.take(16 * bool(layer_flags & _Z_FLAG) + 16 * bool(layer_flags & _M_FLAG) + 1)
         header.take(8 * header.value("<I"))
         if self.geometry_field is None:
-            self.geometry_field, self.srid = name, epsg_code(crs_text)
-            self._origin = np.array([x_origin, y_origin, z_origin])
-            self._scale = np.array([xy_scale, xy_scale, z_scale])
-
-    def _row(self, row: _Cursor) -> tuple[list, bytes | None]:
-        null_flags = int.from_bytes(row.take(self._null_flag_bytes), "little")
-        values, shape = [], None
-        for field in self._stored_fields:
-            is_null = field.nullable and null_flags & 1
-            null_flags >>= field.nullable
-            if field.code in _ATTRIBUTE_TYPES:
-                values.append(None if is_null else _attribute(row, field.code))
-            elif field.code == _SHAPE and not is_null:
-                packed = row.take(row.unsigned())
-                if packed and field.name == self.geometry_field:
-                    shape = self._shape(_Cursor(packed))
-        return values, shape
-
-    def _shape(self, packed: _Cursor) -> bytes | None:
-        code = packed.unsigned()
-        kind = SHAPE_KINDS.get(code & 0xFF)
-        if kind is None or code & _CURVE_FLAG:
-            return UNREADABLE_SHAPE if code else None
-        axes = 3 if code & _Z_FLAG or code in TYPES_WITH_Z else 2
-        path_starts = []
-        if kind == "point":
-            grid = np.array([[packed.unsigned() or np.nan for _ in range(axes)]]) - 1
-        elif count := packed.unsigned():
-            paths = 1 if kind == "multipoint" else packed.unsigned()
-            bounds_and_sizes = [packed.unsigned() for _ in range(4 + paths - 1)]
-            path_starts = [0, *itertools.accumulate(bounds_and_sizes[4:])]
-            steps = packed.steps(axes * count)
-            planar, heights = steps[: 2 * count], steps[2 * count :]
-            grid = np.hstack([planar.reshape(count, 2), heights.reshape(count, axes - 2)]).cumsum(0)
-        else:
-            grid = np.empty((0, axes))
-        return to_wkb(kind, grid / self._scale[:axes] + self._origin[:axes], path_starts)
-
-
-def _attribute(row: _Cursor, code: int) -> str | bytes | int | float | datetime:
-    layout = _ATTRIBUTE_TYPES[code][1]
-    if layout is None:
-        content = row.take(row.unsigned())
-        return content if code == _BINARY else content.decode("utf-8", "replace")
-    value = row.value(layout)
+            self.geometry_field, self.srid, self.extent = name, epsg_code(crs_text), extent
+            self._grid = x_origin, y_origin, z_origin, xy_scale, xy_scale, z_scale
+
+
+def _column(code: int, values: Spans, present: np.ndarray) -> pa.Array:
+    """Convert one field of many rows. A time outside the years 1 to 9999 is null."""
+    kind, fixed = _ATTRIBUTE_TYPES[code]
+    if fixed is None:
+        return values.binaries(present) if code == _BINARY else values.texts(present)
+    if kind == "string":
+        return _guids(values.cells(0, 16), present)
+    numbers = values.numbers(fixed)[:, 0]
     if code == _DATETIME:
-        return _DAY_ZERO + timedelta(seconds=round(value * 86_400))
-    return f"{{{uuid.UUID(bytes_le=value)}}}".upper() if isinstance(value, bytes) else value
+        present = present & (numbers >= _FIRST_DAY) & (numbers < _END_DAY)
+        seconds = np.rint(np.where(present, numbers, 0) * 86_400).astype(np.int64)
+        numbers = _DAY_ZERO + seconds
+    return pa.array(numbers, mask=~present)
+
+
+def _guids(cells: np.ndarray, present: np.ndarray) -> pa.Array:
+    digits = np.frombuffer(cells[:, _GUID_BYTES].tobytes().hex().upper().encode(), np.uint8)
+    spelled = np.insert(digits.reshape(-1, 32), _GUID_MARK_PLACES, list(_GUID_MARKS), axis=1)
+    count, width = spelled.shape
+    return Spans(spelled.ravel(), width * np.arange(count), np.full(count, width)).texts(present)

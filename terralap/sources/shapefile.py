@@ -1,24 +1,24 @@
-"""Decodes a range of records of one Shapefile. ``vector_files`` spreads the ranges over tasks."""
+"""Decodes records of Shapefiles, a column at a time. ``vector_files`` spreads them over tasks."""
 
 from __future__ import annotations
 
 import re
-import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from terralap.sources.file_parts import (
-    DECODING_ERRORS,
-    SHAPE_KINDS,
-    TYPES_WITH_Z,
-    UNREADABLE_SHAPE,
+    SHAPE_TYPES,
+    Box,
     FileParts,
     Range,
     Records,
     epsg_code,
-    to_wkb,
+    may_meet,
 )
+from terralap.sources.spans import Spans
 
 _DEFAULT_ENCODING = "cp1252"
 _HEADER_BYTES = 100
@@ -27,6 +27,29 @@ _RECORD_HEADER_BYTES = 8
 _FIELD_BYTES = 32
 
 
+class _Layout(NamedTuple):
+    """The start and width of each field in a dBASE row, and the encoding of all text."""
+
+    columns: tuple[Range, ...]
+    encoding: str
+    grid: None = None
+
+    def decode(self, stored: Sequence[Spans], wanted: Sequence[int], box: Box | None) -> Records:
+        """The box has had its effect already, before the rows were read."""
+        shapes, rows = stored
+        columns = [self._texts(rows.cells(*self.columns[position])) for position in wanted]
+        every = np.ones(len(rows.starts), bool)
+        return Records(np.flatnonzero(every), columns, shapes.binaries(every))
+
+    def _texts(self, cells: np.ndarray) -> pa.Array:
+        """Cut off trailing blanks and zero bytes. A cell with nothing else is null."""
+        count, width = cells.shape
+        is_written = np.ones((count, width + 1), bool)
+        is_written[:, :width] = (cells & ~np.uint8(ord(" ")))[:, ::-1]
+        sizes = width - is_written.argmax(axis=1)
+        return Spans(cells.ravel(), width * np.arange(count), sizes).texts(sizes > 0, self.encoding)
+
+
 class Shapefile:
     """A .shp with its index and dBASE attributes, and optionally its .cpg and .prj."""
 
@@ -49,67 +72,62 @@ class Shapefile:
         if rows != self.slot_count:
             raise ValueError(f"{shp.path} has {self.slot_count} shapes for {rows} attribute rows")
 
-        self.geometry_kind = SHAPE_KINDS.get(shp.unpack("<i", 32)[0])
+        (code,), self.extent = shp.unpack("<i", 32), shp.unpack("<4d", 36)
+        self.geometry_kind = next((kind for kind in SHAPE_TYPES if code in SHAPE_TYPES[kind]), None)
         self.srid = epsg_code(files["prj"].text()) if "prj" in files else None
         code_page = files["cpg"].text() if "cpg" in files else ""
         self._encoding = _encoding(code_page) or _DEFAULT_ENCODING
         if code_page and not _encoding(code_page):
             self.warning = f"{shp.path} is read as Windows-1252, not as {code_page[:40]!r}"
         self.fields: list[tuple[str, str]] = []
-        self._columns: list[slice] = []
+        columns: list[Range] = []
         for at in range(_FIELD_BYTES, self._rows_start - _FIELD_BYTES, _FIELD_BYTES):
             name, code, width, decimals = dbf.unpack("<11sc4xBB", at)
             if name.startswith(b"\r"):
                 break
-            start = self._columns[-1].stop if self._columns else 1
-            self._columns.append(slice(start, start + width))
-            field_name = self._text(name.partition(b"\0")[0]) or ""
+            columns.append((sum(columns[-1]) if columns else 1, width))
+            field_name = name.partition(b"\0")[0].rstrip(b" ").decode(self._encoding, "replace")
             self.fields.append((field_name, _column_type(code, width, decimals)))
-
-    def ranges(self, slots: range) -> dict[str, Iterable[Range]]:
+        self.layout = _Layout(tuple(columns), self._encoding)
+
+    def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
+        """Test the bounds at the head of each shape, so that only some attribute rows are read."""
+        shp, places = self._files["shp"], self._shape_places(slots)
+        shp.need(shp.runs(*places))
+        shapes = shp.spans(*places)
+        codes = shapes.numbers("<i4")
+        is_point, points = np.isin(codes, SHAPE_TYPES["point"]), shapes.numbers("<f8", 4, 2)
+        bounds = np.where(is_point, np.tile(points, 2), shapes.numbers("<f8", 4, 4))
+        return slots[may_meet(bounds, box) & (codes[:, 0] != 0)]
+
+    def ranges(self, slots: np.ndarray) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""
+        shp, dbf = self._files["shp"], self._files["dbf"]
         return {ending: [(0, file.length)] for ending, file in self._files.items()} | {
-            "shp": [(0, _HEADER_BYTES), *self._shape_ranges(slots)],
+            "shp": [(0, _HEADER_BYTES), *shp.runs(*self._shape_places(slots))],
             "shx": [(0, _HEADER_BYTES), self._index_range(slots)],
-            "dbf": [(0, self._rows_start), self._row_range(slots)],
+            "dbf": [(0, self._rows_start), *dbf.runs(*self._row_places(slots))],
         }
 
-    def records(self, slots: range) -> Records:
-        """Decode the records in these slots that aren't deleted."""
-        table = np.frombuffer(self._files["dbf"].read(*self._row_range(slots)), np.uint8)
-        table = table.reshape(len(slots), self._row_bytes)
-        live, ranges = np.flatnonzero((table[:, :1] != ord("*")).all(1)), self._shape_ranges(slots)
-        return Records(
-            (slots.start + live + 1).tolist(),
-            [self._texts(table[live, column]) for column in self._columns],
-            [self._shape_at(ranges[offset]) for offset in live],
-        )
-
-    def _shape_at(self, place: Range) -> bytes | None:
-        try:
-            return _shape(self._files["shp"].read(*place))
-        except DECODING_ERRORS:
-            return UNREADABLE_SHAPE
-
-    def _texts(self, cells: np.ndarray) -> list[str | None]:
-        if not cells.size:
-            return [None] * len(cells)
-        trimmed = np.char.rstrip(np.frombuffer(cells.tobytes(), f"S{cells.shape[1]}"), b"\0 ")
-        return [cell.decode(self._encoding, "replace") or None for cell in trimmed.tolist()]
-
-    def _text(self, value: bytes) -> str | None:
-        return value.rstrip(b" \0").decode(self._encoding, "replace") or None
-
-    def _index_range(self, slots: range) -> Range:
-        return _HEADER_BYTES + slots.start * _INDEX_ENTRY_BYTES, len(slots) * _INDEX_ENTRY_BYTES
-
-    def _row_range(self, slots: range) -> Range:
-        return self._rows_start + slots.start * self._row_bytes, len(slots) * self._row_bytes
-
-    def _shape_ranges(self, slots: range) -> list[Range]:
+    def stored(self, slots: np.ndarray) -> tuple[np.ndarray, list[Spans]]:
+        """The numbers, shapes and rows of the records in these slots that aren't deleted."""
+        rows = self._files["dbf"].spans(*self._row_places(slots))
+        live = rows.cells(0, 1)[:, 0] != ord("*")
+        shapes = self._files["shp"].spans(*self._shape_places(slots))
+        return slots[live] + 1, [shapes.of(live), rows.of(live)]
+
+    def _index_range(self, slots: np.ndarray) -> Range:
+        first, end = (int(slots[0]), int(slots[-1]) + 1) if len(slots) else (0, 0)
+        return _HEADER_BYTES + first * _INDEX_ENTRY_BYTES, (end - first) * _INDEX_ENTRY_BYTES
+
+    def _row_places(self, slots: np.ndarray) -> tuple[np.ndarray, int]:
+        return self._rows_start + slots * self._row_bytes, self._row_bytes
+
+    def _shape_places(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index counts in words of two bytes."""
-        entries = struct.iter_unpack(">II", self._files["shx"].read(*self._index_range(slots)))
-        return [(2 * start + _RECORD_HEADER_BYTES, 2 * size) for start, size in entries]
+        index = np.frombuffer(self._files["shx"].read(*self._index_range(slots)), ">u4")
+        starts, sizes = 2 * index.reshape(-1, 2)[slots - slots[:1]].T.astype(np.int64)
+        return starts + _RECORD_HEADER_BYTES, sizes
 
 
 def _encoding(code_page: str) -> str | None:
@@ -120,32 +138,12 @@ def _encoding(code_page: str) -> str | None:
     elif name.isdigit():
         name = f"cp{name}"
     try:
-        b"text".decode(name, "replace")
+        return name if b"text \0".decode(name, "replace") == "text \0" else None
     except (LookupError, ValueError):
         return None
-    return name
 
 
 def _column_type(code: bytes, width: int, decimals: int) -> str:
     if code == b"N" and decimals == 0 and width <= 18:
         return "int" if width <= 9 else "bigint"
     return {b"N": "double", b"F": "double", b"D": "date", b"L": "boolean"}.get(code, "string")
-
-
-def _shape(record: bytes) -> bytes | None:
-    (code,) = struct.unpack_from("<i", record)
-    if code == 0:
-        return None
-    kind, has_z = SHAPE_KINDS[code], code in TYPES_WITH_Z
-    if kind == "point":
-        return to_wkb(kind, np.frombuffer(record, "<f8", 2 + has_z, 4)[None])
-    if kind == "multipoint":
-        (count,), path_starts, at = struct.unpack_from("<I", record, 36), (), 40
-    else:
-        paths, count = struct.unpack_from("<II", record, 36)
-        path_starts, at = struct.unpack_from(f"<{paths}I", record, 44), 44 + 4 * paths
-    vertices = np.frombuffer(record, "<f8", 2 * count, at).reshape(-1, 2)
-    if has_z:
-        after_z_bounds = at + vertices.nbytes + 16
-        vertices = np.column_stack([vertices, np.frombuffer(record, "<f8", count, after_z_bounds)])
-    return to_wkb(kind, vertices, path_starts)

@@ -1,7 +1,8 @@
 """Writes a layer as Shapefiles for desktop GIS, one folder for each value of a column.
 
 Spark formats the attributes and deals each folder's rows into parts far below the format's limit of
-2 GB. A task assembles the files of one part, and writes them with the session's file system.
+2 GB. A task assembles the files of one part, and writes them as drafts under names that no other
+attempt uses. Only when all are written are the drafts given their names and moved into place.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ import itertools
 import logging
 import re
 import struct
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +25,9 @@ from terralap import layer
 from terralap.functions import st
 from terralap.layer import GEOMETRY, PROBLEM
 from terralap.operators.groups import with_group_totals
-from terralap.session import checkpoint, ship_with_tasks, small_table
+from terralap.session import checkpoint, ship_with_tasks, small_table, written
 from terralap.sources.file_tasks import SHAPEFILE
-from terralap.sources.folders import glob, write_file
+from terralap.sources.folders import draft_folder, exists, glob, move_files, qualified, write_file
 from terralap.sources.report import CSV_OPTIONS
 from terralap.sources.vector_files import VectorScan, list_files
 
@@ -37,6 +39,7 @@ _MAX_TEXT_BYTES = 254
 _MAX_NAME_LENGTH = 10
 # The format's codes for several points, for lines and for polygons.
 _SHAPE_TYPES = (8, 3, 5)
+_FILES = "name string, draft string, content binary"
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +58,9 @@ def export_shapefiles(
 
     Text is cut to the whole characters that fit 254 bytes, and unusable shapes become null shapes.
     ``_losses`` in the folder lists both, and ``_field_names`` gives each column's short name.
+
+    An export that fails leaves nothing in the folder, and can be run again. A folder that is not
+    there yet appears in one step; an empty one is filled at the very end, a whole delivery at a time.
     """
     spark, features = features.sparkSession, layer.rename_geometry(features)
     if glob(spark, f"{folder}/*"):
@@ -76,16 +82,12 @@ def export_shapefiles(
         with_group_totals(rows, ["delivery"], parts.alias("parts"))
         .selectExpr("delivery", "pmod(xxhash64(id), parts) AS part", "id", "cells", "paths")
         .groupBy("delivery", "part")
-        .applyInArrow(lambda part: _files(part, fields, shape_type), "name string, content binary")
+        .applyInArrow(lambda part: _files(part, fields, shape_type), _FILES)
     )
-    written = write_file(spark, F.concat(F.lit(f"{folder}/"), "name"), F.col("content"))
-    log.info("Wrote %s bytes to %s", files.select(written).groupBy().sum().first()[0], folder)
-
     renamings = zip([column.name for column in columns], names)
     listing = small_table(spark, renamings, "column string, field string").coalesce(1)
-    listing.write.options(**CSV_OPTIONS).csv(f"{folder}/_field_names")
     losses = rows.where("attributes IS NOT NULL").select("delivery", "cut", "problem", "attributes")
-    losses.write.options(**CSV_OPTIONS).csv(f"{folder}/_losses")
+    _commit(files, {"_field_names": listing, "_losses": losses}, folder)
     if count := losses.count():
         log.warning("%d rows lost text or an unusable shape; see %s/_losses", count, folder)
 
@@ -95,6 +97,26 @@ def export_shapefiles(
     return layer.with_srid(layer.select(records, *values), layer.srid_of(features))
 
 
+def _commit(files: DataFrame, reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Write everything beside the folder, and then move it there."""
+    spark = files.sparkSession
+
+    def within(parent: str, column: str) -> Column:
+        return F.concat(F.lit(f"{parent}/"), column)
+
+    with draft_folder(spark, beside=folder) as drafts:
+        size = write_file(spark, within(drafts, "draft"), F.col("content")).alias("size")
+        finished, ready = written(files.select("name", "draft", size)), f"{drafts}/ready"
+        for name, report in reports.items():
+            report.write.options(**CSV_OPTIONS).csv(f"{ready}/{name}")
+        move_files(finished, within(drafts, "draft"), within(ready, "name"))
+        entries = small_table(spark, [("",)], "name string")
+        if exists(spark, folder):
+            deliveries = finished.select(F.substring_index("name", "/", 1)).distinct()
+            entries = small_table(spark, zip(reports), "name string").union(deliveries)
+        move_files(entries, within(ready, "name"), within(qualified(spark, folder), "name"))
+
+
 def _formatted(features: DataFrame, columns: Sequence[StructField], divide_by: str) -> DataFrame:
     """Give each row its folder, its cells and paths as bytes, and a note of what it loses."""
     group, texts = layer.named(divide_by).cast("string"), list(map(_as_text, columns))
@@ -164,7 +186,8 @@ def _files(part: pa.Table, fields: Sequence[_Field], shape_type: int) -> pa.Tabl
     dbf = _dbf(part["cells"].to_pylist(), fields)
     files = {"shp": shp, "shx": shx, "dbf": dbf, "cpg": b"UTF-8"}
     stem = f"{part['delivery'][0]}/part_{part['part'][0].as_py():05d}/features"
-    return pa.table({"name": [f"{stem}.{end}" for end in files], "content": list(files.values())})
+    names, drafts = [f"{stem}.{end}" for end in files], [uuid.uuid4().hex for _ in files]
+    return pa.table({"name": names, "draft": drafts, "content": list(files.values())})
 
 
 def _dbf(rows: list[list[bytes]], fields: Sequence[_Field]) -> bytes:

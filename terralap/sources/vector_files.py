@@ -1,9 +1,10 @@
 """Reads any number of Shapefiles and File Geodatabases as layers.
 
-The input is a table of files, with ``file_path`` and ``file_bytes``; ``list_files`` makes one from
+The input is a table of files with ``file_path`` and ``file_bytes``, or what ``list_files`` finds in
 folders. A *source* is one Shapefile or one geodatabase layer. Spark groups the files into sources,
 tasks check the headers and cut each source into chunks of records, and the chunks are decoded in
-parallel. So a million small deliveries and one huge file spread equally well.
+parallel. So a million small deliveries and one huge file spread equally well. A scan that is given
+a box and some fields decodes no other records and no other fields.
 
 A source is *damaged* if a needed file is missing or cut short. Damaged sources are left out and
 reported, as are complete ones whose headers make no sense. An error of the storage is neither: it
@@ -15,8 +16,8 @@ from __future__ import annotations
 import logging
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -29,7 +30,9 @@ from terralap.layer import GEOMETRY
 from terralap.operators.groups import union_all
 from terralap.session import checkpoint, is_small, shuffle_partitions
 from terralap.sources import file_tasks
+from terralap.sources.file_parts import Box
 from terralap.sources.file_tasks import GEODATABASE, HEAD_BYTES, SHAPEFILE, Carrier, Field
+from terralap.sources.folders import walk
 from terralap.sources.workspace import Workspace
 
 SOURCE = "_source"
@@ -38,12 +41,14 @@ ANY_GEODATABASE = "*"
 # Tables that the imports keep for themselves, and that no delivered layer may overwrite.
 DAMAGED_SOURCES = "damaged_sources"
 DELIVERY_LOG = "delivery_log"
+FILE_CHECKSUMS = "file_checksums"
 HELD_FILES = "held_files"
+SYNC_LOG = "sync_log"
 UNDECODABLE_RECORDS = "undecodable_records"
 
-RECORDS_PER_CHUNK = 1024
-# Larger files are never shuffled. Each task reads its own byte ranges from them.
-MAX_INLINE_BYTES = 4 << 20
+RECORDS_PER_CHUNK = 2048
+# Larger files are never copied or shuffled. Each task reads its own byte ranges from them.
+MAX_INLINE_BYTES = 1 << 20
 
 _SHAPEFILE_PART = r"(?is)^(.*[^/])\.(shp|shx|dbf|cpg|prj)\z"
 _GEODATABASE_PART = r"(?is)^(.*\.gdb)/a([0-9a-f]{8})\.(gdbtable|gdbtablx)\z"
@@ -88,36 +93,46 @@ class VectorPath:
         return self.stem + (".???" if self.format == SHAPEFILE else ".[gG][dD][bB]")
 
 
-def read_vector(spark: SparkSession, path: str, keep_z: bool = False) -> DataFrame:
-    """Read one layer from a file system. The folders in the path may be patterns."""
+def read_vector(
+    spark: SparkSession,
+    path: str,
+    keep_z: bool = False,
+    fields: Sequence[str] | None = None,
+    box: Box | None = None,
+) -> DataFrame:
+    """Read one layer from a file system. The folders in the path may be patterns.
+
+    ``fields`` and ``box`` narrow what is read and decoded, as in ``VectorScan``.
+    """
     wanted = VectorPath.parse(path)
     files = list_files(spark, wanted.file_pattern())
-    scan = VectorScan.of(files, [wanted.layer_name], wanted.format)
+    scan = VectorScan.of(files, [wanted.layer_name], wanted.format, box=box)
     scan.warn_of_damage()
     if scan.sound_sources.isEmpty():
         raise ValueError(f"There is no sound source at {path!r}")
-    return scan.to_layer(keep_z)
+    return scan.to_layer(keep_z, scan.field_types(fields))
 
 
 def list_files(
     spark: SparkSession, *paths: str, max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
-    """Make a table of all files under some paths. Large files have a length but no bytes."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    files = found.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("file_length"),
-        F.col("content").alias("file_bytes"),
-    )
-    small = F.col("file_length") <= max_inline_bytes
-    return union_all([files.where(small), files.where(~small).drop("file_bytes")])
+    """List all files under some paths or patterns, whatever their names, for a scan to read.
+
+    A path that ends in ``.shp`` stands for that file and its companions.
+    """
+    files = walk(spark, [re.sub(r"(?i)\.shp$", ".???", path) for path in paths])
+    return files.withColumn("in_place", F.col("file_length") > max_inline_bytes)
 
 
 def table_for(layer_name: str) -> str:
     """Name the table of a delivered layer: like the layer, unless the imports use that name."""
-    taken = layer_name in (DAMAGED_SOURCES, DELIVERY_LOG, HELD_FILES, UNDECODABLE_RECORDS)
-    return f"{layer_name}_layer" if taken else layer_name
+    own = DAMAGED_SOURCES, DELIVERY_LOG, FILE_CHECKSUMS, HELD_FILES, SYNC_LOG, UNDECODABLE_RECORDS
+    return f"{layer_name}_layer" if layer_name in own else layer_name
+
+
+def source_base() -> Column:
+    """The ``base`` that ``recognise`` gives the files of a scanned source."""
+    return F.expr(f"if(format = '{GEODATABASE}', source, left(source, length(source) - 4)) AS base")
 
 
 def recognise(files: DataFrame) -> DataFrame:
@@ -144,6 +159,7 @@ class VectorScan:
     """Sources whose headers have been checked, and whose records are ready to be decoded."""
 
     chunks: DataFrame
+    box: Box | None = None
 
     @classmethod
     def of(
@@ -153,21 +169,24 @@ class VectorScan:
         file_format: str | None = None,
         records_per_chunk: int = RECORDS_PER_CHUNK,
         chosen: Column | None = None,
+        box: Box | None = None,
     ) -> VectorScan:
         """Scan a table of files, or only its sources of some names or of one format.
 
-        ``chosen`` is a further condition on ``source``, ``layer_name`` and ``format``.
+        ``chosen`` is a further condition on ``source``, ``layer_name`` and ``format``. With a
+        ``box`` of xmin, ymin, xmax and ymax, the scan gives only the records whose bounds meet it.
+        The others are told by the bounds that their files declare, and are never decoded.
         """
         register(files.sparkSession)
         sources = _group_into_sources(files, layer_names, file_format)
         if chosen is not None:
             sources = sources.where(chosen | F.isnull("layer_name"))
-        chunks = file_tasks.split_sources(sources, records_per_chunk, _is_listing(files))
-        return cls(chunks if _is_listing(files) else checkpoint(chunks))
+        chunks = file_tasks.split_sources(sources, records_per_chunk, _is_listing(files), box)
+        return cls(chunks if _is_listing(files) else checkpoint(chunks), box)
 
     def where(self, condition: Column) -> VectorScan:
         """Narrow the scan by a condition on the columns of ``sources``."""
-        return VectorScan(self.chunks.where(condition))
+        return replace(self, chunks=self.chunks.where(condition))
 
     @property
     def sources(self) -> DataFrame:
@@ -193,7 +212,7 @@ class VectorScan:
             .agg(
                 F.collect_set("fields").alias("schemas"),
                 F.collect_set("srid").alias("srids"),
-                F.expr("sum(end_slot - first_slot) AS slots"),
+                F.expr("sum(coalesce(array_size(picked), end_slot - first_slot)) AS slots"),
                 F.expr("count_if(fields IS NULL) AS damaged"),
                 F.expr("min(source) FILTER (WHERE fields IS NULL) AS example"),
                 F.expr("min(detail) FILTER (WHERE fields IS NOT NULL) AS warning"),
@@ -226,24 +245,33 @@ class VectorScan:
         workspace.replace(DAMAGED_SOURCES, self.damaged_sources)
         self.warn_of_damage()
 
-    def records(self, keep_z: bool = False) -> DataFrame:
+    def field_types(self, names: Sequence[str] | None = None) -> dict[str, str]:
+        """The types of these fields, or of all, by lower-case name. Unknown names are refused."""
+        types = _merge_schemas([schema for row in self._summary for schema in row.schemas])
+        wanted = list(types) if names is None else [name.lower() for name in names]
+        if unknown := [name for name in wanted if name not in types]:
+            raise ValueError(f"No source has a field called {' or '.join(unknown)}")
+        return {name: types[name] for name in wanted}
+
+    def records(self, keep_z: bool = False, fields: Collection[str] | None = None) -> DataFrame:
         """Decode all sound sources into one layer, whose attributes are not yet named."""
-        chunks = self.chunks.where("fields IS NOT NULL")
+        chunks = self.chunks.where("fields IS NOT NULL AND files IS NOT NULL")
         slots = sum(row.slots or 0 for row in self._summary)
         tasks = min(1 + slots // _RECORDS_PER_TASK, shuffle_partitions(chunks.sparkSession))
         chunks = chunks.repartition(tasks, "source", "layer_name", "first_slot")
-        decoded = file_tasks.decode_chunks(chunks, _carriers(self._summary))
-        nested = decoded.withColumn("shape", st.nest_rings("shape"))
-        return layer.from_wkb(nested, "shape", keep_z=keep_z)
+        decoded = file_tasks.decode_chunks(chunks, _carriers(self._summary, fields), self.box)
+        unpacked = decoded.withColumn("shape", st.unpack("shape", "grid")).drop("grid")
+        features = layer.from_wkb(unpacked, "shape", keep_z=keep_z)
+        return features if self.box is None else features.where(layer.bounds_meet(self.box))
 
     def to_layer(self, keep_z: bool = False, types: Mapping[str, str] | None = None) -> DataFrame:
         """Decode all sound sources into one layer, with the columns that their files declare.
 
         Fields are matched by name. The helper columns ``_source`` and ``_record_number`` say where
         each row came from. The EPSG code is unknown unless all sources that declare one agree.
-        ``types`` may name the columns and their types instead.
+        ``types`` may name the columns and their types instead, and then no others are decoded.
         """
-        return _with_declared_columns(self.records(keep_z), self._summary, types)
+        return _with_declared_columns(self.records(keep_z, types), self._summary, types)
 
     def to_layers(self, keep_z: bool = False) -> dict[str, DataFrame]:
         """Like ``to_layer``, but give one layer per name. All records are decoded now, once."""
@@ -285,23 +313,26 @@ def _is_listing(files: DataFrame) -> bool:
 
 
 def _headers(chunks: DataFrame) -> DataFrame:
-    return chunks.where("first_slot = 0").drop("first_slot", "end_slot", "files")
+    return chunks.where("first_slot = 0").drop("first_slot", "end_slot", "picked", "files")
 
 
 def _group_into_sources(
     files: DataFrame, layer_names: Collection[str] | None, file_format: str | None
 ) -> DataFrame:
-    length = "file_length" if _is_listing(files) else "bigint(length(file_bytes))"
+    if _is_listing(files):
+        files = files.withColumn("file_bytes", F.lit(None).cast("binary"))
+    else:
+        files = files.selectExpr("*", "bigint(length(file_bytes)) file_length", "false AS in_place")
+    size = f"least(file_length, if(in_place, {HEAD_BYTES}, NULL))"
     parts = recognise(files).selectExpr(
         "base",
         "table_number",
-        f"""struct(ending, file_path AS path, {length} AS length, file_bytes IS NULL AS in_place,
-                   array(struct(0L AS start,
-                                least({length}, if(file_bytes IS NULL, {HEAD_BYTES}, NULL)) AS size,
-                                file_bytes AS content)) AS parts) AS file""",
+        f"""struct(ending, file_path AS path, file_length AS length, in_place,
+                   array(struct(0L AS start, {size} AS size, file_bytes AS content)) AS parts)
+            AS file""",
     )
     if not is_small(files):
-        # Files compress so well that adaptive execution would leave many of them to few tasks.
+        # Adaptive execution sees only names or well compressed bytes, and would use too few tasks.
         parts = parts.repartition(shuffle_partitions(files.sparkSession), "base", "table_number")
     layers = partial(_geodatabase_layers, in_place=_is_listing(files))
     groupers = {SHAPEFILE: _shapefiles, GEODATABASE: layers}
@@ -342,23 +373,26 @@ def _geodatabase_layers(parts: DataFrame, in_place: bool) -> DataFrame:
     entries = file_tasks.read_catalogs(catalogs.agg(files), in_place).where(
         "layer_name IS NULL OR NOT startswith(layer_name, 'GDB_')"
     )
+    both = union_all([entries, parts.where("table_number IS NOT NULL")])
+    if in_place:
+        both = both.repartition(shuffle_partitions(parts.sparkSession), "base", "table_number")
     return (
-        union_all([entries, parts.where("table_number IS NOT NULL")])
-        .groupBy(F.col("base").alias("source"), "table_number")
+        both.groupBy(F.col("base").alias("source"), "table_number")
         .agg(F.max("layer_name").alias("layer_name"), files, F.expr("bool_or(file IS NULL) listed"))
         .where("listed")
         .drop("listed")
     )
 
 
-def _carriers(declared: list[Row]) -> dict[tuple[str, Field], Carrier]:
+def _carriers(declared: list[Row], names: Collection[str] | None) -> file_tasks.Carriers:
     """Number each layer's fields by type, so that many layers need no more columns than one."""
     carriers, used = {}, Counter()
     for row in declared:
         for field in sorted({Field(*field) for schema in row.schemas for field in schema}):
-            kind = "string" if field.spelled else field.type
-            used[row.layer_name, kind] += 1
-            carriers[row.layer_name, field] = Carrier(kind, used[row.layer_name, kind])
+            if names is None or field.name in names:
+                kind = "string" if field.spelled else field.type
+                used[row.layer_name, kind] += 1
+                carriers[row.layer_name, field] = Carrier(kind, used[row.layer_name, kind])
     return carriers
 
 
@@ -366,9 +400,10 @@ def _with_declared_columns(
     records: DataFrame, declared: list[Row], types: Mapping[str, str] | None = None
 ) -> DataFrame:
     srids = {srid for row in declared for srid in row.srids}
-    types = types or _merge_schemas([schema for row in declared for schema in row.schemas])
+    if types is None:
+        types = _merge_schemas([schema for row in declared for schema in row.schemas])
     values = defaultdict(list)
-    for (layer_name, field), carrier in _carriers(declared).items():
+    for (layer_name, field), carrier in _carriers(declared, types).items():
         value = F.when(F.col("layer_name") == layer_name, F.col(carrier.name))
         kind = types.get(field.name, field.type)
         values[field.name].append(_parsed(value, kind) if field.spelled else value.cast(kind))

@@ -21,7 +21,6 @@ from terralap import layer
 from terralap.layer import GEOMETRY
 from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import checkpoint, run_together
-from terralap.sources.file_tasks import GEODATABASE
 from terralap.sources.tables import ParquetTables
 from terralap.sources.vector_files import (
     DELIVERY_LOG,
@@ -29,6 +28,7 @@ from terralap.sources.vector_files import (
     SOURCE,
     VectorScan,
     recognise,
+    source_base,
     table_for,
 )
 from terralap.sources.workspace import APPENDS_PER_REWRITE, Workspace
@@ -128,10 +128,9 @@ def _with_held_files(arrived: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _log_entries(scan: VectorScan, layers: dict[str, DataFrame], files: DataFrame) -> DataFrame:
     """Describe each scanned source. It is ``final`` once no further file could change its rows."""
-    in_geodatabase, stem = f"format = '{GEODATABASE}'", "left(source, length(source) - 4)"
     optional = files.where("ending IN ('cpg', 'prj')").groupBy("base")
     outcomes = (
-        scan.sources.withColumn("base", F.expr(f"if({in_geodatabase}, source, {stem})"))
+        scan.sources.select("*", source_base())
         .join(optional.agg(F.expr("min(ending) <> max(ending) AS has_both")), "base", "left")
         .selectExpr(
             *_SOURCE_KEYS,
