@@ -71,6 +71,11 @@ def is_geometry(field: StructField) -> bool:
     return field.metadata.get("encoding") == "WKB"
 
 
+def is_layer(table: DataFrame) -> bool:
+    """Tell whether a table has the columns that the operators expect."""
+    return {GEOMETRY, *HELPERS} <= set(table.columns)
+
+
 def geometry_column(layer: DataFrame) -> str:
     """Find the first shape column by its type, whatever its name."""
     for field in layer.schema:

@@ -1,6 +1,7 @@
 """Measures how large and how crowded two layers are, so that their work can be divided well.
 
-A census only steers partitioning. Whatever it finds, the operators return the same rows.
+A census only steers partitioning. Whatever it finds, the operators return the same rows. A large
+layer that is stored in a workspace has a summary beside it, which a census reads in its place.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from terralap import layer
 from terralap.operators import cells
 from terralap.session import is_small
+from terralap.sources.folders import exists, read_parquet
 
 # Sizes and levels are counted exactly. Crowding is estimated, from one row in this many.
 ROWS_PER_PROBE = 16
@@ -23,28 +26,31 @@ CROWDED_PAIRS = 250_000
 # The census lists this many of the most crowded cells per level, which bounds its size.
 LISTED_CELLS = 1000
 
+_HOME = "stored_in"
+_SUMMARY = "_census/boxes"
+# A box stands for some ``rows``, with their bytes, their longest, and a bit per task that read any.
+_BOXES = """box struct<xmin: double, ymin: double, xmax: double, ymax: double>, rows bigint,
+    bytes bigint, longest bigint, tasks bigint, is_probe boolean"""
 _SIDE_COUNTS = """
     sum(if({on}, weight, 0)) AS {side}_rows,
     sum(if({on} AND own >= probed - 1, weight, 0)) AS {side}_large,
     sum(if({on} AND own < probed, weight, 0)) AS {side}_finer,
     struct(sum(if({on}, bytes, 0L)) AS bytes,
-           max(if({on}, bytes, 0L)) AS longest,
-           bit_or(if({on}, shiftleft(1L, task), 0L)) AS tasks) AS {side}_size
+           max(if({on}, longest, 0L)) AS longest,
+           bit_or(if({on}, tasks, 0L)) AS tasks) AS {side}_size
 """
 
 # Every row is counted under its own level, with no cell. Probes are also counted in all their cells
 # of that and every coarser level. The result has the totals of both, and the most crowded cells.
 _COUNTS = f"""
     WITH levelled AS (
-        SELECT *, {cells.own_level("box")} AS own, spark_partition_id() AS task,
-               rand(0) * {ROWS_PER_PROBE}D < 1D AS is_probe
-        FROM {{boxes}}
+        SELECT *, {cells.own_level("box")} AS own FROM {{boxes}}
     ), per_cell AS (
         SELECT coalesce(probed, own) AS level, x, y,
                {_SIDE_COUNTS.format(side="left", on="is_left")},
                {_SIDE_COUNTS.format(side="right", on="NOT is_left")}
         FROM (
-            SELECT *, if(probed IS NULL, 1, {ROWS_PER_PROBE}) AS weight,
+            SELECT *, if(probed IS NULL, rows, {ROWS_PER_PROBE}) AS weight,
                    {cells.cell_size("probed")} AS size
             FROM levelled
             LATERAL VIEW OUTER
@@ -169,9 +175,9 @@ def count_layers(left: DataFrame, right: DataFrame | None = None, within: float
     ``within`` grows the right layer's shapes, for a join by distance.
     """
     if right is None:
-        boxes = _boxes(left, within, is_left="explode(array(true, false))")
+        boxes = _side(left, within, is_left="explode(array(true, false))")
     else:
-        boxes = _boxes(left, 0.0, is_left="true").union(_boxes(right, within, is_left="false"))
+        boxes = _side(left, 0.0, is_left="true").union(_side(right, within, is_left="false"))
     counts = left.sparkSession.sql(_COUNTS, boxes=boxes).collect()
     sizes, levels, crowded = (
         [row for row in counts if row.kind == kind] for kind in ("size", "level", "cell")
@@ -194,19 +200,76 @@ def count_layers(left: DataFrame, right: DataFrame | None = None, within: float
     )
 
 
-def _boxes(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
-    sizes = [f"{64 + 16 * len(shapes.columns)}L"]
+def store_summary(stored: DataFrame, folder: str) -> None:
+    """Keep what a census needs beside a large stored layer: its probes, and totals by size."""
+    if is_small(stored):
+        return
+    extent = F.expr("greatest(box.xmax - box.xmin, box.ymax - box.ymin, 1D)")
+    kinds = F.expr("explode(if(is_probe, array(true, false), array(false)))")
+    boxes = _boxes(stored).withColumn("is_probe", kinds)
+    group = F.when(boxes.is_probe, F.monotonically_increasing_id()).otherwise(F.ceil(F.log2(extent)))
+    totals = boxes.withColumn("group", group).groupBy("is_probe", "group").agg(
+        F.max_by("box", extent).alias("box"),
+        *[F.expr(f"if(is_probe, 0, sum({name})) AS {name}") for name in ("rows", "bytes")],
+        F.max("longest").alias("longest"),
+        F.bit_or("tasks").alias("tasks"),
+    )
+    totals.select(*boxes.columns).write.parquet(f"{folder}/{_SUMMARY}")
+
+
+def with_home(stored: DataFrame, folder: str) -> DataFrame:
+    """Note on a layer the folder from which it was read, where a census may find its summary."""
+    return stored.withMetadata(layer.BBOX, {_HOME: folder})
+
+
+def _side(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
+    boxes = _stored_boxes(shapes) or _boxes(shapes)
+    grown = boxes.withColumn("box", F.expr(cells.grown("box", margin)))
+    return grown.selectExpr("*", f"{is_left} AS is_left")
+
+
+def _stored_boxes(shapes: DataFrame) -> DataFrame | None:
+    """Read a layer's summary, if it still has its stored rows and no long column but stored ones."""
+    spark, folder = shapes.sparkSession, shapes.schema[layer.BBOX].metadata.get(_HOME)
+    if folder is None or not exists(spark, f"{folder}/{_SUMMARY}/_SUCCESS"):
+        return None
+    stored = with_home(read_parquet(spark, folder), folder)
+    names = [layer.BBOX, *_long_columns(shapes)]
+    if not set(names) <= set(stored.columns):
+        return None
+    now, then = (
+        layer.usable(rows).select(*map(layer.named, names))._jdf.queryExecution().optimizedPlan()
+        for rows in (shapes, stored)
+    )
+    if not now.sameResult(then):
+        return None
+    summary = spark.read.schema(_BOXES).parquet(f"{folder}/{_SUMMARY}")
+    return summary.withColumn("bytes", F.expr(f"bytes + rows * {16 * len(shapes.columns)}"))
+
+
+def _boxes(shapes: DataFrame) -> DataFrame:
+    sizes = [f"{64 + 16 * len(shapes.columns)}L", *_long_columns(shapes).values()]
+    sized = layer.usable(shapes).selectExpr(f"{layer.BBOX} AS box", f"{' + '.join(sizes)} AS bytes")
+    return sized.selectExpr(
+        "box",
+        "1L AS rows",
+        "bytes",
+        "bytes AS longest",
+        "shiftleft(1L, spark_partition_id()) AS tasks",
+        f"rand(0) * {ROWS_PER_PROBE}D < 1D AS is_probe",
+    )
+
+
+def _long_columns(shapes: DataFrame) -> dict[str, str]:
+    """For each column whose values may be of any length, the SQL for their bytes."""
+    sizes = {}
     for field in shapes.schema:
         value = layer.quoted(field.name)
         if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({value}), 0)")
+            sizes[field.name] = f"coalesce(octet_length({value}), 0)"
         elif not isinstance(field.dataType, AtomicType) and field.name != layer.BBOX:
-            sizes.append(f"8L * coalesce(octet_length(string({value})), 0)")
-    return layer.usable(shapes).selectExpr(
-        f"{cells.grown(layer.BBOX, margin)} AS box",
-        f"{' + '.join(sizes)} AS bytes",
-        f"{is_left} AS is_left",
-    )
+            sizes[field.name] = f"8L * coalesce(octet_length(string({value})), 0)"
+    return sizes
 
 
 def _layer_size(sizes: list[Row], side: str) -> LayerSize:

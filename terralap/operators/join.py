@@ -14,23 +14,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from terralap import layer
 from terralap.functions import st
-from terralap.layer import BBOX, GEOMETRY
+from terralap.functions.registry import from_jar
+from terralap.layer import BBOX, GEOMETRY, PROBLEM
 from terralap.operators import cells
-from terralap.operators.census import Census, take_census
+from terralap.operators.census import NOT_TAKEN, Census, take_census
 from terralap.operators.grid import HEAVY_BYTES, Grid, Side, Split, fit_grid
 from terralap.operators.groups import salted_join
-from terralap.session import checkpoint, small_table
+from terralap.session import small_table
 
 RIGHT_GEOMETRY = "right_geometry"
 PAIR_COUNT = "pair_count"
 
 _CELL = ["_cell_x", "_cell_y", "_tier"]
 _INLINE_SPLITS = 8
+# A filter of a mask's cells has at most 8 MB. With more cells than this, it lets more rows pass.
+_MAX_FILTER_CELLS, _FILTER_BITS_PER_CELL = 4_000_000, 16
+_FILTER_TASKS = 8
 
 
 def spatial_join(
@@ -42,7 +47,8 @@ def spatial_join(
     ``right_geometry``. Unless a ``grid`` is given, one is fitted now, which reads large layers
     once.
     """
-    grid = _checked_grid(left, right, within, grid)
+    _check(left, right, within)
+    grid = grid or fit_grid(left.sparkSession, _checked_census(left, right, within))
     left_cells, right_cells, are_close = _both_on_grid(left, right, within, grid)
     holds_corner = F.expr(
         f"floor(greatest({BBOX}.xmin, right_{BBOX}.xmin) / _size) = _cell_x AND "
@@ -88,6 +94,7 @@ def spatial_semi_join(
 
     This is the filter by a mask: a shape meets the union of the right layer exactly if it meets one
     of its members, so the union is never built. A unique ``key`` of the left layer saves a pass.
+    Rows far from the mask are not shuffled, even if the mask is too large to be broadcast.
     """
     if key is not None:
         mask = layer.select(right)
@@ -104,12 +111,12 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, within: float = 0.0) ->
 def spatial_left_join(left: DataFrame, right: DataFrame, within: float = 0.0) -> DataFrame:
     """Like ``spatial_join``, but a left row without a partner appears once, with nulls.
 
-    The pairs are computed now and kept, so that the rows without any need no second join.
+    No pairs are computed or kept now, and later filters on the left attributes reach their scan.
     """
-    identified = _with_shape_key(left)
-    pairs = checkpoint(spatial_join(identified, right, within))
-    alone = salted_join(identified, pairs.select("_shape").distinct(), ["_shape"], "left_anti")
-    return pairs.unionByName(alone, allowMissingColumns=True).drop("_shape")
+    census = _checked_census(left, right, within)
+    pairs = spatial_join(left, right, within, fit_grid(left.sparkSession, census))
+    alone = _without_partner(left, layer.select(right), within, census)
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
 def self_join(
@@ -129,18 +136,19 @@ def self_join(
     )
 
 
-def _checked_grid(left: DataFrame, right: DataFrame, within: float, grid: Grid | None) -> Grid:
+def _check(left: DataFrame, right: DataFrame, within: float) -> None:
     layer.common_srid(layer.srid_of(left), layer.srid_of(right))
     if within < 0:
         raise ValueError(f"The distance must not be negative: {within}")
     added = [*_attribute_names(right), RIGHT_GEOMETRY]
     if clashes := set(map(str.lower, left.columns)) & set(map(str.lower, added)):
         raise ValueError(f"Both layers have the columns {sorted(clashes)}; rename them on one side")
-    if grid is not None:
-        return grid
+
+
+def _checked_census(left: DataFrame, right: DataFrame, within: float) -> Census:
     if left.isStreaming or right.isStreaming:
         raise ValueError("A grid can't be fitted to a stream; join each batch in foreachBatch")
-    return fit_grid(left.sparkSession, take_census(left, right, within))
+    return take_census(left, right, within)
 
 
 def _attribute_names(shapes: DataFrame) -> list[str]:
@@ -172,21 +180,95 @@ def _with_partner(left: DataFrame, mask: DataFrame, within: float, census: Censu
     A row's search of a cell ends at its first partner, so a pile of shapes is not paired. Spark
     can't do that for a broadcast left layer, which is therefore chosen only where pairs are few.
     """
-    fitted = fit_grid(left.sparkSession, census, may_broadcast_left=not census.has_stacks)
-    grid = _checked_grid(left, mask, within, fitted)
+    _check(left, mask, within)
+    grid = fit_grid(left.sparkSession, census, may_broadcast_left=not census.has_stacks)
     if grid.broadcast == "left":
         return spatial_join(left, mask, within, grid).drop(RIGHT_GEOMETRY)
     if census.has_stacks:
         left, mask = layer.usable(left).distinct(), layer.usable(mask).distinct()
+    left_cells, mask_cells, are_close, are_partners = _for_search(left, mask, within, grid)
+    if grid.broadcast is None and census is not NOT_TAKEN and census.left.bytes > census.right.bytes:
+        left_cells = left_cells.where(_may_be_in(mask_cells, census.right.rows * len(grid.tiers)))
+    matched = left_cells.join(mask_cells, are_close & are_partners, "left_semi")
+    return _unwrapped(matched, "", layer.srid_of(left)).select(*map(layer.named, left.columns))
+
+
+def _without_partner(left: DataFrame, mask: DataFrame, within: float, census: Census) -> DataFrame:
+    """Return the left rows that have no partner, reading each layer once.
+
+    In each of its cells, a row is flagged if it has a partner there. The flags then go to the copy
+    in its first cell. Equal shapes have equal partners, so the shape identifies a row well enough.
+    With the attributes among the keys, filters on them can pass, and the ``_lot`` of the input
+    partition keeps a pile of copies apart.
+    """
+    grid = fit_grid(left.sparkSession, census, may_broadcast_left=False)
+    mask = layer.usable(mask).distinct() if census.has_stacks else mask
+    # Unusable shapes travel along, each lot at a place of its own.
+    aside = "struct(_lot * 1e6 AS xmin, -1e9 AS ymin, _lot * 1e6 AS xmax, -1e9 AS ymax)"
+    placed = (
+        _with_shape_key(left)
+        .withColumns({"_lot": st.task(), "_own": F.struct(*layer.HELPERS)})
+        .withColumn(BBOX, F.expr(f"if({PROBLEM} IS NULL, {BBOX}, {aside})"))
+        .withColumn(PROBLEM, F.lit(None).cast("string"))
+    )
+    left_cells, mask_cells, are_close, are_partners = _for_search(placed, mask, within, grid)
+    is_partner = are_close & F.when(F.isnull(f"_own.{PROBLEM}"), are_partners)
+    # Without the alias, Spark would look for the left columns among those that the mask once had.
+    partners = mask_cells.alias("mask").where(is_partner.outer())
+    flagged = (
+        left_cells.withColumn("_matched", partners.exists())
+        .withColumn("_matched", layer.once(F.col("_matched")))
+        .withColumn("_is_first", _is_first_cell(grid))
+        .where("_matched OR _is_first")
+        .withColumn(GEOMETRY, F.when(~F.col("_matched"), _wrapped_shape("")))
+    )
+    keys = [layer.named(name) for name in _attribute_names(left) if _can_be_key(left, name)]
+    has_partner = F.max("_matched").over(Window.partitionBy("_shape", "_lot", *keys))
+    own = {name: F.col("_own")[name].alias(name) for name in layer.HELPERS}
+    return (
+        flagged.withColumn("_matched", has_partner)
+        .where("NOT _matched")
+        .select(*[own.get(name, layer.named(name)) for name in left.columns])
+    )
+
+
+def _can_be_key(rows: DataFrame, name: str) -> bool:
+    kind = rows.schema[name].dataType
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+
+
+def _is_first_cell(grid: Grid) -> Column:
+    """Single out one of the copies of a left row: in its first tier, cell and bucket."""
+    cases = " ".join(
+        f"WHEN {cells.own_level(BBOX)} BETWEEN {tier.left[0]} AND {tier.left[1]} THEN {number}"
+        for number, tier in enumerate(grid.tiers)
+    )
+    tests = [f"_cell_{axis} = floor({BBOX}.{axis}min / _size)" for axis in "xy"]
+    tests += [f"_tier = CASE {cases} END", "_each = 0" if grid.splits else "true"]
+    return F.expr(" AND ".join(tests))
+
+
+def _for_search(
+    left: DataFrame, mask: DataFrame, within: float, grid: Grid
+) -> tuple[DataFrame, DataFrame, Column, Column]:
+    """Like ``_both_on_grid``, and with the exact test in a form for the condition of a join."""
     # Unless they are wrapped, a condition copies both shapes before it has compared their boxes.
     wrapping = replace(grid, heavy=("left", "right"))
-    left_cells, mask_cells, are_close = _both_on_grid(left, mask, within, wrapping)
     shapes = (
         _wrapped_shape(prefix) if side in grid.heavy else F.col(prefix + GEOMETRY)[0]
         for side, prefix in (("left", ""), ("right", "right_"))
     )
-    matched = left_cells.join(mask_cells, are_close & _are_partners(*shapes, within), "left_semi")
-    return _unwrapped(matched, "", layer.srid_of(left)).select(*map(layer.named, left.columns))
+    return *_both_on_grid(left, mask, within, wrapping), _are_partners(*shapes, within)
+
+
+def _may_be_in(mask_cells: DataFrame, most_rows: int) -> Column:
+    """Read the mask now, into a Bloom filter of its cells, and test a left row's cell with it."""
+    spark, count = mask_cells.sparkSession, min(9 * most_rows + 1, _MAX_FILTER_CELLS)
+    hashes = mask_cells.select(F.xxhash64(*[f"right_{name}" for name in _CELL]))
+    # Spark builds no filter from no rows, and merges those of all tasks in one.
+    listed = spark.range(1).union(hashes).distinct().repartition(_FILTER_TASKS)
+    build = from_jar(spark, "Cells").mayBeAmong
+    return Column(build(listed._jdf, count, count * _FILTER_BITS_PER_CELL, F.xxhash64(*_CELL)._jc))
 
 
 def _are_partners(a: Column, b: Column, within: float) -> Column:
@@ -199,8 +281,9 @@ def _both_on_grid(
     """Return both layers by cell, and the test that two rows share one and their boxes meet."""
     keys = [*_CELL, "_bucket"] if grid.splits else _CELL
     reaching = right.withColumn(BBOX, F.expr(cells.grown(BBOX, within))) if within else right
+    shared = GEOMETRY, *layer.HELPERS, *keys, "_size", "_digest", "_each"
     right_cells = _on_grid(reaching, grid, "right").withColumnsRenamed(
-        {name: f"right_{name}" for name in (GEOMETRY, *layer.HELPERS, *keys, "_size", "_digest")}
+        {name: f"right_{name}" for name in shared}
     )
     tests = [*[f"{key} = right_{key}" for key in keys], cells.boxes_meet(BBOX, f"right_{BBOX}")]
     return _on_grid(left, grid, "left"), right_cells, F.expr(" AND ".join(tests))
@@ -257,13 +340,13 @@ def _in_buckets(in_cells: DataFrame, grid: Grid, side: Side) -> DataFrame:
     changes when a task runs again.
     """
     other = "right" if side == "left" else "left"
-    own = f"pmod(xxhash64({BBOX}, spark_partition_id()), coalesce(_split.{side}, 1))"
+    own = f"pmod(xxhash64({BBOX}, st_task()), coalesce(_split.{side}, 1))"
     row, column = (own, "_each") if side == "left" else ("_each", own)
     return (
         _with_split(in_cells, grid.splits)
         .selectExpr("*", f"explode(sequence(0, coalesce(_split.{other}, 1) - 1)) AS _each")
         .selectExpr("*", f"{row} * coalesce(_split.right, 1) + {column} AS _bucket")
-        .drop("_split", "_each")
+        .drop("_split")
     )
 
 

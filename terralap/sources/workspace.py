@@ -7,7 +7,6 @@ and nothing is ever deleted. One job at a time may write a table.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -17,11 +16,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from terralap import layer
 from terralap.functions.registry import register
-from terralap.operators import layout
+from terralap.operators import census, layout
 from terralap.operators.groups import filter_by_keys, latest, union_all
 from terralap.session import (
     LONG_ROW_PARQUET,
@@ -31,16 +30,16 @@ from terralap.session import (
     run_together,
     small_table,
 )
-from terralap.sources.folders import folder_name, glob, read_text, write_text
+from terralap.sources.folders import SCHEMA_FILE, folder_name, glob, read_parquet, write_text
 
 Action = Literal["created", "replaced", "skipped"]
 
-# After this many upserts, a table is written anew without its outdated rows.
+# After this many upserts or revisions, a table is written anew without its outdated rows.
 UPSERTS_PER_REWRITE = 16
 # After this many appends, a table is written anew in one piece.
 APPENDS_PER_REWRITE = 64
 
-_SCHEMA = "/_schema.json"
+_OUTDATED_KEYS = "_outdated/keys"
 _MERGE_RULE = "merge_rule"
 _PROFILE_SCHEMA = """table_name string, column_name string, column_position int, data_type string,
     row_count bigint, null_count bigint"""
@@ -53,7 +52,7 @@ class TableExistsError(ValueError):
 
 
 class _Write(NamedTuple):
-    """A finished write: a whole table, rows added or merged to it, or a note that it is dropped."""
+    """A finished write: a whole table, rows added, merged or revised, or a note of its drop."""
 
     number: int
     kind: str
@@ -84,16 +83,23 @@ class Workspace:
 
     def has_batch(self, name: str, batch: int | None) -> bool:
         """Tell whether a streaming batch has reached a table."""
-        seen = [] if batch is None else [write.batch for write in self._live(name)]
-        return any(known is not None and known >= batch for known in seen)
+        last = None if batch is None else self.last_batch(name)
+        return last is not None and last >= batch
+
+    def last_batch(self, name: str) -> int | None:
+        """Return the number of the last batch that has reached a table, if any has."""
+        return max({write.batch for write in self._live(name)} - {None}, default=None)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """Read a table, or only its rows whose keys are listed in ``matching``."""
         writes = self._live(name)
         if not writes:
             raise KeyError(f"There is no table {name!r} in {self.folder}")
-        schema = StructType.fromJson(json.loads(read_text(self.spark, writes[0].path + _SCHEMA)))
-        rows = self.spark.read.schema(schema).parquet(*[write.path for write in writes])
+        rows = read_parquet(self.spark, *[write.path for write in writes])
+        if revisions := [write for write in writes if write.kind == "revised"]:
+            rows = self._without_outdated(rows, revisions)
+        elif len(writes) == 1 and layer.is_layer(rows):
+            rows = census.with_home(rows, writes[0].path)
         if matching is not None:
             keys = matching if is_small(rows) else broadcast_if_small(matching.distinct())
             rows = filter_by_keys(rows, keys)
@@ -160,10 +166,30 @@ class Workspace:
         marked = rows.withMetadata(first.name, first.metadata | {_MERGE_RULE: rule})
         return self.replace(name, latest(marked, **rule), batch=batch)
 
+    def revise(
+        self, name: str, rows: DataFrame, outdated: DataFrame, batch: int | None = None
+    ) -> DataFrame:
+        """In one step, remove the stored rows whose keys are listed in ``outdated``, and add rows.
+
+        Usually only the keys and the new rows are written, and ``read`` leaves the old ones out. New
+        columns, wider types, other keys or another EPSG code rewrite the table.
+        """
+        if not self.exists(name) or self.has_batch(name, batch):
+            return self.replace(name, rows, batch=batch)
+        stored, writes = self.read(name), self._live(name)
+        earlier = (self._outdated_by(write) for write in writes if write.kind == "revised")
+        same_keys = next(earlier, outdated).dtypes == outdated.dtypes
+        same_srid = not layer.is_layer(rows) or layer.srid_of(rows) == layer.srid_of(stored)
+        if same_keys and same_srid and _fits(rows, stored) and len(writes) <= UPSERTS_PER_REWRITE:
+            self._write(name, "revised", _aligned(rows, stored), batch, outdated)
+            return self.read(name)
+        whole = union_all([filter_by_keys(stored, outdated, "left_anti"), rows])
+        whole = whole if same_srid else layer.with_srid(whole, layer.srid_of(rows))
+        return self.replace(name, whole, batch=batch)
+
     def compact(self, name: str, searchable: bool = False) -> DataFrame:
         """Write a table anew in one piece, as is worth doing after many appends."""
-        batches = [write.batch for write in self._live(name) if write.batch is not None]
-        self._write_whole(name, self.read(name), searchable, max(batches, default=None))
+        self._write_whole(name, self.read(name), searchable, self.last_batch(name))
         return self.read(name)
 
     def drop(self, name: str) -> None:
@@ -231,20 +257,49 @@ class Workspace:
                 live.append(write)
         return live
 
+    def _outdated_by(self, revision: _Write) -> DataFrame:
+        return read_parquet(self.spark, f"{revision.path}/{_OUTDATED_KEYS}")
+
+    def _without_outdated(self, rows: DataFrame, revisions: Sequence[_Write]) -> DataFrame:
+        """Leave out each row whose key is listed by a revision later than the row's own write."""
+        keys = [self._outdated_by(write) for write in revisions]
+        listed = [k.select(F.struct("*"), F.lit(write.number)) for k, write in zip(keys, revisions)]
+        own_write = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
+        same = [layer.named(key).eqNullSafe(F.col("_key")[key]) for key in keys[0].columns]
+        outdated = union_all([frame.toDF("_key", "_since") for frame in listed])
+        numbered = rows.withColumn("_write", own_write)
+        return numbered.join(outdated, [*same, F.expr("_write < _since")], "anti").drop("_write")
+
     def _write_whole(self, name: str, rows: DataFrame, searchable: bool, batch: int | None) -> None:
         if searchable:
             self._write(name, "whole", layout.clustered(rows), batch, **layout.SEARCHABLE_PARQUET)
         else:
             self._write(name, "whole", rows, batch)
 
-    def _write(self, name: str, kind: str, rows: DataFrame, batch: int | None, **options) -> None:
+    def _write(
+        self,
+        name: str,
+        kind: str,
+        rows: DataFrame,
+        batch: int | None,
+        outdated: DataFrame | None = None,
+        **options,
+    ) -> None:
         number = max((write.number for write in self._finished(name)), default=0) + 1
         subfolder = f"{number:010d}-{kind}-{'x' if batch is None else batch}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_folder(name)}/{subfolder}"
-        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        # Parquet's own copy of the schema may lack field metadata that the optimizer dropped.
-        write_text(self.spark, path + _SCHEMA, rows.schema.json())
-        rows.write.options(**LONG_ROW_PARQUET, **options).parquet(path, mode="append")
+        if outdated is not None:
+            _write_parquet(outdated, f"{path}/{_OUTDATED_KEYS}")
+        _write_parquet(rows, path, **options)
+        if kind == "whole" and layer.is_layer(rows):
+            census.store_summary(read_parquet(self.spark, path), path)
+
+
+def _write_parquet(rows: DataFrame, path: str, **options) -> None:
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+    # Parquet's own copy of the schema may lack field metadata that the optimizer dropped.
+    write_text(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.json())
+    rows.write.options(**LONG_ROW_PARQUET, **options).parquet(path, mode="append")
 
 
 def _aligned(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def _log_entries(scan: VectorScan, layers: dict[str, DataFrame], files: DataFram
             "detail",
             "srid",
             "fields IS NOT NULL AS imported",
-            f"imported AND ({in_geodatabase} OR has_both IS TRUE) AS final",
+            "imported AND (table_number IS NOT NULL OR has_both IS TRUE) AS final",
             *[f"0L AS {kind}_count" for kind in ("row", "null_geometry", "undecodable")],
         )
     )

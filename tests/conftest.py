@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "500",

@@ -59,6 +59,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Count the rows that all shuffles of a collected result have moved."""
+
+    def below(plan) -> int:
+        leaves, total = plan.collectLeaves(), 0
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "ShuffleQueryStage":
+                total += int(str(leaf.getRuntimeStatistics().rowCount().get()))
+            if leaf.nodeName().endswith("QueryStage"):
+                total += below(leaf.plan())
+        return total
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gather the plans of all that this thread, and the threads and streams it starts, runs."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from terralap import layer
 from terralap.operators import join
 from terralap.operators.cells import TOP_LEVEL
-from terralap.operators.census import take_census
+from terralap.operators.census import count_layers, take_census
 from terralap.operators.grid import Grid, Split, fit_grid, tiers_above, usual_grid
 from terralap.plans.overlaps import harvested_habitat_overlap
+from terralap.session import small_table
 from tests.support import plain_geometry as geo
-from tests.support.compare import assert_same_rows, plan_of
+from tests.support.compare import assert_same_rows, executed_plans, plan_of, shuffled_rows
 from tests.support.shapes import (
     UNUSABLE,
     box,
@@ -180,3 +182,46 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, settings):
     assert "GreaterThanOrEqual(harvest_year,2016)" in plan
     assert "updated_at" not in plan
     assert plan.count("st_inspect_wkt") == 2 and plan.count("st_intersects") == 1
+
+
+def test_a_left_join_computes_no_pairs_early_and_lets_filters_pass(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n % 5, text) for n, text in enumerate([box(0, 0, 9, 9), box(50, 0, 9, 9), None] * 10)]
+    small_table(spark, rows, "year int, wkt string").write.parquet(f"{tmp_path}/sites")
+    sites = layer.from_wkt(spark.read.parquet(f"{tmp_path}/sites"), "wkt")
+    with executed_plans(spark) as plans:
+        joined = join.spatial_left_join(sites, numbered(spark, [box(5, 5, 9, 9)] * 2, "zone"))
+    assert not any("st_intersects" in plan or "InsertInto" in plan for plan in plans)
+    recent = joined.where("year > 3").select("year", "zone")
+    scans = [step for step in plan_of(recent).splitlines() if "FileScan" in step]
+    assert scans and all("GreaterThan(year,3)" in scan for scan in scans)
+    assert_same_rows(recent, [(4, 0), (4, 1), (4, None), (4, None)] * 2)
+
+
+def test_rows_far_from_a_large_mask_are_not_shuffled(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sites, mask = scattered(spark, "a", 50_000, 10**5, 50), scattered(spark, "b", 2000, 10**4, 50)
+    inside = join.spatial_semi_join(sites, mask, key="a").select("a")
+    found = inside.collect()
+    assert found and set(found) == set(join.spatial_join(sites, mask).select("a").collect())
+    assert shuffled_rows(inside) < 5000
+
+
+def test_a_join_of_stored_layers_scans_each_once(spark, workspace):
+    sites = workspace.replace("sites", scattered(spark, "a", 20_000, "if(id % 3 = 0, 10, 100000)"))
+    zones = workspace.replace("zones", scattered(spark, "b", 5000, 10**5, 300))
+    with executed_plans(spark) as plans:
+        join.spatial_join(layer.select(layer.usable(sites), layer.area()), zones).collect()
+    initial = "".join(plan.partition("== Initial Plan ==")[2] for plan in plans)
+    scanned = re.findall(r"Location: .*/workspace/(\w+)/[^/]*\]", initial)
+    assert sorted(scanned) == ["sites", "zones"]
+
+    stored, counted = count_layers(sites, zones), count_layers(sites.where("a >= 0"), zones)
+    assert (stored.left.rows, stored.left.levels) == (counted.left.rows, counted.left.levels)
+    assert stored.left.bytes >= counted.left.bytes and stored.crowded
+
+
+def test_a_stored_census_is_not_used_for_a_layer_that_has_grown(spark, workspace):
+    sites = workspace.replace("sites", make_layer(spark, [("x", box(0, 0, 9, 9))], "name string"))
+    assert count_layers(sites.union(sites)).left.rows == 2
+    assert count_layers(sites.withColumn("name", F.repeat("name", 10**6))).left.bytes > 10**6

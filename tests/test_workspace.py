@@ -147,3 +147,17 @@ def test_many_appends_are_compacted_without_losing_rows(spark, workspace, monkey
         stored = workspace.append("numbers", spark.range(batch, batch + 1), batch)
     assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 3]
     assert len(workspace.outdated_folders("numbers")) == 3 and workspace.has_batch("numbers", 3)
+
+
+def test_a_revision_removes_and_adds_rows_without_rewriting_the_table(spark, workspace):
+    def revise(rows, *outdated, batch=None, key="source string"):
+        added = small_table(spark, rows, "source string, n int")
+        return workspace.revise("t", added, small_table(spark, zip(outdated), key), batch)
+
+    revise([("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    assert_same_rows(revise([("a", 5)], "a", None, batch=1), [("a", 5), ("b", 3)])
+    assert_same_rows(revise([("a", 6)], "a", batch=1), [("a", 5), ("b", 3)])
+    assert_same_rows(revise([(None, 7)], "b"), [("a", 5), (None, 7)])
+    assert workspace.outdated_folders("t") == []
+    assert_same_rows(revise([], 5, key="n int"), [(None, 7)])
+    assert len(workspace.outdated_folders("t")) == 3
