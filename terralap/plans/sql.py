@@ -1,22 +1,30 @@
 """Runs a user's own SQL over named layers, with the ``st_*`` functions and a bound AOI.
 
-Spark compares all pairs of rows for ``JOIN ... ON ST_Intersects(...)``. So any two layers also come
-as views that are already joined on their shapes, by the grid join. Their names stand in backticks::
+A ``JOIN ... ON ST_Intersects(...)`` or ``ST_DWithin(...)`` runs on the grid, between any layers and
+subqueries (see ``operators.sql_joins``). As a shorthand, any two layers also come as views that are
+already joined on their shapes. Their names stand in backticks::
 
     SELECT roads.road_surface, ST_Length(ST_Intersection(roads.geometry, zones.geometry))
     FROM `roads JOIN zones`
 
 A view has one struct for each layer. ```a LEFT JOIN b``` keeps the rows of ``a`` without a partner,
-```a JOIN b WITHIN 500``` pairs shapes up to 500 m apart, and in ```a JOIN a``` the second struct is
-called ``other``.
+with a null ``b``. ```a JOIN b WITHIN 500``` pairs shapes up to 500 m apart, and in ```a JOIN a``` the
+second struct is called ``other``.
+
+Where a join has none of these forms, SQL can lay out the grid itself, with cells of a chosen size::
+
+    FROM (SELECT *, explode(ST_Cells(geometry, 4096)) AS cell FROM roads) r
+    JOIN (SELECT *, explode(ST_Cells(geometry, 4096)) AS cell FROM zones) z
+      ON ST_Owns_Pair(r.cell, z.cell)
+    WHERE ST_Intersects(r.geometry, z.geometry)
 """
 
 from __future__ import annotations
 
 import logging
 import re
-import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +35,7 @@ from terralap.layer import GEOMETRY
 from terralap.operators.aoi import Aoi
 from terralap.operators.groups import union_all
 from terralap.operators.join import RIGHT_GEOMETRY, spatial_join, spatial_left_join
+from terralap.operators.sql_joins import Scope, code_of, query_on_grid
 from terralap.plans.selections import area_of_interest
 from terralap.sources.tables import LAYER_TABLES, SRID, ParquetTables
 from terralap.sources.workspace import Workspace
@@ -37,6 +46,8 @@ _PAIR_VIEW = re.compile(
 _CREATION = re.compile(
     r"(?:\s|--.*\n)*CREATE\s+(OR\s+REPLACE\s+)?TABLE\s+`?(\w+)`?\s+AS\b", re.IGNORECASE
 )
+# Other dialects cast to their type of shapes, which here would change nothing.
+_SHAPE_CAST = re.compile(r"::\s*geometry\b(?!\s*\()", re.IGNORECASE)
 
 log = logging.getLogger(__name__)
 
@@ -82,23 +93,52 @@ TENURE_HA_NEAR_AOI = """
 """
 
 HARVEST_IN_HABITAT = """
-    SELECT DISTINCT cutblocks.veg_consolidated_cut_block_id, cutblocks.harvest_year,
-           habitat_areas.wha_tag, habitat_areas.feature_notes,
-           round(ST_Area(cutblocks.geometry) / 10000 * 100) / 100 AS ctb_area_ha,
-           round(ST_Area(habitat_areas.geometry) / 10000 * 100) / 100 AS wha_area_ha,
-           round(ST_Intersection_Area(cutblocks.geometry, habitat_areas.geometry) / 10000 * 100)
-               / 100 AS intrsct_area_ha
-    FROM `cutblocks JOIN habitat_areas`
-    WHERE cutblocks.harvest_year >= 2016
+    WITH harvested AS (SELECT * FROM cutblocks WHERE harvest_year >= 2016)
+    SELECT DISTINCT b.veg_consolidated_cut_block_id, b.harvest_year, h.wha_tag, h.feature_notes,
+           round(ST_Area(b.geometry) / 10000 * 100) / 100 AS ctb_area_ha,
+           round(ST_Area(h.geometry) / 10000 * 100) / 100 AS wha_area_ha,
+           round(ST_Intersection_Area(b.geometry, h.geometry) / 10000 * 100) / 100 AS intrsct_area_ha
+    FROM harvested b JOIN habitat_areas h ON ST_Intersects(b.geometry, h.geometry)
 """
 
 DEFERRAL_PER_WOODLOT = """
-    SELECT woodlots.map_label,
-           round(ST_Area(woodlots.geometry) / 10000 * 100) / 100 AS wdlt_area_ha,
-           sum(round(ST_Intersection_Area(woodlots.geometry, deferral_areas.geometry)
-               / 10000 * 100)) / 100 AS ofd_area_ha
-    FROM `woodlots LEFT JOIN deferral_areas`
-    WHERE woodlots.feature_class_skey IN (865, 866) AND woodlots.life_cycle_status_code <> 'RETIRED'
+    WITH licensed AS (
+        SELECT map_label, geometry FROM woodlots
+        WHERE feature_class_skey IN (865, 866) AND life_cycle_status_code <> 'RETIRED'
+    )
+    SELECT w.map_label,
+           round(ST_Area(w.geometry) / 10000 * 100) / 100 AS wdlt_area_ha,
+           sum(round(ST_Intersection_Area(w.geometry, d.geometry) / 10000 * 100)) / 100 AS ofd_area_ha
+    FROM licensed w LEFT JOIN deferral_areas d ON ST_Intersects(w.geometry, d.geometry)
+    GROUP BY ALL
+"""
+
+# Areas are summed in whole hundredths of a hectare, so that the order of the rows has no effect.
+PENDING_HABITAT_PER_WATERSHED = """
+    WITH pending AS (
+        SELECT objectid AS authority_id, map_label, geometry
+        FROM harvest_authorities WHERE life_cycle_status_code = 'PENDING'
+    ), habitat AS (
+        SELECT objectid AS habitat_id, wha_tag, geometry FROM habitat_areas WHERE wha_tag IS NOT NULL
+    ), at_risk AS (
+        SELECT authority_id, habitat_id, map_label, wha_tag, ST_Clip(h.geometry, p.geometry) AS land
+        FROM pending p JOIN habitat h ON ST_Intersects(p.geometry, h.geometry)
+    ), common AS (
+        SELECT r.* EXCEPT (land), w.watershed_feature_id, ST_Clip(w.geometry, r.land) AS land
+        FROM at_risk r JOIN watersheds w ON ST_Intersects(r.land, w.geometry)
+    ), measured AS (
+        SELECT *, round(ST_Area(land) / 10000 * 100) AS shared FROM common
+    ), deferrals AS (
+        SELECT m.* EXCEPT (land),
+               nullif(round(ST_Intersection_Area(m.land, d.geometry) / 10000 * 100), 0) AS deferred
+        FROM (SELECT * FROM measured WHERE shared > 0) m
+        LEFT JOIN deferral_areas d ON ST_Intersects(m.land, d.geometry)
+    )
+    SELECT authority_id, habitat_id, watershed_feature_id, map_label, wha_tag,
+           shared / 100 AS shared_ha,
+           count(deferred) AS deferral_count,
+           sum(deferred) / 100 AS deferred_ha
+    FROM deferrals
     GROUP BY ALL
 """
 
@@ -137,11 +177,11 @@ def run_sql_batch(
     aoi: Aoi | None = None,
     distinct: bool = False,
 ) -> dict[str, DataFrame]:
-    """Return a lazy result for each named query, in order; optionally without duplicate rows.
+    """Return a frame for each named query, in order; optionally without duplicate rows.
 
     The queries see each layer under its name, with null in place of every unusable shape, and the
     joined views of any two. They may use ``:wkb_aoi`` and ``:srid``. The session's own views stay
-    as they are. A warning names each query that would compare all pairs of rows.
+    as they are. A warning names each query that would still compare all pairs of rows.
     """
     parameters = {"wkb_aoi": aoi.usable_shape, "srid": aoi.srid} if aoi else {}
     results = {name: _query(spark, name, text, layers, parameters) for name, text in texts.items()}
@@ -193,6 +233,15 @@ def sql_overlay_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked(run_sql_batch(spark, OVERLAYS, {name: tables.layer(name) for name in names}))
 
 
+def sql_multi_layer_overlay(
+    spark: SparkSession, data_dir: str, sql: str = PENDING_HABITAT_PER_WATERSHED
+) -> DataFrame:
+    """Run SQL over all layers: by default, pending harvest in habitat, and its deferred part."""
+    tables = ParquetTables(spark, data_dir)
+    layers = {name: tables.layer(name) for name in LAYER_TABLES if name in sql.lower()}
+    return run_sql_batch(spark, {"The query": sql}, layers)["The query"]
+
+
 def sql_build_layers(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Build three layers by SQL, ending in the retention habitat under each pending permit."""
     tables = ParquetTables(spark, data_dir)
@@ -216,28 +265,21 @@ def _stacked(results: Mapping[str, DataFrame]) -> DataFrame:
 def _query(
     spark: SparkSession, name: str, text: str, layers: Mapping[str, DataFrame], parameters: dict
 ) -> DataFrame:
-    register(spark)
     by_lower_name = {known.lower(): rows for known, rows in layers.items()}
-    frames = {known: _for_sql(rows) for known, rows in by_lower_name.items()}
-    for view, left, how, right, metres in set(_PAIR_VIEW.findall(text.lower())):
-        if unknown := {left, right} - by_lower_name.keys():
-            raise ValueError(f"There is no layer {min(unknown)!r} for `{view}`")
-        both = by_lower_name[left], by_lower_name[right]
-        pairs = _pair_view(*both, keep_left=how == "left", within=float(metres or 0))
-        frames[view] = pairs.toDF(left, "other" if left == right else right)
-    views = {known: f"terralap_{uuid.uuid4().hex}" for known in frames}
-    scope = ", ".join(f"{layer.quoted(known)} AS (TABLE {view})" for known, view in views.items())
-    query = f"WITH {scope} (\n{text.rstrip().rstrip(';')}\n)" if scope else text
-    try:
-        for known, view in views.items():
-            frames[known].createTempView(view)
-        bound = {key: value for key, value in parameters.items() if f":{key}" in text}
-        result = spark.sql(query, args=bound)
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+    for cast in reversed(list(_SHAPE_CAST.finditer(code_of(text)))):
+        text = text[: cast.start()] + text[cast.end() :]
+    with closing(Scope(register(spark), parameters)) as scope:
+        for known, rows in by_lower_name.items():
+            scope.add(_for_sql(rows), known)
+        for view, left, how, right, metres in set(_PAIR_VIEW.findall(text.lower())):
+            if unknown := {left, right} - by_lower_name.keys():
+                raise ValueError(f"There is no layer {min(unknown)!r} for `{view}`")
+            both = by_lower_name[left], by_lower_name[right]
+            pairs = _pair_view(*both, keep_left=how == "left", within=float(metres or 0))
+            scope.add(pairs.toDF(left, "other" if left == right else right), view)
+        result = query_on_grid(scope, text.rstrip().rstrip(";"))
     if re.search("NestedLoopJoin|Cartesian", result._jdf.queryExecution().sparkPlan().toString()):
-        log.warning("%s compares all pairs of rows; select from `a JOIN b` to join by shape", name)
+        log.warning("%s compares all pairs of rows; use JOIN ... ON ST_Intersects(a, b)", name)
     return result
 
 
@@ -251,11 +293,15 @@ def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool, within: float
         sides.append(layer.select(layer.rename_geometry(rows), *apart))
         restored = [layer.named(prefix + name).alias(name) for name in names]
         structs.append(F.struct(*restored, shape.alias(layer.geometry_column(rows))))
-    return (spatial_left_join if keep_left else spatial_join)(*sides, within).select(*structs)
+    if not keep_left:
+        return spatial_join(*sides, within).select(*structs)
+    own, partner = structs
+    return spatial_left_join(*sides, within).select(own, F.when(shapes[1].isNotNull(), partner))
 
 
 def _for_sql(table: DataFrame) -> DataFrame:
     if layer.PROBLEM not in table.columns:
         return table
     shape = layer.geometry_column(table)
-    return layer.without_helpers(table.withColumn(shape, layer.if_usable(layer.named(shape))))
+    usable = layer.as_geometry(layer.if_usable(layer.named(shape)), layer.srid_of(table), shape)
+    return layer.without_helpers(table.withColumn(shape, usable))
