@@ -12,6 +12,7 @@ from terralap.operators.join import (
     spatial_semi_join,
 )
 from terralap.operators.nearest import nearest
+from terralap.operators.pieces import dissolve_to_grid, erase_to_grid
 from terralap.session import get_session
 from terralap.sources.database import Database
 from terralap.sources.shapefile_export import export_shapefiles
@@ -24,8 +25,10 @@ __all__ = [
     "Workspace",
     "clip_to",
     "dissolve",
+    "dissolve_to_grid",
     "dissolve_to_parts",
     "dissolve_to_pieces",
+    "erase_to_grid",
     "export_shapefiles",
     "get_session",
     "layer",

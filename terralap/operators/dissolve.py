@@ -3,7 +3,8 @@
 One group may hold most of a layer, so shapes are first merged per tile. Parts that nothing outside
 their tile can touch are settled. Only the others go on to be merged on coarser tiles. What still
 crosses a border then is linked with what it touches, and each such chain is merged on its own.
-Shapes are neither cut at the borders nor snapped.
+Shapes are neither cut at the borders nor snapped. For a chain too large for one value, such as a
+whole road network, see ``pieces.dissolve_to_grid``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from terralap.operators.components import component_labels
 from terralap.operators.join import self_join
 from terralap.operators.layout import place
 from terralap.operators.tiling import TILE, Tiling, tile_window
-from terralap.session import checkpoint, is_small
+from terralap.session import checkpoint
 
 FEATURE_COUNT = "feature_count"
 CHAIN_ID = "chain_id"
@@ -44,9 +45,7 @@ def dissolve(
     union has to fit in one value, though its task only puts finished pieces together. If rows are
     unions themselves, ``weight`` names the column with their feature counts.
     """
-    parts = _merge_on_tiles(shapes, keys, tilings, weight)
-    # One task merges a few megabytes sooner than their chains could be found.
-    finished = _merged(parts, keys, _SETTLED_IN) if is_small(shapes) else _finished(parts, keys)
+    finished = _finished(_merge_on_tiles(shapes, keys, tilings, weight), keys)
     groups = finished.groupBy(*keys).agg(
         or_zero(F.sum(FEATURE_COUNT)).alias(FEATURE_COUNT),
         F.array_sort(F.collect_list(GEOMETRY)).alias(GEOMETRY),

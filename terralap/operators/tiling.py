@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from terralap import layer
 from terralap.functions import st
 from terralap.layer import BBOX, GEOMETRY
 from terralap.operators import cells
-from terralap.operators.census import CROWDED_ROWS, LISTED_CELLS, NOT_TAKEN, Census
+from terralap.operators.census import CROWDED_ROWS, LISTED_CELLS, NOT_TAKEN, Census, take_census
 from terralap.operators.groups import salted_join
 
 TILE = ["_tile_x", "_tile_y", "_tile_size"]
@@ -25,7 +25,7 @@ _TASKS_FOR_SMALL_INPUT = 8
 
 @dataclass(frozen=True)
 class Tiling:
-    """Square tiles of ``size`` metres, of which the crowded ones are divided four by four.
+    """Square tiles of ``size`` times ``unit`` metres. The crowded ones are divided four by four.
 
     ``divided`` has an entry for each such step: the x and y of the tiles to divide, or None to
     divide all tiles that the step before made. With several ``salts``, a tile's shapes are first
@@ -36,17 +36,28 @@ class Tiling:
     divided: list[set[tuple[int, int]] | None] = field(default_factory=list)
     salts: int = 1
     tasks: int | None = None
+    unit: float = 1.0
 
     @classmethod
-    def fit(cls, census: Census) -> Tiling:
+    def of_cells(cls, cell_size: float, *layers: DataFrame) -> Tiling:
+        """Fit tiles to one or two layers, so that each lies within one cell of a given grid."""
+        if not cell_size > 0:
+            raise ValueError(f"The cell size must be positive: {cell_size}")
+        unit = cell_size / 4**cells.USUAL_LEVEL
+        census = take_census(*[_in_units(layer.select(shapes), unit) for shapes in layers])
+        return replace(cls.fit(census, cells.USUAL_LEVEL), unit=unit)
+
+    @classmethod
+    def fit(cls, census: Census, level: int | None = None) -> Tiling:
         """Divide tiles for as long as they hold many shapes that are much smaller than they are.
 
         Dividing a pile of shapes as large as the tile would only multiply them. Such a pile is
-        salted instead.
+        salted instead. ``level`` may fix the size of the tiles before they are divided.
         """
         if census is NOT_TAKEN:
             return cls(4**cells.USUAL_LEVEL, tasks=_TASKS_FOR_SMALL_INPUT)
-        top = max(cells.USUAL_LEVEL, census.left.levels[-1] - 3, census.right.levels[-1] - 3)
+        largest = max(census.left.levels[-1], census.right.levels[-1])
+        top = level or max(cells.USUAL_LEVEL, largest - 3)
         divided: list[set[tuple[int, int]] | None] = []
         for level in range(top, 0, -1):
             listed = [cell for cell in census.crowded if cell.level == level]
@@ -82,9 +93,13 @@ class Tiling:
         return tiled.join(merged.hint("merge"), TILE, how)
 
     def assign(self, shapes: DataFrame) -> DataFrame:
-        """Repeat each usable row, whole, for every tile that its bounding box covers."""
+        """Repeat each usable row, whole, for every tile that its bounding box covers.
+
+        The bounding box is given in the tiling's units from then on.
+        """
+        rows = _in_units(layer.usable(shapes), self.unit)
         # As a plain constant, the size would be folded out of some keys and so cost extra shuffles.
-        sized = layer.usable(shapes).withColumn("_tile_size", layer.once(F.expr(f"{self.size}L")))
+        sized = rows.withColumn("_tile_size", layer.once(F.expr(f"{self.size}L")))
         tiled = cells.explode_cells(sized, BBOX, "_tile_size", "_tile_x", "_tile_y")
         for step, tiles in enumerate(self.divided):
             tiled = _divide(tiled, self.size // 4**step, tiles)
@@ -101,7 +116,7 @@ class Tiling:
             for axis in "xy"
         )
         uncut = F.expr(f"{in_one_tile} OR length({GEOMETRY}) < {whole_below}")
-        piece = F.when(uncut, F.col(GEOMETRY)).otherwise(st.clip(GEOMETRY, tile_window()))
+        piece = F.when(uncut, F.col(GEOMETRY)).otherwise(st.clip(GEOMETRY, tile_window(self.unit)))
         return (
             self.assign(polygons)
             .withColumn("_piece", layer.once(piece))
@@ -111,10 +126,15 @@ class Tiling:
         )
 
 
-def tile_window() -> Column:
+def tile_window(unit: float = 1.0) -> Column:
     """The square of the row's tile."""
     corners = ("_tile_x", "_tile_y", "(_tile_x + 1)", "(_tile_y + 1)")
-    return st.makeenvelope(*[F.expr(f"{corner} * _tile_size") for corner in corners])
+    return st.makeenvelope(*[F.expr(f"{corner} * _tile_size") * unit for corner in corners])
+
+
+def _in_units(shapes: DataFrame, unit: float) -> DataFrame:
+    sides = [(F.col(BBOX)[side] / unit).alias(side) for side in ("xmin", "ymin", "xmax", "ymax")]
+    return shapes if unit == 1 else shapes.withColumn(BBOX, F.struct(*sides))
 
 
 def _divide(tiled: DataFrame, size: int, tiles: set[tuple[int, int]] | None) -> DataFrame:
