@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache, cached_property
-from itertools import combinations
+from itertools import combinations, product
 from operator import attrgetter
 from types import SimpleNamespace
 
@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 
 from tests.support import plain_geometry as geo
 from tests.support.compare import Sized, merged
+from tests.support.plain_regions import regions
 from tests.support.shapes import box
 
 TAGS = {f"4-{number}" for number in (*range(281, 289), 306, 307, 312)}
@@ -76,6 +77,12 @@ def overlap(a: Feature, b: Feature) -> float:
     return geo.shared_area(a.shape, b.shape)
 
 
+def common_area(*features: Feature) -> float:
+    west, _, east, _ = zip(*[feature.shape.box for feature in features])
+    areas = geo.faces(shapes(features), (max(west), min(east))) if max(west) < min(east) else {}
+    return areas.get(frozenset(range(len(features))), 0.0)
+
+
 def cover(features: Iterable[Feature], zone: Feature | None = None) -> float:
     return geo.covered(shapes(features), zone and zone.shape)
 
@@ -656,3 +663,40 @@ class BruteForce(Layers):
     def stream_dissolve_by_tile(self):
         tiles = grouped(usable(self.road_buffers), "map_tile")
         return [(tile, len(buffers), *union(buffers)) for tile, buffers in tiles.items()]
+
+    def sql_multi_layer_overlay(self):
+        tagged = [habitat for habitat in self.habitat_areas if habitat.wha_tag is not None]
+        zones, deferrals = (partners(self.pending, t) for t in (self.watersheds, self.deferral_areas))
+        for a, h in pairs(self.pending, tagged):
+            for w in zones[a]:
+                if shared := ha(common_area(a, h, w)):
+                    areas = list(filter(None, (ha(common_area(a, h, w, d)) for d in deferrals[a])))
+                    names = a.id, h.id, w.id, a.map_label, h.wha_tag
+                    yield *names, shared, len(areas), sum(areas) or None
+
+    def dissolve_road_network(self):
+        buffers = sorted(usable(self.road_buffers), key=attrgetter("id"), reverse=True)
+        names = {p: (b.id, member) for b in buffers for member, p in enumerate(b.shape.pieces, 1)}
+        for piece in geo.union_pieces(shapes(buffers)):
+            name, area, cells = min(map(names.get, piece)), geo.covered(piece), defaultdict(list)
+            for polygon in piece:
+                west, south, east, north = (math.floor(side / 2500) for side in polygon.box)
+                for cell in product(range(west, east + 1), range(south, north + 1)):
+                    cells[cell].append(polygon)
+            for (x, y), polygons in cells.items():
+                square = geo.parse(box(2500 * x, 2500 * y, 2500, 2500))
+                if inside := geo.covered(polygons, square):
+                    yield *name, x, y, inside, area, Sized(inside, within=(square.box,))
+
+    def land_blocks(self):
+        land, covers = usable(self.watersheds), usable(self.road_buffers + self.harvested)
+        for area, bounds, held in regions(shapes(land + covers), lambda at: max(at) < len(land)):
+            if area >= 1:
+                yield min(land[position].id for position in held), len(held), area, *bounds
+
+    def repair_polygon_layers(self):
+        for name in set(LAYERS) - {"roads", "watercourses"}:
+            for feature in self.table(name):
+                if feature.problem == "invalid":
+                    areas = [piece.area for piece in regions([feature.shape])]
+                    yield name, feature.id, sum(areas) + 0.0, len(areas), Sized(sum(areas) + 0.0)

@@ -94,6 +94,12 @@ def test_no_step_of_a_job_compares_all_pairs(name, outcome):
     assert "BatchEvalPython" not in plan
 
 
+def test_land_blocks_equal_brute_force_under_any_ids(outcome, expected):
+    rows = outcome("undisturbed_land_blocks").rows
+    assert len({row[0] for row in rows} - {None}) == len(rows)
+    assert_same_rows([row[1:] for row in rows], expected.land_blocks())
+
+
 def test_disturbed_shares_are_close(outcome, expected):
     true = expected.covered_shares(expected.cutblocks + expected.road_buffers)
     shares = dict(outcome("approx_disturbed_share").rows)
