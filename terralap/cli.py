@@ -14,16 +14,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from terralap import plans, streaming
-from terralap.plans.deliveries import import_files
+from terralap.plans.deliveries import extract_from_files, import_files
 from terralap.plans.projects import project_folder_reports
 from terralap.plans.sql import query_workspace
+from terralap.plans.sync import sync_delivery_folders
 from terralap.session import get_session
 
 Job = Callable[..., DataFrame]
 
+FILE_JOBS = extract_from_files, import_files, project_folder_reports, sync_delivery_folders
+
 # How to read an option, by the annotation of its parameter. Other parameters get no option.
 _OPTION_TYPES = {
     "str": {},
+    "str | Aoi": {},
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
@@ -51,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Make a command for each job from its signature and docstring."""
     parser = argparse.ArgumentParser("terralap", description="Vector overlay analysis on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (import_files, project_folder_reports, query_workspace, *table_jobs().values()):
+    for job in (*FILE_JOBS, query_workspace, *table_jobs().values()):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

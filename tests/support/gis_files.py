@@ -30,6 +30,16 @@ def hole(x, y, size):
     return clockwise(x, y, size)[::-1]
 
 
+def bounds(vertices):
+    xs, ys = zip(*[vertex[:2] for vertex in vertices] or [(0, 0)])
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def _extent(records):
+    shapes = [record[0] for record in records if record and record[0]]
+    return bounds([vertex for paths in shapes for path in paths for vertex in path])
+
+
 def save(folder: Path, files: dict[str, bytes]) -> None:
     for path, content in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
@@ -50,7 +60,7 @@ def shapefile(stem, shape_type, fields, records, code_page=None, crs=CRS, upper=
 
     def with_header(body):
         sizes = struct.pack(">i20xi", 9994, (100 + len(body)) // 2)
-        return sizes + struct.pack("<ii64x", 1000, shape_type) + body
+        return sizes + struct.pack("<ii4d32x", 1000, shape_type, *_extent(records)) + body
 
     row_bytes = 1 + sum(field[2] for field in fields)
     table = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), row_bytes)
@@ -73,10 +83,11 @@ def _shapefile_shape(shape_type, paths):
     planar = b"".join(struct.pack("<2d", *vertex[:2]) for vertex in vertices)
     if shape_type == POINT:
         return struct.pack("<i", shape_type) + planar
+    head = struct.pack("<i4d", shape_type, *bounds(vertices))
     if shape_type == MULTIPOINT:
-        return struct.pack("<i32xi", shape_type, len(vertices)) + planar
+        return head + struct.pack("<i", len(vertices)) + planar
     starts = [0, *accumulate(map(len, paths))][:-1]
-    head = struct.pack(f"<i32xii{len(paths)}i", shape_type, len(paths), len(vertices), *starts)
+    head += struct.pack(f"<ii{len(paths)}i", len(paths), len(vertices), *starts)
     heights = b"".join(struct.pack("<d", vertex[2]) for vertex in vertices if len(vertex) > 2)
     return head + planar + (heights and bytes(16) + heights)
 
@@ -100,7 +111,7 @@ def geodatabase(folder, layers):
 def _table(shape_type, fields, records):
     has_z = shape_type == GEODATABASE_LINE_Z
     flags = {0: 0, POINT: 1, MULTIPOINT: 2, POLYGON: 4}.get(shape_type, 3) | has_z << 31
-    described = b"".join(_field(name, code, has_z) for name, code in fields)
+    described = b"".join(_field(name, code, has_z, _extent(records)) for name, code in fields)
     body = _sized(struct.pack("<iIH", 4, flags, len(fields)) + described)
     offsets = [0] * (-(-len(records) // 1024) * 1024)
     # Rows are stored last to first, as edits leave them out of order too.
@@ -117,10 +128,10 @@ def _sized(content):
     return struct.pack("<i", len(content)) + content
 
 
-def _field(name, code, has_z):
+def _field(name, code, has_z, extent):
     head = bytes([len(name)]) + name.encode("utf-16-le") + bytes([0, code])
     if code == SHAPE:
-        grid = [_ORIGIN, _ORIGIN, _SCALE, 0, 1, _ORIGIN, _SCALE] + [0] * (7 + 2 * has_z)
+        grid = [_ORIGIN, _ORIGIN, _SCALE, 0, 1, _ORIGIN, _SCALE, 0, 0, 0, *extent] + [0, 0] * has_z
         crs = struct.pack("<BBH", 0, 7, 2 * len(CRS)) + CRS.encode("utf-16-le")
         return head + crs + struct.pack(f"<B{len(grid)}dBId", 7, *grid, 0, 1, 1000)
     return head + {TEXT: struct.pack("<iBB", 99, 5, 0), OBJECT_ID: b"\4\2"}.get(code, b"\4\5\0")
@@ -162,11 +173,12 @@ def _geodatabase_shape(shape_type, paths):
     steps = [[b - a for a, b in zip(*pair)] for pair in zip([[0, 0, 0], *grid], grid)]
     signed = [value for step in steps for value in step[:2]] + [z for s in steps for z in s[2:]]
     path_count = [] if shape_type == MULTIPOINT else [len(paths)]
+    xmin, ymin, xmax, ymax = bounds(grid)
     return _unsigned(
         shape_type,
         len(grid),
         *path_count,
-        *[0] * 4,
+        *(xmin, ymin, xmax - xmin, ymax - ymin),
         *map(len, paths[:-1]),
         *[abs(value) // 64 * 128 + 64 * (value < 0) + abs(value) % 64 for value in signed],
     )
