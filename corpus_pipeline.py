@@ -1,7 +1,8 @@
 """Turns a table of raw documents into packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the documents' own columns.
+tables. All but the last return the documents' own columns, whatever other columns they have and
+however those are named. Every stage takes texts of any length whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -15,35 +16,55 @@ from terralap.llm.frames import store
 from terralap.llm.jaccard import without_near_copies
 from terralap.llm.packing import pack_documents
 from terralap.llm.queries import read_table, training_labels
-from terralap.llm.repeats import without_repeats
-from terralap.llm.secret_scan import mask_secrets
+from terralap.llm.repeats import remove_repeats, without_spans
+from terralap.llm.secret_scan import mask_secrets, spare_secrets
 from terralap.llm.toxicity import fit_toxicity
 from terralap.llm.vocabulary import vocabulary_file
 from terralap.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a grammar fitted to the training labels scores as toxic."""
+    """Drop the documents that a grammar fitted to the training labels scores as toxic.
+
+    Only the text decides, so repeated rows go or stay together and a null id does no harm. Null and
+    empty texts stay. A score of exactly the threshold is toxic.
+    """
     return fit_toxicity(docs, training_labels(spark, sf_dir)).without_toxic(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    That is the one with the least id. Null ids come last, and equal ids go by a hash of the text.
+    Of repeated rows one stays. Texts without a word, null ones included, all stay.
+    """
     return without_near_copies(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes that occur twice, and drop what that leaves empty."""
-    return _recounted(without_repeats(docs))
+    """Cut out all passages of 200 bytes that occur twice, and drop what that leaves empty.
+
+    A cut stops short of a secret that it would divide, so that the next stage still finds it. Every
+    occurrence goes, whatever its id, so repeated rows remove each other. Null and short texts stay.
+    """
+    return _recounted(without_spans(spare_secrets(remove_repeats(docs))))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask."""
+    """Replace credentials by a mask.
+
+    All rows stay, repeated ones and those with null ids too. Null and empty texts are unchanged,
+    and secrets that overlap get one mask.
+    """
     return _recounted(mask_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and return their pieces with their places in sequences of 2,048 ids."""
+    """Encode the documents, and return their pieces with their places in sequences of 2,048 ids.
+
+    A null or empty text is just the end id. Each repeated row is packed on its own, null ids stay
+    null, and other columns are left behind.
+    """
     return pack_documents(docs, vocabulary_file("word_bpe_49k.json"), end_id=1)
 
 
@@ -66,10 +87,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """Keep ``n_chars`` true after texts have changed. Beside a null text it stays as it is."""
-    if "n_chars" not in docs.columns:
+    """Keep an integer ``n_chars`` true after texts have changed, except beside a null text."""
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 if __name__ == "__main__":

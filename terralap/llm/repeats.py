@@ -51,8 +51,9 @@ def remove_repeats(
 
     Texts are compared as UTF-8. A match may lie in the same document and overlap, but never crosses
     documents. Every occurrence goes, so repeated rows remove each other. Texts that are null or
-    shorter than ``min_length`` stay whole. A bucket gets the suffixes of about ``bucket_bytes`` of
-    text at most, and needs up to 20 times that in memory; raise it along with the executors' size.
+    shorter than ``min_length`` stay whole, and very long ones are searched to their end. A bucket
+    gets the suffixes of about ``bucket_bytes`` of text at most, and needs up to 20 times that in
+    memory; raise it along with the executors' size.
 
     Returns, per row, the input ``row`` as a struct, the ``kept`` bytes and the maximal removed
     ``spans`` (``start`` and exclusive ``end``, in bytes).
@@ -94,12 +95,16 @@ def remove_repeats(
 
 
 def without_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Return the corpus, with all its columns, without the passages that ``remove_repeats`` finds.
+    """Return the corpus, with all its columns, less the passages of ``remove_repeats``."""
+    return without_spans(remove_repeats(docs, min_length))
+
+
+def without_spans(cut: DataFrame) -> DataFrame:
+    """Turn each ``row`` back into a document, without the bytes of its ordered ``spans``.
 
     A character that loses some of its bytes goes whole. A document goes if nothing but white space
     is left of it after a removal. All other documents stay exactly as they are.
     """
-    cut = remove_repeats(docs, min_length)
     touched = F.size("spans") > 0
     rest = _whole_characters(F.col("row.text"), F.col("spans"))
     remaining = cut.where(~touched | rest.rlike(r"\S"))

@@ -83,6 +83,28 @@ def mask_secrets(
     return with_text(found, F.when(F.size("secrets") > 0, masked).otherwise(F.col("row.text")))
 
 
+def spare_secrets(cuts: DataFrame) -> DataFrame:
+    """Shorten the byte ``spans`` to be cut from each ``row``'s text, so that none divides a secret.
+
+    What is left of a divided secret, such as a password without its name, could not be found any
+    more. A secret that lies wholly within a span still goes with it.
+    """
+    # With one character for each byte, the places of the secrets are in bytes too.
+    by_bytes = F.when(F.size("spans") > 0, F.decode(F.col("row.text").cast("binary"), "ISO-8859-1"))
+
+    def divided_at(place: Column) -> Column:
+        return F.filter("secrets", lambda secret: (secret.start < place) & (place < secret.end))
+
+    def shortened(span: Column) -> Column:
+        start = F.greatest(span.start, F.array_max(divided_at(span.start).end))
+        end = F.least(span.end, F.array_min(divided_at(span.end).start))
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    spans = F.filter(F.transform("row.spans", shortened), lambda span: span.start < span.end)
+    found = find_secrets(cuts.select("row", "spans", by_bytes.alias("text")))
+    return found.select("row.row", F.explode(F.array(spans)).alias("spans"))
+
+
 def _span(kind: str, match: Column) -> Column:
     return F.struct(
         match["start"].alias("start"),

@@ -1,11 +1,14 @@
-"""Each stage acts on what the last kept. The abuse and the password are made up for the test."""
+"""Each stage acts on what the last kept. The abuse and the secrets are made up for the tests."""
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from terralap.llm.frames import store
+from terralap.llm.vocabulary import vocabulary_file
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
 
 
@@ -41,3 +44,22 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder
 def test_no_documents_give_no_sequences(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_repeated_template_does_not_take_the_name_from_a_password(spark, folder):
+    template, footer = f"{prose('template', 60)} password = ", f"0123abcd {prose('footer', 60)}"
+    rows = [
+        (1, f"{prose(1, 90)}<{template}hunter2hunter2 one"),
+        (2, f"{prose(2, 90)}>{template}correct-horse-battery two"),
+        (3, f"{prose(3, 90)} 11111111{footer}"),
+        (4, f"{prose(4, 90)} 22222222{footer}"),
+        (5, None),
+    ]
+    docs = corpus(spark, rows).selectExpr("*", "'no number' AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect()
+    endings = ["<password = [SECRET] one", ">password = [SECRET] two", " [SECRET]", " [SECRET]"]
+    texts = [*(prose(number, 90) + end for number, end in enumerate(endings, 1)), ""]
+    encode = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")).encode
+    expected = [n for text in texts for n in [*encode(text, add_special_tokens=False).ids, 1]]
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
