@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from os.path import commonprefix
 from pathlib import Path
 
@@ -19,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, normalizers
 
-from terralap.llm.arrays import lists, slices, text_batches, unpack
+from terralap.llm.arrays import lists, run_bounds, slices, text_batches, unpack
 from terralap.llm.frames import per_worker, texts
 from terralap.llm.vocabulary import ID_LISTS, TEXT_BATCH_BYTES, WordMemo
 
@@ -72,7 +75,7 @@ def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def _encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
-    memo = per_worker(spark, _transducer_memo, ranks)
+    memo = per_worker(spark, _transducer_memo, ranks, _split_pattern())
 
     def encode_batches(batches: Batches) -> Batches:
         for batch in text_batches(batches, TEXT_BATCH_BYTES):
@@ -179,11 +182,28 @@ class _State:
         self.guesses, self.flush, self.arcs = guesses, flush, {}
 
 
-def _transducer_memo(ranks: dict[bytes, int]) -> WordMemo:
-    run, split = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN).findall
+def _split_pattern() -> regex.Pattern:
+    """Compile ``SPLIT_PATTERN`` with the letters and numbers that tokenizer libraries know.
+
+    The ``regex`` package follows a later Unicode than they do, and would split elsewhere.
+    """
+    every, pattern = "".join(map(chr, range(sys.maxunicode + 1))), SPLIT_PATTERN
+    for name in (r"\p{L}", r"\p{N}"):
+        members = "".join(regex.findall(f"{name}+", every))
+        if newer := normalizers.Replace(Regex(f"{name}+"), "").normalize_str(members):
+            codes = np.fromiter(map(ord, newer), int)
+            runs = pairwise(run_bounds(codes - np.arange(len(codes))))
+            ranges = "".join(f"{newer[first]}-{newer[end - 1]}" for first, end in runs)
+            pattern = pattern.replace(name, f"[{name}--[{ranges}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
+def _transducer_memo(ranks: dict[bytes, int], pattern: regex.Pattern) -> WordMemo:
+    run, plain = Transducer(ranks).encode, regex.compile(SPLIT_PATTERN)
 
     def encode_word(word: str) -> list[int]:
-        return [token for piece in split(word) for token in run(piece.encode())]
+        pieces = (plain if word.isascii() else pattern).findall(word)
+        return [token for piece in pieces for token in run(piece.encode())]
 
     return WordMemo(lambda words: pa.array(map(encode_word, words), ID_LISTS))
 

@@ -1,4 +1,5 @@
 import codecs
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from terralap.llm.vocabulary import vocabulary_file
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 FILE = vocabulary_file("byte_bpe_50k.tiktoken")
-TRICKY = st.text(" \n\t\x1c\x85\u00a0\u3000'stlaé1.,🙂東", max_size=30)
+TRICKY = st.text(" \n\t\x1c\x85\u00a0\u3000'stlaé\u05581.,🙂東", max_size=30)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
@@ -45,7 +46,7 @@ def test_null_and_unknown_ids_have_a_defined_text(spark):
 
 
 def test_any_texts_encode_as_in_the_library(ranks):
-    memo, encode = bpe._transducer_memo(ranks), library(ranks)
+    memo, encode = bpe._transducer_memo(ranks, bpe._split_pattern()), library(ranks)
 
     @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.lists(TRICKY | st.text(st.characters(max_codepoint=0x52F)), min_size=1, max_size=4))
@@ -56,6 +57,17 @@ def test_any_texts_encode_as_in_the_library(ranks):
     check()
 
 
+def test_every_code_point_is_split_as_in_the_library():
+    # Each byte merges with a letter, digit or mark before it, unless a split lies between them.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *pairs])}
+    encode, split = library(ranks), bpe._split_pattern().findall
+    for first in {*range(0, 0x110000, 0x800)} - {0xD800}:
+        text = "".join(f"\na{c}\n1{c}\n!{c}" for c in map(chr, range(first, first + 0x800)))
+        tokens = re.findall(rb"[a1!]?[^\xff]", b"\xff".join(map(str.encode, split(text))))
+        assert list(map(ranks.get, tokens)) == encode(text)
+
+
 def test_forgetting_arcs_changes_nothing_and_lookahead_stays_bounded(ranks):
     transducer = bpe.Transducer(ranks, max_arcs=50)
     piece = prose(2, 1500).replace(" ", "") + "a" * 3000
