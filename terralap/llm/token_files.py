@@ -5,37 +5,43 @@ as in Stream VByte (Lemire, Kurz and Rupp, 2018): each takes 1 to 4 bytes, and t
 apart, four to a control byte. A folder holds
 
 - ``ranks/``: a Parquet table of each ``rank`` with its ``id`` and ``count``;
-- ``tokens/``: files of consecutive documents, each complete in itself. They are binary, though
-  Spark's writer gives them the ending ``.txt``. All is little-endian:
+- ``manifest/``: a Parquet table of each ``file`` with its ``start``, ``n_documents``, ``n_tokens``,
+  ``n_bytes`` and ``crc32``. It is written last, and a folder without it is not finished;
+- ``tokens/``: files of consecutive documents, each complete in itself and named after its start, so
+  that their names are in the order of the documents. All is little-endian:
 
   ========== ======================================================================================
-  header     ``TLAPIDS1``, then int64: ids before this file, documents, ids, bytes of data
+  header     ``TLAPIDS2``, then int64: ids before this file, documents, ids, bytes of data
   documents  per document int64 ``doc_id``, int64 number of ids, and a byte that is 1 for a null id
   control    two bits per id, lowest first: its number of bytes less one
-  data       the bytes of the ranks, and a final line feed
+  data       the bytes of the ranks
   ========== ======================================================================================
 """
 
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terralap.llm.arrays import bounds_of, pack, text_batches
 from terralap.llm.frames import store, texts
 from terralap.llm.vocabulary import TEXT_BATCH_BYTES, DocumentEncoder
+from terralap.sources.folders import draft_folder, move_files, read_range, write_file
 
-_MAGIC = b"TLAPIDS1"
+_MAGIC = b"TLAPIDS2"
 _HEADER = "<8s4q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("is_null", "?")])
 _STEP = 1 << 18
+_FILES = "draft string, start bigint, n_documents bigint, n_tokens bigint, content binary"
+_BYTES_PER_READER = 8 << 20
 
 # For each control byte: the lengths of its four numbers, and which of their 16 bytes are stored.
 _LENGTHS = 1 + (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)
@@ -49,8 +55,8 @@ def write_token_files(
 
     Documents lie in ascending order of ``doc_id``, with null ids last and equal ids in the order of
     a hash of their texts. A null or empty text is just the end id. A file is closed once it has
-    ``file_tokens`` ids, and no document is divided. Spark commits the files, so the folder may be
-    on any of its file systems, and a task that runs twice leaves no trace.
+    ``file_tokens`` ids, and no document is divided. The folder may be on any of Spark's file
+    systems. Files are drafted first and then moved, so a task that runs twice leaves no trace.
     """
     spark = docs.sparkSession
     encoder = DocumentEncoder.load(spark, tokenizer_file, end_id)
@@ -81,18 +87,17 @@ def write_token_files(
                 documents, start = block["documents"], starts[block["part"]] + block["offset"]
                 count = len(documents) // _DOCUMENT.itemsize
                 header = struct.pack(_HEADER, _MAGIC, start, count, block["n_tokens"], len(data))
-                yield pa.record_batch({"file": [b"".join([header, documents, control, data])]})
+                content = b"".join([header, documents, control, data])
+                values = uuid.uuid4().hex, start, count, block["n_tokens"], content
+                yield pa.record_batch([[value] for value in values], _FILES.split()[::2])
 
     ranks = ranks.append_column("rank", pa.array(np.arange(len(ranks))))
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
-    files = blocks.drop("counts").mapInArrow(to_files, "file binary")
-    # Spark's text writer puts out the bytes of a value as they are.
-    writer = files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(f"{folder}/tokens", compression="none")
+    _publish(blocks.drop("counts").mapInArrow(to_files, _FILES), folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder back, one row per document. A damaged file fails the read.
+    """Read a folder back, one row per document. A lost, damaged or unlisted file fails the read.
 
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, and the
     ``ids`` as little-endian unsigned 32-bit integers.
@@ -105,8 +110,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch["content"]:
                 yield parse_file(content.as_py(), id_of)
 
-    files = spark.read.format("binaryFile").load(f"{folder}/tokens").where("length > 0")
-    return files.select("content").mapInArrow(
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    _require_gapless(manifest, int(ranks["count"].to_numpy().sum()))
+    (total,) = manifest.selectExpr("coalesce(sum(n_bytes), 0)").first()
+    content = read_range(spark, _within(folder, "file"), F.lit(0).cast("long"), F.col("n_bytes"))
+    files = manifest.repartition(1 + total // _BYTES_PER_READER).withColumn("content", content)
+    damaged = F.raise_error(F.concat(F.lit("Wrong checksum in "), "file"))
+    checked = F.when(F.crc32("content") == F.col("crc32"), F.col("content")).otherwise(damaged)
+    return files.select(checked.alias("content")).mapInArrow(
         to_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
 
@@ -116,10 +127,10 @@ def parse_file(content: bytes, id_of: np.ndarray) -> pa.RecordBatch:
     magic, start, n_documents, n_tokens, data_bytes = struct.unpack_from(_HEADER, content)
     control_at = _HEADER_BYTES + n_documents * _DOCUMENT.itemsize
     data_at = control_at + -(-n_tokens // 4)
-    if magic != _MAGIC or len(content) != data_at + data_bytes + 1:
+    if magic != _MAGIC or len(content) != data_at + data_bytes:
         raise ValueError("Not a complete token file")
     documents = np.frombuffer(content, _DOCUMENT, n_documents, _HEADER_BYTES)
-    ranks = decode_numbers(content[control_at:data_at], content[data_at:-1], n_tokens)
+    ranks = decode_numbers(content[control_at:data_at], content[data_at:], n_tokens)
     bounds = bounds_of(documents["n_tokens"])
     return pa.record_batch(
         {
@@ -154,6 +165,32 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return spread.view("<u4")[:count]
 
 
+def _publish(files: DataFrame, folder: str) -> None:
+    spark = files.sparkSession
+    with draft_folder(spark, beside=f"{folder}/tokens") as drafts:
+        entries = {
+            "file": F.format_string("tokens/%020d.bin", "start"),
+            "n_bytes": write_file(spark, _within(drafts, "draft"), F.col("content")).cast("long"),
+            "crc32": F.crc32("content"),
+        }
+        manifest = store(files.withColumns(entries).drop("content"))
+        move_files(manifest, _within(drafts, "draft"), _within(folder, "file"))
+    manifest.drop("draft").write.parquet(f"{folder}/manifest")
+
+
+def _require_gapless(manifest: DataFrame, n_tokens: int) -> None:
+    """Each file must start where one ends, but for the first and the last of ``n_tokens`` ids."""
+    outer = manifest.sparkSession.range(1).selectExpr(f"stack(2, 0L, -1, {n_tokens}L, 1)")
+    borders = manifest.selectExpr("stack(2, start, 1, start + n_tokens, -1) AS (at, opened)")
+    unmatched = borders.union(outer).groupBy("at").agg(F.sum("opened").alias("opened"))
+    if fault := unmatched.where("opened <> 0").first():
+        raise ValueError(f"The manifest has a gap or an overlap at id {fault['at']}")
+
+
+def _within(folder: str, name: str) -> Column:
+    return F.concat(F.lit(f"{folder}/"), name)
+
+
 def _blocks(
     batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:

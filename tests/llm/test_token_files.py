@@ -29,7 +29,7 @@ def test_files_read_back_exactly_and_in_order(spark, tmp_path):
     counts = Counter(token for _, ids in expected for token in ids)
     id_of = [row.id for row in spark.read.parquet(f"{tmp_path}/ranks").orderBy("rank").collect()]
     assert id_of == sorted(counts, key=lambda token: (-counts[token], token))
-    files = [path.read_bytes() for path in sorted((tmp_path / "tokens").glob("part-*"))]
+    files = [path.read_bytes() for path in sorted((tmp_path / "tokens").iterdir())]
     assert len(files) > 4 and sum(map(len, files)) < 1.4 * counts.total()
     starts = [token_files.parse_file(file, np.array(id_of))["start"][0].as_py() for file in files]
     assert starts == sorted(starts)
@@ -37,6 +37,26 @@ def test_files_read_back_exactly_and_in_order(spark, tmp_path):
         token_files.parse_file(files[0][:-3], np.array(id_of))
 
 
+def test_a_lost_emptied_changed_or_unlisted_file_fails_the_read(spark, tmp_path):
+    rows = [(seed, prose(seed, 20 + seed % 7 * 90)) for seed in range(200)]
+    folder = tmp_path / "ids"
+    token_files.write_token_files(corpus(spark, rows), str(folder), FILE, 2, file_tokens=3000)
+    files = sorted((folder / "tokens").iterdir())
+    starts = [int.from_bytes(file.read_bytes()[8:16], "little") for file in files]
+    assert starts == [int(file.stem) for file in files]
+
+    # Made up for the test: the second file is changed, emptied and lost.
+    whole = files[1].read_bytes()
+    for content, error in [(whole[:-1] + b"\xff", "checksum"), (b"", "EOF"), (None, "NotFound")]:
+        files[1].unlink() if content is None else files[1].write_bytes(content)
+        with pytest.raises(Exception, match=error):
+            token_files.read_token_files(spark, str(folder)).count()
+    listed = spark.read.parquet(str((folder / "manifest").rename(tmp_path / "listed")))
+    listed.where(f"start < {starts[-1]}").write.parquet(f"{folder}/manifest")
+    with pytest.raises(ValueError, match="gap"):
+        token_files.read_token_files(spark, str(folder))
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     token_files.write_token_files(corpus(spark, []), str(tmp_path), FILE, 2)
     assert token_files.read_token_files(spark, str(tmp_path)).count() == 0
