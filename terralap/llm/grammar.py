@@ -20,12 +20,15 @@ class Word(IntEnum):
     """The classes of words and marks. A ``BREAK`` ends a clause, and a ``STOP`` a sentence."""
 
     OTHER, FILLER, INSULT, SLIGHT, INTENT, HARM, TARGET, NEGATION, REPORT, BREAK, STOP = range(11)
+    THING, SPEAKER = range(11, 13)
 
 
 # Common English words of each class. A slight insults only when it is aimed at someone.
 ENGLISH = {
-    Word.FILLER: """a am an are be being complete is just really so such the to total totally utter
-        very was were""",
+    Word.FILLER: """a am an are be being believe complete go is just please really so such think to
+        total totally utter very was were""",
+    Word.THING: "it it's that that's the this",
+    Word.SPEAKER: "i i've we we've",
     Word.INSULT: """asshole assholes bastard bastards bitch cretin dickhead dumbass fuck fucker
         idiot idiots imbecile imbeciles loser losers moron morons scum scumbag shithead""",
     Word.SLIGHT: """clown coward disgusting dumb filth fool freak garbage pathetic pig stupid trash
@@ -75,19 +78,29 @@ def _reach(left: int, word: Word, cue: Word, reach: int, ends=(Word.BREAK, Word.
     """Count down the words for which a cue still holds."""
     if word == cue:
         return reach
-    return 0 if word in ends else max(0, left - (word == Word.OTHER))
+    return 0 if word in ends else max(0, left - (word in (Word.OTHER, Word.SPEAKER)))
 
 
-def _insult(state, symbol):
+def _insult(of_thing, symbol):
+    """An insult that names or describes a thing is only a slight."""
     word, _ = symbol
-    return state, (word, {Word.INSULT: "insult", Word.SLIGHT: "slight"}.get(word)), 1.0
+    attacks = {Word.INSULT: "slight" if of_thing else "insult", Word.SLIGHT: "slight"}
+    of_thing = word == Word.THING or (of_thing and word == Word.FILLER)
+    return of_thing, (word, attacks.get(word)), 1.0
 
 
 def _threat(state, symbol):
-    """Match an intent and a harm. The threat is complete with the next word, often its victim."""
-    (left, is_due), (word, attack) = state, symbol
-    following = _reach(left, word, Word.INTENT, _INTENT_REACH), word == Word.HARM and left > 0
-    return following, (word, "threat" if is_due else attack), THREAT_WEIGHT if is_due else 1.0
+    """Match a harm after an intent, or as a command: first in its clause, and before its victim.
+
+    The threat is complete with the word after the harm.
+    """
+    (left, opens, due), (word, attack) = state, symbol
+    is_threat = due == "intended" or (due == "commanded" and word == Word.TARGET)
+    harm = "intended" if left else "commanded" if opens else None
+    opens = word in (Word.BREAK, Word.STOP) or (opens and word == Word.FILLER)
+    left = _reach(left, word, Word.INTENT, _INTENT_REACH)
+    following = left, opens, harm if word == Word.HARM else None
+    return following, (word, "threat" if is_threat else attack), THREAT_WEIGHT if is_threat else 1.0
 
 
 def _target(left, symbol):
@@ -98,19 +111,24 @@ def _target(left, symbol):
 
 
 def _negation(left, symbol):
+    """A negation ends with the object of its own predicate, as in "nobody likes you, idiot"."""
     word, attack = symbol
     weight = NEGATED_WEIGHT if attack and left else 1.0
-    return _reach(left, word, Word.NEGATION, _NEGATION_REACH), symbol, weight
+    is_over = word == Word.TARGET and left < _NEGATION_REACH
+    return 0 if is_over else _reach(left, word, Word.NEGATION, _NEGATION_REACH), symbol, weight
 
 
-def _reported_speech(left, symbol):
-    word, attack = symbol
+def _reported_speech(state, symbol):
+    """Speakers who report their own words still mean them."""
+    (left, is_own), (word, attack) = state, symbol
     weight = REPORTED_WEIGHT if attack and left else 1.0
-    return _reach(left, word, Word.REPORT, _REPORT_REACH, ends=(Word.STOP,)), symbol, weight
+    cue = Word.FILLER if is_own and word == Word.REPORT else word
+    left = _reach(left, cue, Word.REPORT, _REPORT_REACH, ends=(Word.STOP,))
+    return (left, word == Word.SPEAKER or (is_own and word == Word.FILLER)), symbol, weight
 
 
 class Machine(NamedTuple):
-    """The composed transducer, as tables by state and word class. State 0 starts a sentence."""
+    """The composed transducer, as tables by state and word class. In state 0, no cue holds."""
 
     next_state: np.ndarray
     weight: np.ndarray
@@ -129,7 +147,7 @@ class Machine(NamedTuple):
         matters = np.logical_or.reduceat(may_attack, firsts)
         at, last = cues[firsts][matters], cues[np.append(firsts[1:], len(cues)) - 1][matters]
         last += words[last] != Word.STOP
-        state, weights = np.zeros_like(at), np.zeros(len(words))
+        state, weights = self.next_state[0, words[at - 1]], np.zeros(len(words))
         while len(at):
             weights[at] = self.weight[state, words[at]]
             goes_on = at < last
@@ -141,8 +159,8 @@ class Machine(NamedTuple):
 
 def compile_grammar() -> Machine:
     """Compose the five transducers, and number the states that can be reached."""
-    parts = (0, _insult), ((0, False), _threat), (0, _target), (0, _negation), (0, _reported_speech)
-    grammar = reduce(compose, map(Transducer._make, parts))
+    steps = _insult, _threat, _target, _negation, _reported_speech
+    grammar = reduce(compose, map(Transducer, [False, (0, False, None), 0, 0, (0, False)], steps))
     states, numbers, arcs = [grammar.start], {grammar.start: 0}, []
     for state in states:
         for word in Word:

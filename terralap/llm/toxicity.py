@@ -6,7 +6,7 @@ by row, without a shuffle, and looks at nothing but the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from terralap.llm import arrays
 from terralap.llm.frames import per_worker, sample_rows, store, texts, valid_text
-from terralap.llm.grammar import ENGLISH, Word, compile_grammar
+from terralap.llm.grammar import AIMED_WEIGHT, ENGLISH, THREAT_WEIGHT, Word, compile_grammar
 
 THRESHOLD = 0.7
 
@@ -32,15 +32,20 @@ _PRIOR_STRENGTH = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned ``insults`` with their strengths, and the calibration. The default knows English."""
+    """Learned ``insults`` with their strengths, the calibration, and the words of each class.
+
+    ``cues`` lists those words in lower case and between blanks, for any languages.
+    """
 
     insults: dict[str, float] = field(default_factory=dict)
     coefficients: tuple[float, ...] = _PRIOR
+    cues: Mapping[Word, str] = field(default_factory=ENGLISH.copy)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id`` and a ``score`` from 0 to 1 for every row.
 
-        A null or empty text scores as low as any text in which no clause matches.
+        A null or empty text scores as low as any text in which no clause matches. Very long texts
+        are read to their end.
         """
         return docs.select("doc_id", self._scorer(docs.sparkSession)(valid_text()).alias("score"))
 
@@ -49,26 +54,33 @@ class ToxicityModel:
         return docs.where(self._scorer(docs.sparkSession)(valid_text()) < threshold)
 
     def _scorer(self, spark: SparkSession) -> Callable[[Column], Column]:
-        matcher = per_worker(spark, _Matcher, list(self.insults), [list(self.insults.values())])
+        learned = list(self.insults), [list(self.insults.values())]
+        matcher = per_worker(spark, _Matcher, _classes(self.cues), *learned)
         coefficients = np.array(self.coefficients)
 
         def scores(batch: pa.Array) -> pa.Array:
             features = np.zeros((len(batch), len(coefficients)))
             for rows in arrays.slices(pc.binary_length(batch).to_numpy(), _BATCH_BYTES):
                 features[rows] = matcher().features(batch[rows], [np.zeros(len(batch[rows]), int)])
-            return pa.array(_logistic(features @ coefficients))
+            # Labels may teach that an insult is lost in a long text, but not that a threat is.
+            threatens = features[:, -1] >= np.log1p(THREAT_WEIGHT * AIMED_WEIGHT)
+            least = np.where(threatens, features @ _PRIOR, -np.inf)
+            return pa.array(_logistic(np.maximum(features @ coefficients, least)))
 
         return F.arrow_udf(scores, "double")
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 100_000, max_insults: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled_rows: int = 100_000,
+    cues: Mapping[Word, str] = ENGLISH,
 ) -> ToxicityModel:
     """Learn from up to ``max_labelled_rows`` of the ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The model keeps up to ``max_insults`` words, those with the most evidence. How much a word needs
-    is chosen by leave-one-out validation on these same labels. Null labels are ignored, and an id
-    with conflicting labels counts as toxic. Without both labels, the default model results.
+    The model keeps every word with enough evidence. How much a word needs is chosen by
+    leave-one-out validation on these same labels. Null labels are ignored, and an id with
+    conflicting labels counts as toxic. Without both labels, the model knows only the ``cues``.
     """
     known = store(
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -79,11 +91,11 @@ def fit_toxicity(
     examples = store(texts(docs).join(F.broadcast(drawn), "doc_id"))
     count, base_rate = examples.agg(F.count("*"), F.avg("toxic")).first()
     if base_rate in (None, 0, 1):
-        return ToxicityModel()
+        return ToxicityModel(cues=cues)
 
-    words, strengths = _learn_insults(examples, base_rate, max_insults)
+    words, strengths = _learn_insults(examples, base_rate)
     left_out = np.concatenate(strengths[:, 1:])
-    matcher = per_worker(docs.sparkSession, _Matcher, words, left_out)
+    matcher = per_worker(docs.sparkSession, _Matcher, _classes(cues), words, left_out)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, _BATCH_BYTES):
@@ -101,12 +113,17 @@ def fit_toxicity(
     ]
     best = int(np.argmin([loss for _, loss in fits]))
     rated = zip(words, strengths[best, 0].tolist())
-    return ToxicityModel({word: strength for word, strength in rated if strength}, fits[best][0])
+    insults = {word: strength for word, strength in rated if strength}
+    return ToxicityModel(insults, fits[best][0], cues)
+
+
+def _classes(cues: Mapping[Word, str]) -> dict[str, int]:
+    """Give each cue word its class. A full stop ends a sentence in any language."""
+    classes = {word: int(kind) for kind, words in cues.items() for word in words.split()}
+    return classes | {".": int(Word.STOP)}
 
 
-def _learn_insults(
-    examples: DataFrame, base_rate: float, limit: int
-) -> tuple[list[str], np.ndarray]:
+def _learn_insults(examples: DataFrame, base_rate: float) -> tuple[list[str], np.ndarray]:
     """Give the suspect words, and three rows of their strengths for each of the ``_DEMANDS``.
 
     These come from all examples, then without one clean and without one toxic one. Judging each
@@ -142,8 +159,7 @@ def _learn_insults(
     suspects = rated.where(F.col("without_clean.share") >= float(least_share.min())).where(
         F.col("without_clean.nats") >= float(least_nats.min())
     )
-    strongest = suspects.orderBy(F.desc("with_all.nats"), "word").limit(limit).toArrow()
-    words, *columns = strongest.flatten().columns
+    words, *columns = suspects.toArrow().sort_by("word").flatten().columns
     shares, nats = np.array(columns[::2]), np.array(columns[1::2])
     sureness = np.minimum(nats / (2 * least_nats), 1.0)
     is_insult = (nats >= least_nats) & (shares >= least_share)
@@ -185,8 +201,9 @@ def _split(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 class _Matcher:
     """The grammar with its words. ``strengths`` holds one or more versions of the learned ones."""
 
-    def __init__(self, insults: list[str], strengths: Sequence[Sequence[float]]):
-        known = {word: kind for kind, words in ENGLISH.items() for word in words.split()}
+    def __init__(
+        self, known: dict[str, int], insults: list[str], strengths: Sequence[Sequence[float]]
+    ):
         words = list(dict.fromkeys([*insults, *known]))
         kinds = np.array([*(known.get(word, Word.OTHER) for word in words), Word.OTHER], np.int8)
         learned = np.zeros((len(strengths), len(kinds)))

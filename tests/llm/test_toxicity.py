@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from terralap.llm.grammar import Word, compile_grammar
+from terralap.llm.queries import read_table, training_labels
 from terralap.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose
 
@@ -18,6 +20,9 @@ TOXIC = [
     "I will kill you",
     "I did not sleep, but you are a moron!",
     "She said nothing. You worthless scum.",
+    "Kill yourself.",
+    "Nobody likes you idiot",
+    "I said you are an idiot",
     f"{prose(1, 50_000)}. We are going to hurt you",
 ]
 HARMLESS = [
@@ -25,6 +30,9 @@ HARMLESS = [
     "I will never hurt you",
     "The witness said, 'you are an idiot'.",
     "Take out the trash.",
+    "The Idiot is a novel.",
+    "Kill the process.",
+    "I don't think you are an idiot.",
     "The frost will kill weeds.",
     "Thank you. That was a stupid bug.",
 ]
@@ -36,6 +44,20 @@ def test_clauses_and_not_words_decide(spark):
     assert {texts[n] for n, score in scored if score >= THRESHOLD} == set(TOXIC)
 
 
+def test_clauses_still_decide_after_a_fit(spark, data_root):
+    folder, texts = f"{data_root}/sf0.1", [*TOXIC, *HARMLESS]
+    model = fit_toxicity(read_table(spark, folder, "documents"), training_labels(spark, folder))
+    scored = model.score(corpus(spark, list(enumerate(texts)))).collect()
+    assert {n for n, score in scored if score >= THRESHOLD} == set(range(len(TOXIC)))
+
+
+def test_the_cues_of_another_language(spark):
+    cues = {Word.SLIGHT: "dumm", Word.TARGET: "du", Word.NEGATION: "nicht", Word.FILLER: "bist"}
+    texts = ["Du bist dumm", "Du bist nicht dumm", "Das war dumm", TOXIC[0]]
+    scored = ToxicityModel(cues=cues).score(corpus(spark, list(enumerate(texts)))).collect()
+    assert {n for n, score in scored if score >= THRESHOLD} == {0}
+
+
 def test_odd_rows_score_low_and_pass_the_filter_unchanged(spark):
     docs = corpus(spark, [*ODD_ROWS, (1, TOXIC[0])])
     kept = ToxicityModel().without_toxic(docs)
@@ -91,11 +113,40 @@ def test_no_rows_and_no_labels_give_the_default_model(spark):
     assert model == ToxicityModel() and model.score(corpus(spark, [])).count() == 0
 
 
-@given(st.lists(st.sampled_from([*Word, *[Word.OTHER] * 30]), max_size=120))
-def test_running_sentences_together_equals_one_plain_run(words):
-    words, state, expected = [*words, Word.STOP], 0, {}
-    for at, word in enumerate(words):
-        if MACHINE.weight[state, word]:
-            expected[at] = MACHINE.weight[state, word]
-        state = MACHINE.next_state[state, word]
-    assert dict(zip(*MACHINE.run(np.array(words)))) == expected
+def plain_weight(words, at):
+    """Weigh the attack that ends at a word by looking back from it, without any machine."""
+
+    def since(cue, end, stops=(Word.BREAK, Word.STOP)):
+        """The words between the last cue and a place; None without a cue in the clause."""
+        start = max((n for n in range(end) if words[n] in (cue, *stops)), default=-1)
+        return words[start + 1 : end] if start >= 0 and words[start] == cue else None
+
+    def is_near(between, reach):
+        return between is not None and sum(w in (Word.OTHER, Word.SPEAKER) for w in between) < reach
+
+    def before(place):
+        return next((word for word in words[:place][::-1] if word != Word.FILLER), Word.STOP)
+
+    word, last = words[at], words[at - 1]
+    is_command = word == Word.TARGET and before(at - 1) in (Word.BREAK, Word.STOP)
+    is_aimed = word == Word.TARGET or is_near(since(Word.TARGET, at), 4)
+    if last == Word.HARM and (is_command or is_near(since(Word.INTENT, at - 1), 3)):
+        weight = 1.5 * (2 if is_aimed else 0.1)
+    elif word in (Word.INSULT, Word.SLIGHT):
+        weight = 2 if is_aimed else 1 if word == Word.INSULT and before(at) != Word.THING else 0.15
+    else:
+        return 0
+    if is_near(negated := since(Word.NEGATION, at), 3):
+        objects = [n for n, own in enumerate(negated) if own == Word.TARGET]
+        weight *= 0.05 if all(is_near(negated[:n], 1) for n in objects) else 1
+    reports = [n for n in range(at) if words[n] == Word.REPORT and before(n) != Word.SPEAKER]
+    is_reported = any(Word.STOP not in words[n:at] and is_near(words[n:at], 8) for n in reports)
+    return weight * (0.15 if is_reported else 1)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.integers(), st.sampled_from([0, 3, 30]))
+def test_the_composed_machine_equals_a_plain_reading_of_each_clause(seed, plain_share):
+    words = [*random.Random(seed).choices([*Word, *[Word.OTHER] * plain_share], k=150), Word.STOP]
+    expected = {at: weight for at in range(len(words)) if (weight := plain_weight(words, at))}
+    assert dict(zip(*MACHINE.run(np.array(words)))) == pytest.approx(expected)
