@@ -37,7 +37,8 @@ def similarity_classes(
     0.8 by default. No link is below it; n-grams are compared by 64-bit hashes.
 
     Words lie between white space, and their case is ignored. A text with fewer words is one n-gram.
-    A text without words, null included, links with nothing. Repeated rows are linked.
+    A text without words, null included, links with nothing. Very long texts are compared whole.
+    Repeated rows are linked.
     """
     rows, classes = _classes(docs, words, forest or Forest(), block_rows)
     worded = rows.where("fingerprint IS NOT NULL")["doc_id", "fingerprint"]

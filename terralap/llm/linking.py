@@ -1,9 +1,12 @@
 """Verifies candidate links exactly, and turns them into classes and counts.
 
 A node with few candidates is checked against each. A node with many forms a *crowd* with them, of
-which only a spanning tree is passed on. A crowd is cut into blocks of bounded size, and a task
-compares two blocks as matrices. So a group of near copies costs one row per member and block, and
-its pairs are counted without ever being listed.
+which each task passes on only a *star*: its members, each with the same root. A crowd is cut into
+blocks of bounded size, and a task compares two blocks as matrices. So a group of near copies costs
+one row per member and block, and its pairs are counted without ever being listed.
+
+A large crowd of small stars is a chain, such as the revisions of a page. Its blocks follow the
+stars, and only those that share a star are compared, so that its cost grows with its length alone.
 """
 
 from __future__ import annotations
@@ -29,21 +32,25 @@ LEFT, RIGHT, BOTH = 1, 2, 3
 
 BLOCK_ROWS = 512
 _BLOCK_BYTES = 2 << 20
+# A crowd of several blocks is a chain if it is this many times as large as its largest star.
+_CHAIN_RATIO = 8
 
 # Takes payloads, and gives a test of which rows in one slice are linked to which in another.
 Comparison = Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
 
 
 def as_candidates(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """Turn a task's pairs of positions in ``nodes`` into at most ``FEW`` + 1 rows per node."""
+    """Turn a task's pairs of positions in ``nodes`` into at most ``FEW`` + 1 rows per node.
+
+    In a ``crowded`` row, ``a`` is a member of the star whose root is ``b``.
+    """
     degree = np.bincount(np.concatenate([a, b]), minlength=len(nodes))
     crowded = np.maximum(degree[a], degree[b]) > FEW
     root = local_roots(len(nodes), a[crowded], b[crowded])
     members = np.flatnonzero(root != np.arange(len(nodes)))
-    a, b = nodes[np.append(members, a[~crowded])], nodes[np.append(root[members], b[~crowded])]
-    return pa.record_batch(
-        {"a": np.minimum(a, b), "b": np.maximum(a, b), "crowded": np.arange(len(a)) < len(members)}
-    )
+    pairs = np.sort([nodes[a[~crowded]], nodes[b[~crowded]]], axis=0)
+    a, b = np.hstack([[nodes[members], nodes[root[members]]], pairs])
+    return pa.record_batch({"a": a, "b": b, "crowded": np.arange(len(a)) < len(members)})
 
 
 def into_tiles(members: DataFrame, group: str) -> DataFrame:
@@ -97,19 +104,55 @@ def link_classes(
 
 def _tiles(nodes: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
     """Give every pair that is to be checked exactly one tile."""
-    crowded = candidates.where("crowded").selectExpr("a", "b", "a AS place")
-    labels = component_labels(crowded).toDF("node", "group")
-    crowds = store(labels.join(nodes["node", "size"], "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
-    sized = with_group_totals(crowds, ["group"], F.least(blocks, F.count("*")).alias("blocks"))
+    crowded = candidates.where("crowded")
+    labels = component_labels(crowded.selectExpr("a", "b", "b AS place")).toDF("node", "group")
+    rays = crowded.groupBy("b").count().toDF("node", "rays")
+    crowds = store(labels.join(nodes["node", "size"], "node").join(rays, "node", "left"))
+    blocks = _block_count(block_rows)
+    is_chain = (blocks > 1) & (F.count("*") > _CHAIN_RATIO * F.max("rays"))
+    plans = store(crowds.groupBy("group").agg(blocks.alias("blocks"), is_chain.alias("is_chain")))
+    planned = salted_join(crowds, plans, ["group"])
     pairs = (
         candidates.where("NOT crowded")
         .join(crowds.selectExpr("node AS a", "group AS crowd_a"), "a", "left")
         .join(crowds.selectExpr("node AS b", "group AS crowd_b"), "b", "left")
-        .where("(crowd_a = crowd_b) IS NOT TRUE")
     )
-    single = pairs.selectExpr("a", "-1 - b", f"stack(2, a, {LEFT}, b, {RIGHT})")
-    return into_tiles(sized, "group").select("group", "tile", "node", "side").union(single)
+    apart = pairs.where("(crowd_a = crowd_b) IS NOT TRUE")
+    single = apart.selectExpr("a", "-1 - b", f"stack(2, a, {LEFT}, b, {RIGHT})")
+    dense = into_tiles(planned.where("NOT is_chain"), "group")
+    tiles = dense.select("group", "tile", "node", "side").union(single)
+    if plans.where("is_chain").isEmpty():
+        return tiles
+    inner = pairs.where("crowd_a = crowd_b").select("a", "b")
+    return tiles.union(_chain_tiles(planned.where("is_chain"), crowded, inner, block_rows))
+
+
+def _block_count(block_rows: int) -> Column:
+    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_BYTES))
+    return F.least(needed, F.count("*"))
+
+
+def _chain_tiles(
+    members: DataFrame, crowded: DataFrame, pairs: DataFrame, block_rows: int
+) -> DataFrame:
+    """Put each member in a block of one of its stars, and pair the blocks that a candidate joins.
+
+    Neighbours choose by the same hash among much the same stars, and so mostly share their block.
+    """
+    stars = crowded.selectExpr("explode(array(a, b)) AS node", "b AS star").distinct()
+    own = stars.join(members["node", "size"], "node")
+    homes = own.groupBy("node", "size").agg(F.min(F.xxhash64("star")).alias("home"))
+    divided = with_group_totals(homes, ["home"], _block_count(block_rows).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    placed = store(divided.select("node", block))
+
+    together = stars.join(placed, "node").groupBy("star").agg(F.collect_set("block").alias("all"))
+    in_stars = together.selectExpr("all", "explode(all) AS x").selectExpr("x", "explode(all) AS y")
+    in_pairs = pairs.join(placed.toDF("a", "x"), "a").join(placed.toDF("b", "y"), "b")["x", "y"]
+    tiles = in_stars.union(in_pairs).selectExpr("least(x, y) AS group", "greatest(x, y) AS tile")
+    sides = tiles.distinct().selectExpr("*", "explode(array_distinct(array(group, tile))) AS block")
+    side = F.expr(f"if(block = group, {LEFT}, 0) | if(block = tile, {RIGHT}, 0)")
+    return sides.join(placed, "block").select("group", "tile", "node", side)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from terralap.llm import linking
 from terralap.llm.arrays import pack_rows
 from terralap.llm.forest import Forest
 from terralap.llm.jaccard import similarity_classes, without_near_copies
@@ -43,6 +44,24 @@ def test_crowds_chains_copies_and_borderline_pairs_equal_brute_force(spark):
     assert bag(found) == brute_force(rows)
 
 
+def test_a_chain_of_revisions_costs_in_proportion_to_its_length(spark, monkeypatch):
+    make_tiles, tile_rows = linking._tiles, []
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(linking, "_tiles", counted)
+    for length in (2000, 8000):
+        words = [f"w{number}" for number in range(2 * length + 100)]
+        rows = [(n, " ".join(words[2 * n : 2 * n + 100])) for n in range(length)]
+        # Texts that are five revisions apart share 86 of 106 shingles, and the next 84 of 108.
+        expected = Counter((n, 0, min(n, 5) + min(length - 1 - n, 5)) for n in range(length))
+        assert bag(similarity_classes(corpus(spark, rows))) == expected
+    assert tile_rows[1] < 5 * tile_rows[0] and tile_rows[1] < 8 * 8000
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     docs = corpus(spark, [(7, text), (3, edited(text, 1, 0)), (None, text), (7, text), *ODD_ROWS])
