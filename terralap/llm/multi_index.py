@@ -1,11 +1,11 @@
 """Approximate search for the largest inner products with an inverted multi-index.
 
 Each half of a vector is quantised by its own codebook, and the pair of centroids is its *cell*
-(Babenko and Lempitsky, 2012). A query takes cells from a heap, by the sum of its two distances,
-until they hold enough entries, and those are reranked exactly. In the order of their cells the
-entries are cut into shards of equal size, which divides a crowded cell. A query goes only to the
-shards that hold its cells, and a busy shard is copied so that each task gets a bounded block of
-queries.
+(Babenko and Lempitsky, 2012). A query takes runs of cells from a heap, by the sum of its two
+distances, until they hold enough entries. That last sum is its *reach*, and all entries within it
+are reranked exactly. In the order of their cells the entries are cut into shards of equal size,
+which divides a crowded cell. A query and its reach go only to the shards that hold its cells, and a
+busy shard is copied so that each task gets a bounded block of queries.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from terralap.llm import arrays
 from terralap.llm.frames import sample_rows, store
 from terralap.llm.vectors import as_matrix, is_usable, k_means, nearest_centres
-from terralap.operators.groups import salted_join
+from terralap.operators.groups import salted_join, union_all
 from terralap.session import shuffle_partitions
 
 _LOG = logging.getLogger(__name__)
@@ -37,6 +37,10 @@ _SHARD_NUMBERS = 1 << 20
 _BLOCK_QUERIES = 4096
 _SCORED_TOGETHER = 32
 _MIN_CANDIDATES_PER_RESULT = 20
+# The heap takes about this many runs from each row of cells, and overshoots by less than one.
+_RUNS_PER_ROW = 16
+# The measured recall may fall short of its target by this much, since it comes from a sample.
+_RECALL_TOLERANCE = 0.03
 _FOUND = "query bigint, query_id bigint, vec_id bigint, cell int, score double"
 
 
@@ -48,12 +52,20 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product ``score`` of each
     query's ``k`` best other rows, or of all if there are fewer. Ties go to the smaller id.
 
-    Rows take no part if their id is null, or their vector is null, zero, not finite, holds a null
-    or is not of the commonest length. Rows that repeat an id are separate queries and candidates.
+    Rows take no part if their id is null, or their vector is null, zero, not finite or holds a
+    null. Vectors of different lengths have no product, so each length is searched on its own. Rows
+    that repeat an id are separate queries and candidates.
     """
-    index = MultiIndex.build(embeddings)
-    queries = index.entries.where(is_query)
-    return index.search(queries, k, index.tune(queries, k, recall)[0])
+    length = F.size("embedding")
+
+    def search(width: int) -> DataFrame:
+        index = MultiIndex.build(embeddings.where(length == width))
+        queries = index.entries.where(is_query)
+        return index.search(queries, k, index.tune(queries, k, recall)[0])
+
+    asked = embeddings["vec_id", "embedding"].where(is_query & is_usable("embedding"))
+    widths = sorted(width for (width,) in asked.select(length).distinct().collect())
+    return union_all(list(map(search, widths or [1])))
 
 
 @dataclass(frozen=True)
@@ -69,21 +81,34 @@ class Codebooks:
         rows, columns = nearest_centres(front, self.first), nearest_centres(back, self.second)
         return (rows * len(self.second) + columns).astype(np.int32)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """Yield all cells, nearest first. The distance of a half is its negated inner product."""
+    def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distance of each half from its centroids, which is their negated inner product."""
         front, back = np.split(-query, [self.first.shape[1]])
-        rows = sorted(zip((self.first @ front).tolist(), range(len(self.first))))
-        columns = sorted(zip((self.second @ back).tolist(), range(len(self.second))))
-        heap = [(rows[0][0] + columns[0][0], 0, 0)]
+        return self.first @ front, self.second @ back
+
+    def reach(self, query: np.ndarray, sizes: np.ndarray, candidates: int) -> float:
+        """Traverse the cells, nearest first, to a distance within which lie enough entries.
+
+        The heap holds, for each row of cells that has been entered, the end of its next run.
+        """
+        down, across = self.distances(query)
+        rows, columns = np.argsort(down), np.argsort(across)
+        run = 1 + int(len(columns) * min(candidates / sizes.sum(), 1) / _RUNS_PER_ROW)
+        firsts = np.arange(0, len(columns), run)
+        near, ends = down[rows].tolist(), np.maximum.reduceat(across[columns], firsts).tolist()
+        heap, runs, table = [(near[0] + ends[0], 0, 0)], {}, sizes.reshape(len(rows), -1)
         while heap:
-            _, i, j = heap[0]
-            yield rows[i][1] * len(columns) + columns[j][1]
-            if j + 1 < len(columns):
-                heapq.heapreplace(heap, (rows[i][0] + columns[j + 1][0], i, j + 1))
-            else:
-                heapq.heappop(heap)
-            if j == 0 and i + 1 < len(rows):
-                heapq.heappush(heap, (rows[i + 1][0] + columns[0][0], i + 1, 0))
+            distance, i, j = heapq.heappop(heap)
+            if j == 0:
+                runs[i] = np.add.reduceat(table[rows[i], columns], firsts).tolist()
+            if (candidates := candidates - runs[i][j]) <= 0:
+                # Another machine may round the same distances in another way.
+                return distance + 1e-12 * (np.abs(down).max() + np.abs(across).max())
+            if j + 1 < len(ends):
+                heapq.heappush(heap, (near[i] + ends[j + 1], i, j + 1))
+            if j == 0 and i + 1 < len(near):
+                heapq.heappush(heap, (near[i + 1] + ends[0], i + 1, 0))
+        return math.inf
 
 
 @dataclass(frozen=True)
@@ -98,12 +123,13 @@ class MultiIndex:
     def build(cls, embeddings: DataFrame, training_rows: int = 20_000) -> MultiIndex:
         """Fit the codebooks on up to ``training_rows`` vectors, and index every usable row."""
         usable = embeddings.where(is_usable("embedding") & F.col("vec_id").isNotNull())
-        lengths = usable.groupBy(F.size("embedding").alias("width")).count()
-        width, total = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
+        (width, total), *others = usable.groupBy(F.size("embedding")).count().head(2) or [(1, 0)]
+        if others:
+            raise ValueError("An index holds vectors of one length")
         # Single precision is widened only in the tasks, which halves what is stored and shuffled.
         ((_, given),) = embeddings.select("embedding").dtypes
         kind = given if given == "array<float>" else "array<double>"
-        rows = usable.where(F.size("embedding") == width).selectExpr(
+        rows = usable.selectExpr(
             "bigint(vec_id) AS vec_id", f"cast(embedding AS {kind}) AS embedding"
         )
         drawn = sample_rows(rows, total, training_rows, F.xxhash64(*rows.columns)).toArrow()
@@ -129,7 +155,7 @@ class MultiIndex:
         """Return the number of candidates that reaches ``recall``, and the recall measured with it.
 
         Up to ``audit_rows`` queries are answered by brute force over all entries. One half of them
-        sets the number, and the other half measures it.
+        sets the number, and the other half measures it. While that falls short, the number grows.
         """
         asked = _as_queries(queries)
         audit = sample_rows(asked, asked.count(), audit_rows, F.xxhash64("query_id")).toArrow()
@@ -144,7 +170,11 @@ class MultiIndex:
         needs = [self._needs(q["embedding"], cells.get(q["query"], [])) for q in audit.to_pylist()]
         setting, measuring = (np.concatenate([[0], *needs[half::2]]) for half in (0, 1))
         candidates = max(_MIN_CANDIDATES_PER_RESULT * k, math.ceil(np.quantile(setting, recall)))
-        measured = 1 - float(np.sum(measuring > candidates)) / max(1, len(measuring) - 1)
+        while True:
+            measured = 1 - float(np.sum(measuring > candidates)) / max(1, len(measuring) - 1)
+            if measured >= recall - _RECALL_TOLERANCE:
+                break
+            candidates = math.ceil(1.1 * candidates)
         _LOG.info("Recall is %.3f with %d candidates per query", measured, candidates)
         return candidates, measured
 
@@ -172,7 +202,7 @@ class MultiIndex:
             .repartition(shuffle_partitions(spark), "query")
             .mapInArrow(
                 lambda batches: _route(batches, books, shared.value, candidates, shard_rows),
-                "query long, query_id long, embedding array<double>, shard long, cells array<int>",
+                "query long, query_id long, embedding array<double>, shard long, reach double",
             )
         )
         blocks = probes.groupBy("shard").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("blocks"))
@@ -186,18 +216,15 @@ class MultiIndex:
         found = (
             asking.groupBy("shard", "block")
             .cogroup(answering.groupBy("shard", "block"))
-            .applyInArrow(lambda asked, entries: _search_shard(asked, entries, k), _FOUND)
+            .applyInArrow(lambda asked, entries: _search_shard(asked, entries, books, k), _FOUND)
         )
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
     def _needs(self, query: list[float], cells: list[int]) -> list[int]:
-        """Count the candidates from which on a query reaches each of these cells."""
-        reached, seen, walk = {}, 0, self.codebooks.traverse(np.array(query))
-        for wanted in cells:
-            while wanted not in reached:
-                cell = next(walk)
-                reached[cell], seen = seen + 1, seen + int(self.cell_sizes[cell])
-        return [reached[cell] for cell in cells]
+        """Count the candidates from which on a query is sure to reach each of these cells."""
+        distances = np.add.outer(*self.codebooks.distances(np.array(query))).ravel()
+        passed = np.sort(distances[cells]).searchsorted(distances, "right")
+        return (1 + np.bincount(passed, self.cell_sizes, len(cells) + 1).cumsum()[:-1]).tolist()
 
 
 def _as_queries(queries: DataFrame) -> DataFrame:
@@ -215,38 +242,42 @@ def _route(
     candidates: int,
     shard_rows: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each query for every shard that holds some of its cells, with those cells."""
-    sizes = np.diff(bounds).tolist()
+    """Repeat each query, with its reach, for every shard that holds some of its cells."""
+    sizes = np.diff(bounds)
+    held = np.flatnonzero(sizes)
+    starts = np.arange(0, bounds[-1], shard_rows)
+    # Among the cells with entries, those from ``firsts`` up to ``ends`` lie in each shard.
+    firsts = bounds[held].searchsorted(starts, "right") - 1
+    ends = bounds[held].searchsorted(starts + shard_rows)
 
     def probes(query: pa.RecordBatch) -> pa.RecordBatch:
-        taken, seen = [], 0
-        for cell in filter(sizes.__getitem__, books.traverse(as_matrix(query["embedding"])[0])):
-            taken.append(cell)
-            if (seen := seen + sizes[cell]) >= candidates:
-                break
-        cells = np.sort(np.array(taken, np.int32))
-        first = bounds[cells] // shard_rows
-        spanned = (bounds[cells + 1] - 1) // shard_rows - first + 1
-        shards = arrays.ranges(first, spanned)
-        runs = arrays.run_bounds(shards)
-        repeated = query.take(np.zeros(len(runs) - 1, int))
-        repeated = repeated.append_column("shard", pa.array(shards[runs[:-1]]))
-        return repeated.append_column("cells", arrays.lists(np.repeat(cells, spanned), runs))
+        vector = as_matrix(query["embedding"])[0]
+        reach = books.reach(vector, sizes, candidates) if len(held) else math.inf
+        taken = arrays.bounds_of(_within_reach(books, vector, reach, held))
+        shards = np.flatnonzero(taken[ends] > taken[firsts])
+        repeated = query.take(np.zeros(len(shards), int)).append_column("shard", pa.array(shards))
+        return repeated.append_column("reach", pa.array(np.full(len(shards), reach)))
 
     for batch in batches:
         for part in arrays.slices(np.ones(len(batch), int), 64):
             yield pa.concat_batches([probes(batch[n : n + 1]) for n in range(len(batch))[part]])
 
 
-def _search_shard(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    entries = entries.sort_by("cell")
-    held = entries["cell"].to_numpy()
+def _within_reach(
+    books: Codebooks, query: np.ndarray, reach: float, cells: np.ndarray
+) -> np.ndarray:
+    down, across = books.distances(query)
+    rows = cells // len(across)
+    return ~(down[rows] + across[cells - rows * len(across)] > reach)
+
+
+def _search_shard(queries: pa.Table, entries: pa.Table, books: Codebooks, k: int) -> pa.Table:
+    cells = entries["cell"].to_numpy().astype(np.int64)
 
-    def rows_in(cells: pa.ListScalar) -> np.ndarray:
-        first, end = (np.searchsorted(held, cells.values, side) for side in ("left", "right"))
-        return arrays.ranges(first, end - first)
+    def rows_for(query: pa.ListScalar, reach: pa.DoubleScalar) -> np.ndarray:
+        return np.flatnonzero(_within_reach(books, query.values.to_numpy(), reach.as_py(), cells))
 
-    return _rerank(queries, entries, map(rows_in, queries["cells"]), k)
+    return _rerank(queries, entries, map(rows_for, queries["embedding"], queries["reach"]), k)
 
 
 def _rerank(queries: pa.Table, entries: pa.Table, choices: Iterator, k: int) -> pa.Table:

@@ -6,8 +6,8 @@
 3. Each shard builds its graph, and a vector's lists from all its shards are united.
 4. Each vector is searched for from the medoids of its shards, and the range around it is expanded.
 5. ``linking`` verifies what was found in double precision.
-6. A sample is compared with all vectors. If too few of its links were found, steps 3 to 5 are
-   repeated with a wider graph.
+6. A sample is compared with all vectors. If too few of its links were found, steps 2 to 5 are
+   repeated with more overlap and a wider graph. If that fails too, whole groups are verified.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from terralap.llm import arrays, pruned_graph
 from terralap.llm.frames import sample_rows, store
 from terralap.llm.linking import CANDIDATES, as_candidates, link_classes
 from terralap.llm.vectors import as_matrix, directions, distances, is_usable, k_means
-from terralap.operators.groups import salted_join, union_all
+from terralap.operators.groups import salted_join, union_all, with_group_totals
 from terralap.session import shuffle_partitions
 
 _LOG = logging.getLogger(__name__)
@@ -34,7 +34,10 @@ _LOG = logging.getLogger(__name__)
 _MAX_CLUSTERS = 256
 _TRAINING_ROWS_PER_CLUSTER = 50
 _ASSIGNED_TOGETHER = 10_000
-_DEGREES = (16, 32, 64)
+# Each attempt's neighbours per vector, and the number of clusters that a vector joins.
+_ATTEMPTS = ((16, 2), (32, 3), (64, 4))
+# An audit grows until it holds this many vectors that have links.
+_AUDITED_LINKED = 50
 # The search runs in single precision, so it takes in a little more than will be accepted.
 _SLACK = 1e-4
 _ASSIGNED = "shard bigint, node bigint, vector array<double>, is_first boolean"
@@ -47,6 +50,7 @@ def near_copy_components(
     recall: float = 0.95,
     shard_rows: int = 2048,
     audit_rows: int = 2000,
+    max_audit_rows: int = 128_000,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine is ``threshold`` or more.
 
@@ -55,8 +59,12 @@ def near_copy_components(
     ``within``, only rows with the same value in that column are compared, and null equals nothing.
 
     Vectors that are null, zero, not finite or hold a null link with nothing, nor do vectors of
-    different lengths. Repeated rows are linked, and a row with a null id is never kept. Recall is
-    measured on up to ``audit_rows`` vectors and logged, as a warning if it stays below ``recall``.
+    different lengths. Repeated rows are linked, and a row with a null id is never kept.
+
+    No result is returned whose measured recall is below ``recall``. It is measured on
+    ``audit_rows`` vectors, and on more while too few of them have links. If even ``max_audit_rows``
+    have none, a warning says so: links are then too rare for any sample to tell how many were
+    missed.
     """
     scope = F.col(within) if within else F.lit(0)
     rows = embeddings.select(
@@ -72,20 +80,20 @@ def near_copy_components(
         .agg(*map(F.expr, ["count(*) copies", "min(vec_id) least_id", "first(vector) vector"]))
         .withColumns({"node": F.monotonically_increasing_id(), "size": 8 * F.size("vector")})
     )
-    shards = _cluster_shards(nodes, shard_rows)
-    truth = _audit(nodes, threshold, audit_rows)
-    for degree in _DEGREES:
+    truth = _audit_with_links(nodes, threshold, audit_rows, max_audit_rows)
+    for method, candidates in _searches(nodes, shard_rows, radius=2 - 2 * threshold + _SLACK):
         classes = link_classes(
             nodes,
-            _search(nodes, shards, degree, radius=2 - 2 * threshold + _SLACK),
+            candidates,
             lambda wanted: wanted.selectExpr("node", "vector AS payload"),
             partial(_compare, threshold=threshold),
         )
         classes = store(classes["node", "identity", "copies", "n_links", "class_id"])
         share = F.expr("try_divide(n_links - (copies - 1), near - copies)")
-        (measured,) = truth.join(classes, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()
-        level = logging.INFO if measured >= recall else logging.WARNING
-        _LOG.log(level, "Recall is %.3f with %d neighbours per vector", measured, degree)
+        (measured,) = truth.join(classes, "node").agg(F.avg(share)).first()
+        if measured is None:
+            break
+        _LOG.info("Recall is %.3f with %s", measured, method)
         if measured >= recall:
             break
     linked = salted_join(usable["vec_id", "identity"], classes, ["identity"])
@@ -96,17 +104,26 @@ def near_copy_components(
     )
 
 
-def _cluster_shards(nodes: DataFrame, shard_rows: int) -> DataFrame:
-    """Divide oversized shards until none is left. Each level adds one copy of a vector at most."""
+def _searches(nodes: DataFrame, shard_rows: int, radius: float) -> Iterator[tuple[str, DataFrame]]:
+    """Yield ever surer and dearer sets of candidates. The last makes each whole group a crowd."""
+    for degree, overlap in _ATTEMPTS:
+        shards = _cluster_shards(nodes, shard_rows, overlap)
+        yield f"{degree} neighbours per vector", _search(nodes, shards, degree, radius)
+    rooted = with_group_totals(nodes["node", "scope"], ["scope"], F.min("node").alias("b"))
+    yield "all pairs", rooted.where("node <> b").selectExpr("node AS a", "b", "true AS crowded")
+
+
+def _cluster_shards(nodes: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
+    """Divide oversized shards until none is left. Only a vector's first copy is copied again."""
     rows, finished = nodes.selectExpr("scope AS shard", "node", "vector", "true AS is_first"), []
     while True:
         sizes = store(rows.groupBy("shard").count().where(F.col("count") > shard_rows))
         if sizes.isEmpty():
             return store(union_all([*finished, rows]).drop("is_first"))
         finished.append(salted_join(rows, sizes, ["shard"], "left_anti"))
-        clusters = F.least(F.ceil(3 * F.col("count") / shard_rows), F.lit(_MAX_CLUSTERS))
+        clusters = F.expr(f"least(ceil({overlap + 1} * count / {shard_rows}), {_MAX_CLUSTERS})")
         lots = F.ceil(F.col("count") / _ASSIGNED_TOGETHER)
-        plans = sizes.withColumns({"clusters": clusters, "lots": lots})
+        plans = sizes.withColumns({"clusters": clusters, "lots": lots, "overlap": F.lit(overlap)})
         drawn = rows.withColumn("draw", F.xxhash64("shard", "vector"))
         crowded = salted_join(drawn, plans, ["shard"])
         centres = (
@@ -133,12 +150,14 @@ def _assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
     # A trace of noise divides vectors that all point the same way.
     noise = arrays.scramble(rows["draw"].to_numpy().view(np.uint64)[:, None] + numbers) / 2.0**94
     nearest = np.argsort(distances(points, centres) + noise)
-    doubled = np.flatnonzero(rows["is_first"].to_numpy())
+    firsts = np.flatnonzero(rows["is_first"].to_numpy())
+    further = nearest[firsts, 1 : rows["overlap"][0].as_py()]
+    doubled = firsts.repeat(further.shape[1])
     copies = rows.take(np.append(np.arange(len(rows)), doubled))
     children = arrays.scramble(fitted["parent"].to_numpy().view(np.uint64) + numbers)
     return pa.table(
         {
-            "shard": children.view(np.int64)[np.append(nearest[:, 0], nearest[doubled, 1])],
+            "shard": children.view(np.int64)[np.append(nearest[:, 0], further)],
             "node": copies["node"],
             "vector": copies["vector"],
             "is_first": np.append(rows["is_first"].to_numpy(), np.zeros(len(doubled), bool)),
@@ -208,10 +227,23 @@ def _compare(vectors: pa.Array, threshold: float) -> Callable[[slice, slice], np
     return are_linked
 
 
-def _audit(nodes: DataFrame, threshold: float, audit_rows: int) -> DataFrame:
+def _audit_with_links(nodes: DataFrame, threshold: float, rows: int, max_rows: int) -> DataFrame:
+    total = nodes.count()
+    while True:
+        truth = _audit(nodes, total, threshold, rows)
+        linked = truth.join(nodes["node", "copies"], "node").where("near > copies").count()
+        if linked >= _AUDITED_LINKED or rows >= min(total, max_rows):
+            break
+        rows = min(4 * rows, max_rows)
+    if not linked and rows < total:
+        _LOG.warning("Recall can't be measured, since none of %d audited vectors has a link", rows)
+    return truth
+
+
+def _audit(nodes: DataFrame, total: int, threshold: float, audit_rows: int) -> DataFrame:
     """Count by brute force the rows ``near`` each node of a sample, its own copies included."""
     nodes = nodes["node", "scope", "copies", "vector"]
-    drawn = sample_rows(nodes, nodes.count(), audit_rows, F.xxhash64("scope", "vector"))
+    drawn = sample_rows(nodes, total, audit_rows, F.xxhash64("scope", "vector"))
     shared = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow().sort_by("scope"))
 
     def count_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

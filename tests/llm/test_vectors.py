@@ -1,3 +1,4 @@
+import itertools
 import logging
 import math
 from collections import defaultdict
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terralap.llm import pruned_graph, vector_dedup
-from terralap.llm.multi_index import MultiIndex, nearest_neighbours
+from terralap.llm.multi_index import Codebooks, MultiIndex, nearest_neighbours
 from terralap.llm.vector_dedup import near_copy_components
 from terralap.llm.vectors import directions
 from terralap.session import small_table
@@ -57,6 +58,29 @@ def test_few_rows_give_all_others_with_ties_to_the_smaller_id(spark):
     assert sorted(bag(found)) == [(0, 1, 4, 32.0), (0, 2, 4, 32.0), (0, 3, 9, 32.0)]
 
 
+def test_queries_of_every_length_are_answered(spark):
+    rows = [(n, [1.0, n], 0) for n in range(4)] + [(20 + n, [1.0, 1.0, n], 0) for n in range(3)]
+    found = nearest_neighbours(table(spark, rows), F.col("vec_id") % 20 == 0, k=2)
+    assert sorted(bag(found)) == [(0, 1, 1, 1), (0, 2, 2, 1), (20, 1, 21, 2), (20, 2, 22, 2)]
+
+
+def test_a_search_is_widened_until_its_measured_recall_holds(spark, monkeypatch):
+    index = MultiIndex.build(table(spark, [(n, [1.0, n], 0) for n in range(40)]))
+    needs = itertools.cycle([[1], [500]])
+    monkeypatch.setattr(MultiIndex, "_needs", lambda *_: next(needs))
+    candidates, measured = index.tune(index.entries, 1, 0.95)
+    assert 500 <= candidates <= 550 and measured == 1
+
+
+@pytest.mark.parametrize("candidates", [1, 300, 20_000, 10**6])
+def test_the_heap_stops_soon_after_the_cell_that_a_full_sort_would_stop_at(candidates):
+    chance = np.random.default_rng(0)
+    books, query = Codebooks(*chance.normal(size=(2, 100, 8))), chance.normal(size=16)
+    sizes, distances = chance.integers(0, 9, 100**2), np.add.outer(*books.distances(query)).ravel()
+    taken = sizes[distances <= books.reach(query, sizes, candidates)].sum()
+    assert min(candidates, sizes.sum()) <= taken <= 1.07 * candidates + 8
+
+
 @pytest.mark.parametrize("kind", ["float", "double"])
 def test_a_search_of_all_cells_is_exact_even_among_scores_that_differ_by_rounding(spark, kind):
     chance = np.random.default_rng(1)
@@ -117,6 +141,22 @@ def test_a_failed_audit_leads_to_a_wider_search(spark, monkeypatch, caplog):
     assert "0.000 with 16" in caplog.text and "1.000 with 32" in caplog.text
 
 
+def test_an_audit_grows_until_it_has_links_and_the_last_search_is_exact(spark, monkeypatch):
+    copies = []
+
+    def blind(nodes, shards, degree, radius):
+        copies.append(shards.count())
+        return small_table(spark, [], vector_dedup.CANDIDATES)
+
+    monkeypatch.setattr(vector_dedup, "_search", blind)
+    vectors = np.random.default_rng(0).normal(size=(600, 16))
+    vectors[1] = vectors[0] + 0.01
+    rows = table(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    found = near_copy_components(rows, shard_rows=590, audit_rows=5).where("n_links > 0")
+    assert sorted(bag(found)) == [(0, 1, 0, True), (1, 1, 0, False)]
+    assert copies[0] < copies[1] < copies[2]
+
+
 def test_pruning_drops_a_neighbour_that_lies_behind_another():
     angles = np.array([0.0, 0.3, 0.4, -0.5])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
