@@ -6,6 +6,7 @@ Texts are read once and never shuffled. Only totals per pair of shards are ever
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -25,14 +26,20 @@ _NUMBERED_TOGETHER = 10_000
 _QUEUE = ["level", "bucket"]
 _NODE = ["node", "size", "draw"]
 
+log = logging.getLogger(__name__)
 
-def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None = None) -> DataFrame:
+
+def shard_documents(
+    docs: DataFrame, shards: int = 8, links: DataFrame | None = None, max_sweeps: int = 6
+) -> DataFrame:
     """Assign each row to a shard. Equal texts are linked, as are ids ``a``, ``b`` in ``links``.
 
     Returns ``doc_id``, its ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and its gapless
     ``slot`` there, in shuffled order. Each shard is within one document's size of the mean, so a
     group that is larger than that is divided. A null text is the empty text. Each repeated row
-    gets a slot of its own. Ties go by a hash of the row, never by the partitioning.
+    gets a slot of its own. Ties go by a hash of the row, never by the partitioning. A very long
+    text counts whole, even if it alone overfills a shard. ``max_sweeps`` bounds only how few links
+    are cut.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     described = docs.select(
@@ -52,7 +59,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None =
         named = salted_join(links.select("a", "b"), nodes.toDF("a", "node_a"), ["a"])
         named = salted_join(named, nodes.toDF("b", "node_b"), ["b"])
         edges = edges.union(named.select("node_a", "node_b"))
-    placed = _in_buckets(balanced_partition(rows.select(*_NODE), edges, shards))
+    placed = _in_buckets(balanced_partition(rows.select(*_NODE), edges, shards, max_sweeps))
     slots = with_total_before(placed, F.lit(1), ["shard"], ["bucket"], "draw", "node")
     return rows.join(slots.select("node", "shard", F.col("before").alias("slot")), "node").select(
         "doc_id", "size", "text_crc32", "shard", "slot"
@@ -67,6 +74,7 @@ def balanced_partition(
     Linked nodes start in random shards. In each sweep they ask for the shard that holds most of
     their neighbours, and move as far as the quotas allow. Of two neighbours only one may follow the
     other in a sweep, or they would swap places for ever. Unlinked nodes then level the sizes.
+    If nodes still want to move after ``max_sweeps``, a warning says how many links are cut.
     """
     (total,) = nodes.selectExpr("coalesce(sum(size), 0)").first()
     capacities = [(total + shard) // shards for shard in range(shards)]
@@ -82,6 +90,11 @@ def balanced_partition(
             break
         quotas = _quotas(Counter({(a, b): size for a, b, size, _ in flows}), capacities)
         wishes = store(_wishes(store(_moved(wishes, quotas)), edges, sweep))
+    else:
+        totals = wishes.selectExpr("count_if(gain > 0)", "sum(degree - at_home) DIV 2")
+        restless, cut = totals.first()
+        if restless:
+            log.warning("Stopped after %d sweeps with %d links cut", max_sweeps, cut)
     return store(_levelled(nodes, wishes, capacities))
 
 

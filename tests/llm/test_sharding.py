@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from terralap.llm import sharding
 from terralap.llm.sharding import shard_documents
@@ -59,6 +60,24 @@ def test_given_links_are_cut_far_less_often_than_by_chance(spark):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.2 * len(links)
 
 
+def test_a_small_graph_gets_the_best_of_all_even_cuts_and_an_early_stop_is_told(spark, caplog):
+    rows = [(n, f"text {n:02d}") for n in range(16)]
+    links = [(a, b) for a in range(8) for b in range(a - a % 4, a)]
+    given = spark.createDataFrame(links, "a long, b long")
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
+    def first_half(**options):
+        placed = shard_documents(corpus(spark, rows), 2, given, **options)
+        return {row.doc_id for row in placed.where("shard = 0").collect()}
+
+    half = first_half()
+    assert len(half) == 8 and cut(half) == min(map(cut, combinations(range(16), 8)))
+    assert "Stopped" not in caplog.text
+    assert f"after 0 sweeps with {cut(first_half(max_sweeps=0))} links cut" in caplog.text
+
+
 def test_one_huge_text_and_no_rows(spark):
     rows = [(1, "x" * 3_000_000), (2, "y"), (3, None)]
     assert_even(shard_documents(corpus(spark, rows)).collect(), rows, 8)
