@@ -1,9 +1,9 @@
 """K-means on whole numbers, so that no partitioning or retry can change a single assignment.
 
 The vectors are scaled, floored and stored once, with the apexes that their distances to some pivots
-give them (see ``simplex``). In each of Lloyd's steps, a centroid whose lower bound exceeds the least
-upper bound is ruled out for a vector, and only the others are compared exactly. Each task sends one
-row of totals per cluster, and only the centroids are ever held by one process.
+give them (see ``simplex``). In each of Lloyd's steps, a centroid whose lower bound exceeds the
+least upper bound is ruled out for a vector, and only the others are compared exactly. Each task
+sends one row of totals per cluster, and only the centroids are ever held by one process.
 """
 
 from __future__ import annotations
@@ -80,10 +80,10 @@ def cluster_vectors(
 
     Vectors that are null, have another length than ``dimensions``, or hold a null or a component
     that is not finite once scaled, get no row. Zero vectors and repeated rows count like any other.
-    A null id hashes as an empty one, and equal hashes are ordered by their vectors. Ties in distance
-    go to the lower cluster. Fewer vectors than ``clusters`` give as many clusters, and none give no
-    rows. A distance beyond 63 bits is null, though it still decides exactly. Other columns are
-    ignored.
+    A null id hashes as an empty one, and equal hashes are ordered by their vectors. Ties in
+    distance go to the lower cluster. Fewer vectors than ``clusters`` give as many clusters, and
+    none give no rows. A distance beyond 63 bits is null, though it still decides exactly. Other
+    columns are ignored.
     """
     if min(dimensions, clusters, pivots) < 1:
         raise ValueError("There must be at least one dimension, one cluster and one pivot")

@@ -136,7 +136,7 @@ def token_file_index(
 
 
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move some lines of each document to its end and back again; give the cuts and both digests."""
+    """Move some lines of each document to its end and back; give the cuts and both digests."""
     infilling = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
     return infilling.round_trip(read_table(spark, data_dir, "documents"))
 

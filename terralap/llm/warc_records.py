@@ -31,7 +31,7 @@ class DamagedArchive(ValueError):
 
 
 def encode_record(fields: bytes, block: bytes, gzip_level: int | None) -> bytes:
-    """Make a record from its lines of fields and its block; as a gzip member if there is a level."""
+    """Make a record from its lines of fields and its block; given a level, as a gzip member."""
     record = b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (fields, len(block), block)
     if gzip_level is None:
         return record

@@ -49,9 +49,9 @@ def archive_pages(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, whose UTF-8 is the payload.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the least id is the
-    response, and all others revisit it. Null ids come last and ties go to the least URL; of repeated
-    rows, one is the response. A null html is empty, a null URL is ``about:blank``, and long pages
-    are stored whole. No pages give a folder without records. Other columns are ignored.
+    response, and all others revisit it. Null ids come last and ties go to the least URL; of
+    repeated rows, one is the response. A null html is empty, a null URL is ``about:blank``, and
+    long pages are stored whole. No pages give a folder without records. Other columns are ignored.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

@@ -30,7 +30,7 @@ def plain_lloyd(rows, dimensions, clusters=8, steps=10):
     kept = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if len(vector or ()) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+        if len(vector or ()) == dimensions and None not in vector and np.isfinite(vector).all()
     ]
     drawn = sorted((sha256(f"3:{'' if n is None else n}"), point) for n, point in kept)
     centroids = [point for _, point in drawn[:clusters]]

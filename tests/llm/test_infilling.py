@@ -62,7 +62,8 @@ def test_outputs_equal_slicing_and_restore_exactly(spark, how):
 
 def test_outputs_that_do_not_fit_their_form_are_left_as_they_are(spark):
     rows = [(1, "psm", "<S>a<P>b<M>c"), (2, "spm", "x"), (3, None, "<P>"), (4, "psm", None)]
-    restored = Infilling().restore(small_table(spark, rows, "doc_id int, form string, output string"))
+    outputs = small_table(spark, rows, "doc_id int, form string, output string")
+    restored = Infilling().restore(outputs)
     assert bag(restored, "doc_id", "text") == Counter((n, text or "") for n, _, text in rows)
 
 
