@@ -82,8 +82,8 @@ def unpack(packed: ColumnOrName, grid: ColumnOrName) -> Column:
 def repair(shape: ColumnOrName) -> Column:
     """The land of a shape that may be invalid, as valid polygons; empty if there is none.
 
-    A ring encloses all that it winds around, in either direction. A polygon's land is what its outer
-    ring encloses and no hole does, and a shape's land is that of any of its polygons.
+    A ring encloses all that it winds around, in either direction. A polygon's land is what its
+    outer ring encloses and no hole does, and a shape's land is that of any of its polygons.
     """
     return F.call_function("st_repair", shape)
 
@@ -203,8 +203,8 @@ def owns_pair(cell: ColumnOrName, other: ColumnOrName) -> Column:
 def border_edges(polygon: ColumnOrName, window: ColumnOrName) -> Column:
     """The edges of a polygon that run along the border of a window around it.
 
-    Each is a struct. Its x (``axis`` 0) or y is ``line``, it runs from ``start`` to ``end``, and the
-    window lies ``ahead`` of it, towards greater values, or behind it.
+    Each is a struct. Its x (``axis`` 0) or y is ``line``, it runs from ``start`` to ``end``, and
+    the window lies ``ahead`` of it, towards greater values, or behind it.
     """
     return F.call_function("st_border_edges", polygon, window)
 

@@ -207,7 +207,8 @@ def store_summary(stored: DataFrame, folder: str) -> None:
     extent = F.expr("greatest(box.xmax - box.xmin, box.ymax - box.ymin, 1D)")
     kinds = F.expr("explode(if(is_probe, array(true, false), array(false)))")
     boxes = _boxes(stored).withColumn("is_probe", kinds)
-    group = F.when(boxes.is_probe, F.monotonically_increasing_id()).otherwise(F.ceil(F.log2(extent)))
+    size_class = F.ceil(F.log2(extent))
+    group = F.when(boxes.is_probe, F.monotonically_increasing_id()).otherwise(size_class)
     totals = boxes.withColumn("group", group).groupBy("is_probe", "group").agg(
         F.max_by("box", extent).alias("box"),
         *[F.expr(f"if(is_probe, 0, sum({name})) AS {name}") for name in ("rows", "bytes")],
@@ -229,7 +230,7 @@ def _side(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
 
 
 def _stored_boxes(shapes: DataFrame) -> DataFrame | None:
-    """Read a layer's summary, if it still has its stored rows and no long column but stored ones."""
+    """Read a layer's summary, if its rows and all its long columns are still the stored ones."""
     spark, folder = shapes.sparkSession, shapes.schema[layer.BBOX].metadata.get(_HOME)
     if folder is None or not exists(spark, f"{folder}/{_SUMMARY}/_SUCCESS"):
         return None

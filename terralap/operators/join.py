@@ -23,7 +23,7 @@ from terralap.functions import st
 from terralap.functions.registry import from_jar
 from terralap.layer import BBOX, GEOMETRY, PROBLEM
 from terralap.operators import cells
-from terralap.operators.census import NOT_TAKEN, Census, take_census
+from terralap.operators.census import Census, take_census
 from terralap.operators.grid import HEAVY_BYTES, Grid, Side, Split, fit_grid
 from terralap.operators.groups import salted_join
 from terralap.session import small_table
@@ -187,7 +187,7 @@ def _with_partner(left: DataFrame, mask: DataFrame, within: float, census: Censu
     if census.has_stacks:
         left, mask = layer.usable(left).distinct(), layer.usable(mask).distinct()
     left_cells, mask_cells, are_close, are_partners = _for_search(left, mask, within, grid)
-    if grid.broadcast is None and census is not NOT_TAKEN and census.left.bytes > census.right.bytes:
+    if grid.broadcast is None and census.left.bytes > census.right.bytes:
         left_cells = left_cells.where(_may_be_in(mask_cells, census.right.rows * len(grid.tiers)))
     matched = left_cells.join(mask_cells, are_close & are_partners, "left_semi")
     return _unwrapped(matched, "", layer.srid_of(left)).select(*map(layer.named, left.columns))

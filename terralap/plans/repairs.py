@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 def repaired(polygons: DataFrame) -> DataFrame:
     """Return a polygon layer in 2D, with each invalid shape replaced by its land (``st.repair``).
 
-    The column ``_original`` holds the shapes that were replaced, and is null for all others. A shape
-    without any land becomes empty, and so stays unusable.
+    The column ``_original`` holds the shapes that were replaced, and is null for all others. A
+    shape without any land becomes empty, and so stays unusable.
     """
     is_invalid, shape = F.col(PROBLEM) == "invalid", F.col("_land")
     land = F.when(is_invalid, st.inspect_wkb(st.repair(GEOMETRY)))

@@ -8,8 +8,8 @@ already joined on their shapes. Their names stand in backticks::
     FROM `roads JOIN zones`
 
 A view has one struct for each layer. ```a LEFT JOIN b``` keeps the rows of ``a`` without a partner,
-with a null ``b``. ```a JOIN b WITHIN 500``` pairs shapes up to 500 m apart, and in ```a JOIN a``` the
-second struct is called ``other``.
+with a null ``b``. ```a JOIN b WITHIN 500``` pairs shapes up to 500 m apart, and in ```a JOIN a```
+the second struct is called ``other``.
 
 Where a join has none of these forms, SQL can lay out the grid itself, with cells of a chosen size::
 
@@ -97,7 +97,8 @@ HARVEST_IN_HABITAT = """
     SELECT DISTINCT b.veg_consolidated_cut_block_id, b.harvest_year, h.wha_tag, h.feature_notes,
            round(ST_Area(b.geometry) / 10000 * 100) / 100 AS ctb_area_ha,
            round(ST_Area(h.geometry) / 10000 * 100) / 100 AS wha_area_ha,
-           round(ST_Intersection_Area(b.geometry, h.geometry) / 10000 * 100) / 100 AS intrsct_area_ha
+           round(ST_Intersection_Area(b.geometry, h.geometry) / 10000 * 100) / 100
+               AS intrsct_area_ha
     FROM harvested b JOIN habitat_areas h ON ST_Intersects(b.geometry, h.geometry)
 """
 
@@ -108,7 +109,8 @@ DEFERRAL_PER_WOODLOT = """
     )
     SELECT w.map_label,
            round(ST_Area(w.geometry) / 10000 * 100) / 100 AS wdlt_area_ha,
-           sum(round(ST_Intersection_Area(w.geometry, d.geometry) / 10000 * 100)) / 100 AS ofd_area_ha
+           sum(round(ST_Intersection_Area(w.geometry, d.geometry) / 10000 * 100)) / 100
+               AS ofd_area_ha
     FROM licensed w LEFT JOIN deferral_areas d ON ST_Intersects(w.geometry, d.geometry)
     GROUP BY ALL
 """
@@ -119,7 +121,8 @@ PENDING_HABITAT_PER_WATERSHED = """
         SELECT objectid AS authority_id, map_label, geometry
         FROM harvest_authorities WHERE life_cycle_status_code = 'PENDING'
     ), habitat AS (
-        SELECT objectid AS habitat_id, wha_tag, geometry FROM habitat_areas WHERE wha_tag IS NOT NULL
+        SELECT objectid AS habitat_id, wha_tag, geometry
+        FROM habitat_areas WHERE wha_tag IS NOT NULL
     ), at_risk AS (
         SELECT authority_id, habitat_id, map_label, wha_tag, ST_Clip(h.geometry, p.geometry) AS land
         FROM pending p JOIN habitat h ON ST_Intersects(p.geometry, h.geometry)

@@ -63,10 +63,11 @@ log = logging.getLogger(__name__)
 def sync_delivery_folders(spark: SparkSession, workspace: str, folders: Sequence[str]) -> DataFrame:
     """Import the new and changed sources under some folders, and remove the rows of those gone.
 
-    Returns each source of this sync or the last one, by its ``folder`` and its path within that. The
-    ``action`` is 'added', 'replaced', 'unchanged', 'removed' or 'damaged', and ``row_count`` is what
-    the table of its layer name now holds of it. A damaged source keeps the rows that it had, and is
-    listed in ``damaged_sources``. A folder that is missing fails the sync, and removes nothing.
+    Returns each source of this sync or the last one, by its ``folder`` and its path within that.
+    The ``action`` is 'added', 'replaced', 'unchanged', 'removed' or 'damaged', and ``row_count`` is
+    what the table of its layer name now holds of it. A damaged source keeps the rows that it had,
+    and is listed in ``damaged_sources``. A folder that is missing fails the sync, and removes
+    nothing.
     """
     store = Workspace(spark, workspace)
     files = _with_checksums(recognise(list_files(spark, *folders)), store)
@@ -108,7 +109,8 @@ def _last_state(store: Workspace) -> DataFrame:
     A source whose change did not reach its table has no ``base_print``, and so is opened again.
     """
     entries, number = store.read_or_empty(SYNC_LOG, _LOG), store.last_batch(SYNC_LOG)
-    behind = [name for name in _changed_layers(entries) if not store.has_batch(table_for(name), number)]
+    changed = _changed_layers(entries) if number else ()
+    behind = [name for name in changed if not store.has_batch(table_for(name), number)]
     is_done = ~(F.col("layer_name").isin(behind) & F.expr(_CHANGES_TABLE))
     return entries.select(
         *_KEYS,
@@ -146,11 +148,9 @@ def _found(scan: VectorScan, files: DataFrame, known: DataFrame) -> DataFrame:
     table = F.coalesce("table_number", F.lit(-1)).alias("table")
     prints = files.groupBy("base", table).agg(_fingerprint().alias("print"))
     sources = scan.sources.select("*", source_base(), table).join(prints, ["base", "table"], "left")
-    found = sources.selectExpr(
-        *_KEYS,
-        "base",
-        "struct(if(fields IS NULL, NULL, print) AS fingerprint, srid, format, status, detail) found",
-    )
+    fingerprint = F.expr("if(fields IS NULL, NULL, print) AS fingerprint")
+    described = F.struct(fingerprint, "srid", "format", "status", "detail").alias("found")
+    found = sources.select(*_KEYS, "base", described)
     catalogs = found.where("layer_name IS NULL").drop("layer_name")
     return union_all([found, known.select(*_KEYS).join(catalogs, "source")])
 
@@ -203,15 +203,17 @@ def _revise_tables(
         outdated = own.where("before IS NOT NULL").select(F.col("source").alias(SOURCE))
         store.revise(table_for(name), rows, outdated, batch=number)
 
-    run_together(store.spark, *[partial(revise, *item) for item in _changed_layers(entries).items()])
+    steps = [partial(revise, name, codes) for name, codes in _changed_layers(entries).items()]
+    run_together(store.spark, *steps)
     if count := entries.agg(F.sum("after.undecodable_count")).first()[0]:
         log.warning("%d records could not be decoded; see %s/%s", count, store.folder, SYNC_LOG)
 
 
 def _in_folders(entries: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Split each source's path at the first folder that holds it. Under a pattern it stays whole."""
+    """Split each path at the first folder that holds it. Under a pattern it stays whole."""
     roots = [qualified(entries.sparkSession, name).rstrip("/") + "/" for name in folders]
-    root = F.coalesce(*[F.when(F.col("source").startswith(name), name) for name in roots], F.lit(""))
+    holding = [F.when(F.col("source").startswith(name), name) for name in roots]
+    root = F.coalesce(*holding, F.lit(""))
     return entries.select(
         root.alias("folder"),
         F.substr("source", F.length(root) + 1).alias("source"),

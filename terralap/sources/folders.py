@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terralap.functions.registry import from_jar, register

@@ -210,7 +210,8 @@ class GeodatabaseTable:
     def ranges(self, slots: np.ndarray) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots.
 
-        Each row starts with its length. Of rows that lie close together, only the last one's counts.
+        Each row starts with its length. Of rows that lie close together, only the last one's
+        counts.
         """
         table, offsets = self._table, self._offsets(slots)
         runs = [(start, start + size) for start, size in table.runs(offsets[offsets != 0], 4)]

@@ -60,7 +60,8 @@ def export_shapefiles(
     ``_losses`` in the folder lists both, and ``_field_names`` gives each column's short name.
 
     An export that fails leaves nothing in the folder, and can be run again. A folder that is not
-    there yet appears in one step; an empty one is filled at the very end, a whole delivery at a time.
+    there yet appears in one step; an empty one is filled at the very end, a whole delivery at a
+    time.
     """
     spark, features = features.sparkSession, layer.rename_geometry(features)
     if glob(spark, f"{folder}/*"):

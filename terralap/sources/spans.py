@@ -1,4 +1,4 @@
-"""Many stretches of one byte buffer, which the decoders cut and convert without a loop per value."""
+"""Many stretches of one byte buffer, which decoders cut and convert without a loop per value."""
 
 from __future__ import annotations
 

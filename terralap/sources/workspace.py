@@ -171,8 +171,8 @@ class Workspace:
     ) -> DataFrame:
         """In one step, remove the stored rows whose keys are listed in ``outdated``, and add rows.
 
-        Usually only the keys and the new rows are written, and ``read`` leaves the old ones out. New
-        columns, wider types, other keys or another EPSG code rewrite the table.
+        Usually only the keys and the new rows are written, and ``read`` leaves the old ones out.
+        New columns, wider types, other keys or another EPSG code rewrite the table.
         """
         if not self.exists(name) or self.has_batch(name, batch):
             return self.replace(name, rows, batch=batch)

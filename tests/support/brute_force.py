@@ -666,7 +666,8 @@ class BruteForce(Layers):
 
     def sql_multi_layer_overlay(self):
         tagged = [habitat for habitat in self.habitat_areas if habitat.wha_tag is not None]
-        zones, deferrals = (partners(self.pending, t) for t in (self.watersheds, self.deferral_areas))
+        zones = partners(self.pending, self.watersheds)
+        deferrals = partners(self.pending, self.deferral_areas)
         for a, h in pairs(self.pending, tagged):
             for w in zones[a]:
                 if shared := ha(common_area(a, h, w)):

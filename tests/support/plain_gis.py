@@ -1,6 +1,7 @@
 """Reads Shapefiles and geodatabases value by value, and shares no code with the library.
 
-Files are a mapping from path to bytes. Only the field and shape types of the given tables are known.
+Files are a mapping from path to bytes. Only the field and shape types of the given tables are
+known.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ def sources(files: dict[str, bytes]) -> dict[tuple[str, str], list[Record] | Non
             folder = path.rpartition("/")[0]
             for number, entry, _ in _whole(_table(lowered, f"{folder}/a00000001")) or ():
                 if not entry["name"].startswith("GDB_"):
-                    found[folder, entry["name"]] = _whole(_table(lowered, f"{folder}/a{number:08x}"))
+                    records = _whole(_table(lowered, f"{folder}/a{number:08x}"))
+                    found[folder, entry["name"]] = records
     return found
 
 
@@ -131,7 +133,8 @@ def _table(files: dict[str, bytes], stem: str) -> Iterator[Record]:
     for _ in range(count):
         name, _ = (stream.read(2 * stream.value("B")).decode("utf-16-le") for _ in range(2))
         kind = stream.value("B")
-        fields.append((name.lower(), kind, stream.value({4: "4xBx", 6: "xB", 7: "xB"}.get(kind, "xBx"))))
+        flag = stream.value({4: "4xBx", 6: "xB", 7: "xB"}.get(kind, "xBx"))
+        fields.append((name.lower(), kind, flag))
         if kind == 7:
             stream.read(stream.value("<H") + 1)
             grid = stream.value(f"<{14 + 2 * (flags >> 31)}dx")[:3]

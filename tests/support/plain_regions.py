@@ -76,7 +76,7 @@ def regions(shapes: Sequence[geo.Shape], is_land: Callable = bool) -> list[Regio
 
 
 def _slabs(edges: np.ndarray) -> Iterator[tuple[tuple[float, float], list[tuple]]]:
-    """Yield the sides of each slab, and its edges from below: number, direction and both heights."""
+    """Yield each slab's sides, and its edges from below: number, direction and both heights."""
     x0, y0, x1, y1 = edges.T
     low, high = np.minimum(x0, x1), np.maximum(x0, x1)
     slope, cuts = (y1 - y0) / np.where(x0 == x1, 1, x1 - x0), {*low.tolist(), *high.tolist()}

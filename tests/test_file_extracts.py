@@ -1,4 +1,4 @@
-"""A scan reads and decodes only the fields and the area that it is asked for, and does so in bulk."""
+"""A scan reads and decodes only the fields and the area that it is asked for, and in bulk."""
 
 import struct
 import sys
@@ -27,7 +27,8 @@ BOX = (1050.0, 20.0, 1200.0, 30.0)
 
 
 def row_of_squares(count, y=0):
-    return [([gis.clockwise(100 * n, y, 50)], [f"{n}é{name}" for name in NAMES]) for n in range(count)]
+    squares = [gis.clockwise(100 * n, y, 50) for n in range(count)]
+    return [([square], [f"{n}é{name}" for name in NAMES]) for n, square in enumerate(squares)]
 
 
 def shapefile(stem, records):
@@ -42,12 +43,8 @@ def in_geodatabase(folder, records):
 def opened(decoder, count):
     records = row_of_squares(count)
     files = shapefile("a", records) if decoder is Shapefile else in_geodatabase("a.gdb", records)
-    return decoder(
-        {
-            path.rpartition(".")[2]: FileParts(path, len(data), False, [dict(start=0, content=data)])
-            for path, data in files.items()
-        }
-    )
+    whole = [FileParts(p, len(b), False, [{"start": 0, "content": b}]) for p, b in files.items()]
+    return decoder({file.path.rpartition(".")[2]: file for file in whole})
 
 
 @pytest.mark.parametrize("decoder", [Shapefile, GeodatabaseTable])
@@ -149,7 +146,8 @@ def test_an_extract_tests_shapes_exactly_and_reports_damage(spark, tmp_path, wor
     gis.save(tmp_path / "in", files)
     inputs = spark, [f"{tmp_path}/in"], ["stands", "wells"]
 
-    found = extract_from_files(*inputs, ["NAME", "depth"], f"{tmp_path}/in/area.shp", workspace.folder)
+    area = f"{tmp_path}/in/area.shp"
+    found = extract_from_files(*inputs, ["NAME", "depth"], area, workspace.folder)
     stands = [(n + 1, f"{n}éNAME", None) for n in (10, 12, 16)]
     assert layer.visible_columns(found) == ["name", "depth", "geometry"]
     assert_same_rows(found["_record_number", "name", "depth"], [*stands * 2, (2, None, 1050)])

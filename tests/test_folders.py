@@ -140,7 +140,7 @@ def test_a_sync_follows_every_kind_of_change(sync, tree, workspace, tmp_path):
     }
 
 
-def test_a_stopped_sync_is_resumed_though_the_tree_changed_again(sync, tree, workspace, monkeypatch):
+def test_a_stopped_sync_resumes_though_the_tree_changed_again(sync, tree, workspace, monkeypatch):
     original = pits("a/pits", "a") | pits("a/sites", "s")
     gis.save(tree, original)
     sync()

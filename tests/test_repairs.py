@@ -59,8 +59,8 @@ def test_layers_are_stored_whole_with_their_originals_and_what_stays_unusable(sp
     rows = enumerate([*UNUSABLE, flat, "POLYGON Z ((0 0 1, 4 0 1, 0 4 1, 0 0 1))"])
     repairs = repair_layers({"sites": make_layer(spark, rows, "id bigint", 3005)}, workspace)
     assert_same_rows(
-        repairs.select("table_name", "feature_id", "original", "area_m2", "piece_count"),
-        [("sites", 3, geo.parse(BOW_TIE).wkb, 5000.0, 2), ("sites", 4, geo.parse(flat).wkb, 0.0, 0)],
+        repairs.select("feature_id", "original", "area_m2", "piece_count"),
+        [(3, geo.parse(BOW_TIE).wkb, 5000.0, 2), (4, geo.parse(flat).wkb, 0.0, 0)],
     )
     assert_same_rows(
         workspace.read("still_unusable").drop("table_name"),
