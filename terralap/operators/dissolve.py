@@ -75,7 +75,7 @@ def dissolve_to_parts(
     together make one connected piece of the group's union.
     """
     tiling = tiling or Tiling.fit(take_census(layer.select(shapes)))
-    parts = _in_chains(_merge_on_tiles(shapes, keys, [tiling]), keys)
+    parts = _in_chains(_numbered(_merge_on_tiles(shapes, keys, [tiling]), keys, F.lit(True)))
     return layer.from_shapes(parts.select(*keys, CHAIN_ID, GEOMETRY), layer.srid_of(shapes))
 
 
@@ -90,27 +90,28 @@ def union_measures() -> list[Column]:
 
 def _finished(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return unions that share no point with any other of their group."""
-    parts = checkpoint(parts)
-    merged = _merged(_in_chains(parts.where(F.isnull(_SETTLED_IN)), keys), keys, CHAIN_ID)
-    return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*merged.columns))
-
-
-def _merged(parts: DataFrame, keys: Sequence[str], place_key: str) -> DataFrame:
+    parts = _numbered(parts, keys, is_split=F.isnull(_SETTLED_IN))
+    chains = _in_chains(parts.where(F.isnull(_SETTLED_IN))).groupBy(*keys, CHAIN_ID)
     totals = F.sum(FEATURE_COUNT).alias(FEATURE_COUNT), st.union_agg(GEOMETRY).alias(GEOMETRY)
-    return parts.groupBy(*keys, place_key).agg(*totals).drop(place_key)
+    merged = chains.agg(*totals).drop(CHAIN_ID)
+    return merged.union(parts.where(F.isnotnull(_SETTLED_IN)).select(*merged.columns))
 
 
-def _in_chains(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Split rows into single parts, and give those that touch within a group one ``chain_id``."""
-    split = parts.select("*", F.posexplode(st.parts(GEOMETRY)).alias("_position", "_part"))
-    singles = split.select(
+def _numbered(parts: DataFrame, keys: Sequence[str], is_split: Column) -> DataFrame:
+    """Split some rows into their single parts, and keep all with an ``_id``."""
+    singles = F.when(is_split, st.parts(GEOMETRY)).otherwise(F.array(GEOMETRY))
+    split = parts.select("*", F.posexplode(singles).alias("_position", "_part")).select(
         *keys,
+        _SETTLED_IN,
         F.expr(f"if(_position = 0, {FEATURE_COUNT}, 0) AS {FEATURE_COUNT}"),
         F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("_group"),
         F.col("_part").alias(GEOMETRY),
     )
-    numbered = layer.from_shapes(singles).withColumn("_id", F.monotonically_increasing_id())
-    singles = checkpoint(numbered)
+    return checkpoint(layer.from_shapes(split).withColumn("_id", F.monotonically_increasing_id()))
+
+
+def _in_chains(singles: DataFrame) -> DataFrame:
+    """Give the single parts that touch within a group one ``chain_id``."""
     touching = self_join(layer.select(singles, "_id", "_group"), "_id").where("_group_a = _group_b")
     labels = component_labels(touching.select("_id_a", "_id_b", place()).toDF("a", "b", "place"))
     labelled = singles.join(labels.toDF("_id", "_label"), "_id", "left")

@@ -689,6 +689,11 @@ class BruteForce(Layers):
                 if inside := geo.covered(polygons, square):
                     yield *name, x, y, inside, area, Sized(inside, within=(square.box,))
 
+    def road_class_footprints(self):
+        for kind, own in grouped(usable(self.road_buffers), "integrated_road_class_num").items():
+            areas = list(map(geo.covered, geo.union_pieces(shapes(own))))
+            yield kind, sum(areas), len(areas), max(areas)
+
     def land_blocks(self):
         land, covers = usable(self.watersheds), usable(self.road_buffers + self.harvested)
         for area, bounds, held in regions(shapes(land + covers), lambda at: max(at) < len(land)):
