@@ -49,11 +49,14 @@ class NotFetched(Exception):
 class FileParts:
     """A file of which some byte ranges are at hand. It notes all ranges that are ``asked`` for.
 
-    Of a file that is ``in_place``, Spark can fetch further ranges between two steps.
+    Of a file that is ``in_place``, Spark can fetch further ranges between two steps. With
+    ``cells``, this is a narrower table within that file; see ``folders.read_cells``.
     """
 
-    def __init__(self, path: str, length: int, in_place: bool, parts: list[dict]):
-        self.path, self.length, self.in_place = path, length, in_place
+    def __init__(
+        self, path: str, length: int, in_place: bool, parts: list[dict], cells: list | None = None
+    ):
+        self.path, self.length, self.in_place, self.cells = path, length, in_place, cells
         self._starts = [part["start"] for part in parts]
         self._parts = [part["content"] for part in parts]
         self.asked: list[Range] = []
@@ -119,7 +122,8 @@ class FileParts:
         parts = [{"start": start, "size": min(end, self.length) - start} for start, end in merged]
         if not self.in_place:
             parts = [part | {"content": self.read(**part)} for part in parts]
-        return {"path": self.path, "length": self.length, "in_place": self.in_place, "parts": parts}
+        whole = {"path": self.path, "length": self.length, "in_place": self.in_place}
+        return whole | {"parts": parts, "cells": self.cells}
 
     def _locate(self, start: int, size: int) -> tuple[bytes, int]:
         self.require(start + size)
@@ -167,6 +171,9 @@ class Source(Protocol):
     layout: Layout
     warning: str | None
 
+    def narrowed(self, wanted: Sequence[int]) -> dict[str, FileParts]:
+        """Further files that let the source fetch only the fields at these positions."""
+
     def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
         """Leave out record slots that miss a box, as far as that spares reading."""
 

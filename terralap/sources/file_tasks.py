@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ from terralap.sources.file_parts import (
     Source,
     may_meet,
 )
-from terralap.sources.folders import read_range
+from terralap.sources.folders import read_cells, read_range
 from terralap.sources.spans import Spans
 
 ship_with_tasks(__name__, *(part.__name__ for part in (file_parts, geodatabase, shapefile, spans)))
@@ -51,7 +51,7 @@ HEAD_BYTES = 16 << 10
 _DECODERS = {SHAPEFILE: shapefile.Shapefile, GEODATABASE: geodatabase.GeodatabaseTable}
 _WAITING = "waiting"
 _FILES = """array<struct<ending: string, path: string, length: bigint, in_place: boolean,
-    parts: array<struct<start: bigint, size: bigint, content: binary>>>>"""
+    parts: array<struct<start: bigint, size: bigint, content: binary>>, cells: array<int>>>"""
 _CHUNKS = f"""source string, layer_name string, format string, table_number bigint,
     status string, detail string, srid int, geometry_kind string, geometry_field string,
     row_count bigint, fields array<struct<name: string, type: string, spelled: boolean>>,
@@ -102,15 +102,20 @@ def read_catalogs(catalogs: DataFrame, in_place: bool) -> DataFrame:
 
 
 def split_sources(
-    sources: DataFrame, records_per_chunk: int, in_place: bool, box: Box | None = None
+    sources: DataFrame,
+    records_per_chunk: int,
+    in_place: bool,
+    box: Box | None = None,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
     """Check each source's headers, and cut the readable ones into chunks that decode on their own.
 
     Every source gives at least one row, the one whose ``first_slot`` is 0. That is its only row if
     there are no records per chunk, or if the source lies outside the ``box``. Only readable sources
-    have ``fields``. ``in_place`` says whether some files may have come without their bytes.
+    have ``fields``, which ``names`` may narrow. ``in_place`` says whether some files may have come
+    without their bytes.
     """
-    split = partial(_chunks, records_per_chunk=records_per_chunk, box=box)
+    split = partial(_chunks, records_per_chunk=records_per_chunk, box=box, names=names)
     step = partial(_flat_map, expand=split, schema=_CHUNKS, rows_per_batch=32)
     return _until_fetched(sources, step, in_place)
 
@@ -146,8 +151,9 @@ def _until_fetched(
 def _fetched(rows: DataFrame) -> DataFrame:
     def filled(file: Column) -> Column:
         def with_content(part: Column) -> Column:
-            stored = read_range(rows.sparkSession, file["path"], part["start"], part["size"])
-            return part.withField("content", F.coalesce(part["content"], stored))
+            place = rows.sparkSession, file["path"], part["start"], part["size"]
+            cells = F.when(file["cells"].isNotNull(), read_cells(*place, file["cells"]))
+            return part.withField("content", F.coalesce(part["content"], cells, read_range(*place)))
 
         return file.withField("parts", F.transform(file["parts"], with_content))
 
@@ -172,7 +178,10 @@ def _flat_map(
 def _by_ending(files: list[dict]) -> dict[str, FileParts]:
     """Take the later of two files with one ending. If one file is in place, all of them are."""
     in_place = any(file["in_place"] for file in files)
-    return {f["ending"]: FileParts(f["path"], f["length"], in_place, f["parts"]) for f in files}
+    return {
+        f["ending"]: FileParts(f["path"], f["length"], in_place, f["parts"], f["cells"])
+        for f in files
+    }
 
 
 def _open(file_format: str, files: dict[str, FileParts]) -> Source:
@@ -210,7 +219,9 @@ def _catalog_entries(catalog: dict) -> Iterator[dict]:
         yield {"base": catalog["base"], "table_number": number, "layer_name": name}
 
 
-def _chunks(row: dict, records_per_chunk: int, box: Box | None) -> Iterator[dict]:
+def _chunks(
+    row: dict, records_per_chunk: int, box: Box | None, names: Collection[str] | None
+) -> Iterator[dict]:
     """Take a source, or one of its chunks that has waited."""
     files = _by_ending(row["files"])
     try:
@@ -224,6 +235,10 @@ def _chunks(row: dict, records_per_chunk: int, box: Box | None) -> Iterator[dict
         status = {MissingFile: "missing_file", CutShort: "cut_short"}.get(type(error), SOUND)
         yield row | {"first_slot": 0, "files": None, "status": status, "detail": str(error)}
         return
+    wanted = {n: f for n, f in enumerate(_fields(source)) if names is None or f.name in names}
+    tables = files if names is None else files | source.narrowed(list(wanted))
+    if len(tables) > len(files):
+        source = _open(row["format"], tables)
     described = row | {
         "status": SOUND,
         "detail": source.warning,
@@ -231,7 +246,7 @@ def _chunks(row: dict, records_per_chunk: int, box: Box | None) -> Iterator[dict
         "geometry_kind": source.geometry_kind,
         "geometry_field": source.geometry_field,
         "row_count": source.row_count,
-        "fields": _fields(source),
+        "fields": list(wanted.values()),
     }
     headers = {file: list(file.asked) for file in files.values()}
     if box is not None and not may_meet(np.array(source.extent), box):
@@ -249,7 +264,7 @@ def _chunks(row: dict, records_per_chunk: int, box: Box | None) -> Iterator[dict
             yield _waiting(chunk, files)
             continue
         if needed or first == 0:
-            excerpts = [{"ending": end} | files[end].excerpt(needed[end]) for end in needed]
+            excerpts = [{"ending": end} | tables[end].excerpt(needed[end]) for end in needed]
             listed = None if len(picked) == len(slots) else picked
             yield chunk | {"picked": listed, "files": excerpts or None}
 

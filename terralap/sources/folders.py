@@ -99,6 +99,17 @@ def read_range(spark: SparkSession, file: Column, start: Column, size: Column) -
     return Column(files.readRange(spark._jsparkSession, file._jc, start._jc, size._jc))
 
 
+def read_cells(
+    spark: SparkSession, file: Column, start: Column, size: Column, cells: Column
+) -> Column:
+    """Like ``read_range``, for whole rows of a table, as if the file held only some of their cells.
+
+    ``cells`` has the first row's offset, the bytes per row, and each cell's start and width.
+    """
+    files = from_jar(register(spark), "FileFunctions")
+    return Column(files.readCells(spark._jsparkSession, file._jc, start._jc, size._jc, cells._jc))
+
+
 def write_file(spark: SparkSession, file: Column, content: Column) -> Column:
     """Write a file in a task, and give its length. A task that runs again writes it again."""
     files = from_jar(register(spark), "FileFunctions")

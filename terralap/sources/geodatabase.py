@@ -203,6 +203,10 @@ class GeodatabaseTable:
             if field.code not in (_OBJECT_ID, _SHAPE)
         ]
 
+    def narrowed(self, wanted: Sequence[int]) -> dict[str, FileParts]:
+        """Fields have no fixed places in their rows, so rows are fetched whole."""
+        return {}
+
     def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
         """A shape's bounds lie in its row, so testing them now would spare no reading."""
         return slots

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -25,6 +26,8 @@ _HEADER_BYTES = 100
 _INDEX_ENTRY_BYTES = 8
 _RECORD_HEADER_BYTES = 8
 _FIELD_BYTES = 32
+# Stands in for an ending, for the .dbf with only some of its fields.
+_CELLS = "cells"
 
 
 class _Layout(NamedTuple):
@@ -88,8 +91,23 @@ class Shapefile:
             columns.append((sum(columns[-1]) if columns else 1, width))
             field_name = name.partition(b"\0")[0].rstrip(b" ").decode(self._encoding, "replace")
             self.fields.append((field_name, _column_type(code, width, decimals)))
+        self._table = "dbf", self._rows_start, self._row_bytes
+        if _CELLS in files:
+            starts, widths = files[_CELLS].cells[2::2], files[_CELLS].cells[3::2]
+            moved = dict(zip(starts, zip(itertools.accumulate(widths, initial=0), widths)))
+            columns = [moved.get(start, (0, 0)) if width else (0, 0) for start, width in columns]
+            self._table = _CELLS, 0, sum(widths)
         self.layout = _Layout(tuple(columns), self._encoding)
 
+    def narrowed(self, wanted: Sequence[int]) -> dict[str, FileParts]:
+        """Of a .dbf that is in place, keep only the marks of deletion and the wanted cells."""
+        dbf, cells = self._files["dbf"], [(0, 1), *(self.layout.columns[n] for n in wanted)]
+        if not dbf.in_place or max(map(sum, cells)) > self._row_bytes:
+            return {}
+        length = self.slot_count * sum(width for _, width in cells)
+        layout = [self._rows_start, self._row_bytes, *itertools.chain(*cells)]
+        return {_CELLS: FileParts(dbf.path, length, True, [], layout)}
+
     def pick(self, slots: np.ndarray, box: Box) -> np.ndarray:
         """Test the bounds at the head of each shape, so that only some attribute rows are read."""
         shp, places = self._files["shp"], self._shape_places(slots)
@@ -102,16 +120,18 @@ class Shapefile:
 
     def ranges(self, slots: np.ndarray) -> dict[str, Iterable[Range]]:
         """Per file ending, the bytes needed to open the source and read these record slots."""
-        shp, dbf = self._files["shp"], self._files["dbf"]
-        return {ending: [(0, file.length)] for ending, file in self._files.items()} | {
+        shp, table = self._files["shp"], self._table[0]
+        needed = {end: [(0, self._files[end].length)] for end in self._files.keys() - {_CELLS}} | {
             "shp": [(0, _HEADER_BYTES), *shp.runs(*self._shape_places(slots))],
             "shx": [(0, _HEADER_BYTES), self._index_range(slots)],
-            "dbf": [(0, self._rows_start), *dbf.runs(*self._row_places(slots))],
+            "dbf": [(0, self._rows_start)],
         }
+        needed.setdefault(table, []).extend(self._files[table].runs(*self._row_places(slots)))
+        return needed
 
     def stored(self, slots: np.ndarray) -> tuple[np.ndarray, list[Spans]]:
         """The numbers, shapes and rows of the records in these slots that aren't deleted."""
-        rows = self._files["dbf"].spans(*self._row_places(slots))
+        rows = self._files[self._table[0]].spans(*self._row_places(slots))
         live = rows.cells(0, 1)[:, 0] != ord("*")
         shapes = self._files["shp"].spans(*self._shape_places(slots))
         return slots[live] + 1, [shapes.of(live), rows.of(live)]
@@ -121,7 +141,8 @@ class Shapefile:
         return _HEADER_BYTES + first * _INDEX_ENTRY_BYTES, (end - first) * _INDEX_ENTRY_BYTES
 
     def _row_places(self, slots: np.ndarray) -> tuple[np.ndarray, int]:
-        return self._rows_start + slots * self._row_bytes, self._row_bytes
+        _, start, row_bytes = self._table
+        return start + slots * row_bytes, row_bytes
 
     def _shape_places(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index counts in words of two bytes."""

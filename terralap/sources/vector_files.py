@@ -106,7 +106,7 @@ def read_vector(
     """
     wanted = VectorPath.parse(path)
     files = list_files(spark, wanted.file_pattern())
-    scan = VectorScan.of(files, [wanted.layer_name], wanted.format, box=box)
+    scan = VectorScan.of(files, [wanted.layer_name], wanted.format, box=box, fields=fields)
     scan.warn_of_damage()
     if scan.sound_sources.isEmpty():
         raise ValueError(f"There is no sound source at {path!r}")
@@ -170,19 +170,22 @@ class VectorScan:
         records_per_chunk: int = RECORDS_PER_CHUNK,
         chosen: Column | None = None,
         box: Box | None = None,
+        fields: Collection[str] | None = None,
     ) -> VectorScan:
         """Scan a table of files, or only its sources of some names or of one format.
 
         ``chosen`` is a further condition on ``source``, ``layer_name`` and ``format``. With a
         ``box`` of xmin, ymin, xmax and ymax, the scan gives only the records whose bounds meet it.
-        The others are told by the bounds that their files declare, and are never decoded.
+        The others are told by the bounds that their files declare, and are never decoded. With
+        ``fields``, the sources seem to have no others.
         """
         register(files.sparkSession)
         sources = _group_into_sources(files, layer_names, file_format)
         if chosen is not None:
             sources = sources.where(chosen | F.isnull("layer_name"))
-        chunks = file_tasks.split_sources(sources, records_per_chunk, _is_listing(files), box)
-        return cls(chunks if _is_listing(files) else checkpoint(chunks), box)
+        names, in_place = fields and set(map(str.lower, fields)), _is_listing(files)
+        chunks = file_tasks.split_sources(sources, records_per_chunk, in_place, box, names)
+        return cls(chunks if in_place else checkpoint(chunks), box)
 
     def where(self, condition: Column) -> VectorScan:
         """Narrow the scan by a condition on the columns of ``sources``."""
@@ -328,8 +331,8 @@ def _group_into_sources(
         "base",
         "table_number",
         f"""struct(ending, file_path AS path, file_length AS length, in_place,
-                   array(struct(0L AS start, {size} AS size, file_bytes AS content)) AS parts)
-            AS file""",
+                   array(struct(0L AS start, {size} AS size, file_bytes AS content)) AS parts,
+                   cast(NULL AS array<int>) AS cells) AS file""",
     )
     if not is_small(files):
         # Adaptive execution sees only names or well compressed bytes, and would use too few tasks.

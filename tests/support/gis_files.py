@@ -173,7 +173,8 @@ def _geodatabase_shape(shape_type, paths):
     steps = [[b - a for a, b in zip(*pair)] for pair in zip([[0, 0, 0], *grid], grid)]
     signed = [value for step in steps for value in step[:2]] + [z for s in steps for z in s[2:]]
     path_count = [] if shape_type == MULTIPOINT else [len(paths)]
-    xmin, ymin, xmax, ymax = bounds(grid)
+    # Bounds below the origin can't be declared.
+    xmin, ymin, xmax, ymax = bounds(grid) if min(bounds(grid)) >= 0 else (0, 0, 0, 0)
     return _unsigned(
         shape_type,
         len(grid),

@@ -124,6 +124,17 @@ def test_a_small_box_fetches_a_small_share_of_a_large_file(spark, tmp_path):
     assert "string_2" in plan_of(stands) and "string_3" not in plan_of(stands)
 
 
+def test_a_few_fields_bring_only_their_own_bytes_to_the_decoder(spark, tmp_path):
+    records = row_of_squares(3000)
+    records[2500] = gis.DELETED
+    gis.save(tmp_path, shapefile("stands", records))
+    scan = VectorScan.of(list_files(spark, str(tmp_path)), fields=["NOTE_3", "name"])
+    (size,) = scan.chunks.selectExpr("inline(flatten(files.parts))").groupBy().sum("size").first()
+    assert size < (tmp_path / "stands.dbf").stat().st_size / 2
+    expected = [(f"{n}éNAME", f"{n}éNOTE_3") for n in range(3000) if n != 2500]
+    assert_same_rows(layer.attributes(scan.to_layer()), expected)
+
+
 def test_bounds_that_a_file_leaves_out_lose_no_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(gis, "bounds", lambda vertices: (0, 0, 0, 0))
     records = row_of_squares(20)
