@@ -20,14 +20,15 @@ class Word(IntEnum):
     """The classes of words and marks. A ``BREAK`` ends a clause, and a ``STOP`` a sentence."""
 
     OTHER, FILLER, INSULT, SLIGHT, INTENT, HARM, TARGET, NEGATION, REPORT, BREAK, STOP = range(11)
-    THING, SPEAKER = range(11, 13)
+    ARTICLE, THING, SPEAKER = range(11, 14)
 
 
 # Common English words of each class. A slight insults only when it is aimed at someone.
 ENGLISH = {
     Word.FILLER: """a am an are be being believe complete go is just please really so such think to
         total totally utter very was were""",
-    Word.THING: "it it's that that's the this",
+    Word.ARTICLE: "it's that's the",
+    Word.THING: "it that this",
     Word.SPEAKER: "i i've we we've",
     Word.INSULT: """asshole assholes bastard bastards bitch cretin dickhead dumbass fuck fucker
         idiot idiots imbecile imbeciles loser losers moron morons scum scumbag shithead""",
@@ -81,12 +82,12 @@ def _reach(left: int, word: Word, cue: Word, reach: int, ends=(Word.BREAK, Word.
     return 0 if word in ends else max(0, left - (word in (Word.OTHER, Word.SPEAKER)))
 
 
-def _insult(of_thing, symbol):
-    """An insult that names or describes a thing is only a slight."""
+def _insult(cue, symbol):
+    """An insult that names a thing ("the ...") or describes one ("it is ...") is only a slight."""
     word, _ = symbol
-    attacks = {Word.INSULT: "slight" if of_thing else "insult", Word.SLIGHT: "slight"}
-    of_thing = word == Word.THING or (of_thing and word == Word.FILLER)
-    return of_thing, (word, attacks.get(word)), 1.0
+    attacks = {Word.INSULT: "slight" if cue == Word.ARTICLE else "insult", Word.SLIGHT: "slight"}
+    cues = {Word.ARTICLE: Word.ARTICLE, Word.THING: Word.THING, Word.FILLER: cue and Word.ARTICLE}
+    return cues.get(word), (word, attacks.get(word)), 1.0
 
 
 def _threat(state, symbol):
@@ -160,7 +161,7 @@ class Machine(NamedTuple):
 def compile_grammar() -> Machine:
     """Compose the five transducers, and number the states that can be reached."""
     steps = _insult, _threat, _target, _negation, _reported_speech
-    grammar = reduce(compose, map(Transducer, [False, (0, False, None), 0, 0, (0, False)], steps))
+    grammar = reduce(compose, map(Transducer, [None, (0, False, None), 0, 0, (0, False)], steps))
     states, numbers, arcs = [grammar.start], {grammar.start: 0}, []
     for state in states:
         for word in Word:

@@ -45,10 +45,10 @@ def test_clauses_and_not_words_decide(spark):
 
 
 def test_clauses_still_decide_after_a_fit(spark, data_root):
-    folder, texts = f"{data_root}/sf0.1", [*TOXIC, *HARMLESS]
+    folder, texts = f"{data_root}/sf0.1", [*TOXIC, "Look at that idiot.", *HARMLESS]
     model = fit_toxicity(read_table(spark, folder, "documents"), training_labels(spark, folder))
     scored = model.score(corpus(spark, list(enumerate(texts)))).collect()
-    assert {n for n, score in scored if score >= THRESHOLD} == set(range(len(TOXIC)))
+    assert {n for n, score in scored if score >= THRESHOLD} == set(range(len(TOXIC) + 1))
 
 
 def test_the_cues_of_another_language(spark):
@@ -133,7 +133,8 @@ def plain_weight(words, at):
     if last == Word.HARM and (is_command or is_near(since(Word.INTENT, at - 1), 3)):
         weight = 1.5 * (2 if is_aimed else 0.1)
     elif word in (Word.INSULT, Word.SLIGHT):
-        weight = 2 if is_aimed else 1 if word == Word.INSULT and before(at) != Word.THING else 0.15
+        of_thing = before(at) == Word.ARTICLE or (before(at), last) == (Word.THING, Word.FILLER)
+        weight = 2 if is_aimed else 1 if word == Word.INSULT and not of_thing else 0.15
     else:
         return 0
     if is_near(negated := since(Word.NEGATION, at), 3):
