@@ -11,6 +11,7 @@ from terralap.operators.join import (
     spatial_left_join,
     spatial_semi_join,
 )
+from terralap.operators.join_kinds import join_by_shape
 from terralap.operators.nearest import nearest
 from terralap.operators.pieces import dissolve_to_grid, erase_to_grid
 from terralap.session import get_session
@@ -31,6 +32,7 @@ __all__ = [
     "erase_to_grid",
     "export_shapefiles",
     "get_session",
+    "join_by_shape",
     "layer",
     "nearest",
     "read_vector",

@@ -158,6 +158,13 @@ class Census:
         """Whether both layers may pile many shapes on the same ground, as copies do."""
         return self is NOT_TAKEN or self.all_close_pairs > 16 * self.rows + 10_000
 
+    def swapped(self) -> Census:
+        """The same counts, with the right layer on the left."""
+        if self is NOT_TAKEN:
+            return self
+        crowded = [cell._replace(left=cell.right, right=cell.left) for cell in self.crowded]
+        return Census(self.right, self.left, self.pairs, self.close_pairs, crowded)
+
 
 NOT_TAKEN = Census(LayerSize(0, {}), LayerSize(0, {}), {}, {}, [])
 

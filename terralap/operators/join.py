@@ -48,7 +48,7 @@ def spatial_join(
     once.
     """
     _check(left, right, within)
-    grid = grid or fit_grid(left.sparkSession, _checked_census(left, right, within))
+    grid = grid or fit_grid(left.sparkSession, checked_census(left, right, within))
     left_cells, right_cells, are_close = _both_on_grid(left, right, within, grid)
     holds_corner = F.expr(
         f"floor(greatest({BBOX}.xmin, right_{BBOX}.xmin) / _size) = _cell_x AND "
@@ -113,9 +113,9 @@ def spatial_left_join(left: DataFrame, right: DataFrame, within: float = 0.0) ->
 
     No pairs are computed or kept now, and later filters on the left attributes reach their scan.
     """
-    census = _checked_census(left, right, within)
+    census = checked_census(left, right, within)
     pairs = spatial_join(left, right, within, fit_grid(left.sparkSession, census))
-    alone = _without_partner(left, layer.select(right), within, census)
+    alone = without_partner(left, layer.select(right), within, census)
     return pairs.unionByName(alone, allowMissingColumns=True)
 
 
@@ -145,7 +145,8 @@ def _check(left: DataFrame, right: DataFrame, within: float) -> None:
         raise ValueError(f"Both layers have the columns {sorted(clashes)}; rename them on one side")
 
 
-def _checked_census(left: DataFrame, right: DataFrame, within: float) -> Census:
+def checked_census(left: DataFrame, right: DataFrame, within: float) -> Census:
+    """Take the census for a join. Streams are refused."""
     if left.isStreaming or right.isStreaming:
         raise ValueError("A grid can't be fitted to a stream; join each batch in foreachBatch")
     return take_census(left, right, within)
@@ -193,7 +194,7 @@ def _with_partner(left: DataFrame, mask: DataFrame, within: float, census: Censu
     return _unwrapped(matched, "", layer.srid_of(left)).select(*map(layer.named, left.columns))
 
 
-def _without_partner(left: DataFrame, mask: DataFrame, within: float, census: Census) -> DataFrame:
+def without_partner(left: DataFrame, mask: DataFrame, within: float, census: Census) -> DataFrame:
     """Return the left rows that have no partner, reading each layer once.
 
     In each of its cells, a row is flagged if it has a partner there. The flags then go to the copy

@@ -13,9 +13,16 @@ from terralap.operators.census import count_layers
 from terralap.operators.components import connected_components
 from terralap.operators.coverage import covered_area, flatten, grid_cover
 from terralap.operators.groups import salted_join
+from terralap.operators.join import RIGHT_GEOMETRY
+from terralap.operators.join_kinds import join_by_shape
 from terralap.operators.links import touching_links
 from terralap.operators.tiling import Tiling
-from terralap.plans.selections import CUTBLOCK_ID, FIRST_HARVEST_YEAR, recent_cutblocks
+from terralap.plans.selections import (
+    CUTBLOCK_ID,
+    FIRST_HARVEST_YEAR,
+    issued_authorities,
+    recent_cutblocks,
+)
 from terralap.session import checkpoint
 from terralap.sources.tables import ParquetTables
 from terralap.sources.workspace import Workspace
@@ -72,6 +79,38 @@ def harvest_patches(
     )
 
 
+def reconcile_harvest_authorities(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_HARVEST_YEAR, min_ha: float = 0.1
+) -> DataFrame:
+    """Match recent cutblocks with issued authorities, and expose the rest of both.
+
+    Two match if they share at least ``min_ha``, so that a sliver along a border proves nothing. A
+    feature without a match has one row, whose ``finding`` is 'no authority' or 'no harvest', or
+    'unusable shape' if it could not be checked.
+    """
+    tables, size = ParquetTables(spark, data_dir), rounded_hectares(layer.area())
+    blocks = layer.select(
+        recent_cutblocks(tables, first_year), CUTBLOCK_ID, "harvest_year", size.alias("cutblock_ha")
+    )
+    authorities = layer.select(
+        issued_authorities(tables),
+        F.col("objectid").alias("authority_id"),
+        "map_label",
+        size.alias("authority_ha"),
+    )
+    shared = rounded_hectares(st.intersection_area(GEOMETRY, RIGHT_GEOMETRY))
+    matches = join_by_shape(blocks, authorities, "full", condition=shared >= min_ha)
+    has_block, has_authority = F.isnotnull("cutblock_ha"), F.isnotnull("authority_ha")
+    finding = (
+        F.when(has_block & has_authority, "matched")
+        .when(has_block, "no authority")
+        .when(has_authority, "no harvest")
+        .otherwise("unusable shape")
+    )
+    measured = matches.withColumns({"shared_ha": shared, "finding": finding})
+    return layer.attributes(measured).drop(RIGHT_GEOMETRY)
+
+
 def approx_cutblock_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme cutblock sizes per harvest year, from mergeable summaries."""
     cutblocks = layer.usable(ParquetTables(spark, data_dir).layer("cutblocks"))

@@ -26,6 +26,8 @@ STUDY_TAGS = (
     "4-312",
 )
 FIRST_HARVEST_YEAR = 2016
+# The states of a harvest authority that has been approved at some time.
+ISSUED_STATES = ("ACTIVE", "RETIRED")
 # The feature classes of true woodlots among the managed licences.
 WOODLOT_CLASSES = (865, 866)
 # How far from an area of interest woodlots and deferral areas still matter, in metres.
@@ -80,6 +82,12 @@ def pending(authorities: DataFrame) -> DataFrame:
     return authorities.where(F.col("life_cycle_status_code") == "PENDING")
 
 
+def issued_authorities(tables: Tables) -> DataFrame:
+    """Harvest authorities that are or once were in force."""
+    authorities = tables.layer("harvest_authorities")
+    return authorities.where(F.col("life_cycle_status_code").isin(*ISSUED_STATES))
+
+
 def current_woodlots(tables: Tables) -> DataFrame:
     """True woodlots whose status is known and not exactly RETIRED."""
     return tables.layer("woodlots").where(

@@ -473,6 +473,19 @@ class BruteForce(Layers):
             intact = h.area - cover(found, h)
             yield h.id, h.wha_tag, ha(h.area), ha(intact), Sized(intact, within=(h.shape.box,))
 
+    def reconcile_harvest_authorities(self):
+        states = "ACTIVE", "RETIRED"
+        issued = [a for a in self.harvest_authorities if a.life_cycle_status_code in states]
+        blocks = {b: (b.id, b.harvest_year, ha(b.area)) for b in recent(self.cutblocks)}
+        permits = {a: (a.id, a.map_label, ha(a.area)) for a in issued}
+        matches = [(b, a) for b, a in pairs(blocks, permits) if ha(overlap(b, a)) >= 0.1]
+        for b, a in matches:
+            yield *blocks[b], *permits[a], ha(overlap(b, a)), "matched"
+        for b in blocks.keys() - {b for b, _ in matches}:
+            yield *blocks[b], *[None] * 4, "unusable shape" if b.problem else "no authority"
+        for a in permits.keys() - {a for _, a in matches}:
+            yield *[None] * 3, *permits[a], None, "unusable shape" if a.problem else "no harvest"
+
     def roadless_habitat(self):
         roads = partners(usable(self.habitat_areas), self.roads, 500)
         return [(h.id, h.wha_tag, ha(h.area)) for h, found in roads.items() if not found]

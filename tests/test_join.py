@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from terralap import layer
+from terralap import join_by_shape, layer
 from terralap.operators import join
 from terralap.operators.cells import TOP_LEVEL
 from terralap.operators.census import count_layers, take_census
@@ -114,6 +114,48 @@ def test_semi_anti_and_left_joins_keep_repeats_and_unusable_rows(layers):
     )
 
 
+@pytest.mark.parametrize(
+    "how, within, condition",
+    [
+        ("right", 48.0, None),
+        ("full", 0.0, None),
+        ("inner", 0.0, "A < b"),
+        ("right", 0.0, "A < b"),
+        ("full", 48.0, "A < b"),
+        ("semi", 0.0, "A < b"),
+    ],
+)
+def test_each_kind_of_join_keeps_its_rows_as_often_as_they_occur(layers, how, within, condition):
+    pairs = [(a, b) for a, b in true_pairs(within) if not condition or a < b]
+    found_left, found_right = map(set, zip(*pairs))
+    only_left = [(a, None) for a in range(len(LEFT)) if a not in found_left]
+    only_right = [(None, b) for b in range(len(RIGHT)) if b not in found_right]
+    expected = {
+        "inner": 4 * pairs,
+        "right": 4 * pairs + 2 * only_right,
+        "full": 4 * pairs + 2 * only_right + 2 * only_left,
+        "semi": 2 * [(a,) for a in found_left],
+    }
+    joined = join_by_shape(*(rows.union(rows) for rows in layers), how, within, condition)
+    assert layer.geometry_column(joined) == "geometry" and "NestedLoop" not in plan_of(joined)
+    assert_same_rows(layer.attributes(joined).drop(join.RIGHT_GEOMETRY), expected[how])
+
+
+def test_rows_of_one_shape_are_told_apart_by_all_that_a_condition_reads(spark, tmp_path):
+    rows = spark.range(4).selectExpr(
+        "id", "timestamp_micros(id) AS seen", "map('odd', id % 2) AS tags", "uuid() AS notes"
+    )
+    rows.withColumn("wkt", F.lit(box(0, 0, 9, 9))).write.parquet(f"{tmp_path}/sites")
+    sites = layer.from_wkt(spark.read.parquet(f"{tmp_path}/sites"), "wkt")
+    zones = numbered(spark, [box(5, 5, 9, 9)], "zone")
+    condition = "unix_micros(seen) > zone + 1 AND tags.odd = 1"
+    with executed_plans(spark) as plans:
+        joined = join_by_shape(sites, zones, "left", condition=condition)
+    assert not any("st_intersects" in plan or "InsertInto" in plan for plan in plans)
+    assert "notes" not in plan_of(joined["id", "zone"])
+    assert_same_rows(joined["id", "zone"], [(0, None), (1, None), (2, None), (3, 0)])
+
+
 @pytest.mark.parametrize("grid", ["fine", "coarse", "split"])
 def test_a_semi_join_by_distance_keeps_whole_rows_on_any_grid(layers, grid, monkeypatch):
     monkeypatch.setattr(join, "fit_grid", lambda *_, **__: GRIDS[grid])
@@ -143,6 +185,8 @@ def test_bad_arguments_are_refused(spark, layers):
         join.spatial_join(albers, albers)
     with pytest.raises(ValueError, match="negative"):
         join.spatial_join(*layers, within=-1)
+    with pytest.raises(ValueError, match="one of"):
+        join_by_shape(*layers, "cross")
 
 
 def test_only_a_layer_measured_as_small_is_broadcast(spark, settings):
