@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
+from terralap.llm.http_messages import HEAD_END, http_fields
+
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -44,7 +46,8 @@ def encode_record(fields: bytes, block: bytes, gzip_level: int | None) -> bytes:
 class Record:
     """The ``fields`` of a record, by lower-case name, and the ``offset`` at which to find it.
 
-    Its block can be read until the next record is asked for.
+    Records within a gzip member share the offset of the last one that began a member. The HTTP head
+    and then the block can be read until the next record is asked for.
     """
 
     def __init__(self, content: _Content, offset: int, head: bytes):
@@ -55,6 +58,14 @@ class Record:
         if not (version.startswith("WARC/") and length.isdecimal()):
             raise DamagedArchive(f"There is no record at byte {offset}")
         self.offset, self.unread, self._content = offset, int(length), content
+        self.is_http = self.fields.get("content-type", "").lower().startswith("application/http")
+        self._http_fields = None if self.is_http else {}
+
+    def http_fields(self) -> dict[str, str]:
+        """Read the block only as far as its HTTP head goes. Other blocks have no such fields."""
+        if self._http_fields is None:
+            self._http_fields = http_fields(self._content.http_head(self.unread))
+        return self._http_fields
 
     def block(self) -> bytes:
         """Read, and if need be inflate, the block."""
@@ -92,6 +103,15 @@ class _Content:
                 raise DamagedArchive(f"The head before byte {self._at} has no end")
         return self.read(end + len(BLANK_LINE))
 
+    def http_head(self, block_bytes: int) -> bytes:
+        """Look at the start of a block, which stays unread."""
+        while not (end := HEAD_END.search(self._held, 0, block_bytes)):
+            if (missing := block_bytes - len(self._held)) <= 0:
+                break
+            if not self._fill(min(missing, len(self._held) + _HEAD_STEP)):
+                raise DamagedArchive(f"The record before byte {self._at} is cut short")
+        return bytes(self._held[: end.end() if end else block_bytes])
+
     def read(self, size: int) -> bytes:
         while len(self._held) < size:
             if not self._fill(size - len(self._held)):
@@ -128,10 +148,13 @@ class _Inflated(_Content):
     def __init__(self, file: BinaryIO, start: int, stop: int):
         super().__init__(file, start, stop)
         self._inflater = None
-        self._member_start = self._member_stop = self._promised = 0
+        self._member_start = self._member_stop = self._promised = self._given = 0
+        self._entry = start
 
     def offset(self) -> int:
-        return self._member_start
+        if self._given == len(self._held):
+            self._entry = self._member_start
+        return self._entry
 
     def pass_over(self, size: int, whole: bool) -> None:
         """A member that was read this far is finished instead, so that its checksum is tested."""
@@ -158,10 +181,11 @@ class _Inflated(_Content):
                 raise DamagedArchive(f"The member at byte {self._member_start} is cut short")
         self._held += inflated
         self._promised -= len(inflated)
+        self._given += len(inflated)
         return bool(inflated)
 
     def _start_member(self) -> bool:
-        self._member_start, self._promised = self._at, 0
+        self._member_start, self._promised, self._given = self._at, 0, 0
         header = self._take(len(_SIZED_MEMBER) + _PAIR_BYTES)
         if header[:-_PAIR_BYTES] == _SIZED_MEMBER:
             member_bytes, self._promised = struct.unpack(_PAIR, header[-_PAIR_BYTES:])

@@ -2,12 +2,16 @@
 
 Each column is a field of the record's head, named in lower case with underscores and without
 ``WARC-``; ``record_type`` is ``WARC-Type``. A schema may name any field, as a string, a bigint or a
-timestamp, and a missing or unreadable value is null. Four columns are not fields: ``file`` and
-``offset`` locate the record, and ``http_head`` and ``payload`` are the two parts of its block.
+timestamp, and a missing or unreadable value is null. Some columns are not such fields:
 
-Filters on fields are tested on the head, and blocks are decoded only for the records that pass and
-only if the schema has a column for them. Tasks open files through PyArrow, so a folder must be on a
-file system that it knows: a mounted one, HDFS, S3, GCS or Azure.
+* ``file`` and ``offset`` locate the record, and ``file_version`` changes whenever that file does.
+* ``http_head`` and ``payload`` are the two parts of the block, as they are stored.
+* ``http_status``, and ``http_`` before any other name, read the HTTP head.
+* ``body`` is the payload without its chunking and compression, or null if it can't be decoded.
+
+Filters on fields are tested first, and then those on the HTTP head. Payloads are read only for the
+records that pass, and only if the schema has a column for them. Tasks open files through PyArrow,
+so a folder must be on a file system that it knows: a mounted one, HDFS, S3, GCS or Azure.
 """
 
 from __future__ import annotations
@@ -26,18 +30,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terralap.llm.warc_records import (
-    BLANK_LINE,
-    DamagedArchive,
-    Record,
-    encode_record,
-    read_records,
-)
+from terralap.llm.http_messages import decoded_body, split_message
+from terralap.llm.warc_records import DamagedArchive, Record, encode_record, read_records
 
 FORMAT = "warc"
 MANIFEST = "_manifest.jsonl"
@@ -52,8 +52,10 @@ _STANDARD_FIELDS = """Block-Digest Concurrent-To Date Filename Identified-Payloa
     Segment-Origin-ID Segment-Total-Length Target-URI Truncated Warcinfo-ID""".split()
 _FIELD_NAMES = {name.lower().replace("-", "_"): f"WARC-{name}" for name in _STANDARD_FIELDS}
 _FIELD_NAMES["record_type"] = "WARC-Type"
-_BLOCK_COLUMNS = ("http_head", "payload")
-_PLACE_COLUMNS = ("file", "offset")
+_STORED_PARTS = ("http_head", "payload")
+_BLOCK_COLUMNS = (*_STORED_PARTS, "body")
+_PLACE_COLUMNS = ("file", "file_version", "offset")
+_HTTP = "http_"
 # Archives that are named like this were written here, and count only if a manifest lists them.
 _OWN_PREFIX = "terralap-"
 _ENDINGS = tuple(f".{kind}{packed}" for kind in ("warc", "wat", "wet") for packed in ("", ".gz"))
@@ -96,8 +98,8 @@ class Segments(api.InputPartition, api.WriterCommitMessage):
 class WarcSource(api.DataSource):
     """Reads and writes web archives. The sizes in its options are bytes as they are stored.
 
-    Reading takes ``partition_bytes``. Writing takes ``file_bytes``, ``segment_bytes`` and
-    ``compression``, which is 'gzip' or 'none'.
+    Reading takes ``partition_bytes``, and as ``index`` a folder that ``index_warc`` wrote. Writing
+    takes ``file_bytes``, ``segment_bytes`` and ``compression``, which is 'gzip' or 'none'.
     """
 
     @classmethod
@@ -112,7 +114,8 @@ class WarcSource(api.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         """Read the file or folder that ``load`` names."""
         partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), partition_bytes)
+        path, index = self.options["path"], self.options.get("index")
+        return WarcReader(path, to_arrow_schema(schema), partition_bytes, index)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         """Write to a folder that holds no finished archives. Nothing is ever overwritten."""
@@ -121,6 +124,9 @@ class WarcSource(api.DataSource):
             raise FileExistsError(f"{self.options['path']} holds archives already")
         if missing := {"record_type", "record_id", "date"} - set(schema.names):
             raise ValueError(f"Every record needs the columns {sorted(missing)}")
+        for name in schema.names:
+            if (part := _part_behind(name)) and part not in schema.names:
+                raise ValueError(f"The column {name} can be written only within {part}")
         return WarcWriter(
             self.options["path"],
             gzip_level={"gzip": 1, "none": None}[self.options.get("compression", "gzip")],
@@ -132,8 +138,11 @@ class WarcSource(api.DataSource):
 class WarcReader(api.DataSourceReader):
     """Plans partitions of whole records, and reads them. A damaged or lost file fails the read."""
 
-    def __init__(self, path: str, schema: pa.Schema, partition_bytes: int):
+    def __init__(
+        self, path: str, schema: pa.Schema, partition_bytes: int, index: str | None = None
+    ):
         self._path, self._schema, self._partition_bytes = path, schema, partition_bytes
+        self._index = index
         self._fields = {
             column.name: (field_name(column.name).lower(), _reading(column.type))
             for column in schema
@@ -148,6 +157,7 @@ class WarcReader(api.DataSourceReader):
             is_known = isinstance(test, (*_COMPARISONS, *_NULL_TESTS))
             if is_known and test.attribute[0] in self._fields:
                 self._filters.append((test.attribute[0], condition))
+                self._filters.sort(key=lambda entry: entry[0].startswith(_HTTP))
             else:
                 yield condition
 
@@ -155,7 +165,7 @@ class WarcReader(api.DataSourceReader):
         """Leave out the segments without a wanted record type, and put small ones together."""
         on_type = [condition for name, condition in self._filters if name == "record_type"]
         partitions, filled = [Segments([])], 0
-        for segment in _segments(self._path):
+        for segment in _segments(self._path, self._index):
             kinds = segment.record_types
             if kinds is None or any(all(_holds(c, kind) for c in on_type) for kind in kinds):
                 if filled >= self._partition_bytes:
@@ -170,7 +180,7 @@ class WarcReader(api.DataSourceReader):
         rows, held = [], 0
         for row in itertools.chain.from_iterable(map(self._rows, partition.segments)):
             rows.append(row)
-            held += _ROW_BYTES + len(row.get("payload", b""))
+            held += _ROW_BYTES + len(row.get("payload", b"")) + len(row.get("body") or b"")
             if held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, held = [], 0
@@ -180,6 +190,9 @@ class WarcReader(api.DataSourceReader):
     def _rows(self, segment: Segment) -> Iterator[dict]:
         system, _ = _located(self._path)
         needs_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
+        needs_body, place = "body" in self._schema.names, {"file": segment.file}
+        if "file_version" in self._schema.names:
+            place["file_version"] = _version(system.get_file_info(segment.file))
         with io.BufferedReader(system.open_input_file(segment.file), _BUFFER_BYTES) as file:
             try:
                 if file.seek(0, io.SEEK_END) < segment.stop:
@@ -187,15 +200,16 @@ class WarcReader(api.DataSourceReader):
                 for record in read_records(file, segment.start, segment.stop):
                     if all(_holds(c, self._value(record, name)) for name, c in self._filters):
                         row = {name: self._value(record, name) for name in self._fields}
-                        row |= {"file": segment.file, "offset": record.offset}
-                        yield row | _block_parts(record) if needs_block else row
+                        row |= {**place, "offset": record.offset}
+                        yield row | _block_parts(record, needs_body) if needs_block else row
             except DamagedArchive as error:
                 raise DamagedArchive(f"{segment.file} is damaged. {error}") from error
 
     def _value(self, record: Record, column: str) -> str | int | datetime | None:
         name, convert = self._fields[column]
+        fields = record.http_fields() if column.startswith(_HTTP) else record.fields
         try:
-            return convert(record.fields[name])
+            return convert(fields[name.removeprefix("http-")])
         except (KeyError, ValueError, OverflowError):
             return None
 
@@ -250,11 +264,11 @@ class WarcWriter(api.DataSourceArrowWriter):
         yield Segment(name, start, at, list(kinds))
 
     def _encoded(self, batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-        derived = (*_BLOCK_COLUMNS, *_PLACE_COLUMNS, "content_length")
         names = batch.schema.names
+        derived = (*filter(_part_behind, names), *_PLACE_COLUMNS, "content_length")
         lines = [_lines(name, batch[name]) for name in names if name not in derived]
         heads = pc.binary_join_element_wise(*lines, "").cast(pa.binary()).to_pylist()
-        parts = [batch[name].cast(pa.binary()) for name in _BLOCK_COLUMNS if name in names]
+        parts = [batch[name].cast(pa.binary()) for name in _STORED_PARTS if name in names]
         for kind, head, *block in zip(batch["record_type"].to_pylist(), heads, *parts):
             content = b"".join(part.as_py() or b"" for part in block)
             yield kind, encode_record(head, content, self.gzip_level)
@@ -265,6 +279,13 @@ def field_name(column: str) -> str:
     return _FIELD_NAMES.get(column) or column.title().replace("_", "-")
 
 
+def _part_behind(column: str) -> str | None:
+    """Name the part of the block from which a column is read, if any."""
+    if column.startswith(_HTTP):
+        return "http_head"
+    return "payload" if column in _BLOCK_COLUMNS else None
+
+
 def _lines(column: str, values: pa.Array) -> pa.Array:
     if pa.types.is_timestamp(values.type):
         seconds = values.cast(pa.timestamp("s", "UTC"), safe=False).cast(pa.timestamp("s"))
@@ -308,12 +329,10 @@ def _holds(condition: api.Filter, value: object) -> bool | None:
     return _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _block_parts(record: Record) -> dict[str, bytes]:
-    block = record.block()
-    if not record.fields.get("content-type", "").lower().startswith("application/http"):
-        return {"payload": block}
-    head, blank_line, payload = block.partition(BLANK_LINE)
-    return {"http_head": head + blank_line, "payload": payload}
+def _block_parts(record: Record, needs_body: bool) -> dict[str, bytes | None]:
+    head, payload = split_message(record.block()) if record.is_http else (None, record.block())
+    body = decoded_body(head or b"", payload) if needs_body else None
+    return {"http_head": head, "payload": payload, "body": body}
 
 
 def _located(path: str) -> tuple[FileSystem, str]:
@@ -322,9 +341,21 @@ def _located(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path.rstrip("/"), safe="/:@"))
 
 
-def _segments(path: str) -> Iterator[Segment]:
-    """Take the segments that manifests list, and each archive of another writer as one segment."""
+def _version(info: FileInfo) -> str:
+    return f"{info.size}@{info.mtime_ns}"
+
+
+def _indexed(index: str) -> dict[tuple[str, str], list[dict]]:
+    """Read the ``start`` and ``record_types`` of the segments of each version of a file."""
+    system, folder = _located(index)
+    files = pq.read_table(folder, filesystem=system).to_pylist()
+    return {(entry["file"], entry["file_version"]): entry["segments"] for entry in files}
+
+
+def _segments(path: str, index: str | None) -> Iterator[Segment]:
+    """Take the segments that manifests or the index list, and any other archive as one segment."""
     system, root = _located(path)
+    indexed, whole = _indexed(index) if index else {}, [{"start": 0, "record_types": None}]
     found = [system.get_file_info(root)]
     if not found[0].is_file:
         found = system.get_file_info(FileSelector(root, recursive=True))
@@ -336,4 +367,6 @@ def _segments(path: str) -> Iterator[Segment]:
                 for entry in map(json.loads, manifest):
                     yield Segment(**entry | {"file": info.path.removesuffix(name) + entry["file"]})
         elif info.is_file and (is_foreign or info.path == root):
-            yield Segment(info.path, 0, info.size)
+            listed = indexed.get((info.path, _version(info)), whole)
+            for entry, following in itertools.pairwise([*listed, {"start": info.size}]):
+                yield Segment(info.path, stop=following["start"], **entry)

@@ -33,6 +33,25 @@ def read_warc(
     return records.where(where).where(F.spark_partition_id() >= 0)
 
 
+def index_warc(spark: SparkSession, path: str, folder: str, segment_bytes: int = 32 << 20) -> None:
+    """Read the heads of other writers' archives once, and note in a new folder where they divide.
+
+    With that folder as its ``index``, ``read_warc`` gives a large archive to many tasks, and leaves
+    out the segments without a wanted record type. A search for record starts could not do that
+    safely, since a payload may itself be an archive. Files that are new or have changed since are
+    read whole, and so is one that was gzipped in a single piece.
+    """
+    columns = "file string, file_version string, offset bigint, record_type string"
+    heads = read_warc(spark, path, schema=columns)
+    # In a struct, a missing type is collected too.
+    kinds = F.collect_set(F.struct("record_type"))["record_type"].alias("record_types")
+    segments = heads.groupBy("file", "file_version", F.floor(F.col("offset") / segment_bytes)).agg(
+        F.struct(F.min("offset").alias("start"), kinds).alias("segment")
+    )
+    in_order = F.sort_array(F.collect_list("segment")).alias("segments")
+    segments.groupBy("file", "file_version").agg(in_order).write.parquet(folder)
+
+
 def write_warc(records: DataFrame, folder: str, **options) -> None:
     """Write a record for each row. A folder with finished archives is refused."""
     _register(records.sparkSession)
