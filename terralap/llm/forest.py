@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from terralap.llm.arrays import owners, ranges, run_bounds, scramble, slices, unpack, whole_groups
 from terralap.llm.frames import store
-from terralap.llm.linking import BOTH, CANDIDATES, FEW, as_candidates, into_tiles
+from terralap.llm.linking import BOTH, CANDIDATES, FEW, Tiler, as_candidates, into_tiles
 from terralap.operators.groups import salted_join
 from terralap.session import shuffle_partitions
 
@@ -124,8 +124,8 @@ class Forest:
         return as_candidates(node, *np.hstack(found))
 
 
-def find_candidates(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Find the likely links of each ``node`` by its ``digits`` and ``second_bytes``."""
+def leaves_of(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Give each ``node`` its ``subtree`` in every ``tree``, by ``digits`` and ``second_bytes``."""
     tree, length = F.col("tree"), forest.shortest_prefix
     prefix = F.xxhash64(
         tree,
@@ -133,14 +133,24 @@ def find_candidates(nodes: DataFrame, forest: Forest) -> DataFrame:
         F.substring("second_bytes", tree * length + 1, length),
     )
     planted = nodes.withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
-    leaves = planted.select("node", "tree", prefix.alias("subtree"))
-    shared = leaves.groupBy("subtree").count().where("count > 1")
-    blocks = shared.select("subtree", F.ceil(F.col("count") / forest.block_rows).alias("blocks"))
-    sharing = salted_join(leaves, store(blocks), ["subtree"])
+    return planted.select("node", "tree", prefix.alias("subtree"))
+
+
+def shared_subtrees(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Store the ``count`` of leaves of each ``subtree`` that has several."""
+    return store(leaves_of(nodes, forest).groupBy("subtree").count().where("count > 1"))
+
+
+def find_candidates(
+    nodes: DataFrame, forest: Forest, subtrees: DataFrame, tiler: Tiler = into_tiles
+) -> DataFrame:
+    """Find the likely links of each ``node`` within the ``shared_subtrees``."""
+    blocks = subtrees.select("subtree", F.ceil(F.col("count") / forest.block_rows).alias("blocks"))
+    sharing = salted_join(leaves_of(nodes, forest), blocks, ["subtree"])
     members = sharing.join(nodes["node", "digits"], "node")
     # In a fixed order, a task that runs again picks the same spanning trees.
     return (
-        into_tiles(members, "subtree")
+        tiler(members, "subtree")
         .select(F.xxhash64("subtree", "tile").alias("tile"), "node", "tree", "side", "digits")
         .repartition(shuffle_partitions(nodes.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")

@@ -2,6 +2,7 @@
 
 Rows with the same n-grams are counted and go on as one. An LSH ``forest`` proposes links between
 the others, and ``linking`` verifies each on the whole texts, which are shuffled once for that.
+Where only the classes matter, ``kinship`` spares the comparisons within a group of near copies.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralap.llm import arrays
-from terralap.llm.forest import Forest, find_candidates
+from terralap.llm.forest import Forest, find_candidates, shared_subtrees
 from terralap.llm.frames import DOCUMENT_KEY, document_key, store, valid_text
+from terralap.llm.kinship import link_components
 from terralap.llm.linking import BLOCK_ROWS, link_classes
 from terralap.operators.groups import salted_join
 
@@ -40,19 +42,28 @@ def similarity_classes(
     A text without words, null included, links with nothing. Very long texts are compared whole.
     Repeated rows are linked.
     """
-    rows, classes = _classes(docs, words, forest or Forest(), block_rows)
+    forest = forest or Forest()
+    rows, nodes, fetch = _signed(docs, words, forest)
+    candidates = find_candidates(nodes, forest, shared_subtrees(nodes, forest))
+    compare = partial(_compare, words=words, threshold=forest.threshold)
+    classes = link_classes(nodes, candidates, fetch, compare, block_rows)
     worded = rows.where("fingerprint IS NOT NULL")["doc_id", "fingerprint"]
     linked = salted_join(worded, classes["fingerprint", "class_id", "n_links"], ["fingerprint"])
     blank = rows.where("fingerprint IS NULL").selectExpr("doc_id", "doc_id", "0L")
     return linked.select("doc_id", "class_id", "n_links").union(blank)
 
 
-def without_near_copies(docs: DataFrame, words: int = 5, forest: Forest | None = None) -> DataFrame:
+def without_near_copies(
+    docs: DataFrame, words: int = 5, forest: Forest | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Keep one row of each class of ``similarity_classes``, with all its columns.
 
     It is the row with the least id, and among equal ids the least hash. Rows without words stay.
     """
-    rows, classes = _classes(docs, words, forest or Forest(), BLOCK_ROWS)
+    forest = forest or Forest()
+    rows, nodes, fetch = _signed(docs, words, forest)
+    compare = partial(_compare, words=words, threshold=forest.threshold)
+    classes = link_components(nodes, forest, fetch, compare, block_rows)
     firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
     blank = rows.where("fingerprint IS NULL").select(*DOCUMENT_KEY).distinct()
     repeats = rows.groupBy(*DOCUMENT_KEY).agg((F.count("fingerprint") > 1).alias("repeated"))
@@ -65,10 +76,10 @@ def without_near_copies(docs: DataFrame, words: int = 5, forest: Forest | None =
     return kept.select("row.*")
 
 
-def _classes(
-    docs: DataFrame, words: int, forest: Forest, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Return all rows with the fingerprints of their sets, and the classes of those sets."""
+def _signed(
+    docs: DataFrame, words: int, forest: Forest
+) -> tuple[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Return all rows with their sets' fingerprints, a node per set, and a way to nodes' texts."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     keyed = docs.select(*document_key(), doc_id, valid_text().alias("text"))
     rows = store(keyed.mapInArrow(partial(_sign, words=words, forest=forest), _SIGNED))
@@ -86,8 +97,7 @@ def _classes(
         found = keyed.join(wanted.select("node", "first.*"), DOCUMENT_KEY)
         return found.dropDuplicates(DOCUMENT_KEY).selectExpr("node", "text AS payload")
 
-    compare = partial(_compare, words=words, threshold=forest.threshold)
-    return rows, link_classes(nodes, find_candidates(nodes, forest), fetch, compare, block_rows)
+    return rows, nodes, fetch
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terralap.llm.arrays import run_bounds, slices, whole_groups
@@ -37,6 +37,8 @@ _CHAIN_RATIO = 8
 
 # Takes payloads, and gives a test of which rows in one slice are linked to which in another.
 Comparison = Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
+# Takes members with their group's ``blocks``, and the name of the group, as ``into_tiles`` does.
+Tiler = Callable[[DataFrame, str], DataFrame]
 
 
 def as_candidates(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -58,10 +60,15 @@ def into_tiles(members: DataFrame, group: str) -> DataFrame:
 
     Adds the ``tile`` within the group in which two blocks meet, and the row's ``side`` there.
     """
-    own, other = F.pmod(F.xxhash64("node", group), "blocks"), F.col("other")
+    return meet_blocks(members, F.pmod(F.xxhash64("node", group), "blocks"), F.col("blocks"))
+
+
+def meet_blocks(members: DataFrame, own: Column, reach: Column) -> DataFrame:
+    """Let each member's ``own`` block meet the first ``reach`` of its group's ``blocks``."""
+    other = F.col("other")
     side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
     tile = F.least(own, other) * F.col("blocks") + F.greatest(own, other)
-    repeated = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    repeated = members.withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1)))
     return repeated.withColumns({"tile": tile, "side": side}).drop("other", "blocks")
 
 
@@ -78,19 +85,11 @@ def link_classes(
     ``least_id`` and the ``size`` of its payload in bytes. ``fetch`` takes some of the nodes and
     returns each ``node`` with its ``payload``. A class is named after its least id.
     """
-    tiles = store(_tiles(nodes, store(candidates.distinct()), block_rows))
-    payloads = fetch(nodes.join(tiles, "node", "left_semi"))
-    filled = salted_join(tiles, payloads.join(nodes["node", "copies", "size"], "node"), ["node"])
-    found = store(
-        filled.withColumn("task", F.xxhash64("group", "tile"))
-        .repartition(shuffle_partitions(nodes.sparkSession), "task")
-        .sortWithinPartitions("task", "group", "tile", "side")
-        .mapInArrow(lambda batches: _verify(batches, compare), "a long, b long, links long")
-    )
+    found = verified_links(nodes, candidate_tiles(nodes, candidates, block_rows), fetch, compare)
     linked = store(
         found.groupBy(F.col("a").alias("node"))
         .agg(F.sum("links").alias("links"))
-        .join(component_labels(found.selectExpr("a", "b", "b AS place")), "node")
+        .join(labels_of(found), "node")
         .join(nodes["node", "least_id"], "node")
     )
     classes = with_group_totals(linked, ["label"], F.min("least_id").alias("class_id"))
@@ -102,10 +101,41 @@ def link_classes(
     )
 
 
-def _tiles(nodes: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Give every pair that is to be checked exactly one tile."""
+def candidate_tiles(
+    nodes: DataFrame, candidates: DataFrame, block_rows: int, tiler: Tiler = into_tiles
+) -> DataFrame:
+    """Give every pair that is to be checked exactly one tile. ``tiler`` lays out dense crowds."""
+    return _tiles(nodes, store(candidates.distinct()), block_rows, tiler)
+
+
+def verified_links(
+    nodes: DataFrame, tiles: DataFrame, fetch: Callable[[DataFrame], DataFrame], compare: Comparison
+) -> DataFrame:
+    """Compare each tile. A node ``a`` has some ``links`` there, which lead to the node ``b``."""
+    tiles = store(tiles)
+    payloads = fetch(nodes.join(tiles, "node", "left_semi"))
+    filled = salted_join(tiles, payloads.join(nodes["node", "copies", "size"], "node"), ["node"])
+    return store(
+        filled.withColumn("task", F.xxhash64("group", "tile"))
+        .repartition(shuffle_partitions(nodes.sparkSession), "task")
+        .sortWithinPartitions("task", "group", "tile", "side")
+        .mapInArrow(lambda batches: _verify(batches, compare), "a long, b long, links long")
+    )
+
+
+def labels_of(stars: DataFrame) -> DataFrame:
+    """Give each ``node`` of some links from ``a`` to a root ``b`` its component's ``label``."""
+    return component_labels(stars.selectExpr("a", "b", "b AS place"))
+
+
+def block_share(block_rows: int) -> Column:
+    """The share of a block that a node fills, by its number or by its ``size``."""
+    return F.least(F.greatest(F.lit(1 / block_rows), F.col("size") / _BLOCK_BYTES), F.lit(1.0))
+
+
+def _tiles(nodes: DataFrame, candidates: DataFrame, block_rows: int, tiler: Tiler) -> DataFrame:
     crowded = candidates.where("crowded")
-    labels = component_labels(crowded.selectExpr("a", "b", "b AS place")).toDF("node", "group")
+    labels = labels_of(crowded).toDF("node", "group")
     rays = crowded.groupBy("b").count().toDF("node", "rays")
     crowds = store(labels.join(nodes["node", "size"], "node").join(rays, "node", "left"))
     blocks = _block_count(block_rows)
@@ -119,7 +149,7 @@ def _tiles(nodes: DataFrame, candidates: DataFrame, block_rows: int) -> DataFram
     )
     apart = pairs.where("(crowd_a = crowd_b) IS NOT TRUE")
     single = apart.selectExpr("a", "-1 - b", f"stack(2, a, {LEFT}, b, {RIGHT})")
-    dense = into_tiles(planned.where("NOT is_chain"), "group")
+    dense = tiler(planned.where("NOT is_chain"), "group")
     tiles = dense.select("group", "tile", "node", "side").union(single)
     if plans.where("is_chain").isEmpty():
         return tiles

@@ -70,6 +70,28 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text") == Counter({(3, edited(text, 1, 0)), *ODD_ROWS})
 
 
+def test_a_crowd_is_removed_without_comparing_its_members_with_each_other(spark, monkeypatch):
+    meet_blocks, tile_rows = linking.meet_blocks, Counter()
+
+    def counted(*arguments):
+        tiles = meet_blocks(*arguments)
+        tile_rows["forest" if "tree" in tiles.columns else "texts"] += tiles.count()
+        return tiles
+
+    monkeypatch.setattr(linking, "meet_blocks", counted)
+    # Texts with three edits are linked to the original, and hardly to each other.
+    original = prose("hot", 200)
+    texts = [*(edited(original, 1 + n % 3, n) for n in range(600)), original]
+    linked_to_one, unlinked = edited(texts[2], 4, "far"), edited(original, 6, "apart")
+    rows = list(enumerate([*texts, linked_to_one, unlinked, edited(unlinked, 1, "twin")]))
+    truth = brute_force(rows)
+    assert (601, 0, 1) in truth and (603, 602, 1) in truth
+
+    kept = without_near_copies(corpus(spark, rows), forest=Forest(block_rows=20), block_rows=10)
+    assert bag(kept, "doc_id") == Counter({(class_id,) for _, class_id, _ in truth})
+    assert tile_rows["texts"] < 2 * len(rows) and tile_rows["forest"] < Forest.trees * len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(corpus(spark, [])).count() == 0
 
