@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terralap.session import LONG_ROW_PARQUET, new_folder
+from terralap.session import LONG_ROW_PARQUET, new_folder, shuffle_partitions
 
 T = TypeVar("T")
 
@@ -24,6 +25,11 @@ def store(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Raise the session's number of tasks until each gets about ``per_task`` at most."""
+    return max(shuffle_partitions(spark), math.ceil(amount / per_task))
+
+
 def valid_text(text: Column | str = "text") -> Column:
     """Read null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

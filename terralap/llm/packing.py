@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terralap.llm.arrays import bounds_of, owners, pack, ranges, text_batches, unpack
-from terralap.llm.frames import store, texts, with_total_before
+from terralap.llm.frames import store, task_count, texts, with_total_before
 from terralap.llm.vocabulary import TEXT_BATCH_BYTES, DocumentEncoder
 
 _POOL_PIECES = 100_000
 _POOL_BUCKETS = 1024
+_POOLS_PER_TASK = 8
 _CUT = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, repeat boolean"
 _PACKED = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
     offset bigint, ids binary"""
@@ -52,7 +53,7 @@ def pack_documents(
 
     tokens, count = pieces.selectExpr("coalesce(sum(length), 0)", "count(*)").first()
     pools = max(1, math.ceil(tokens / pool_tokens), math.ceil(count / _POOL_PIECES))
-    pool = F.pmod("draw", F.lit(pools)).alias("pool")
+    pool = F.pmod("draw", F.lit(pools)).cast("int").alias("pool")
     needs = pieces.groupBy(pool).agg(F.ceil(F.sum("length") / capacity).alias("sequences"))
     needs = needs.withColumn("bucket", F.col("pool") % _POOL_BUCKETS)
     firsts = with_total_before(needs, F.col("sequences"), [], ["bucket"], "pool")
@@ -77,8 +78,11 @@ def pack_documents(
             }
         )
 
-    pooled = pieces.select("*", pool.alias("own_pool")).groupBy("own_pool")
-    return pooled.cogroup(firsts.groupBy("pool")).applyInArrow(pack_pool, _PACKED)
+    # Pools are dealt in turn, since a hash would give some tasks several times their share.
+    tasks = task_count(docs.sparkSession, pools, _POOLS_PER_TASK)
+    pooled = pieces.select("*", pool.alias("own_pool")).repartitionById(tasks, "own_pool")
+    starts = firsts.repartitionById(tasks, "pool").groupBy("pool")
+    return pooled.groupBy("own_pool").cogroup(starts).applyInArrow(pack_pool, _PACKED)
 
 
 def attention_cost(length: int, model_width: int) -> float:
