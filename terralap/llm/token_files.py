@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terralap.llm.arrays import bounds_of, pack, text_batches
-from terralap.llm.frames import store, texts
+from terralap.llm.frames import store, task_count, texts
 from terralap.llm.vocabulary import TEXT_BATCH_BYTES, DocumentEncoder
 from terralap.sources.folders import draft_folder, move_files, read_range, write_file
 
@@ -42,6 +42,7 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("is_null", "?")])
 _STEP = 1 << 18
 _FILES = "draft string, start bigint, n_documents bigint, n_tokens bigint, content binary"
 _BYTES_PER_READER = 8 << 20
+_TEXT_BYTES_PER_WRITER = 128 << 20
 
 # For each control byte: the lengths of its four numbers, and which of their 16 bytes are stored.
 _LENGTHS = 1 + (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)
@@ -62,7 +63,9 @@ def write_token_files(
     encoder = DocumentEncoder.load(spark, tokenizer_file, end_id)
     order = F.col("doc_id").asc_nulls_last(), F.col("tie")
     tied = texts(docs).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = tied.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
+    (text_bytes,) = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + count(*)").first()
+    tasks = task_count(spark, text_bytes, _TEXT_BYTES_PER_WRITER)
+    ordered = tied.repartitionByRange(tasks, *order, "origin").sortWithinPartitions(*order)
     blocks = store(
         ordered.mapInArrow(
             lambda batches: _blocks(batches, encoder, file_tokens),

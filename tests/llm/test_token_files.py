@@ -57,6 +57,13 @@ def test_a_lost_emptied_changed_or_unlisted_file_fails_the_read(spark, tmp_path)
         token_files.read_token_files(spark, str(folder))
 
 
+def test_more_text_gets_more_tasks_whatever_the_session_says(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_PER_WRITER", 20)
+    docs = corpus(spark, [(n, "two words") for n in range(24)])
+    token_files.write_token_files(docs, str(tmp_path), FILE, 2)
+    assert len(list((tmp_path / "tokens").iterdir())) == 12
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     token_files.write_token_files(corpus(spark, []), str(tmp_path), FILE, 2)
     assert token_files.read_token_files(spark, str(tmp_path)).count() == 0
