@@ -9,8 +9,10 @@ sends one row of totals per cluster, and only the centroids are ever held by one
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,7 @@ from terralap.llm.simplex import Simplex, distance_bounds, integers, is_wide, sq
 from terralap.llm.vectors import as_matrix
 from terralap.session import small_table
 
+_PROJECTED = "vec_id bigint, point binary, apex binary"
 _MEMBERS = "vec_id bigint, cluster int, distance bigint"
 # The totals of a cluster: these three, and then the sum of each component.
 _SIZE, _INERTIA, _COMPARISONS, _SUMS = range(4)
@@ -53,6 +56,11 @@ class Clustering:
     clusters: list[Cluster]
     compared: float
 
+    @property
+    def centroids(self) -> list[list[int]]:
+        """All that is needed to assign other vectors, or to go on with the fit."""
+        return [cluster.centroid for cluster in self.clusters]
+
 
 class _Block(NamedTuple):
     ids: pa.Array
@@ -71,12 +79,15 @@ def cluster_vectors(
     seed: int = 3,
     pivots: int = 16,
     pivot_sample: int = 256,
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster the rows of ``vec_id`` and ``embedding``, with each x taken as floor(scale * x).
 
     The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``, in that order.
     Each step moves them to the floor of their vectors' mean; one without vectors stays. The pivots
-    come from the first ``pivot_sample`` vectors in the same order, and affect only the speed.
+    come from the first ``pivot_sample`` vectors in the same order, and affect only the speed. To go
+    on from an earlier run, also on other rows, pass its centroids as ``start``; ``clusters`` then
+    has no effect.
 
     Vectors that are null, have another length than ``dimensions``, or hold a null or a component
     that is not finite once scaled, get no row. Zero vectors and repeated rows count like any other.
@@ -87,6 +98,7 @@ def cluster_vectors(
     """
     if min(dimensions, clusters, pivots) < 1:
         raise ValueError("There must be at least one dimension, one cluster and one pivot")
+    given = None if start is None else _as_centroids(start, dimensions)
     vectors = _eligible(embeddings, dimensions, scale)
     draw = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), "vec_id"), 256).alias("draw")
     ordered = vectors.select(draw, "embedding").orderBy("draw", "embedding")
@@ -95,9 +107,9 @@ def cluster_vectors(
         return Clustering(small_table(embeddings.sparkSession, [], _MEMBERS), [], 0.0)
     sample = np.floor(scale * as_matrix(first))
     simplex = Simplex.fit(sample, pivots)
-    projected = store(_projected(vectors, simplex, scale))
+    projected = store(vectors.mapInArrow(partial(_project, simplex, scale), _PROJECTED))
 
-    centroids = integers(sample[:clusters]).astype(object)
+    centroids = integers(sample[:clusters]).astype(object) if given is None else given
     totals = _totals(projected, simplex, centroids)
     for _ in range(steps):
         sizes = totals[:, [_SIZE]]
@@ -109,7 +121,26 @@ def cluster_vectors(
     compared = totals[:, _COMPARISONS].sum() / (totals[:, _SIZE].sum() * len(centroids))
     log.info("The bounds left %.1f%% of the centroids to be compared exactly", 100 * compared)
     found = map(Cluster, centroids.tolist(), totals[:, _SIZE], totals[:, _INERTIA])
-    return Clustering(_members(projected, simplex, centroids), list(found), compared)
+    members = projected.mapInArrow(partial(_members, simplex, centroids), _MEMBERS)
+    return Clustering(members, list(found), compared)
+
+
+def assign_vectors(
+    embeddings: DataFrame, centroids: Sequence[Sequence[int]], scale: int = 1024, pivots: int = 16
+) -> DataFrame:
+    """Give new vectors the ``cluster`` and ``distance`` of their nearest centroid, as a fit would.
+
+    Nothing is stored or shuffled, so the rows may be a stream. The pivots are chosen among the
+    centroids: the nearer those lie to the pivots' span, the tighter the bounds. ``scale`` must be
+    that of the fit. Odd rows and ties fare as in ``cluster_vectors``; no centroids are refused.
+    """
+    centres = _as_centroids(centroids, max(map(len, centroids), default=0))
+    simplex = Simplex.fit(centres.astype(float), pivots)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _members(simplex, centres, _project(simplex, scale, batches))
+
+    return _eligible(embeddings, centres.shape[1], scale).mapInArrow(assign, _MEMBERS)
 
 
 def as_long(value: int) -> int | None:
@@ -117,6 +148,12 @@ def as_long(value: int) -> int | None:
     return value if value < 2**63 else None
 
 
+def _as_centroids(rows: Sequence[Sequence[int]], dimensions: int) -> np.ndarray:
+    if not dimensions or set(map(len, rows)) != {dimensions}:
+        raise ValueError("There must be centroids, all of the vectors' length")
+    return np.array([list(map(operator.index, row)) for row in rows], object)
+
+
 def _eligible(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x * scale) < float("inf"))
@@ -124,14 +161,13 @@ def _eligible(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     return kept.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
 
-def _projected(vectors: DataFrame, simplex: Simplex, scale: int) -> DataFrame:
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            points = np.floor(scale * as_matrix(batch["embedding"]))
-            columns = [batch["vec_id"], pack_rows(points), pack_rows(simplex.apexes(points))]
-            yield pa.record_batch(columns, ["vec_id", "point", "apex"])
-
-    return vectors.mapInArrow(project, "vec_id bigint, point binary, apex binary")
+def _project(
+    simplex: Simplex, scale: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        points = np.floor(scale * as_matrix(batch["embedding"]))
+        columns = [batch["vec_id"], pack_rows(points), pack_rows(simplex.apexes(points))]
+        yield pa.record_batch(columns, ["vec_id", "point", "apex"])
 
 
 def _totals(projected: DataFrame, simplex: Simplex, centroids: np.ndarray) -> np.ndarray:
@@ -164,14 +200,13 @@ def _in_digits(values: np.ndarray) -> Iterator[pa.RecordBatch]:
         rest, shift = rest >> _DIGIT_BITS, shift + _DIGIT_BITS
 
 
-def _members(projected: DataFrame, simplex: Simplex, centroids: np.ndarray) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, _, nearest, distances, _ in _assigned(batches, simplex, centroids):
-            fitting = list(map(as_long, distances)) if distances.dtype == object else distances
-            columns = [ids, pa.array(nearest, pa.int32()), pa.array(fitting, pa.int64())]
-            yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
-
-    return projected.mapInArrow(assign, _MEMBERS)
+def _members(
+    simplex: Simplex, centroids: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for ids, _, nearest, distances, _ in _assigned(batches, simplex, centroids):
+        fitting = list(map(as_long, distances)) if distances.dtype == object else distances
+        columns = [ids, pa.array(nearest, pa.int32()), pa.array(fitting, pa.int64())]
+        yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
 
 
 def _assigned(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from terralap.llm.clustering import as_long, cluster_vectors
+from terralap.llm.clustering import as_long, assign_vectors, cluster_vectors
 from terralap.llm.queries import read_table, vector_clusters
 from terralap.llm.simplex import Simplex, distance_bounds
 from terralap.session import small_table
@@ -84,6 +84,38 @@ def test_fewer_vectors_than_clusters(spark, rows):
     assert_equals_lloyd(spark, rows, 1)
 
 
+def test_a_fit_goes_on_from_its_centroids(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(200, 6)).tolist()))
+    halfway = cluster_vectors(table(spark, rows), 6, clusters=5, steps=2)
+    resumed = cluster_vectors(table(spark, rows), 6, steps=2, start=halfway.centroids)
+    members, centroids = plain_lloyd(rows, 6, clusters=5, steps=4)
+    assert halfway.centroids != resumed.centroids == centroids
+    assert bag(resumed.members) == Counter(members)
+
+
+def test_a_stream_of_vectors_is_assigned_as_the_fit_would(spark, tmp_path):
+    vectors = [[n % 7 / 8, n % 5 / 8, 0.0] for n in range(70)]
+    odd = [[3e38, 0.0, 1.0], None, [1.0], [math.nan] * 3]
+    rows = [*enumerate(vectors + odd), (None, [0.0] * 3)]
+    members, centroids = plain_lloyd(rows, 3, clusters=20, steps=3)
+    given = table(spark, rows)
+    given.write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(given.schema).parquet(f"{tmp_path}/in")
+    writer = assign_vectors(arriving, centroids, pivots=2).writeStream.trigger(availableNow=True)
+    stream = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log")
+    assert stream.awaitTermination(120)
+    expected = Counter((n, k, as_long(distance)) for n, k, distance in members)
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == expected
+    assert bag(assign_vectors(given, centroids)) == expected
+    assert assign_vectors(table(spark, []), centroids).count() == 0
+
+
+@pytest.mark.parametrize("centroids", [[], [[]], [[1, 2], [3]]])
+def test_missing_or_ragged_centroids_are_refused(spark, centroids):
+    with pytest.raises(ValueError, match="must be centroids"):
+        assign_vectors(table(spark, []), centroids)
+
+
 @pytest.mark.parametrize("rank", [1, 5, 64])
 def test_the_bounds_hold_and_are_tight_within_the_base(rank):
     chance = np.random.default_rng(rank)
