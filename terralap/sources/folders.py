@@ -14,6 +14,7 @@ from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terralap.functions.registry import from_jar, register
@@ -22,6 +23,7 @@ from terralap.session import STANDS_FOR_FILES, shuffle_partitions, small_table,
 SCHEMA_FILE = "_schema.json"
 
 _WILDCARD = re.compile(r"[*?\[{\\]")
+_FOLDERS = "root int, path string, patterns array<string>, trees array<string>"
 _FOLDERS_PER_TASK = 32
 
 
@@ -32,25 +34,34 @@ def walk(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     back from them. No name is hidden and no file too short. The paths may be patterns, which tasks
     match on the way down. One that matches nothing is an error, since a tree that is out of reach
     must not look empty. A file under several paths is listed once.
+
+    Links to folders are followed, unless they lead to a folder above them. However many ways lead
+    to a folder, its files are listed once, and by a way without links if there is one. A link to a
+    file counts as a file of its own name.
     """
     starts = [(root, *start) for root, path in enumerate(paths) for start in _starts(spark, path)]
-    folders = small_table(spark, starts, "root int, path string, patterns array<string>")
+    folders, has_links = small_table(spark, [(*start, []) for start in starts], _FOLDERS), False
     files, levels, matched = from_jar(register(spark), "FileFunctions"), [], set()
     while True:
         found = DataFrame(files.list(folders._jdf), spark)
         levels.append(written(found.withMetadata("path", STANDS_FOR_FILES)))
-        waiting, roots = levels[-1].selectExpr(
-            "count_if(is_folder)", "collect_set(root) FILTER (WHERE size(patterns) = 0)"
+        waiting, linked, roots = levels[-1].selectExpr(
+            "count_if(is_folder)",
+            "count(real_path)",
+            "collect_set(root) FILTER (WHERE size(patterns) = 0)",
         ).first()
         matched.update(roots)
+        has_links |= linked > 0
         if not waiting:
             break
         tasks = min(math.ceil(waiting / _FOLDERS_PER_TASK), shuffle_partitions(spark))
-        folders = levels[-1].where("is_folder")["root", "path", "patterns"].repartition(tasks)
+        deeper = levels[-1].where("is_folder")
+        deeper = _once_each(deeper, "root", "patterns") if linked else deeper
+        folders = deeper.select(folders.columns).repartition(tasks)
     if unmatched := {root for root, _, patterns in starts if patterns} - matched:
         raise FileNotFoundError(f"Nothing matches {paths[min(unmatched)]}")
     listing = reduce(DataFrame.union, levels).where("NOT is_folder AND size(patterns) = 0")
-    return (listing.dropDuplicates(["path"]) if len(starts) > 1 else listing).selectExpr(
+    return (_once_each(listing) if has_links or len(starts) > 1 else listing).selectExpr(
         "path AS file_path", "timestamp_millis(modified_ms) AS modified_at", "length AS file_length"
     )
 
@@ -142,6 +153,13 @@ def folder_name(name: str) -> str:
     return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=""))
 
 
+def _once_each(entries: DataFrame, *keys: str) -> DataFrame:
+    """Of the entries for one file or folder, keep that without links, or else the shortest path."""
+    directness = F.struct(F.isnotnull("real_path"), F.length("path"), "path")
+    alike = entries.groupBy(F.coalesce("real_path", "path"), *keys)
+    return alike.agg(F.min_by(F.struct("*"), directness).alias("entry")).select("entry.*")
+
+
 def _starts(spark: SparkSession, name: str) -> Iterator[tuple[str, list[str]]]:
     """Split a path into its part before any wildcard, and a pattern for each level below that."""
     if exists(spark, name):

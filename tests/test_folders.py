@@ -172,3 +172,35 @@ def test_a_stopped_sync_resumes_though_the_tree_changed_again(sync, tree, worksp
     with pytest.raises(FileNotFoundError):
         sync()
     assert names_in(workspace, "pits") == ["a"]
+
+
+def test_links_are_followed_but_no_folder_is_listed_twice(spark, tree, tmp_path):
+    gis.save(tmp_path, dict.fromkeys(["tree/2024/d1/a", "one/b", "other/deep/c", "beside"], b""))
+    links = {
+        "tree/latest": "tree/2024/d1",
+        "tree/2024/d1/top": "tree",
+        "tree/2024/up": "",
+        "tree/share": "one",
+        "tree/2024/share_again": "one",
+        "one/next": "other",
+        "other/back": "one",
+        "other/deep/home": "tree/2024",
+        "tree/2024/a": "tree/2024/d1/a",
+    }
+    for name, target in links.items():
+        (tmp_path / name).symlink_to(tmp_path / target)
+
+    def found(*paths):
+        listing = walk(spark, [f"{tree}/{path}" for path in paths]).collect()
+        return sorted(row.file_path.removeprefix(f"file:{tree}/") for row in listing)
+
+    assert found("") == ["2024/a", "2024/d1/a", "share/b", "share/next/deep/c"]
+    assert found("latest") == found("lat*/a") == ["latest/a"]
+    assert found("latest", "2024/d1") == ["2024/d1/a"]
+
+
+def test_a_link_to_the_latest_delivery_does_not_double_its_rows(spark, tree, workspace):
+    gis.save(tree, pits("d1/pits", "a") | pits("d2/pits", "b", "c"))
+    (tree / "latest").symlink_to(tree / "d2")
+    log = rows_of(deliveries.import_files(spark, workspace.folder, [str(tree)]))
+    assert [row[:2] for row in log] == [("pits", 3)]
