@@ -28,6 +28,7 @@ from terralap.operators.groups import with_group_totals
 from terralap.session import checkpoint, ship_with_tasks, small_table, written
 from terralap.sources.file_tasks import SHAPEFILE
 from terralap.sources.folders import draft_folder, exists, glob, move_files, qualified, write_file
+from terralap.sources.projections import projection_text
 from terralap.sources.report import CSV_OPTIONS
 from terralap.sources.vector_files import VectorScan, list_files
 
@@ -52,13 +53,20 @@ class _Field(NamedTuple):
 
 
 def export_shapefiles(
-    features: DataFrame, divide_by: str, folder: str, part_bytes: int = PART_BYTES
+    features: DataFrame,
+    divide_by: str,
+    folder: str,
+    part_bytes: int = PART_BYTES,
+    projection: str | None = None,
 ) -> DataFrame:
     """Write a layer in 2D to a new folder, and return the rows that the files hold.
 
     Text is cut to the whole characters that fit 254 bytes, and unusable shapes become null shapes.
     ``_losses`` in the folder lists both, and ``_field_names`` gives each column's short name.
 
+    Each ``.prj`` holds the text ``projection``, or else the one for the layer's EPSG code. If that
+    is not known, the files have no ``.prj``, and a warning says so.
+
     An export that fails leaves nothing in the folder, and can be run again. A folder that is not
     there yet appears in one step; an empty one is filled at the very end, a whole delivery at a
     time.
@@ -76,6 +84,8 @@ def export_shapefiles(
     names = _short_names([column.name for column in columns])
     fields = list(map(_field, columns, names, widths))
     shape_type = _SHAPE_TYPES[min(dimensions, default=2)]
+    if not (projection := projection or projection_text(layer.srid_of(features))):
+        log.warning("The files in %s get no .prj, since no text for it is known", folder)
 
     shape_bytes = F.aggregate("paths", F.lit(64), lambda total, path: total + 4 + F.length(path))
     parts = F.ceil(F.sum(shape_bytes + sum(field.width for field in fields)) / part_bytes)
@@ -83,7 +93,7 @@ def export_shapefiles(
         with_group_totals(rows, ["delivery"], parts.alias("parts"))
         .selectExpr("delivery", "pmod(xxhash64(id), parts) AS part", "id", "cells", "paths")
         .groupBy("delivery", "part")
-        .applyInArrow(lambda part: _files(part, fields, shape_type), _FILES)
+        .applyInArrow(lambda part: _files(part, fields, shape_type, projection), _FILES)
     )
     renamings = zip([column.name for column in columns], names)
     listing = small_table(spark, renamings, "column string, field string").coalesce(1)
@@ -181,11 +191,15 @@ def _field(column: StructField, name: str, width: int | None) -> _Field:
     return _Field(name, code, max(width, 8) if code == "D" else width, 0)
 
 
-def _files(part: pa.Table, fields: Sequence[_Field], shape_type: int) -> pa.Table:
+def _files(
+    part: pa.Table, fields: Sequence[_Field], shape_type: int, projection: str | None
+) -> pa.Table:
     part = part.sort_by("id")
     shp, shx = _shape_files(part["paths"].to_pylist(), shape_type)
     dbf = _dbf(part["cells"].to_pylist(), fields)
     files = {"shp": shp, "shx": shx, "dbf": dbf, "cpg": b"UTF-8"}
+    if projection:
+        files["prj"] = projection.encode()
     stem = f"{part['delivery'][0]}/part_{part['part'][0].as_py():05d}/features"
     names, drafts = [f"{stem}.{end}" for end in files], [uuid.uuid4().hex for _ in files]
     return pa.table({"name": names, "draft": drafts, "content": list(files.values())})
