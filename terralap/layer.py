@@ -136,6 +136,12 @@ def if_usable(measure: Column) -> Column:
     return F.when(F.isnull(PROBLEM), measure)
 
 
+def blank_unusable(layer: DataFrame) -> DataFrame:
+    """Put null in the place of every unusable shape."""
+    shape = geometry_column(layer)
+    return layer.withColumn(shape, as_geometry(if_usable(named(shape)), srid_of(layer), shape))
+
+
 def area() -> Column:
     """Square metres of the row's shape; null if it is unusable."""
     return if_usable(st.area(GEOMETRY))

@@ -1,14 +1,17 @@
 """Measures how large and how crowded two layers are, so that their work can be divided well.
 
 A census only steers partitioning. Whatever it finds, the operators return the same rows. A large
-layer that is stored in a workspace has a summary beside it, which a census reads in its place.
+layer that is stored in a workspace has a summary beside each of its writes, which a census reads in
+the place of the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -26,7 +29,7 @@ CROWDED_PAIRS = 250_000
 # The census lists this many of the most crowded cells per level, which bounds its size.
 LISTED_CELLS = 1000
 
-_HOME = "stored_in"
+_HOME = "stored_in_folders"
 _SUMMARY = "_census/boxes"
 # A box stands for some ``rows``, with their bytes, their longest, and a bit per task that read any.
 _BOXES = """box struct<xmin: double, ymin: double, xmax: double, ymax: double>, rows bigint,
@@ -225,9 +228,14 @@ def store_summary(stored: DataFrame, folder: str) -> None:
     totals.select(*boxes.columns).write.parquet(f"{folder}/{_SUMMARY}")
 
 
-def with_home(stored: DataFrame, folder: str) -> DataFrame:
-    """Note on a layer the folder from which it was read, where a census may find its summary."""
-    return stored.withMetadata(layer.BBOX, {_HOME: folder})
+def with_home(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Note on a layer the folders from which it was read, where a census may find summaries."""
+    return stored.withMetadata(layer.BBOX, {_HOME: list(folders)})
+
+
+def has_home(shapes: DataFrame) -> bool:
+    """Tell whether a layer stems from a stored one."""
+    return _HOME in shapes.schema[layer.BBOX].metadata
 
 
 def _side(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
@@ -237,22 +245,35 @@ def _side(shapes: DataFrame, margin: float, is_left: str) -> DataFrame:
 
 
 def _stored_boxes(shapes: DataFrame) -> DataFrame | None:
-    """Read a layer's summary, if its rows and all its long columns are still the stored ones."""
-    spark, folder = shapes.sparkSession, shapes.schema[layer.BBOX].metadata.get(_HOME)
-    if folder is None or not exists(spark, f"{folder}/{_SUMMARY}/_SUCCESS"):
-        return None
-    stored = with_home(read_parquet(spark, folder), folder)
-    names = [layer.BBOX, *_long_columns(shapes)]
-    if not set(names) <= set(stored.columns):
-        return None
-    now, then = (
-        layer.usable(rows).select(*map(layer.named, names))._jdf.queryExecution().optimizedPlan()
-        for rows in (shapes, stored)
-    )
-    if not now.sameResult(then):
+    """Read a layer's summaries, if it is still as stored. Writes that have none are counted."""
+    spark, folders = shapes.sparkSession, shapes.schema[layer.BBOX].metadata.get(_HOME, [])
+    summarised = [folder for folder in folders if exists(spark, f"{folder}/{_SUMMARY}/_SUCCESS")]
+    if not summarised or not _is_unchanged(shapes, read_parquet(spark, *folders)):
         return None
-    summary = spark.read.schema(_BOXES).parquet(f"{folder}/{_SUMMARY}")
-    return summary.withColumn("bytes", F.expr(f"bytes + rows * {16 * len(shapes.columns)}"))
+    boxes = spark.read.schema(_BOXES).parquet(*[f"{folder}/{_SUMMARY}" for folder in summarised])
+    if others := [folder for folder in folders if folder not in summarised]:
+        boxes = boxes.union(_boxes(read_parquet(spark, *others)))
+    return boxes.withColumn("bytes", F.expr(f"bytes + rows * {16 * len(shapes.columns)}"))
+
+
+def _is_unchanged(shapes: DataFrame, stored: DataFrame) -> bool:
+    """Tell whether a layer has the stored rows, and each long column is another stored one."""
+    names = [layer.BBOX, *_long_columns(shapes.drop(layer.PROBLEM))]
+    now = _plan_for(shapes, names)
+    values = now.expressions()
+    reads = [values.apply(position).references().toSeq() for position in range(values.size())]
+    sources = (read.apply(position).name() for read in reads for position in range(read.size()))
+    origins = [name for name in sources if name != layer.PROBLEM]
+    if not len(names) == len(origins) == len(set(origins) & set(stored.columns)):
+        return False
+    forms = stored, layer.blank_unusable(stored)
+    return any(now.sameResult(_plan_for(form, origins)) for form in forms)
+
+
+def _plan_for(shapes: DataFrame, names: Sequence[str]) -> JavaObject:
+    """The plan that gives some columns of the usable rows, whatever those are called."""
+    numbered = [layer.named(name).alias(f"_{position}") for position, name in enumerate(names)]
+    return layer.usable(shapes).select(numbered)._jdf.queryExecution().optimizedPlan()
 
 
 def _boxes(shapes: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ UPSERTS_PER_REWRITE = 16
 # After this many appends, a table is written anew in one piece.
 APPENDS_PER_REWRITE = 64
 
+# The kinds of write that leave no row outdated, so that their summaries add up.
+_PLAIN_WRITES = ("whole", "added")
 _OUTDATED_KEYS = "_outdated/keys"
 _MERGE_RULE = "merge_rule"
 _PROFILE_SCHEMA = """table_name string, column_name string, column_position int, data_type string,
@@ -98,8 +100,8 @@ class Workspace:
         rows = read_parquet(self.spark, *[write.path for write in writes])
         if revisions := [write for write in writes if write.kind == "revised"]:
             rows = self._without_outdated(rows, revisions)
-        elif len(writes) == 1 and layer.is_layer(rows):
-            rows = census.with_home(rows, writes[0].path)
+        elif layer.is_layer(rows) and all(write.kind in _PLAIN_WRITES for write in writes):
+            rows = census.with_home(rows, [write.path for write in writes])
         if matching is not None:
             keys = matching if is_small(rows) else broadcast_if_small(matching.distinct())
             rows = filter_by_keys(rows, keys)
@@ -291,7 +293,7 @@ class Workspace:
         if outdated is not None:
             _write_parquet(outdated, f"{path}/{_OUTDATED_KEYS}")
         _write_parquet(rows, path, **options)
-        if kind == "whole" and layer.is_layer(rows):
+        if kind in _PLAIN_WRITES and layer.is_layer(rows):
             census.store_summary(read_parquet(self.spark, path), path)
 
 

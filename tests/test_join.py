@@ -269,3 +269,20 @@ def test_a_stored_census_is_not_used_for_a_layer_that_has_grown(spark, workspace
     sites = workspace.replace("sites", make_layer(spark, [("x", box(0, 0, 9, 9))], "name string"))
     assert count_layers(sites.union(sites)).left.rows == 2
     assert count_layers(sites.withColumn("name", F.repeat("name", 10**6))).left.bytes > 10**6
+    assert count_layers(sites.withColumn("again", sites.name)).left.longest == (
+        count_layers(sites).left.longest + 16 + 1
+    )
+
+
+def test_the_summaries_of_appended_rows_add_up(spark, workspace, settings):
+    workspace.replace("sites", scattered(spark, "a", 3000, 10**5).withColumn("name", F.lit("x")))
+    workspace.append("sites", scattered(spark, "a", 2000, 10**5, 900))
+    settings("spark.terralap.smallInputBytes", str(1 << 20))
+    sites = workspace.append("sites", scattered(spark, "a", 7, 10**5, 30_000))
+    with executed_plans(spark) as plans:
+        stored = count_layers(sites.withColumnRenamed("name", "site_name"))
+    scanned = re.findall(r"Location: .*/workspace/sites/0*(\d+)-[^/]*\]", "".join(plans))
+    assert set(scanned) == {"3"} and "-whole-" not in re.sub(r".*_census.*", "", "".join(plans))
+    counted = count_layers(sites.where("a >= 0"))
+    assert (stored.left.rows, stored.left.levels) == (5007, counted.left.levels)
+    assert stored.left.bytes >= counted.left.bytes
