@@ -1,8 +1,10 @@
 """Runs a user's own SQL over named layers, with the ``st_*`` functions and a bound AOI.
 
 A ``JOIN ... ON ST_Intersects(...)`` or ``ST_DWithin(...)`` runs on the grid, between any layers and
-subqueries (see ``operators.sql_joins``). As a shorthand, any two layers also come as views that are
-already joined on their shapes. Their names stand in backticks::
+subqueries (see ``operators.sql_joins``). So do such tests in a ``WHERE``: after a comma, within
+``EXISTS``, or against the union of a subquery (see ``operators.sql_filters``). As a shorthand, any
+two layers also come as views that are already joined on their shapes. Their names stand in
+backticks::
 
     SELECT roads.road_surface, ST_Length(ST_Intersection(roads.geometry, zones.geometry))
     FROM `roads JOIN zones`
@@ -35,8 +37,9 @@ from terralap.layer import GEOMETRY
 from terralap.operators.aoi import Aoi
 from terralap.operators.groups import union_all
 from terralap.operators.join import RIGHT_GEOMETRY, spatial_join, spatial_left_join
-from terralap.operators.sql_joins import Scope, code_of, query_on_grid
-from terralap.plans.selections import area_of_interest
+from terralap.operators.sql_filters import with_filters_as_joins
+from terralap.operators.sql_joins import Scope, code_of, compares_all_pairs, query_on_grid
+from terralap.plans.selections import STUDY_TAGS, area_of_interest, tagged_habitat
 from terralap.sources.tables import LAYER_TABLES, SRID, ParquetTables
 from terralap.sources.workspace import Workspace
 
@@ -145,6 +148,24 @@ PENDING_HABITAT_PER_WATERSHED = """
     GROUP BY ALL
 """
 
+UNROADED_HARVEST = """
+    WITH study AS (
+        SELECT geometry FROM watersheds w
+        WHERE EXISTS (SELECT 1 FROM study_habitat h WHERE ST_Intersects(w.geometry, h.geometry))
+    ), pending AS (
+        SELECT objectid AS authority_id, map_label, geometry
+        FROM harvest_authorities WHERE life_cycle_status_code = 'PENDING'
+    ), unroaded AS (
+        SELECT * FROM pending p
+        WHERE ST_Intersects(p.geometry, (SELECT ST_Union_Agg(geometry) FROM study))
+          AND NOT EXISTS (SELECT 1 FROM roads r WHERE ST_DWithin(p.geometry, r.geometry, 500))
+    )
+    SELECT authority_id, map_label, watershed_feature_id,
+           round(ST_Intersection_Area(u.geometry, w.geometry) / 10000 * 100) / 100 AS shared_ha
+    FROM unroaded u, watersheds w
+    WHERE ST_Intersects(u.geometry, w.geometry)
+"""
+
 RETENTION_AT_RISK = (
     """CREATE TABLE retention AS
        SELECT * EXCEPT (shape_wkb), ST_FromWKB(shape_wkb) AS geometry
@@ -245,6 +266,20 @@ def sql_multi_layer_overlay(
     return run_sql_batch(spark, {"The query": sql}, layers)["The query"]
 
 
+def sql_unroaded_harvest(
+    spark: SparkSession, data_dir: str, tags: Sequence[str] = STUDY_TAGS
+) -> DataFrame:
+    """Pending harvest that would need new roads in the study watersheds, per watershed it meets.
+
+    An authority counts, whole, if it meets a watershed that has habitat with one of the ``tags``,
+    and no road lies within 500 m. Unusable shapes take no part.
+    """
+    tables = ParquetTables(spark, data_dir)
+    layers = {name: tables.layer(name) for name in ("watersheds", "harvest_authorities", "roads")}
+    layers["study_habitat"] = tagged_habitat(tables, tags)
+    return run_sql_batch(spark, {"The query": UNROADED_HARVEST}, layers)["The query"]
+
+
 def sql_build_layers(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Build three layers by SQL, ending in the retention habitat under each pending permit."""
     tables = ParquetTables(spark, data_dir)
@@ -273,15 +308,15 @@ def _query(
         text = text[: cast.start()] + text[cast.end() :]
     with closing(Scope(register(spark), parameters)) as scope:
         for known, rows in by_lower_name.items():
-            scope.add(_for_sql(rows), known)
+            scope.add_table(rows, known)
         for view, left, how, right, metres in set(_PAIR_VIEW.findall(text.lower())):
             if unknown := {left, right} - by_lower_name.keys():
                 raise ValueError(f"There is no layer {min(unknown)!r} for `{view}`")
             both = by_lower_name[left], by_lower_name[right]
             pairs = _pair_view(*both, keep_left=how == "left", within=float(metres or 0))
             scope.add(pairs.toDF(left, "other" if left == right else right), view)
-        result = query_on_grid(scope, text.rstrip().rstrip(";"))
-    if re.search("NestedLoopJoin|Cartesian", result._jdf.queryExecution().sparkPlan().toString()):
+        result = query_on_grid(scope, with_filters_as_joins(scope, text.rstrip().rstrip(";")))
+    if compares_all_pairs(result):
         log.warning("%s compares all pairs of rows; use JOIN ... ON ST_Intersects(a, b)", name)
     return result
 
@@ -300,11 +335,3 @@ def _pair_view(left: DataFrame, right: DataFrame, keep_left: bool, within: float
         return spatial_join(*sides, within).select(*structs)
     own, partner = structs
     return spatial_left_join(*sides, within).select(own, F.when(shapes[1].isNotNull(), partner))
-
-
-def _for_sql(table: DataFrame) -> DataFrame:
-    if layer.PROBLEM not in table.columns:
-        return table
-    shape = layer.geometry_column(table)
-    usable = layer.as_geometry(layer.if_usable(layer.named(shape)), layer.srid_of(table), shape)
-    return layer.without_helpers(table.withColumn(shape, usable))

@@ -688,6 +688,11 @@ class BruteForce(Layers):
                     names = a.id, h.id, w.id, a.map_label, h.wha_tag
                     yield *names, shared, len(areas), sum(areas) or None
 
+    def sql_unroaded_harvest(self):
+        roads = partners(near(self.pending, self.study_watersheds), self.roads, 500)
+        for a, w in pairs([a for a, found in roads.items() if not found], self.watersheds):
+            yield a.id, a.map_label, w.id, ha(overlap(a, w))
+
     def dissolve_road_network(self):
         buffers = sorted(usable(self.road_buffers), key=attrgetter("id"), reverse=True)
         names = {p: (b.id, member) for b in buffers for member, p in enumerate(b.shape.pieces, 1)}
