@@ -92,7 +92,8 @@ def _with_checksums(files: DataFrame, store: Workspace) -> DataFrame:
     """Give each file a ``checksum``, reading in blocks only those that have none from before."""
     schema = "file_path string, modified_at timestamp, file_length bigint, checksum bigint"
     known = store.read_or_empty(FILE_CHECKSUMS, schema).select(*_STAMP, "checksum")
-    unread = written(files.join(known, _STAMP, "left_anti"))
+    # Paths compress so well that Spark would otherwise broadcast the listing of a large tree.
+    unread = written(files.join(known.hint("merge"), _STAMP, "left_anti"))
     if store.exists(FILE_CHECKSUMS) and unread.isEmpty() and files.count() == known.count():
         return store.read(FILE_CHECKSUMS)
     starts = F.expr(f"explode(sequence(0, file_length, {_CHECKSUM_BLOCK_BYTES})) AS start")
@@ -100,7 +101,7 @@ def _with_checksums(files: DataFrame, store: Workspace) -> DataFrame:
     size = F.expr(f"least(file_length - start, {_CHECKSUM_BLOCK_BYTES})")
     content = F.when(size > 0, read_range(store.spark, F.col("file_path"), F.col("start"), size))
     read = blocks.groupBy(*_STAMP).agg(F.bit_xor(F.xxhash64("start", content)))
-    return store.replace(FILE_CHECKSUMS, files.join(known.union(read), _STAMP))
+    return store.replace(FILE_CHECKSUMS, files.join(known.union(read).hint("merge"), _STAMP))
 
 
 def _last_state(store: Workspace) -> DataFrame:

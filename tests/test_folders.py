@@ -1,6 +1,7 @@
 """Tasks find every file of a tree, and a sync follows the tree as it changes."""
 
 import os
+import re
 import shutil
 
 import pytest
@@ -140,6 +141,16 @@ def test_a_sync_follows_every_kind_of_change(sync, tree, workspace, tmp_path):
     }
 
 
+def test_a_sync_compares_listings_without_broadcasting_them(spark, sync, tree):
+    gis.save(tree, pits("a/pits", "a"))
+    sync()
+    gis.save(tree, pits("b/pits", "b"))
+    with executed_plans(spark) as plans:
+        assert sorted(sync().values()) == [("added", 1), ("unchanged", 1)]
+    by_stamp = [plan for plan in plans if re.search(r"Join \[file_path#", plan)]
+    assert len(by_stamp) == 2 and "BroadcastExchange" not in "".join(by_stamp)
+
+
 def test_a_stopped_sync_resumes_though_the_tree_changed_again(sync, tree, workspace, monkeypatch):
     original = pits("a/pits", "a") | pits("a/sites", "s")
     gis.save(tree, original)
