@@ -11,12 +11,12 @@ from terralap import Workspace, layer, read_vector, st
 from terralap.plans import deliveries
 from terralap.session import small_table
 from terralap.sources.tables import ParquetTables
-from terralap.sources.vector_files import VectorPath, VectorScan, list_files
+from terralap.sources.vector_files import VectorPath, VectorScan, list_files, recognise
 from terralap.sources.workspace import TableExistsError
 from tests.support import gis_files as gis
 from tests.support import plain_geometry as geo
 from tests.support import small_map
-from tests.support.compare import Sized, assert_same_rows, rows_of
+from tests.support.compare import Sized, assert_same_rows, plan_of, rows_of
 from tests.support.shapes import line, path
 
 X, Y = small_map.WEST + 1900, small_map.SOUTH + 100
@@ -227,6 +227,24 @@ def test_odd_logicals_code_pages_and_epsg_codes_lose_no_rows(spark, caplog):
     assert "'System'" in caplog.text and "[3005, 26910]" in caplog.text
 
 
+def test_files_are_recognised_by_the_ends_of_their_paths_alone(spark):
+    parts = [
+        ("a.shp", "a", None, "shp"),
+        ("d/é\n🌲.DBF", "d/é\n🌲", None, "dbf"),
+        ("d/..prj", "d/.", None, "prj"),
+        ("x.gdb/a00000001.cpg", "x.gdb/a00000001", None, "cpg"),
+        (".gdb/a00000001.gdbtable", ".gdb", 1, "gdbtable"),
+        ("x.gdb/é.GDB/A000000fF.GDBTABLX", "x.gdb/é.GDB", 255, "gdbtablx"),
+    ]
+    strays = ["", "shp", ".shp", "d/.shp", "a.shp\n", "a.shp.xml", "a.shp/notes"]
+    strays += ["x/a00000001.gdbtable", "x.gdb/a0000001.gdbtable", "x.gdb/a0000000g.gdbtable"]
+    strays += ["x.gdb/old/a00000001.gdbtable", "x.gdb/a00000001.gdbtable\n"]
+    files = files_table(spark, dict.fromkeys([*strays, *[part[0] for part in parts]], b""))
+    found = recognise(files.drop("file_bytes").repartition(2))
+    assert_same_rows(found, parts)
+    assert "regexp_extract" not in plan_of(found)
+
+
 def test_large_files_are_read_wherever_spark_reads_and_storage_errors_fail(spark, tmp_path):
     gis.save(tmp_path, small_map.deliveries())
     session = spark.newSession()
