@@ -3,6 +3,7 @@
 import struct
 import sys
 import uuid
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as some
 
 from terralap import Aoi, layer, read_vector
 from terralap.plans.deliveries import extract_from_files
-from terralap.sources import geodatabase
+from terralap.sources import file_tasks, geodatabase
 from terralap.sources.file_parts import FileParts
 from terralap.sources.geodatabase import GeodatabaseTable
 from terralap.sources.shapefile import Shapefile
@@ -135,6 +136,17 @@ def test_a_few_fields_bring_only_their_own_bytes_to_the_decoder(spark, tmp_path)
     assert_same_rows(layer.attributes(scan.to_layer()), expected)
 
 
+def test_a_few_chunks_that_wait_for_bytes_take_few_tasks(spark, tmp_path, settings):
+    gis.save(tmp_path, shapefile("stands", row_of_squares(3000)))
+    files = list_files(spark, str(tmp_path), max_inline_bytes=0)
+    settings("spark.sql.shuffle.partitions", "12")
+    with patch.object(file_tasks, "_fetched", wraps=file_tasks._fetched) as fetched:
+        scan = VectorScan.of(files, file_format="shapefile", box=BOX)
+    _, *refetches = fetched.call_args_list
+    assert {call.args[0].rdd.getNumPartitions() for call in refetches} == {1}
+    assert_same_rows(scan.to_layer().select("_record_number"), [(11,), (12,), (13,)])
+
+
 def test_bounds_that_a_file_leaves_out_lose_no_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(gis, "bounds", lambda vertices: (0, 0, 0, 0))
     records = row_of_squares(20)

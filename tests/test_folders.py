@@ -72,6 +72,18 @@ def test_a_walk_finds_every_name_once_and_matches_patterns(spark, tree, settings
     assert not is_small(walk(spark, [f"{tree}/empty"]))
 
 
+def test_a_walk_describes_links_by_their_targets_and_leaves_out_dead_ones(spark, tree):
+    gis.save(tree, {"file": b"12345"})
+    os.utime(tree / "file", ns=(0, 1_700_000_000_123_000_000))
+    for name, target in {"link": "file", "dead": "gone", "loop": "loop"}.items():
+        (tree / name).symlink_to(target)
+    found = walk(spark, [str(tree)])
+    assert_same_rows(
+        found.selectExpr("file_path", "file_length", "string(unix_millis(modified_at))"),
+        [(f"file:{tree}/{name}", 5, "1700000000123") for name in ("file", "link")],
+    )
+
+
 def test_many_tasks_share_the_folders_of_a_level(spark, tree):
     gis.save(tree, {f"d{number}/file": b"" for number in range(200)})
     listing = walk(spark, [str(tree)]).selectExpr("input_file_name() AS task")
